@@ -39,9 +39,10 @@ def cluster_work_rhythms(
     cluster are written to the new folder `clusters_path`.
     """
     profiles = materialize(hourly_profiles(commits, min_commits), "hourly-profiles")
-    if max_clusters > 1 and not profiles.isEmpty():
+    k = min(max_clusters, profiles.select("profile").distinct().count())
+    if k > 1:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(k=max_clusters, predictionCol="cluster", maxIter=50, seed=0)
+        kmeans = KMeans(k=k, predictionCol="cluster", maxIter=50, seed=0)
         assigned = kmeans.fit(points).transform(points).drop("features")
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

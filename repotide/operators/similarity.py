@@ -15,7 +15,7 @@ from repotide.operators.combine import stack
 from repotide.sources.scratch import Workspace, materialize
 
 # A join key with more rows than this on one side is spread over several tasks.
-_BLOCK_ROWS = 1000
+BLOCK_ROWS = 1000
 
 # Keeps floating-point error in the filters from losing a pair that is exactly at the threshold.
 _SLACK = 1e-9
@@ -120,8 +120,8 @@ def _repo_pairs(team_pairs: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 def _own_block(row_id: str, key_rows: str) -> Column:
-    return F.pmod(F.xxhash64(row_id), ceil_div(key_rows, _BLOCK_ROWS))
+    return F.pmod(F.xxhash64(row_id), ceil_div(key_rows, BLOCK_ROWS))
 
 
 def _every_block(key_rows: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), ceil_div(key_rows, _BLOCK_ROWS) - 1))
+    return F.explode(F.sequence(F.lit(0), ceil_div(key_rows, BLOCK_ROWS) - 1))

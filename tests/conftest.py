@@ -6,7 +6,12 @@ from repotide.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def checkpoints(tmp_path_factory):
+    return tmp_path_factory.mktemp("checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoints, tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -14,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.checkpoint.dir": str(checkpoints),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, off the full hour and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",

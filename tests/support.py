@@ -2,9 +2,11 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 
 from repotide import schemas
 from repotide.plans.sql import statement
+from repotide.sources.store import Update
 
 INPUT_TABLES = (
     *schemas.STORE_TABLES,
@@ -104,6 +107,34 @@ def commit_record(sha, date=NEW_YEAR, name="Ann", email="", login=None):
     return {"sha": sha, "commit": {"author": author}, "author": {"login": login}}
 
 
+@contextmanager
+def settings(spark, changes):
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the death of the process."""
+
+
+def stop_at_commit(moment):
+    """Make a job stop just 'before' or just 'after' it commits."""
+    commit_update = Update.commit
+
+    def stopping(update):
+        if moment == "after":
+            commit_update(update)
+        raise Stop
+
+    return patch.object(Update, "commit", stopping)
+
+
 def _tuples(table):
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value
