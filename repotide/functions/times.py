@@ -11,9 +11,9 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 HOURS_PER_WEEK = WEEK // HOUR
 
-# 1970-01-01 was a Thursday.
-_EPOCH_DAYS_AFTER_MONDAY = 3
-_EPOCH_DAYS_AFTER_SUNDAY = 4
+# The start of the first Sunday and of the first Monday of 1970, in epoch seconds.
+FIRST_SUNDAY = 3 * DAY
+FIRST_MONDAY = 4 * DAY
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME_TEXT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(Z|[+-]{_CLOCK})\z"
@@ -60,12 +60,12 @@ def date_label(epoch_seconds: Column | str) -> Column:
 
 def monday_week(instant: Column | str) -> Column:
     """The running number of the UTC week, for weeks that start on Monday."""
-    return floor_div(F.unix_seconds(instant) + _EPOCH_DAYS_AFTER_MONDAY * DAY, WEEK)
+    return floor_div(F.unix_seconds(instant) - FIRST_MONDAY, WEEK)
 
 
 def monday_of(week: Column | str) -> Column:
     """The date on which a `monday_week` starts."""
-    return F.date_from_unix_date((as_column(week) * 7 - _EPOCH_DAYS_AFTER_MONDAY).cast("int"))
+    return F.date_from_unix_date((as_column(week) * 7 + FIRST_MONDAY // DAY).cast("int"))
 
 
 def year_week(instant: Column | str) -> Column:
@@ -99,5 +99,5 @@ def month_label(month: Column | str) -> Column:
 def hour_of_week(instant: Column | str, tz: str = "UTC") -> Column:
     """Hours since Sunday 00:00 on the clocks of zone `tz`, from 0 to 167."""
     wall_clock = F.unix_seconds(instant if tz == "UTC" else F.from_utc_timestamp(instant, tz))
-    second_of_week = F.pmod(wall_clock + _EPOCH_DAYS_AFTER_SUNDAY * DAY, F.lit(WEEK))
+    second_of_week = F.pmod(wall_clock - FIRST_SUNDAY, F.lit(WEEK))
     return (second_of_week / HOUR).cast("int")

@@ -18,27 +18,23 @@ def communities(
     the modularity. Nodes only ever move along links, so unconnected nodes never share a group.
     """
     with Workspace(edges.sparkSession, "communities") as work:
-        arcs, measured = work.save_measured(
-            both_ways(undirected(edges)).withColumn("weight", F.lit(1)), weight=F.count("*")
-        )
-        graph_weight = max(measured["weight"], 1)
+        arcs = both_ways(undirected(edges)).withColumn("weight", F.lit(1))
+        arcs, graph_weight = work.save_measured(arcs, F.greatest(F.count("*"), F.lit(1)))
         levels = []
         for level in range(max_levels):
             if levels:
                 merged = relabel(arcs, levels[-1]).groupBy("src", "dst")
-                arcs = work.save(merged.agg(F.sum("weight").alias("weight")))
-            groups = (
-                arcs.groupBy(F.col("src").alias("node"))
-                .agg(F.sum("weight").alias("degree"))
-                .withColumn("group", F.col("node"))
-            )
-            gains = []
-            while len(gains) < max_sweeps and min(gains, default=1) >= min_gain:
-                moved = _sweep(arcs, groups, graph_weight, seed=level * max_sweeps + len(gains))
-                groups, measured = work.save_measured(moved, gain=total("gain"))
-                gains.append(2 * measured["gain"] / graph_weight)
+                arcs = work.save(merged.agg(F.sum("weight").alias("weight")), replacing=arcs)
+            degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+            groups, settled_at = degrees.withColumn("group", F.col("node")), None
+            for sweep in range(max_sweeps):
+                moved = _sweep(arcs, groups, graph_weight, seed=level * max_sweeps + sweep)
+                groups, gain = work.save_measured(moved, total("gain"), replacing=groups)
+                if 2 * gain / graph_weight < min_gain:
+                    settled_at = sweep
+                    break
             levels.append(groups)
-            if gains[0] < min_gain:
+            if settled_at == 0:
                 break
         degrees = levels[0].select("node", "degree")
         return materialize(degrees.join(flatten_levels(levels), "node"), "communities")

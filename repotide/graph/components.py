@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph's shape, so even one long chain takes a logarithmic number of steps.
     """
     with Workspace(edges.sparkSession, "components") as work:
-        levels = []
+        levels, links = [], None
         while True:
-            links, measured = work.save_measured(undirected(edges), links=F.count("*"))
-            if levels and not measured["links"]:
+            links, remaining = work.save_measured(undirected(edges), F.count("*"), replacing=links)
+            if levels and not remaining:
                 break
             levels.append(work.save(_lowest_neighbour(links, seed=len(levels))))
             edges = relabel(links, levels[-1])

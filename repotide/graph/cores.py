@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
-from repotide.graph.edges import both_ways, undirected
+from repotide.graph.edges import Adjacency, both_ways, undirected
 from repotide.sources.scratch import Workspace, materialize
 
 
@@ -15,24 +15,24 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     that at least k neighbours' bounds reach, until none moves; what is left is exact.
     """
     with Workspace(edges.sparkSession, "cores") as work:
-        arcs = work.pin(both_ways(undirected(edges)), "dst")
-        degrees = arcs.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("degree"))
-        bounds, previous = degrees.toDF("node", "core"), None
+        graph = Adjacency(work, both_ways(undirected(edges)))
+        degrees = graph.edges.groupBy("src").count().toDF("node", "degree")
+        bounds, previous_sum = degrees.toDF("node", "core"), None
         while True:
-            bounds, measured = work.save_measured(_tighten(arcs, bounds), total=total("core"))
-            if measured == previous:
+            tighter = _h_index(graph.carrying(bounds))
+            bounds, new_sum = work.save_measured(tighter, total("core"), replacing=bounds)
+            if new_sum == previous_sum:
                 return materialize(degrees.join(bounds, "node"), "cores")
-            previous = measured
+            previous_sum = new_sum
 
 
-def _tighten(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The window has a row per distinct bound, of which m links allow fewer than 2 sqrt(m)."""
-    reaching = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("bound")))
+def _h_index(messages: DataFrame) -> DataFrame:
+    """The window has a row per distinct bound, of which m links allow fewer than 3 sqrt(m)."""
+    reaching = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
     return (
-        arcs.join(bounds.toDF("dst", "bound"), "dst")
-        .groupBy("src", "bound")
+        messages.groupBy(F.col("dst").alias("node"), "core")
         .count()
-        .select(F.col("src").alias("node"), F.least("bound", reaching).alias("supported"))
+        .withColumn("supported", F.least("core", reaching))
         .groupBy("node")
         .agg(F.max("supported").alias("core"))
     )

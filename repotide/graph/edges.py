@@ -5,6 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.sources.scratch import Workspace
+
+
+class Adjacency:
+    """Edges cached in partitions by `src`, so that an iteration shuffles only per-node values.
+
+    A hub, which has more edges than a partition's fair share, is spread over all partitions.
+    """
+
+    def __init__(self, work: Workspace, edges: DataFrame):
+        self.edges, size = work.save_measured(edges, F.count("*"))
+        partitions = len(self.edges.inputFiles())
+        # There are fewer hubs than partitions.
+        hubs = self.edges.groupBy("src").count().where(F.col("count") > size / partitions).collect()
+        self._lanes = F.when(F.col("src").isin([hub.src for hub in hubs]), partitions).otherwise(1)
+        laned = self.edges.withColumn("lane", F.pmod(F.hash("dst"), self._lanes))
+        self._cached = work.cache(
+            laned.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
+        )
+
+    def carrying(self, values: DataFrame) -> DataFrame:
+        """Every edge with the columns of the row of `values` whose `node` it starts from, if any."""
+        per_lane = values.withColumnRenamed("node", "src").withColumn(
+            "lane", F.explode(F.sequence(F.lit(0), self._lanes - 1))
+        )
+        return self._cached.join(per_lane, ["src", "lane"], "left")
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each linked pair once, smaller node first, without loops."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
+from repotide.graph.edges import Adjacency
 from repotide.operators.combine import add_up
 from repotide.sources.scratch import Workspace, materialize
 
@@ -17,28 +18,26 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """
     with Workspace(edges.sparkSession, "pagerank") as work:
         edges = work.save(edges.select("src", "dst", "weight"))
-        nodes, measured = work.save_measured(
+        nodes, node_count = work.save_measured(
             add_up(
                 ["node"],
                 edges.select("src", "weight").toDF("node", "out_weight"),
                 edges.select("dst", "weight").toDF("node", "in_weight"),
             ),
-            nodes=F.count("*"),
+            F.greatest(F.count("*"), F.lit(1)),
         )
-        node_count = max(measured["nodes"], 1)
         share = damping * F.col("weight") / F.col("out_weight")
-        outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node")
-        shares = work.pin(outgoing.select("node", "dst", share.alias("share")), "node")
+        outgoing = edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        graph = Adjacency(work, outgoing.select("src", "dst", share.alias("share")))
 
-        inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
-        score = F.lit(1 / node_count)
+        inflows, score = nodes.select("node"), F.lit(1 / node_count)
         for _ in range(iterations):
-            inflows, measured = work.save_measured(
-                shares.join(inflows, "node", "left")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(score * F.col("share")).alias("inflow")),
-                inflow=total("inflow"),
+            arriving = graph.carrying(inflows).groupBy(F.col("dst").alias("node"))
+            inflows, flow = work.save_measured(
+                arriving.agg(F.sum(score * F.col("share")).alias("inflow")),
+                total("inflow"),
+                replacing=inflows,
             )
-            score = F.coalesce("inflow", F.lit(0.0)) + (1 - measured["inflow"]) / node_count
-        scores = nodes.join(inflows, "node", "left").select("node", score.alias("score"), "in_weight")
-        return materialize(scores, "pagerank")
+            score = F.coalesce("inflow", F.lit(0.0)) + (1 - flow) / node_count
+        scores = nodes.join(inflows, "node", "left").withColumn("score", score)
+        return materialize(scores.select("node", "score", "in_weight"), "pagerank")

@@ -125,14 +125,20 @@ class Batch:
             )
 
 
-def applied_runs(state: Snapshot, table: Table) -> set[int]:
-    """The ids of the runs that `table` has taken in."""
-    return set(state.facts.get(f"runs_in_{table.name}", ()))
+def applied_runs(state: Snapshot, table: Table) -> list[Run]:
+    """The runs that `table` has taken in, oldest first."""
+    return [Run.from_id(*run) for run in state.facts.get(f"runs_in_{table.name}", ())]
+
+
+def missing_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list[Run]:
+    """Those of `runs` that `table` has yet to take in."""
+    applied = {run.id for run in applied_runs(state, table)}
+    return [run for run in runs if run.id not in applied]
 
 
 def record_runs(update: Update, table: Table, runs: Sequence[Run]) -> None:
-    ids = applied_runs(update.before, table) | {run.id for run in runs}
-    update.record(**{f"runs_in_{table.name}": sorted(ids)})
+    lookbacks = {run.id: run.lookback_days for run in [*applied_runs(update.before, table), *runs]}
+    update.record(**{f"runs_in_{table.name}": [list(run) for run in sorted(lookbacks.items())]})
 
 
 def load_runs(
@@ -150,29 +156,38 @@ def load_runs(
     with `strict` an incomplete pull request fails the load.
     """
     update = store.update()
-    applied = {table: set(applied_runs(update.before, table)) for table in tables}
-    pending = {
-        table: missing
-        for table in tables
-        if (missing := [run for run in runs if run.id not in applied[table]])
+    missing = {table: missing_runs(update.before, table, runs) for table in tables}
+    merged = {
+        table: [*new, *_overtaking_runs(update.before, table, new)]
+        for table, new in missing.items()
+        if new
     }
-    if not pending:
+    if not merged:
         return update.before
 
-    with Batch(landing, list(dict.fromkeys(chain(*pending.values())))) as batch:
+    with Batch(landing, list(dict.fromkeys(chain(*merged.values())))) as batch:
         if strict:
             batch.require_complete_pull_requests()
         writes, rejects = [], []
-        for table, missing in pending.items():
-            records = batch.records_for(table).where(in_runs(missing))
-            entries = batch.checked(SOURCES[table]).where(in_runs(missing))
+        for table in merged:
+            records = batch.records_for(table).where(in_runs(merged[table]))
+            entries = batch.checked(SOURCES[table]).where(in_runs(missing[table]))
             writes.append(partial(_merge_into, update, table, records, dedupe_reviews))
             rejects.append(rejected(entries, SOURCES[table]))
-            record_runs(update, table, missing)
+            record_runs(update, table, missing[table])
         concurrently(store.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
     return update.commit()
 
 
+def _overtaking_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list[Run]:
+    """Newer runs that were loaded ahead of `runs`, and whose values must not be overwritten.
+
+    Merging them again is harmless for an upserted table, and lets them have the last word.
+    """
+    oldest = min(run.at for run in runs)
+    return [run for run in applied_runs(state, table) if table.upserted and run.at > oldest]
+
+
 def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews: bool) -> None:
     current = update.before.read(table)
     if table == PULL_REQUESTS:

@@ -51,8 +51,7 @@ def _render_timeseries(rows: DataFrame) -> DataFrame:
 
 
 def _render_heatmap(rows: DataFrame) -> DataFrame:
-    cells = rows.withColumn("position", F.struct("dow", "hour"))
-    return document(cells, ordered_list("dow", "hour", "count"))
+    return document(rows, ordered_list("dow", "hour", "count", by=["dow", "hour"]))
 
 
 def _render_distribution(rows: DataFrame) -> DataFrame:
@@ -61,13 +60,14 @@ def _render_distribution(rows: DataFrame) -> DataFrame:
 
 def _render_turnaround(rows: DataFrame) -> DataFrame:
     is_overall = F.col("scope") == "overall"
-    overall = rows.where(is_overall).agg(F.max("avg_hours")).scalar()
-    shape = F.struct(overall.alias("avg_hours"), ordered_list("repo", "avg_hours").alias("by_repo"))
-    return paged_document(number_rows(rows.where(~is_overall), ["repo"]), shape)
+    overall = rows.where(is_overall).select("avg_hours").scalar()
+    by_repo = ordered_list("repo", "avg_hours", by=["repo"])
+    shape = F.struct(overall.alias("avg_hours"), by_repo.alias("by_repo"))
+    return paged_document(rows.where(~is_overall), "repo", shape)
 
 
 def _render_churn(rows: DataFrame) -> DataFrame:
-    return paged_document(rows, ordered_list("week", "additions", "deletions"))
+    return paged_document(rows, "position", ordered_list("week", "additions", "deletions"))
 
 
 def _render_contributors(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import floor_div
-from repotide.functions.times import WEEK, date_label
+from repotide.functions.times import FIRST_SUNDAY, WEEK, date_label
 from repotide.operators.combine import add_up
-from repotide.operators.ordering import number_rows, rows_below
+from repotide.operators.ordering import number_rows
 
 _WEEK_KEY = ["repo", "week_ts"]
 _TIME_ORDER = ["week_ts", "repo"]
@@ -23,11 +23,8 @@ def _churn() -> Column:
 def code_churn(stats: DataFrame) -> DataFrame:
     """Lines per week over all repos, numbered in time order. Two starts on one day stay apart."""
     weeks = add_up(["week_ts"], stats.select("week_ts", "additions", "deletions"))
-    return rows_below(weeks.withColumn("count", F.lit(1)), [], "week_ts", WEEK).select(
-        (F.col("below") + 1).cast("int").alias("position"),
-        date_label("week_ts").alias("week"),
-        "additions",
-        "deletions",
+    return number_rows(weeks, ["week_ts"]).select(
+        F.col("position").cast("int"), date_label("week_ts").alias("week"), "additions", "deletions"
     )
 
 
@@ -69,15 +66,19 @@ def churn_spikes(stats: DataFrame, baseline_weeks: int = 8, factor: float = 10)
 def churn_per_commit(stats: DataFrame, commits: DataFrame) -> DataFrame:
     """Each stored week's churn beside the commits made in the seven days from its start.
 
-    Time is cut into fixed seven-day slots. A commit lies in one and a week touches at most two,
-    which turns the range join into an equi-join on repo and slot.
+    Time is cut into seven-day slots from Sunday. A commit lies in one, and a week touches one or at
+    most two, which turns the range join into an equi-join on repo and slot.
     """
+
+    def slot(epoch_seconds: Column) -> Column:
+        return floor_div(epoch_seconds - FIRST_SUNDAY, WEEK)
+
     start, second = F.col("week_ts"), F.col("second")
-    slots = F.sequence(floor_div(start, WEEK), floor_div(start + WEEK - 1, WEEK))
+    slots = F.sequence(slot(start), slot(start + WEEK - 1))
     weeks = stats.select(*_WEEK_KEY, F.explode(slots).alias("slot"))
     per_author = (
         commits.select("repo", "author", F.unix_seconds("committed_at").alias("second"))
-        .withColumn("slot", floor_div(second, WEEK))
+        .withColumn("slot", slot(second))
         .join(weeks, ["repo", "slot"])
         .where((second >= start) & (second < start + WEEK))
         .groupBy(*_WEEK_KEY, "author")

@@ -119,6 +119,7 @@ def normalize_code_frequency(raw: DataFrame) -> DataFrame:
 
 
 def _within_lookback(time: str, as_of: Column | datetime, days: Column | int | None) -> Column:
+    """Without a number of days, any time is recent."""
     return F.lit(days).isNull() | (F.col(time) >= days_before(F.lit(as_of), days))
 
 

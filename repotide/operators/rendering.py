@@ -3,40 +3,39 @@
 A shape is an aggregate expression that folds rows into the struct or array to be written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.arithmetic import floor_div
-from repotide.operators.combine import stack
+from repotide.functions.arithmetic import ceil_div
+from repotide.operators.ordering import number_rows
 
 # The most rows in one document of a report whose list grows with the data.
 PAGE_ROWS = 100_000
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+def ordered_list(
+    *fields: Column | str, by: Sequence[str] = ("position",), where: Column | None = None
+) -> Column:
+    """The shape of a list of objects sorted `by` those columns; without rows it is empty."""
+    entry = F.struct(*by, F.struct(*fields).alias("item"))
+    return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["item"]
 
 
-def ordered_list(*fields: Column | str, where: Column | None = None) -> Column:
-    """The shape of a list of objects in the order of `position`; without rows it is empty."""
-    entry = F.struct("position", F.struct(*fields).alias("item"))
-    listed = F.isnotnull("position") if where is None else where
-    return F.sort_array(F.collect_list(F.when(listed, entry)))["item"]
+def _text(shape: Column) -> Column:
+    return F.to_json(shape, {"ignoreNullFields": "false"}).alias("json")
 
 
 def document(rows: DataFrame, shape: Column) -> DataFrame:
     """A report of bounded size as one row of JSON."""
-    return rows.agg(F.to_json(shape, _KEEP_NULLS).alias("json"))
-
-
-def paged_document(rows: DataFrame, shape: Column, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """A report of any size as ordered rows of JSON, each of that shape with part of the list.
-
-    `position` must number all rows from 1. There is always a first page.
-    """
-    first_page = rows.sparkSession.range(0, 1, numPartitions=1).toDF("page")
-    return (
-        stack(rows.withColumn("page", floor_div(F.col("position") - 1, page_rows)), first_page)
-        .groupBy("page")
-        .agg(F.to_json(shape, _KEEP_NULLS).alias("json"))
-        .orderBy("page")
-        .select("json")
-    )
+    return rows.agg(_text(shape))
+
+
+def paged_document(rows: DataFrame, by: str, shape: Column) -> DataFrame:
+    """A report of any size as ordered rows of JSON, each of that shape with part of the list."""
+    if rows.count() <= PAGE_ROWS:
+        return document(rows, shape)
+    numbered = number_rows(rows.select(F.struct("*").alias("row")), [f"row.{by}"])
+    pages = numbered.select(ceil_div("position", PAGE_ROWS).alias("page"), "row.*")
+    return pages.groupBy("page").agg(_text(shape)).orderBy("page").select("json")

@@ -1,11 +1,12 @@
 """Views of activity per repo and per owner."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.arithmetic import ceil_div, total
+from repotide.functions.arithmetic import ceil_div
 from repotide.functions.durations import mean_hours, report_hours
 from repotide.functions.names import is_human_author, owner_of
 from repotide.functions.times import days_before, monday_of, monday_week, month_label, month_number
@@ -16,7 +17,12 @@ from repotide.operators.ordering import rows_below
 from repotide.operators.turnaround import dated, pr_turnaround
 from repotide.operators.volume import pull_request_tally, tally
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS
+from repotide.sources.scratch import materialize
 
+# In the order of the grouping ids of a cube over owner and month.
+_ROLLUP_LEVELS = ("owner_month", "owner", "month", "total")
+
+# How many different gains in commits are ranked in one window.
 _GROWTH_BAND = 4096
 
 
@@ -44,27 +50,23 @@ def recent_activity_by_repo(
     prs: DataFrame,
     commits: DataFrame,
     reviews: DataFrame,
-    as_of: Column,
+    as_of: datetime | None,
     lookbacks: Sequence[int] = (SCHEDULED_LOOKBACK_DAYS, MANUAL_LOOKBACK_DAYS),
 ) -> DataFrame:
-    """Per repo and lookback, the stored rows that a run at `as_of` would collect again."""
-    key, longest = ["repo", "lookback_days"], max(lookbacks)
-    each_lookback = F.explode(F.lit(sorted(set(lookbacks)))).alias("lookback_days")
-    counted = normalize.with_review_count(normalize.recent_pull_requests(prs, as_of, longest), reviews)
-    recent_prs = normalize.recent_pull_requests(
-        counted.select("*", each_lookback), as_of, F.col("lookback_days")
-    )
-    recent_commits = normalize.recent_commits(
-        normalize.recent_commits(commits, as_of, longest).select("*", each_lookback),
-        as_of,
-        F.col("lookback_days"),
-    )
+    """Per repo and lookback, the stored rows that a run at `as_of`, if any, collects again."""
+    key, now, longest = ["repo", "lookback_days"], F.lit(as_of).cast("timestamp"), max(lookbacks)
+
+    def per_lookback(rows: DataFrame, time: str) -> DataFrame:
+        each = rows.withColumn("lookback_days", F.explode(F.lit(sorted(set(lookbacks)))))
+        return each.where(F.col(time) >= days_before(now, F.col("lookback_days")))
+
+    recent_prs = normalize.recent_pull_requests(prs, now, longest)
+    counted = normalize.with_review_count(recent_prs, reviews, "review_rows")
+    recent_commits = normalize.recent_commits(commits, now, longest)
     return add_up(
         key,
-        recent_prs.select(
-            *key, F.lit(1).alias("pr_count"), F.col("review_count").alias("review_rows")
-        ),
-        tally(recent_commits, "commit_count", *key),
+        per_lookback(counted, "created_at").select(*key, F.lit(1).alias("pr_count"), "review_rows"),
+        tally(per_lookback(recent_commits, "committed_at"), "commit_count", *key),
     )
 
 
@@ -99,36 +101,39 @@ def repo_weekly_activity(prs: DataFrame, commits: DataFrame, reviews: DataFrame)
 
 
 def owner_monthly_rollup(prs: DataFrame, commits: DataFrame) -> DataFrame:
-    """Activity per owner and month, with subtotals and a grand total marked by '*'."""
+    """Activity per owner and month, with subtotals and a grand total marked by '*'.
+
+    A cube copies each row once per level and per distinct count. So repos and authors get a cube
+    each, and both are fed monthly summaries rather than events.
+    """
 
     def monthly(rows: DataFrame, time: str, name: str, *others: str) -> DataFrame:
         return tally(rows.withColumn("month", month_number(time)), name, "repo", "month", *others)
 
-    # The cube copies each row once per level and distinct count, so it gets sums and not events.
-    activity = add_up(
-        ["repo", "month", "author"],
-        monthly(commits, "committed_at", "commit_count", "author"),
+    def cube(rows: DataFrame, *figures: Column) -> DataFrame:
+        level = F.get(F.lit(list(_ROLLUP_LEVELS)), F.grouping_id().cast("int"))
+        return rows.cube("owner", "month").agg(level.alias("level"), *figures)
+
+    owner = owner_of("repo").alias("owner")
+    repos = add_up(
+        ["repo", "month"],
+        monthly(commits, "committed_at", "commit_count"),
         monthly(prs, "created_at", "prs_opened"),
         monthly(merged(prs), "merged_at", "prs_merged", "lead_seconds"),
     )
-    levels = F.lit(["owner_month", "owner", "month", "total"])
-    cube = (
-        activity.withColumn("owner", owner_of("repo"))
-        .cube("owner", "month")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            *(total(name).alias(name) for name in ("commit_count", "prs_opened", "prs_merged")),
-            F.count_distinct("repo").alias("active_repos"),
-            F.count_distinct("author").alias("commit_authors"),
-            mean_hours(F.sum("lead_seconds"), F.sum("prs_merged")).alias("avg_lead_time_hours"),
-        )
-    )
-    return cube.select(
-        "level",
-        F.coalesce("owner", F.lit("*")).alias("owner"),
-        F.coalesce(month_label("month"), F.lit("*")).alias("month"),
-        *cube.columns[3:],
+    sums = [F.sum(name).alias(name) for name in repos.columns[2:]]
+    authors = commits.select(owner, month_number("committed_at").alias("month"), "author")
+    rollup = add_up(
+        ["level", "owner", "month"],
+        cube(repos.select("*", owner), *sums, F.count_distinct("repo").alias("active_repos")),
+        cube(authors.distinct(), F.count_distinct("author").alias("commit_authors")),
     )
+    shown = {
+        "owner": F.coalesce("owner", F.lit("*")),
+        "month": F.coalesce(month_label("month"), F.lit("*")),
+        "avg_lead_time_hours": mean_hours(F.col("lead_seconds"), F.col("prs_merged")),
+    }
+    return rollup.withColumns(shown).drop("lead_seconds")
 
 
 def repo_period_comparison(prs: DataFrame, commits: DataFrame, days: int = 30) -> DataFrame:
@@ -136,7 +141,8 @@ def repo_period_comparison(prs: DataFrame, commits: DataFrame, days: int = 30) -
 
     `growth_rank` orders the repos by their gain in commits; equal gains share a rank.
     """
-    as_of = prs.agg(F.max("created_at")).scalar()
+    newest = prs.agg(F.unix_seconds(F.max("created_at"))).first()[0]
+    as_of = F.timestamp_seconds(F.lit(newest).cast("bigint"))
 
     def by_period(rows: DataFrame, time: str, **values: Column) -> DataFrame:
         is_now = F.col(time) > days_before(as_of, days)
@@ -155,7 +161,9 @@ def repo_period_comparison(prs: DataFrame, commits: DataFrame, days: int = 30) -
         ["repo"],
         by_period(commits, "committed_at", commits=F.lit(1)),
         by_period(merged(prs), "merged_at", merges=F.lit(1), seconds=F.col("lead_seconds")),
-    ).withColumn("decline", F.col("commits_before") - F.col("commits_now"))
+    )
+    decline = F.col("commits_before") - F.col("commits_now")
+    totals = materialize(totals.withColumn("decline", decline), "period-totals")
     ranks = rows_below(totals.groupBy("decline").count(), [], "decline", _GROWTH_BAND)
     return totals.join(ranks, "decline").select(
         "repo",

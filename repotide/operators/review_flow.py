@@ -9,7 +9,7 @@ from repotide.functions.times import DAY, HOUR, days_before, plus_seconds, secon
 from repotide.operators.lead_time import merged
 from repotide.operators.ordering import median_seconds
 from repotide.operators.turnaround import PR_KEY, by_others, dated, real_reviews, with_first_review
-from repotide.sources.landing import SCHEDULED_LOOKBACK_DAYS
+from repotide.sources.landing import SCHEDULED_LOOKBACK_DAYS, Run
 from repotide.sources.scratch import materialize
 
 
@@ -108,13 +108,11 @@ def review_backlog_daily(
     )
 
 
-def stale_unmerged_pull_requests(
-    prs: DataFrame, reviews: DataFrame, as_of: Column, lookback_days: Column | int
-) -> DataFrame:
-    """Unmerged pull requests too old for a run at `as_of` to refresh, with their last review."""
-    stale = prs.where(
-        F.isnull("merged_at") & (F.col("created_at") < days_before(as_of, lookback_days))
-    )
+def stale_unmerged_pull_requests(prs: DataFrame, reviews: DataFrame, run: Run | None) -> DataFrame:
+    """Unmerged pull requests too old for `run`, if any, to refresh, with their last review."""
+    as_of = F.lit(run.at if run else None).cast("timestamp")
+    cutoff = days_before(as_of, F.lit(run.lookback_days if run else None))
+    stale = prs.where(F.isnull("merged_at") & (F.col("created_at") < cutoff))
     newest_first = F.struct(
         (-F.unix_seconds("submitted_at")).alias("age"), "reviewer", "state", "submitted_at"
     )

@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.names import NO_AUTHOR
-from repotide.functions.times import DAY, WEEK
+from repotide.functions.times import FIRST_SUNDAY, WEEK
 from repotide.operators.combine import add_up
 from repotide.operators.turnaround import PR_KEY
 from repotide.schemas import REVIEWS, Table
 
-# The first Sunday of 1970, in epoch seconds.
-_FIRST_SUNDAY = 3 * DAY
-
 
 def broken_rules(rows: DataFrame, table: Table) -> DataFrame:
     """One row per required column that has nulls, and one if the key repeats, with the count."""
@@ -69,7 +66,7 @@ def distorting_rows(
             empty_commit_author=F.col("author") == NO_AUTHOR,
             unset_commit_clock=F.unix_seconds("committed_at") <= 0,
         ),
-        _flags(stats, misaligned_week=F.pmod("week_ts", F.lit(WEEK)) != _FIRST_SUNDAY),
+        _flags(stats, misaligned_week=F.pmod("week_ts", F.lit(WEEK)) != FIRST_SUNDAY),
     )
     return counts.unpivot("repo", None, "issue", "affected").where(F.col("affected") > 0)
 

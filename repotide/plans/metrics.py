@@ -31,14 +31,14 @@ def latest_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The pull requests created since 90 days before the latest finished run."""
-    as_of = Landing(spark, folder).latest("run_at")
-    return normalize.recent_pull_requests(open_tables(spark, folder).pull_requests, as_of)
+    prs, run = open_tables(spark, folder).pull_requests, Landing(spark, folder).latest_run()
+    return normalize.recent_pull_requests(prs, run.at) if run else prs.limit(0)
 
 
 def recent_commits(spark: SparkSession, folder: str) -> DataFrame:
     """The commits dated since 90 days before the latest finished run."""
-    as_of = Landing(spark, folder).latest("run_at")
-    return normalize.recent_commits(open_tables(spark, folder).commits, as_of)
+    commits, run = open_tables(spark, folder).commits, Landing(spark, folder).latest_run()
+    return normalize.recent_commits(commits, run.at) if run else commits.limit(0)
 
 
 def pr_lead_times(spark: SparkSession, folder: str) -> DataFrame:

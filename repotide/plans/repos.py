@@ -57,9 +57,9 @@ def repo_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_activity_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     """What lies inside the 30-day and the 90-day lookback of the latest finished run."""
-    tables, as_of = open_tables(spark, folder), Landing(spark, folder).latest("run_at")
+    tables, run = open_tables(spark, folder), Landing(spark, folder).latest_run()
     return repos.recent_activity_by_repo(
-        tables.pull_requests, tables.commits, tables.reviews, as_of
+        tables.pull_requests, tables.commits, tables.reviews, as_of=run.at if run else None
     )
 
 

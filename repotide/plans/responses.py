@@ -1,40 +1,27 @@
-"""Saved API responses as typed records that can be traced back to their page."""
+"""Saved API responses, in JSON or Parquet files, as typed records that can be traced back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.operators import normalize
-from repotide.schemas import CODE_FREQUENCY_PAGES, COMMIT_PAGES, PULL_PAGES, REVIEW_PAGES, Table
 from repotide.sources import pages
 from repotide.sources.landing import Landing
-from repotide.sources.scratch import new_folder
-
-
-def _as_json_files(spark: SparkSession, folder: str, kind: Table) -> Landing:
-    """Restore archived responses to a landing folder of JSON files, as the fetcher left them."""
-    landing = Landing(spark, new_folder(spark, "landing"))
-    landing.save(kind, Landing(spark, folder).read(kind))
-    return landing
 
 
 def read_pull_request_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every pull request record of every good page, marked as complete or not."""
-    landing = _as_json_files(spark, folder, PULL_PAGES)
-    return normalize.normalize_pull_requests(pages.read_pull_requests(landing))
+    return normalize.normalize_pull_requests(pages.read_pull_requests(Landing(spark, folder)))
 
 
 def read_review_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every review record without an explicit null, with defaults for absent fields."""
-    landing = _as_json_files(spark, folder, REVIEW_PAGES)
-    return normalize.normalize_reviews(pages.read_reviews(landing))
+    return normalize.normalize_reviews(pages.read_reviews(Landing(spark, folder)))
 
 
 def read_commit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every commit record that has a sha, an author name and a readable date."""
-    landing = _as_json_files(spark, folder, COMMIT_PAGES)
-    return normalize.normalize_commits(pages.read_commits(landing))
+    return normalize.normalize_commits(pages.read_commits(Landing(spark, folder)))
 
 
 def read_code_frequency_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every weekly line count of every response that was ready."""
-    landing = _as_json_files(spark, folder, CODE_FREQUENCY_PAGES)
-    return normalize.normalize_code_frequency(pages.read_code_frequency(landing))
+    return normalize.normalize_code_frequency(pages.read_code_frequency(Landing(spark, folder)))

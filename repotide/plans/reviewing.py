@@ -39,10 +39,8 @@ def review_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_unmerged_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Unmerged pull requests that the latest run no longer refreshes, with their last review."""
-    tables, latest = open_tables(spark, folder), Landing(spark, folder).latest
-    return review_flow.stale_unmerged_pull_requests(
-        tables.pull_requests, tables.reviews, latest("run_at"), latest("lookback_days")
-    )
+    tables, run = open_tables(spark, folder), Landing(spark, folder).latest_run()
+    return review_flow.stale_unmerged_pull_requests(tables.pull_requests, tables.reviews, run)
 
 
 def reviewer_responsiveness(spark: SparkSession, folder: str) -> DataFrame:

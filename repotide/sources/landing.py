@@ -41,6 +41,10 @@ class Run:
         if self.at.tzinfo is None:
             raise ValueError("The time of a run needs a zone")
 
+    @classmethod
+    def from_id(cls, epoch_seconds: int, lookback_days: int | None) -> "Run":
+        return cls(datetime.fromtimestamp(epoch_seconds, UTC), lookback_days)
+
     @property
     def id(self) -> int:
         """The run's time in epoch seconds."""
@@ -50,7 +54,7 @@ class Run:
 def runs_of(markers: DataFrame) -> list[Run]:
     """The runs that `markers` name, oldest first. There is one marker per run, not per repo."""
     rows = markers.select(F.unix_seconds("run_at"), "lookback_days").collect()
-    return [Run(datetime.fromtimestamp(at, UTC), days) for at, days in sorted(dict(rows).items())]
+    return [Run.from_id(*run) for run in sorted(dict(rows).items())]
 
 
 def in_runs(runs: Sequence[Run]) -> Column:
@@ -103,9 +107,8 @@ class Landing:
     def finished_runs(self) -> list[Run]:
         return runs_of(self.read(COLLECTION_RUNS))
 
-    def latest(self, field: str) -> Column:
-        """A field of the latest marker as a scalar subquery; null if no run has finished."""
-        return self.read(COLLECTION_RUNS).agg(F.max_by(field, "run_at")).scalar()
+    def latest_run(self) -> Run | None:
+        return max(self.finished_runs(), key=lambda run: run.at, default=None)
 
     def save(self, table: Table, responses: DataFrame) -> None:
         """Add responses, in one folder per run. A kind that is new here is saved as JSON Lines."""

@@ -65,12 +65,18 @@ def page_entries(responses: DataFrame, kind: Table) -> DataFrame:
         .when(F.col("records").isNull(), "bad_body")
     )
     request = [column for column in responses.columns if column not in ("org", "repo_name")]
+    # Tying `fault` to the exploded index keeps any filter on it above the explode. Pushed further
+    # down, it would be rewritten in terms of the body and parse every body several more times.
+    placed = {
+        "position": F.coalesce(F.col("index") + 1, F.lit(0)),
+        "fault": F.when(F.isnull("index"), F.col("fault")),
+    }
     return (
         parse_pages(responses, kind)
         .select(*request, "repo", "records", fault.alias("fault"))
         .select(*request, "repo", "fault", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("position", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .where(is_record() | F.col("fault").isNotNull())
+        .withColumns(placed)
+        .where(is_record() | F.isnotnull("fault"))
         .drop("index")
     )
 

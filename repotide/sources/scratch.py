@@ -57,35 +57,35 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self._files = Files(spark)
         self._folder = new_folder(spark, label)
-        self._steps = 0
-        self._pinned: list[DataFrame] = []
+        self._steps: dict[DataFrame, str] = {}
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        for rows in self._pinned:
+        for rows in self._cached:
             rows.unpersist()
         self._files.remove(self._folder)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        self._steps += 1
-        return write_and_read(rows, f"{self._folder}/step-{self._steps}")
+    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write a step. If it is `replacing` an earlier one, that one's files are then removed."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        saved = write_and_read(rows, path)
+        self._steps[saved] = path
+        if replacing in self._steps:
+            self._files.remove(self._steps.pop(replacing))
+        return saved
 
     def save_measured(
-        self, rows: DataFrame, **aggregates: Column
-    ) -> tuple[DataFrame, dict[str, Any]]:
-        """Save `rows`, and take the named aggregates over them in the same pass."""
+        self, rows: DataFrame, aggregate: Column, replacing: DataFrame | None = None
+    ) -> tuple[DataFrame, Any]:
+        """Write a step, and take one aggregate over its rows in the same pass."""
         seen = Observation()
-        saved = self.save(rows.observe(seen, *(c.alias(name) for name, c in aggregates.items())))
-        return saved, seen.get
-
-    def pin(self, rows: DataFrame, key: str) -> DataFrame:
-        """Save `rows` and cache them partitioned and sorted by `key`, for many joins on that key.
-
-        The joins then shuffle only their other side. Lost cache blocks are rebuilt from the table.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pinned = self.save(rows).repartition(partitions, key).sortWithinPartitions(key).persist()
-        self._pinned.append(pinned)
-        return pinned
+        saved = self.save(rows.observe(seen, aggregate.alias("value")), replacing)
+        return saved, seen.get["value"]
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep `rows` on the executors until the block ends. Lost parts are computed again."""
+        self._cached.append(rows.persist())
+        return rows

@@ -34,15 +34,14 @@ def file_stream(
 def replay(tables: Snapshot, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Deliver all rows of a table at rest as a stream of about `batches` batches, in no order.
 
-    A table that is one folder of enough files is streamed where it lies. Any other is first copied
-    into files of equal size.
+    A table that is one folder of enough files is streamed where it lies. Any other is first copied,
+    without a shuffle, into files that are small enough.
     """
-    rows, paths = tables.read(table), tables.paths(table.name)
-    files = len(rows.inputFiles())
-    files_per_batch = max(1, math.ceil(files / batches))
-    if len(paths) == 1 and files >= batches:
+    spark, rows, paths = tables.spark, tables.read(table), tables.paths(table.name)
+    if len(paths) == 1 and len(rows.inputFiles()) >= batches:
         folder = paths[0]
     else:
-        folder = new_folder(tables.spark, f"replay-{table.name}")
-        rows.repartition(files_per_batch * batches).write.parquet(folder)
-    return file_stream(tables.spark, folder, table, files_per_batch=files_per_batch)
+        folder = new_folder(spark, f"replay-{table.name}")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    return file_stream(spark, folder, table, files_per_batch=math.ceil(files / batches))

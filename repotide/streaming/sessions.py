@@ -68,7 +68,7 @@ class CommitSessions(LiveView):
         update.add(self.output, sessions)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces into sessions, and retract the stored rows whose session now starts earlier.
+        """The rows of the sessions that gained commits, and retractions of those they absorbed.
 
         Pieces that start in the same slot belong together, so the window runs over an author's
         slots, which the calendar limits, and never over their commits.
@@ -76,12 +76,18 @@ class CommitSessions(LiveView):
         by_slot = Window.partitionBy("author").orderBy("slot")
         busy_until = F.max("last").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
         opens = ~self._follows(busy_until, "first").eqNullSafe(True)
+        session = Window.partitionBy("author", "start")
         slots = (
             pieces.groupBy("author", "slot")
-            .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+            .agg(
+                F.min("started_at").alias("first"),
+                F.max("ended_at").alias("last"),
+                F.bool_or(F.isnull("stored")).alias("grew"),
+            )
             .withColumn("opening", F.when(opens, F.col("first")))
             .withColumn("start", F.max("opening").over(by_slot))
-            .withColumn("end", F.max("last").over(Window.partitionBy("author", "start")))
+            .withColumns({"end": F.max("last").over(session), "grew": F.max("grew").over(session)})
+            .where("grew")
         )
         merged = F.struct(F.col("start").alias("started_at"), F.lit(False).alias(RETRACTED))
         obsolete = F.struct("started_at", F.lit(True).alias(RETRACTED))

@@ -2,28 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
-from repotide.jobs.ingest import Batch, applied_runs, record_runs
+from repotide.jobs.ingest import Batch, missing_runs, record_runs
 from repotide.operators import merge
 from repotide.operators.combine import add_up
 from repotide.operators.turnaround import PR_KEY
 from repotide.operators.volume import pull_request_tally, tally
 from repotide.schemas import COMMITS, PULL_REQUESTS, Table
-from repotide.sources.landing import Landing, Run
+from repotide.sources.landing import Landing
 from repotide.sources.store import Snapshot, Update
 from repotide.streaming.refresh import runs_due
 from repotide.streaming.view import LiveView, accumulate
 
-_FIGURES_DDL = "pr_count bigint, merged_count bigint, commit_count bigint, lead_seconds bigint"
+_FIGURES = ("pr_count", "merged_count", "commit_count", "lead_seconds")
+_FIGURES_DDL = ", ".join(f"{name} bigint" for name in _FIGURES)
 
 
 class SummaryChanges(LiveView):
     """For each run in a stream of markers, the new figures of the repos whose figures it changed.
 
-    The seed is summed once. After that, figures move by what each run adds and alters.
+    The seed is summed once. After that, figures move by what each run adds and alters, and all the
+    runs of a batch are worked out in one pass.
     """
 
     output = Table("summary_changes", f"run_at timestamp, repo string, {_FIGURES_DDL}")
@@ -43,44 +45,67 @@ class SummaryChanges(LiveView):
         self._landing = landing
 
     def initialize(self, update: Update) -> None:
-        update.replace(self.figures, _per_repo(update.read(self.timings), update.read(COMMITS)))
+        seeded = _tallies(update.read(self.timings), update.read(COMMITS), "repo")
+        update.replace(self.figures, add_up(["repo"], *seeded))
 
     def events(self, markers: DataFrame) -> DataFrame:
         return markers
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        applied = applied_runs(update.before, PULL_REQUESTS)
-        pending = [run for run in runs_due(self._landing, batch) if run.id not in applied]
-        for run in pending:
-            self._apply_run(run, update)
-        record_runs(update, PULL_REQUESTS, pending)
-
-    def _apply_run(self, run: Run, update: Update) -> None:
-        collected = Batch(self._landing, [run])
-        stored = update.read(self.timings).select(
-            *PR_KEY, F.struct("created_at", "merged_at").alias("was")
-        )
-        changes = (
-            merge.latest_pull_requests(collected.pull_requests())
-            .join(stored, PR_KEY, "left")
-            .where(F.isnull("was") | ~F.col("merged_at").eqNullSafe(F.col("was.merged_at")))
-            .withColumn("created_at", F.coalesce("was.created_at", "created_at"))
-            .select(*self.timings.columns, "was")
-        )
-        additions = merge.new_commits(update.read(COMMITS), collected.commits())
+        runs = missing_runs(update.before, PULL_REQUESTS, runs_due(self._landing, batch))
+        if not runs:
+            return
+        collected = Batch(self._landing, runs)
+        altered = _altered(update.read(self.timings), collected.pull_requests())
+        unseen = merge.first_commits(collected.commits()).join(update.read(COMMITS), "sha", "anti")
         prs, commits = concurrently(
             self.store.spark,
-            [partial(update.add, self.timings, changes), partial(update.add, COMMITS, additions)],
+            [partial(update.add, self.timings, altered), partial(update.add, COMMITS, unseen)],
+        )
+        feed = update.add(
+            self.output, accumulate(update.read(self.figures), _drift(prs, commits), self.figures)
+        )
+        latest = feed.groupBy("repo").agg(F.max_by(F.struct(*_FIGURES), "run_at").alias("latest"))
+        update.add(self.figures, latest.select("repo", "latest.*"))
+        record_runs(update, PULL_REQUESTS, runs)
+
+
+def _altered(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The final row of each pull request that the records add or alter, with the `steps` to it."""
+    in_run = F.struct("response_id", "position")
+    by_run = Window.partitionBy(*PR_KEY).orderBy("run_at")
+    outcome = F.struct("merged_at")
+    known = stored.select(*PR_KEY, F.col("created_at").alias("stored_at"), outcome.alias("stored"))
+    return (
+        records.groupBy(*PR_KEY, "run_at")
+        .agg(F.min_by("created_at", in_run).alias("dated"), F.max_by(outcome, in_run).alias("now"))
+        .join(known, PR_KEY, "left")
+        .withColumn("created_at", F.coalesce("stored_at", F.first("dated").over(by_run)))
+        .withColumn("was", F.coalesce(F.lag("now").over(by_run), "stored"))
+        .where(~F.col("now").eqNullSafe(F.col("was")))
+        .groupBy(*PR_KEY, "created_at")
+        .agg(
+            F.max_by("now.merged_at", "run_at").alias("merged_at"),
+            F.collect_list(F.struct("run_at", "was", "now")).alias("steps"),
         )
+    )
+
 
-        replaced = pull_request_tally(prs.where(F.isnotnull("was")).select("repo", "was.*"), "repo")
-        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
-        deltas = _per_repo(prs, commits, taken_back)
-        moved = deltas.where(F.greatest(*(F.col(name) != 0 for name in deltas.columns[1:])))
-        current = update.add(self.figures, accumulate(update.read(self.figures), moved, self.figures))
-        update.add(self.output, current.withColumn("run_at", F.lit(run.at)))
+def _drift(prs: DataFrame, commits: DataFrame) -> DataFrame:
+    """At each run that moves a repo's figures, how far they have moved since the batch began."""
+    key = ["repo", "run_at"]
+    steps = prs.select("repo", "created_at", F.inline("steps"))
+    added = steps.select(*key, "created_at", "now.*")
+    replaced = steps.where(F.isnotnull("was")).select(*key, "created_at", "was.*")
+    undone = pull_request_tally(replaced, *key)
+    undone = undone.withColumns({name: -F.col(name) for name in undone.columns if name not in key})
+    so_far = Window.partitionBy("repo").orderBy("run_at")
+    return (
+        add_up(key, *_tallies(added, commits, *key), undone)
+        .where(F.greatest(*(F.col(name) != 0 for name in _FIGURES)))
+        .withColumns({name: F.sum(name).over(so_far) for name in _FIGURES})
+    )
 
 
-def _per_repo(prs: DataFrame, commits: DataFrame, *corrections: DataFrame) -> DataFrame:
-    parts = pull_request_tally(prs, "repo"), tally(commits, "commit_count", "repo")
-    return add_up(["repo"], *parts, *corrections)
+def _tallies(prs: DataFrame, commits: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    return pull_request_tally(prs, *keys), tally(commits, "commit_count", *keys)

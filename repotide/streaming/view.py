@@ -77,10 +77,8 @@ class LiveView(ABC):
 
 
 def accumulate(current: DataFrame, deltas: DataFrame, table: Table) -> DataFrame:
-    """The new totals of just the keys in `deltas`, which has one row for each."""
-    amounts = [column for column in deltas.columns if column not in table.key]
+    """Turn each row of `deltas` into new totals, by adding what `current` holds under its key."""
+    amounts = [name for name in table.columns if name in deltas.columns and name not in table.key]
     so_far = current.select(*table.key, F.struct(*amounts).alias("so_far"))
-    return deltas.join(so_far, list(table.key), "left").select(
-        *table.key,
-        *((F.col(name) + F.coalesce(f"so_far.{name}", F.lit(0))).alias(name) for name in amounts),
-    )
+    totals = {name: F.col(name) + F.coalesce(f"so_far.{name}", F.lit(0)) for name in amounts}
+    return deltas.join(so_far, list(table.key), "left").withColumns(totals).drop("so_far")

@@ -95,6 +95,13 @@ def test_each_table_merges_by_its_own_rule(spark, landing, tmp_path):
     assert ingest.ingest(spark, landing, str(tmp_path), FIRST) == state
 
 
+def test_a_run_loaded_late_does_not_overwrite_newer_values(spark, landing, tmp_path):
+    ingest.ingest(spark, landing, str(tmp_path), SECOND)
+    prs, _, reviews, weeks = contents(ingest.ingest(spark, landing, str(tmp_path), FIRST))
+    assert prs == [pr(1, author="bo", created=at(days=1), title="new", reviews=1)]
+    assert [reviews, weeks] == AFTER_BOTH[2:]
+
+
 def test_without_a_lookback_nothing_is_too_old(spark, landing, tmp_path):
     state = ingest.ingest(spark, landing, str(tmp_path), Run(FIRST.at, lookback_days=None))
     assert [len(table) for table in contents(state)] == [2, 2, 2, 2]
@@ -123,7 +130,7 @@ def test_tables_loaded_apart_catch_up_without_doubling(spark, landing, tmp_path)
 
 def test_the_refresh_takes_over_from_a_backfill(spark, landing, tmp_path):
     state = ingest.backfill(spark, landing, f"{tmp_path}/store")
-    assert ingest.applied_runs(state, COMMITS) == {FIRST.id, SECOND.id}
+    assert ingest.applied_runs(state, COMMITS) == [FIRST, SECOND]
     assert ingest_incremental(spark, landing, f"{tmp_path}/store", f"{tmp_path}/progress") == state
 
 

@@ -1,14 +1,11 @@
 """The published JSON, on a store whose figures were worked out by hand."""
 
 import json
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from repotide.jobs import publish
-from repotide.operators.rendering import ordered_list, paged_document
-from repotide.sources.documents import write_report
+from repotide.operators import rendering
 from repotide.sources.store import Store, open_tables
 from tests.support import Stop, at, commit, pr, review, rows, stop_at_commit, write_export
 
@@ -127,13 +124,16 @@ def test_dashboard_panels_are_in_drawing_order(state, tmp_path):
     ]
 
 
-def test_a_long_list_becomes_pages_that_are_each_a_whole_document(spark, tmp_path):
-    items = spark.range(1, 26).toDF("position").repartition(4)
-    pages = paged_document(items, ordered_list(F.col("position").alias("n")), page_rows=10)
-    write_report(pages, f"{tmp_path}/report")
-    files = sorted(Path(tmp_path, "report").glob("page-*.json"))
-    assert [[item["n"] for item in json.loads(file.read_text())] for file in files] == [
-        list(range(1, 11)),
-        list(range(11, 21)),
-        list(range(21, 26)),
+def test_a_long_list_becomes_pages_that_are_each_a_whole_document(state, tmp_path, monkeypatch):
+    monkeypatch.setattr(rendering, "PAGE_ROWS", 1)
+
+    def pages(report):
+        report.write(state, f"{tmp_path}/{report.name}")
+        files = sorted((tmp_path / report.name).glob("page-*.json"))
+        return [json.loads(file.read_text()) for file in files]
+
+    assert pages(publish.REVIEW_TURNAROUND) == [
+        {"avg_hours": 6.2, "by_repo": [{"repo": "o/a", "avg_hours": 2.0}]},
+        {"avg_hours": 6.2, "by_repo": [{"repo": "o/b", "avg_hours": 10.3}]},
     ]
+    assert [[week["deletions"] for week in page] for page in pages(publish.CODE_CHURN)] == [[3], [0]]
