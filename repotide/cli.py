@@ -85,6 +85,14 @@ def _compact_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     inflation.groupBy().sum("rows_before", "rows_after").show()
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold pending changes into their tables, and list the folders that can be deleted."""
+    store = Store(spark, args.store)
+    maintenance.fold_changes(store)
+    for folder in store.unused_folders(args.keep_versions):
+        print(folder)
+
+
 def _merge_old(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the Parquet export of an older store into the store."""
     old = spark.read.parquet(args.pull_requests), spark.read.parquet(args.reviews)
@@ -138,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_quarantine, "landing", "output")
     command(_audit, "store")
     command(_compact_reviews, "store")
+    command(_tidy, "store").add_argument("--keep-versions", type=int, default=7, metavar="N")
     command(_merge_old, "store", "pull-requests", "reviews")
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -26,7 +26,7 @@ class Adjacency:
         )
 
     def carrying(self, values: DataFrame) -> DataFrame:
-        """Every edge with the columns of the row of `values` whose `node` it starts from, if any."""
+        """Every edge, with the row of `values` for the `node` it starts from if there is one."""
         per_lane = values.withColumnRenamed("node", "src").withColumn(
             "lane", F.explode(F.sequence(F.lit(0), self._lanes - 1))
         )

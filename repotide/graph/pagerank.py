@@ -13,7 +13,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """Each `node` with its `score` after that many simultaneous updates, and its `in_weight`.
 
     A node splits its score over its edges by `weight`, or over all nodes if it has none. A score is
-    what flows in along edges plus a floor that is the same for all. Since scores sum to 1, the floor
+    what flows in along edges plus a floor that is the same for all. Scores sum to 1, so the floor
     follows from the total inflow, which is measured while the inflows are written.
     """
     with Workspace(edges.sparkSession, "pagerank") as work:

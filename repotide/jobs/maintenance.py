@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
 from repotide.operators import landing_audit, migration, store_audit
@@ -40,13 +39,24 @@ def audit(state: Snapshot) -> DataFrame:
 
 
 def compact_reviews(store: Store) -> DataFrame:
-    """Rewrite the reviews without repeats, and report from the new table how inflated each repo was."""
+    """Rewrite the reviews without repeats, and read each repo's inflation from the new table."""
     update = store.update()
     written = update.replace(REVIEWS, store_audit.review_copies(update.before.reviews))
     update.commit()
     return store_audit.review_inflation(written)
 
 
+def fold_changes(store: Store) -> Snapshot:
+    """Rewrite each upserted table that has pending changes as one folder, which reads fastest.
+
+    This happens by itself every few loads; doing it sooner pays off ahead of heavy querying.
+    """
+    update = store.update()
+    layered = [t for t in STORE_TABLES if t.upserted and len(update.before.paths(t.name)) > 1]
+    concurrently(store.spark, [partial(update.replace, t, update.read(t)) for t in layered])
+    return update.commit() if layered else update.before
+
+
 def upgrade_old_store(store: Store, old_prs: DataFrame, old_reviews: DataFrame) -> Snapshot:
     """Make an older store's two tables, in the current schemas, the tables of `store`."""
     update = store.update()
@@ -96,4 +106,4 @@ def quarantine(landing: Landing, path: str) -> DataFrame:
 def write_pull_request_history(landing: Landing, path: str) -> DataFrame:
     """Write every version that finished runs saw of each pull request to the new folder `path`."""
     records = normalize_pull_requests(read_pull_requests(landing, landing.finished_runs()))
-    return write_and_read(landing_audit.pull_request_history(records.where(F.col("complete"))), path)
+    return write_and_read(landing_audit.pull_request_history(records.where("complete")), path)

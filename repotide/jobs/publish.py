@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
 from repotide.operators import churn, heatmaps, lead_time, reports
-from repotide.operators.ordering import number_rows
 from repotide.operators.rendering import document, ordered_list, paged_document
 from repotide.sources.documents import write_report
 from repotide.sources.scratch import materialize
@@ -109,7 +108,15 @@ CONTRIBUTORS = Report(
     lambda state, tz: reports.contributors(state.commits, state.pull_requests, state.reviews),
     _render_contributors,
 )
-REPORTS = (SUMMARY, TIMESERIES, HEATMAP, PR_DISTRIBUTION, REVIEW_TURNAROUND, CODE_CHURN, CONTRIBUTORS)
+REPORTS = (
+    SUMMARY,
+    TIMESERIES,
+    HEATMAP,
+    PR_DISTRIBUTION,
+    REVIEW_TURNAROUND,
+    CODE_CHURN,
+    CONTRIBUTORS,
+)
 
 
 def publish_reports(state: Snapshot, site: str, tz: str = "UTC") -> Snapshot:

@@ -1,4 +1,4 @@
-"""Models learned from the stored activity. Features are built by joins, and fitted with Spark ML."""
+"""Models learned from the stored activity: features from joins, fitted with Spark ML."""
 
 from datetime import UTC, datetime
 

@@ -17,7 +17,7 @@ from repotide.sources.scratch import materialize
 
 
 def review_behaviour(prs: DataFrame, reviews: DataFrame, min_reviews: int) -> DataFrame:
-    """Per reviewer with enough distinct dated reviews, `behaviour`: how fast, when and with what."""
+    """Per account with enough distinct dated reviews, `behaviour`: their pace, hours and states."""
 
     def share(condition: Column) -> Column:
         return F.avg(condition.cast("int"))
@@ -65,8 +65,8 @@ def detect_untagged_bots(
     ).withColumns(
         {"features": array_to_vector(F.col("behaviour")), "label": F.col("tagged").cast("double")}
     )
-    scored = concurrently(prs.sparkSession, [partial(_score_fold, accounts, f) for f in range(folds)])
-    return stack(*scored)
+    fits = [partial(_score_fold, accounts, fold) for fold in range(folds)]
+    return stack(*concurrently(prs.sparkSession, fits))
 
 
 def _score_fold(accounts: DataFrame, fold: int) -> DataFrame:

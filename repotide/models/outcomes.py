@@ -50,7 +50,8 @@ class OutcomeModel:
         """Learn `label` and save the model. Without any rows, it answers `default`."""
         mean, varies = labelled.agg(F.avg("label"), F.min("label") < F.max("label")).first()
         if varies:
-            concurrently(self._spark, [partial(self._save_records, labelled, by) for by in _TRACKED])
+            saves = [partial(self._save_records, labelled, by) for by in _TRACKED]
+            concurrently(self._spark, saves)
             hasher = FeatureHasher(
                 inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
             )
@@ -72,13 +73,13 @@ class OutcomeModel:
             return prs.withColumn("estimate", F.lit(summary["mean"]))
         pipeline = PipelineModel.load(f"{self._path}/pipeline")
         scored = pipeline.transform(self._with_features(prs, summary["mean"]))
-        is_classifier = "probability" in scored.columns
-        estimate = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        return scored.select(*prs.columns, estimate.alias("estimate"))
+        if "probability" in scored.columns:
+            scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+        return scored.select(*prs.columns, F.col("prediction").alias("estimate"))
 
     def _save_records(self, labelled: DataFrame, by: str) -> None:
-        records = labelled.groupBy(by).agg(F.count("*").alias("seen"), F.sum("label").alias("total"))
-        records.write.parquet(f"{self._path}/{by}_records")
+        figures = F.count("*").alias("seen"), F.sum("label").alias("total")
+        labelled.groupBy(by).agg(*figures).write.parquet(f"{self._path}/{by}_records")
 
     def _with_features(
         self, prs: DataFrame, mean: float, own_label: Column | None = None
@@ -90,7 +91,7 @@ class OutcomeModel:
         for by in _TRACKED:
             reader = self._spark.read.schema(f"{by} string, seen bigint, total double")
             records = reader.parquet(f"{self._path}/{by}_records")
-            prs = prs.join(records, by, "left").withColumn(f"{by}_effect", effect).drop("seen", "total")
+            prs = prs.join(records, by, "left").select(*prs.columns, effect.alias(f"{by}_effect"))
         author_kind = (
             F.when(is_bot("author"), "bot")
             .when(F.col("author") == NO_AUTHOR, "unknown")
@@ -132,8 +133,9 @@ def predict_lead_time(
     """
     merges = merged(prs).withColumn("actual_hours", F.col("lead_seconds") / HOUR)
     merges = merges.where(F.col("lead_seconds") >= 0)
+    past = merges.where(F.col("merged_at") < F.lit(split_at))
     model = OutcomeModel(prs.sparkSession, model_path).fit(
-        merges.where(F.col("merged_at") < F.lit(split_at)).withColumn("label", F.log1p("actual_hours")),
+        past.withColumn("label", F.log1p("actual_hours")),
         LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=25, tol=1e-4),
         default=0.0,
     )

@@ -53,7 +53,7 @@ def recommend_reviewers(
     differ only by that share, so just the repo's `k + 1` busiest can place: the result is that of
     scoring every candidate, without pairing every author with every reviewer.
     """
-    affinities = materialize(review_affinities(prs, reviews, split_at, half_life_days), "affinities")
+    affinities = materialize(review_affinities(prs, reviews, split_at, half_life_days), "affinity")
     per_reviewer = affinities.groupBy("repo", "reviewer").agg(F.sum("weight").alias("reviewed"))
     per_repo = affinities.groupBy("repo").agg(F.sum("weight").alias("all_reviewed"))
     priors = per_reviewer.join(per_repo, "repo").select(

@@ -13,7 +13,7 @@ _HOURS = range(24)
 
 
 def hourly_profiles(commits: DataFrame, min_commits: int) -> DataFrame:
-    """Per author with enough commits: their share in each UTC hour, and the earliest busiest hour."""
+    """Per author with enough commits: their share in each UTC hour, and the first busiest hour."""
     per_hour = (total(F.when(F.col("hour") == hour, F.col("count"))) for hour in _HOURS)
     return (
         commits.groupBy("author", (hour_of_week("committed_at") % 24).alias("hour"))

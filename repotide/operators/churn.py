@@ -49,7 +49,7 @@ def codebase_growth(stats: DataFrame) -> DataFrame:
 
 
 def churn_spikes(stats: DataFrame, baseline_weeks: int = 8, factor: float = 10) -> DataFrame:
-    """Weeks with `factor` times the median churn of the repo's last `baseline_weeks` active ones."""
+    """Weeks with `factor` times the median churn of the last `baseline_weeks` active ones."""
     earlier = Window.partitionBy("repo").orderBy("week_ts").rowsBetween(-baseline_weeks, -1)
     middle = F.get("recent", (baseline_weeks - 1) // 2) + F.get("recent", baseline_weeks // 2)
     return (

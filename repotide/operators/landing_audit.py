@@ -11,6 +11,8 @@ from repotide.operators.normalize import CHECKS, ORIGIN
 from repotide.schemas import CODE_FREQUENCY_PAGES, PULL_REQUESTS, WEEKLY_CODE_STATS, Table
 from repotide.sources.pages import RATE_LIMITED, is_record, page_entries, parse_pages
 
+_REQUEST = ("repo", "source", "pr_number", "page_no")
+
 
 def rejected(checked: DataFrame, kind: Table, *extra: Column) -> DataFrame:
     """The checked entries that cannot be loaded, each with its place and `reason`."""
@@ -32,8 +34,8 @@ def rejects_with_text(responses: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def collection_health(responses: Mapping[Table, DataFrame], markers: DataFrame) -> DataFrame:
-    """Per run and repo, what the fetcher got and how many of its requests never succeeded."""
+def _requests(responses: Mapping[Table, DataFrame]) -> DataFrame:
+    """What came of each request over all its tries. A repo's line counts are a single request."""
     outcomes = stack(
         *(
             parse_pages(rows, kind)
@@ -42,24 +44,51 @@ def collection_health(responses: Mapping[Table, DataFrame], markers: DataFrame)
             for kind, rows in responses.items()
         )
     )
-    requests = outcomes.groupBy("run_at", "repo", "source", "pr_number", "page_no").agg(
+    return outcomes.groupBy("run_at", *_REQUEST).agg(
         F.count("*").alias("responses"),
         F.count_if(F.col("status") == RATE_LIMITED).alias("rate_limited"),
         F.count("records").alias("good_pages"),
         total("records").alias("records"),
         F.max("saved_at").alias("saved_at"),
+        F.max_by("status", "response_id").alias("last_status"),
     )
+
+
+def collection_health(responses: Mapping[Table, DataFrame], markers: DataFrame) -> DataFrame:
+    """Per run and repo, what the fetcher got and how many of its requests never succeeded."""
     is_code_stats = F.col("source") == CODE_FREQUENCY_PAGES.name
     counts = ("responses", "rate_limited", "good_pages", "records")
-    health = requests.groupBy("run_at", "repo").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count_if(~is_code_stats & (F.col("good_pages") == 0)).alias("lost_pages"),
-        F.bool_or(is_code_stats & (F.col("records") > 0)).alias("has_code_stats"),
-        F.max("saved_at").alias("last_saved_at"),
+    figures = {
+        **{name: F.sum(name) for name in counts},
+        "lost_pages": F.count_if(~is_code_stats & (F.col("good_pages") == 0)),
+        "has_code_stats": F.bool_or(is_code_stats & (F.col("records") > 0)),
+        "last_saved_at": F.max("saved_at"),
+    }
+    return (
+        _requests(responses)
+        .groupBy("run_at", "repo")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(markers.select("run_at", F.lit(True).alias("marked")).distinct(), "run_at", "left")
+        .select("run_at", "repo", F.isnotnull("marked").alias("finished"), *figures)
     )
-    finished = markers.select("run_at", F.lit(True).alias("marked"))
-    return health.join(finished, "run_at", "left").select(
-        "run_at", "repo", F.isnotnull("marked").alias("finished"), *health.columns[2:]
+
+
+def requests_to_retry(responses: Mapping[Table, DataFrame]) -> DataFrame:
+    """The requests that got no good page in the last run that made them: a fetcher's to-do list.
+
+    `failed_runs` counts the runs since the request last succeeded.
+    """
+    same_request = Window.partitionBy(*_REQUEST)
+    last_success = F.max(F.when(F.col("good_pages") > 0, F.col("run_at"))).over(same_request)
+    return (
+        _requests(responses)
+        .withColumn("last_success_at", last_success)
+        .where(F.isnull("last_success_at") | (F.col("run_at") > F.col("last_success_at")))
+        .groupBy(*_REQUEST, "last_success_at")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.max_by("last_status", "run_at").alias("last_status"),
+        )
     )
 
 

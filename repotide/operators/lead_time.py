@@ -1,10 +1,12 @@
 """Lead time: how long pull requests take from creation to merge. Negative times stay as given."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.functions.arithmetic import ceil_div
 from repotide.functions.durations import (
     bucket_index,
     bucket_label,
@@ -12,9 +14,10 @@ from repotide.functions.durations import (
     mean_hours,
     report_hours,
 )
-from repotide.functions.times import HOUR, epoch_day, seconds_between
+from repotide.functions.times import DAY, HOUR, epoch_day, seconds_between
 from repotide.operators.combine import add_up
 from repotide.operators.ordering import median_seconds, percentile_rank, seconds_at_ranks
+from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS
 
 _ROUNDING = {"report": report_hours, "digest": digest_hours}
 _BUCKET_COLUMNS = ("under_4h", "under_12h", "under_24h", "under_3d", "under_7d", "from_7d")
@@ -97,3 +100,49 @@ def rolling_lead_time_trend(prs: DataFrame, window_days: int = 30) -> DataFrame:
             (F.col("median") / HOUR).alias("median_hours"),
         )
     )
+
+
+def merge_progress_curve(prs: DataFrame) -> DataFrame:
+    """Per repo, the share of pull requests merged within each number of days (Kaplan-Meier).
+
+    Lead times describe only what was merged, and so flatter a repo that lets work lie. Here an
+    unmerged pull request counts as `waiting` for as long as it has been observed, which is up to
+    the newest creation or merge in the table. There is a row for each number of days with a merge.
+    """
+    newest = prs.agg(F.max(F.greatest("created_at", "merged_at"))).scalar()
+    observed = seconds_between("created_at", F.coalesce("merged_at", newest))
+    days = F.greatest(ceil_div(observed, DAY), F.lit(0)).alias("days")
+    repo = Window.partitionBy("repo")
+    still_unmerged = F.product(1 - F.col("merged") / F.col("waiting")).over(repo.orderBy("days"))
+    return (
+        prs.select("repo", days, "merged_at")
+        .groupBy("repo", "days")
+        .agg(F.count("*").alias("ended"), F.count("merged_at").alias("merged"))
+        .withColumn("waiting", F.sum("ended").over(repo.orderBy(F.desc("days"))))
+        .where(F.col("merged") > 0)
+        .select("repo", "days", "waiting", "merged", (1 - still_unmerged).alias("merged_share"))
+    )
+
+
+def lookback_blind_spots(
+    prs: DataFrame, lookbacks: Sequence[int] = (SCHEDULED_LOOKBACK_DAYS, MANUAL_LOOKBACK_DAYS)
+) -> DataFrame:
+    """Per repo and lookback, the merges that runs with that lookback would never have seen.
+
+    A run refreshes only recently created pull requests, so one that takes longer than the lookback
+    stays unmerged in the store. That lowers the mean lead time from `true_hours` to `seen_hours`.
+    """
+    seconds = F.col("lead_seconds")
+    seen = F.when(seconds <= F.col("lookback_days") * DAY, seconds)
+    return (
+        merged(prs)
+        .withColumn("lookback_days", F.explode(F.lit(sorted(set(lookbacks)))))
+        .groupBy("repo", "lookback_days")
+        .agg(
+            F.count("*").alias("merged_count"),
+            F.count_if(seen.isNull()).alias("missed_merges"),
+            mean_hours(F.sum(seconds), F.count("*")).alias("true_hours"),
+            mean_hours(F.sum(seen), F.count(seen)).alias("seen_hours"),
+        )
+        .where(F.col("missed_merges") > 0)
+    )

@@ -60,7 +60,8 @@ def older_reviews_missing_from(current: DataFrame, older: DataFrame) -> DataFram
     """The upgraded reviews that match no current one. They had no state, so it is not compared."""
     identity = F.struct("repo", "pr_number", "reviewer", "submitted_at").alias("identity")
     known = current.select(identity).distinct()
-    return older.select(identity, *REVIEWS.columns).join(known, "identity", "left_anti").drop("identity")
+    missing = older.select("*", identity).join(known, "identity", "left_anti")
+    return missing.select(*REVIEWS.columns)
 
 
 def with_origin(merged: DataFrame, current: DataFrame, older: DataFrame) -> DataFrame:

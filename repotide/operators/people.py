@@ -79,7 +79,8 @@ def contributor_retention_cohorts(commits: DataFrame) -> DataFrame:
     """Per owner, how many of the authors who began in a month committed in each later month."""
     active = (
         commits.where(is_human_author("author"))
-        .select(owner_of("repo").alias("owner"), "author", month_number("committed_at").alias("month"))
+        .withColumns({"owner": owner_of("repo"), "month": month_number("committed_at")})
+        .select("owner", "author", "month")
         .distinct()
     )
     members = (

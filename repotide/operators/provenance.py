@@ -1,4 +1,4 @@
-"""What commit listings reveal beyond the store: repos that share history, names that are one person."""
+"""What commit listings reveal: repos that share history, and names that are one person."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def contributor_identities(records: DataFrame) -> DataFrame:
     them. Signatures are never paired with each other, however many share an address. Names are too
     common to link anything.
     """
-    folded = (ascii_lower(F.coalesce(field, F.lit(""))).alias(field) for field in ("email", "login"))
+    folded = (ascii_lower(F.coalesce(name, F.lit(""))).alias(name) for name in ("email", "login"))
     signed = materialize(
         records.select(F.col("author").alias("name"), *folded, "sha").distinct(), "signed-commits"
     )
@@ -104,8 +104,8 @@ def contributor_identities(records: DataFrame) -> DataFrame:
     identities = signatures.groupBy("identity").agg(
         F.min(F.struct(*SIGNATURE)).alias("smallest"), F.count("*").alias("signature_count")
     )
-    commit_counts = identified.groupBy("identity").agg(F.count_distinct("sha").alias("commit_count"))
-    return signatures.join(identities.join(commit_counts, "identity"), "identity").select(
+    commits = identified.groupBy("identity").agg(F.count_distinct("sha").alias("commit_count"))
+    return signatures.join(identities.join(commits, "identity"), "identity").select(
         *SIGNATURE,
         *(F.col(f"smallest.{field}").alias(f"identity_{field}") for field in SIGNATURE),
         "signature_count",

@@ -60,7 +60,11 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 
 def contributions(commits: DataFrame, prs: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row of `repo`, `section` and `name` per commit, pull request and review."""
-    sources = (("commits", commits, "author"), ("prs", prs, "author"), ("reviews", reviews, "reviewer"))
+    sources = (
+        ("commits", commits, "author"),
+        ("prs", prs, "author"),
+        ("reviews", reviews, "reviewer"),
+    )
     return stack(
         *(
             rows.select("repo", F.lit(section).alias("section"), F.col(name).alias("name"))

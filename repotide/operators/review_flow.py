@@ -59,7 +59,7 @@ def pr_cycle_stages(prs: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_coverage_at_merge(prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per repo, the merges over an objection, with approval, with comments only and with nothing."""
+    """Per repo, the merges over an objection, with approval, with only comments and with none."""
     outcomes = {
         "over_objection": F.col("objections") > 0,
         "approved": F.isnotnull("approved_at"),

@@ -31,7 +31,8 @@ def similar_repos_by_contributors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     with Workspace(commits.sparkSession, "similar-repos") as work:
-        staff = work.save(commits.where(is_human_author("author")).select("repo", "author").distinct())
+        authors = commits.where(is_human_author("author")).select("repo", "author")
+        staff = work.save(authors.distinct())
         repos = materialize(_teams_of_repos(staff, min_team), "teams")
         members = work.save(_shared_members(staff, repos))
         alike = materialize(_alike_teams(members, threshold, min_team), "alike-teams")
@@ -52,7 +53,9 @@ def _teams_of_repos(staff: DataFrame, min_team: int) -> DataFrame:
         .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
         .where(F.col("size") >= min_team)
     )
-    teams = repos.groupBy("fingerprint").agg(F.min("repo").alias("team"), F.count("*").alias("copies"))
+    teams = repos.groupBy("fingerprint").agg(
+        F.min("repo").alias("team"), F.count("*").alias("copies")
+    )
     return repos.join(teams, "fingerprint").drop("fingerprint")
 
 
@@ -95,7 +98,8 @@ def _alike_teams(members: DataFrame, threshold: float, min_team: int) -> DataFra
         .join(roster.toDF("other_team", "author"), ["other_team", "author"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_authors"))
-        .select("team", "other_team", shared, (shared / (size + other_size - shared)).alias("similarity"))
+        .withColumn("similarity", shared / (size + other_size - shared))
+        .drop("size", "other_size")
         .where(F.col("similarity") >= threshold)
     )
 

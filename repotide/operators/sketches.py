@@ -59,7 +59,10 @@ def approx_active_contributors(
     daily = (
         commits.where(is_human_author("author"))
         .groupBy(epoch_day("committed_at").alias("day"))
-        .agg(F.count("*").alias("commits"), F.hll_sketch_agg("author", precision_bits).alias("authors"))
+        .agg(
+            F.count("*").alias("commits"),
+            F.hll_sketch_agg("author", precision_bits).alias("authors"),
+        )
     )
     window_ends = F.sequence("day", F.col("day") + F.col("window_days") - 1)
     return (

@@ -24,6 +24,12 @@ def collection_health(spark: SparkSession, folder: str) -> DataFrame:
     return landing_audit.collection_health(responses, landing.read(COLLECTION_RUNS))
 
 
+def requests_to_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests whose latest tries all failed, and for how many runs they have been failing."""
+    landing = Landing(spark, folder)
+    return landing_audit.requests_to_retry({kind: landing.read(kind) for kind in PAGE_TABLES})
+
+
 def pull_request_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the versions of each pull request that the upsert overwrites."""
     path = new_folder(spark, "pull-request-history")

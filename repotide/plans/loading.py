@@ -76,7 +76,9 @@ def rebuild_store_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     return stack(
         listing(PULL_REQUESTS, "number", person="author", detail="title", happened_at="created_at"),
         listing(COMMITS, "sha", person="author", happened_at="committed_at"),
-        listing(REVIEWS, "pr_number", person="reviewer", detail="state", happened_at="submitted_at"),
+        listing(
+            REVIEWS, "pr_number", person="reviewer", detail="state", happened_at="submitted_at"
+        ),
         listing(WEEKLY_CODE_STATS, "week_ts"),
     ).select(
         *("table_name", "repo", "item", "person", "detail"),
@@ -131,7 +133,9 @@ def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
     reviews = migration.upgrade_schema(old_reviews, REVIEWS)
     return stack(
         _labelled(PULL_REQUESTS, prs, person="author", happened_at="created_at"),
-        _labelled(REVIEWS, reviews, number="pr_number", person="reviewer", happened_at="submitted_at"),
+        _labelled(
+            REVIEWS, reviews, number="pr_number", person="reviewer", happened_at="submitted_at"
+        ),
     ).select(
         *("table_name", F.col("id").alias("old_id"), "repo", "number", "title"),
         *("person", "state", "happened_at", "merged_at", "review_count"),
@@ -139,7 +143,7 @@ def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_old_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the older store into the current one, and show each pull request's origin and reviews."""
+    """Fold the older store into the current one, and show where each pull request came from."""
     tables = open_tables(spark, folder)
     old_prs, old_reviews = tables.read(OLD_PULL_REQUESTS), tables.read(OLD_REVIEWS)
     state = maintenance.merge_old_store(_working_store(spark, folder), old_prs, old_reviews)

@@ -94,6 +94,16 @@ def rolling_lead_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     return lead_time.rolling_lead_time_trend(open_tables(spark, folder).pull_requests)
 
 
+def merge_progress_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each repo's pull requests merged within n days, counting unmerged ones too."""
+    return lead_time.merge_progress_curve(open_tables(spark, folder).pull_requests)
+
+
+def lookback_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The slow merges that a lookback of 30 or 90 days misses, and how that skews lead time."""
+    return lead_time.lookback_blind_spots(open_tables(spark, folder).pull_requests)
+
+
 def similar_repos_by_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of repos that are worked on by largely the same people."""
     return similarity.similar_repos_by_contributors(open_tables(spark, folder).commits)

@@ -1,5 +1,6 @@
 WITH activity AS (
-  SELECT split_part(repo, '/', 1) AS owner, author, date_trunc('month', committed_at)::DATE AS month,
+  SELECT split_part(repo, '/', 1) AS owner, author,
+    date_trunc('month', committed_at)::DATE AS month,
     min(month) OVER (PARTITION BY owner, author) AS first_month
   FROM $human_commits
 )

@@ -13,7 +13,8 @@ SELECT repo, number,
   coalesce(o.happened_at, c.created_at) AS created_at,
   if(c.author IS NULL, o.merged_at, c.merged_at) AS merged_at,
   coalesce(c.review_count, o.review_count) AS review_count,
-  CASE WHEN c.author IS NULL THEN 'old' WHEN old_id IS NULL THEN 'current' ELSE 'both' END AS origin,
+  CASE WHEN c.author IS NULL THEN 'old' WHEN old_id IS NULL THEN 'current' ELSE 'both' END
+    AS origin,
   coalesce(n, 0) AS review_rows
 FROM (SELECT * FROM upgraded WHERE table_name = 'pull_requests') o
 FULL JOIN pull_requests c USING (repo, number)

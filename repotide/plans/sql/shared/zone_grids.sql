@@ -9,7 +9,7 @@ WITH cells AS (
   GROUP BY ALL
 )
 SELECT cells.*, coalesce(n, 0) AS count,
-  printf('%s %02d:00 — %d commits', strftime(DATE '1970-01-04' + cells.dow, '%a'), cells.hour, count)
-    AS label,
+  strftime(TIMESTAMP '1970-01-04' + to_hours(24 * cells.dow + cells.hour), '%a %H:00')
+    || printf(' — %d commits', count) AS label,
   coalesce(0.15 + 0.85::DOUBLE * n / max(n) OVER (PARTITION BY tz), 0.05) AS intensity
 FROM cells LEFT JOIN counts USING (tz, dow, hour)

@@ -81,7 +81,9 @@ class Snapshot:
         reader = self.spark.read.schema(f"{table.ddl}, {RETRACTED} boolean")
         if len(paths) == 1:
             return reader.parquet(paths[0])
-        layers = [reader.parquet(path).withColumn("layer", F.lit(i)) for i, path in enumerate(paths)]
+        layers = [
+            reader.parquet(path).withColumn("layer", F.lit(i)) for i, path in enumerate(paths)
+        ]
         values = [column for column in table.columns if column not in table.key]
         return (
             reduce(DataFrame.unionByName, layers)
@@ -159,6 +161,24 @@ class Store:
     def update(self) -> "Update":
         return Update(self, self.snapshot())
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders of old or failed updates that none of the last `keep_versions` states needs.
+
+        The store never deletes anything. These may go once no reader is on an older state.
+        """
+        if keep_versions < 1:
+            raise ValueError("The latest version is always kept")
+        latest = self.latest_version()
+        kept = [self.snapshot(v) for v in range(max(0, latest + 1 - keep_versions), latest + 1)]
+        used = {path for state in kept for name in state.layers for path in state.paths(name)}
+        folders = (
+            f"{self.root}/{table}/{layer}"
+            for table in self._files.names(self.root)
+            for layer in self._files.names(f"{self.root}/{table}", "[0-9]" * 10 + "-*")
+            if int(layer.split("-")[0]) <= latest
+        )
+        return [folder for folder in folders if folder not in used]
+
     def publish(self, state: Snapshot) -> None:
         manifest = json.dumps({"tables": state.layers, "facts": state.facts})
         try:

@@ -96,7 +96,7 @@ class WeeklyCommits(LiveView):
 
 
 class CodeChurn(LiveView):
-    """Lines per week over all repos: the seed's, as restated by a stream of `code_frequency_pages`."""
+    """Lines per week over all repos: the seed's, restated by streamed `code_frequency_pages`."""
 
     output = Table(
         "code_churn",
@@ -130,7 +130,8 @@ class CodeChurn(LiveView):
             .where(F.isnull("held.arrival.run_at") | (arrival > F.col("held.arrival"))),
         )
         differences = (
-            (F.col(name) - F.coalesce(f"held.{name}", F.lit(0))).alias(name) for name in self._counts
+            (F.col(name) - F.coalesce(f"held.{name}", F.lit(0))).alias(name)
+            for name in self._counts
         )
         is_new = F.isnull("held").cast("int").alias("repo_count")
         self._add(update, changed.select("week_ts", *differences, is_new))

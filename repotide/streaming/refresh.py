@@ -17,8 +17,8 @@ AS_MARKED = "marked"
 def runs_due(landing: Landing, markers: DataFrame) -> list[Run]:
     """All finished runs up to the newest of `markers`, oldest first.
 
-    A file stream delivers markers in no set order. Catching up on older ones keeps the runs in order
-    all the same.
+    A file stream delivers markers in no set order. Catching up on older ones keeps the runs in
+    order all the same.
     """
     delivered = runs_of(markers)
     return [run for run in landing.finished_runs() if delivered and run.at <= delivered[-1].at]

@@ -80,7 +80,8 @@ class ReviewTurnaround(LiveView):
     def apply(self, batch: DataFrame, update: Update) -> None:
         def counted(waits: DataFrame, sign: int) -> DataFrame:
             seconds = sign * seconds_between("created_at", first_response_time())
-            return waits.select("repo", F.lit(sign).alias("pr_count"), seconds.alias("seconds")).dropna()
+            known = waits.where(seconds.isNotNull())
+            return known.select("repo", F.lit(sign).alias("pr_count"), seconds.alias("seconds"))
 
         touched = _advance(batch, update)
         deltas = add_up(["repo"], counted(touched, 1), counted(touched.select("repo", "was.*"), -1))
@@ -130,7 +131,8 @@ class OverdueReviewAlerts(LiveView):
         stood = self._alerts(touched.select(*PR_KEY, "was.*"), old_clock)
         # Where an alert both stood and is raised, the raised one comes first and wins.
         changes = (
-            stack(raised.withColumn(RETRACTED, F.lit(False)), stood.withColumn(RETRACTED, F.lit(True)))
+            raised.withColumn(RETRACTED, F.lit(False))
+            .unionByName(stood.withColumn(RETRACTED, F.lit(True)))
             .groupBy(*PR_KEY)
             .agg(F.min(F.struct(RETRACTED, "author", "due_at", "answered_at")).alias("change"))
         )

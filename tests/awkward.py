@@ -8,6 +8,7 @@ import json
 import random
 from datetime import UTC, datetime, timedelta, timezone
 
+from repotide.functions.times import DAY, HOUR
 from tests.support import at, response, text
 
 REPOS = ("o/a", "o/007", "O/a", "1e3/null", "ü/a b", "*/x")
@@ -18,7 +19,8 @@ RUNS = ((at(days=2), 90), (at(days=30), 30), (at(days=31), 30), (at(days=33), 1)
 UNFINISHED_RUN = at(days=32)
 
 _BAD_TIMES = ("", "soon", "2026-02-30T00:00:00Z", "2026-01-01T24:00:00Z", "2026-01-01T00:00:00")
-_DELAYS = (-3600, 0, 900, 4 * 3600 - 1, 4 * 3600, 12 * 3600, 86400, 86401, 3 * 86400, 7 * 86400)
+_DAYS = (-62, -30, -29, -2, -1, 0, 1, 2, 4, 29, 30)
+_DELAYS = (-HOUR, 0, 900, 4 * HOUR - 1, 4 * HOUR, DAY, DAY + 1, 3 * DAY, 7 * DAY, 31 * DAY)
 _ABSENT = object()
 
 
@@ -28,7 +30,7 @@ def awkward_tables(seed):
     pick = rng.choice
 
     def instant():
-        return at(days=pick((-62, -30, -29, -2, -1, 0, 1, 2, 4, 29, 30)), hours=pick((0, 0, 2, 4, 23)))
+        return at(days=pick(_DAYS), hours=pick((0, 0, 2, 4, 23)))
 
     def later(start):
         return start + timedelta(seconds=pick(_DELAYS))
@@ -38,7 +40,8 @@ def awkward_tables(seed):
 
     def time_text():
         zone = timezone(timedelta(minutes=pick((330, -480, 0))))
-        return sometimes(pick((text(instant()), instant().astimezone(zone).isoformat())), *_BAD_TIMES)
+        readable = pick((text(instant()), instant().astimezone(zone).isoformat()))
+        return sometimes(readable, *_BAD_TIMES)
 
     def record(**fields):
         fields = {key: sometimes(value, None, _ABSENT) for key, value in fields.items()}
@@ -50,9 +53,13 @@ def awkward_tables(seed):
     def lines():
         return pick((0, 0, 1, 2, 3, 5, 40, 2**33))
 
+    def triple():
+        return [week(), lines(), pick((-1, -1, 1)) * lines()]
+
     def pages(make_record, count):
         for _ in range(count):
-            body = json.dumps([make_record() for _ in range(rng.randrange(7))], indent=pick((None, 1)))
+            records = [make_record() for _ in range(rng.randrange(7))]
+            body = json.dumps(records, indent=pick((None, 1)))
             yield response(
                 sometimes(body, None, "", "{}", "null", body[:-1], body + "]", f"{body},{body}"),
                 run=pick([*(run for run, _ in RUNS), UNFINISHED_RUN]),
@@ -77,7 +84,8 @@ def awkward_tables(seed):
         return record(user=record(login=pick(LOGINS)), submitted_at=time_text(), state=pick(STATES))
 
     def commit_record():
-        email = pick(("", "É@example.org", "é@example.org", f"{pick('mM')}{rng.randrange(99)}@example.org"))
+        mailbox = pick(("", "É", "é", f"{pick('mM')}{rng.randrange(99)}"))
+        email = mailbox and f"{mailbox}@example.org"
         return record(
             sha=f"c{rng.randrange(260, 340)}",
             commit=record(author=record(name=pick(LOGINS), email=email, date=time_text())),
@@ -85,19 +93,21 @@ def awkward_tables(seed):
         )
 
     prs = [
-        (repo, number, pick(TITLES), pick(LOGINS), opened, sometimes(later(opened), None, chance=0.3), number % 4)
+        (repo, number, pick(TITLES), pick(LOGINS), opened, merged, number % 4)
         for repo in (*REPOS, "bare")
         for number in range(1, 13)
         for opened in [instant()]
+        for merged in [sometimes(later(opened), None, chance=0.3)]
     ]
     reviews = [
         (repo, sometimes(number, 99), pick(LOGINS), sometimes(later(opened), None), pick(STATES))
         for repo, number, _, _, opened, _, _ in rng.choices(prs, k=300)
     ]
-    wrong_clocks = (datetime(1970, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC))
+    wrong_clocks = [datetime.fromtimestamp(second, UTC) for second in (0, -1)]
     commits = [
-        (f"c{i}", pick((*REPOS, f"small/{i % 9}")), pick(LOGINS), sometimes(instant(), *wrong_clocks, chance=0.02))
+        (f"c{i}", pick((*REPOS, f"small/{i % 9}")), pick(LOGINS), committed)
         for i in range(300)
+        for committed in [sometimes(instant(), *wrong_clocks, chance=0.02)]
     ]
     weeks = sorted({(pick((*REPOS[:3], "stats/only")), week()) for _ in range(150)})
     return {
@@ -109,13 +119,14 @@ def awkward_tables(seed):
         "pull_pages": list(pages(pull_record, 80)),
         "review_pages": list(pages(review_record, 150)),
         "commit_pages": list(pages(commit_record, 60)),
-        "code_frequency_pages": list(pages(lambda: [week(), lines(), pick((-1, -1, 1)) * lines()], 60)),
+        "code_frequency_pages": list(pages(triple, 60)),
         "old_pull_requests": [
-            (i, REPOS[i % 3], 8 + i // 3, pick(TITLES), time_text(), sometimes(time_text(), None), pick((None, 2)))
+            (i, REPOS[i % 3], 8 + i // 3, pick(TITLES), time_text(), merged, pick((None, 2)))
             for i in range(30)
+            for merged in [sometimes(time_text(), None)]
         ],
         "old_reviews": [
-            (i, repo, number, sometimes(reviewer, "old", chance=0.4), text(submitted) or "")
-            for i, (repo, number, reviewer, submitted, _) in enumerate(rng.choices(reviews[:40], k=80))
+            (i, repo, number, sometimes(login, "old", chance=0.4), text(submitted) or "")
+            for i, (repo, number, login, submitted, _) in enumerate(rng.choices(reviews[:40], k=80))
         ],
     }

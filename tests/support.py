@@ -24,6 +24,7 @@ INPUT_TABLES = (
     schemas.OLD_REVIEWS,
 )
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -119,6 +120,10 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 class Stop(Exception):
     """Stands for the death of the process."""
 

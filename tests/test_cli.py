@@ -16,7 +16,8 @@ def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
         return capsys.readouterr().out
 
     assert "version 0" in run("create", store, f"--seed={export}")
-    assert "top_reviewers" in run("collect", f"--landing={export}", store, "--run=2025-12-29T14:23:05Z")
+    digest = run("collect", f"--landing={export}", store, "--run=2025-12-29T14:23:05Z")
+    assert "top_reviewers" in digest
     refresh = "refresh", f"--landing={export}", store, f"--progress={tmp_path}/progress"
     assert "version 2" in run(*refresh, "--days=marked")
     assert "version 2" in run(*refresh)
@@ -24,9 +25,14 @@ def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
         open_tables(spark, f"{tmp_path}/store").pull_requests, "sync_pull_requests", export
     )
 
-    old = f"--pull-requests={export}/old_pull_requests.parquet", f"--reviews={export}/old_reviews.parquet"
+    old = (
+        f"--pull-requests={export}/old_pull_requests.parquet",
+        f"--reviews={export}/old_reviews.parquet",
+    )
     assert "version 3" in run("merge-old", store, *old)
     assert "rows_after" in run("compact-reviews", store)
+    assert run("tidy", store) == ""
+    assert "/reviews/" in run("tidy", store, "--keep-versions=1")
     assert "orphan_review" in run("audit", store)
     assert "bad_status" in run("quarantine", f"--landing={export}", f"--output={tmp_path}/rejects")
     assert len(run("publish", store, f"--site={tmp_path}/site").splitlines()) == 7

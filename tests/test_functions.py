@@ -38,7 +38,8 @@ def test_calendar_labels_over_eighty_years(spark):
     )
     moments = [datetime.fromtimestamp(second, UTC) for second in seconds]
     assert in_order(labels) == [
-        (f"{moment:%Y-W%W}", f"{moment:%Y-%m}", f"{moment:%F}", moment.weekday()) for moment in moments
+        (f"{moment:%Y-W%W}", f"{moment:%Y-%m}", f"{moment:%F}", moment.weekday())
+        for moment in moments
     ]
 
 

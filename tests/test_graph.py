@@ -27,7 +27,8 @@ def folder(request, data_dir, tmp_path):
 
 def review_edges(folder):
     """How many pull requests of each author each reviewer reviewed."""
-    return Counter(database(folder).sql(statement("review_links")).select("author, reviewer").fetchall())
+    links = database(folder).sql(statement("review_links"))
+    return Counter(links.select("author, reviewer").fetchall())
 
 
 def neighbours_of(edges):
@@ -75,7 +76,7 @@ def ranks_by_power_iteration(weights, iterations=20):
         for (source, target), weight in weights.items():
             inflow[target] += scores[source] * weight / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * inflow[node] for node in nodes}
-    return [(node, pytest.approx(scores[node], rel=1e-10), incoming[node]) for node in sorted(nodes)]
+    return [(n, pytest.approx(scores[n], rel=1e-10), incoming[n]) for n in sorted(nodes)]
 
 
 def groups_of(memberships):
@@ -136,7 +137,8 @@ def test_influence_rank(spark, folder):
 
 
 def test_network_cores(spark, folder):
-    assert rows(people.review_network_cores(spark, folder)) == cores_by_peeling(review_edges(folder))
+    expected = cores_by_peeling(review_edges(folder))
+    assert rows(people.review_network_cores(spark, folder)) == expected
 
 
 def test_review_communities(spark, folder):

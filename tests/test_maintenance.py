@@ -76,6 +76,14 @@ def test_an_upgrade_drops_ids_and_sets_unreadable_rows_aside(spark, old_tables,
     ]
 
 
+def test_folding_changes_keeps_the_rows(store, old_tables):
+    layered = maintenance.merge_old_store(store, *old_tables)
+    folded = maintenance.fold_changes(store)
+    assert [len(state.paths("pull_requests")) for state in (layered, folded)] == [2, 1]
+    assert rows(folded.pull_requests) == rows(layered.pull_requests)
+    assert maintenance.fold_changes(store) == folded
+
+
 def test_upgrading_a_current_store_changes_nothing(store):
     current = store.snapshot()
     state = maintenance.upgrade_old_store(store, current.pull_requests, current.reviews)

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data, and checked for leaks and for inputs too small to learn from."""
+"""The models on held-out data, and checked for leaks and for inputs too small to learn from."""
 
 import math
 from collections import Counter, defaultdict

@@ -45,5 +45,7 @@ def test_quantiles_are_exact_with_ties_negatives_and_a_hot_group(spark):
 
     percents = (1, 50, 90, 100)
     ranks = {f"p{percent}": ordering.percentile_rank(percent) for percent in percents}
-    for name, size, *found in rows(ordering.seconds_at_ranks(durations, ["name"], "seconds", ranks)):
+    percentiles = rows(ordering.seconds_at_ranks(durations, ["name"], "seconds", ranks))
+    assert len(percentiles) == len(groups)
+    for name, size, *found in percentiles:
         assert found == [sorted(groups[name])[math.ceil(p * size / 100) - 1] for p in percents]

@@ -136,4 +136,5 @@ def test_a_long_list_becomes_pages_that_are_each_a_whole_document(state, tmp_pat
         {"avg_hours": 6.2, "by_repo": [{"repo": "o/a", "avg_hours": 2.0}]},
         {"avg_hours": 6.2, "by_repo": [{"repo": "o/b", "avg_hours": 10.3}]},
     ]
-    assert [[week["deletions"] for week in page] for page in pages(publish.CODE_CHURN)] == [[3], [0]]
+    churn = pages(publish.CODE_CHURN)
+    assert [[week["deletions"] for week in page] for page in churn] == [[3], [0]]

@@ -28,7 +28,8 @@ def test_every_similar_pair_is_found(spark, monkeypatch, threshold, min_team):
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(sorted(teams.items()), 2)
-        if min(len(one), len(other)) >= min_team and len(one & other) / len(one | other) >= threshold
+        if min(len(one), len(other)) >= min_team
+        and len(one & other) / len(one | other) >= threshold
     ]
     found = similarity.similar_repos_by_contributors(
         frame(spark, COMMITS, commits), threshold, min_team

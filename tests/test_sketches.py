@@ -28,7 +28,9 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
           FROM ({statement("pr_lead_times")})
           UNION ALL
           SELECT 'turnaround', repo, number, turnaround_seconds FROM ({statement("pr_turnaround")})
-        ) JOIN (SELECT *, strftime(created_at, '%Y-%m') AS month FROM pull_requests) USING (repo, number)
+        )
+        JOIN (SELECT *, strftime(created_at, '%Y-%m') AS month FROM pull_requests)
+          USING (repo, number)
         GROUP BY metric, ROLLUP (month)
     """)
     exact = {(metric, month): values for metric, month, values in groups.fetchall()}

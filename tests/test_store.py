@@ -69,6 +69,16 @@ def test_many_upserts_and_retractions_behave_like_a_dict(spark, tmp_path):
         assert len(state.paths(WEEKLY_CODE_STATS.name)) <= MAX_LAYERS
 
 
+def test_only_superseded_and_abandoned_folders_are_unused(spark, tmp_path):
+    store, some = Store(spark, str(tmp_path)).create(), frame(spark, COMMITS, [commit("a")])
+    first = write_table(some, str(tmp_path), COMMITS)
+    store.update().add(COMMITS, some)
+    assert store.unused_folders() == []
+    write_table(some, str(tmp_path), COMMITS)
+    (abandoned,) = store.unused_folders(keep_versions=2)
+    assert store.unused_folders() == [*first.paths(COMMITS.name), abandoned]
+
+
 def test_a_seed_is_read_in_place_and_left_alone(spark, tmp_path):
     export = write_export(tmp_path / "export", commits=[commit("a")])
     update = Store(spark, f"{tmp_path}/store").create(seed=open_tables(spark, export)).update()
