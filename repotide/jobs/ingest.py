@@ -41,6 +41,12 @@ SOURCES = {
     WEEKLY_CODE_STATS: CODE_FREQUENCY_PAGES,
 }
 
+_CHANGES = {
+    PULL_REQUESTS: merge.pull_request_changes,
+    COMMITS: merge.new_commits,
+    WEEKLY_CODE_STATS: merge.weekly_stats_changes,
+}
+
 _NOT_LOADED = ("body", "status", "saved_at", "page_no", "attempt", "email", "login")
 
 
@@ -189,15 +195,11 @@ def _overtaking_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list
 
 
 def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews: bool) -> None:
-    current = update.before.read(table)
-    if table == PULL_REQUESTS:
-        update.add(table, merge.pull_request_changes(current, records))
-    elif table == COMMITS:
-        update.add(table, merge.new_commits(current, records))
-    elif table == WEEKLY_CODE_STATS:
-        update.add(table, merge.weekly_stats_changes(current, records))
+    if table.key:
+        current = update.lookup(table, records.select(*table.key))
+        update.add(table, _CHANGES[table](current, records))
     elif dedupe_reviews:
-        update.replace(table, merge.append_reviews(current, records, dedupe=True))
+        update.replace(table, merge.append_reviews(update.read(table), records, dedupe=True))
     else:
         update.add(table, records.select(*table.columns))
 

@@ -49,7 +49,7 @@ def compact_reviews(store: Store) -> DataFrame:
 def fold_changes(store: Store) -> Snapshot:
     """Rewrite each upserted table that has pending changes as one folder, which reads fastest.
 
-    This happens by itself every few loads; doing it sooner pays off ahead of heavy querying.
+    Loads do this by themselves once enough has changed. Doing it sooner pays before heavy querying.
     """
     update = store.update()
     layered = [t for t in STORE_TABLES if t.upserted and len(update.before.paths(t.name)) > 1]
@@ -94,7 +94,7 @@ def merge_old_store(store: Store, old_prs: DataFrame, old_reviews: DataFrame) ->
 
 
 def _set_aside(update: Update, old_prs: DataFrame) -> None:
-    migration.unreadable_pull_requests(old_prs).write.parquet(update.new_location(UNREADABLE))
+    update.write(UNREADABLE, migration.unreadable_pull_requests(old_prs).write.parquet)
 
 
 def quarantine(landing: Landing, path: str) -> DataFrame:

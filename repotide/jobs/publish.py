@@ -126,10 +126,8 @@ def publish_reports(state: Snapshot, site: str, tz: str = "UTC") -> Snapshot:
     appears only when all of them are written. Readers never mix two editions.
     """
     edition = Store(state.spark, site).create(tables=()).update()
-    concurrently(
-        state.spark,
-        [partial(report.write, state, edition.new_location(report.name), tz) for report in REPORTS],
-    )
+    writers = {report.name: partial(report.write, state, tz=tz) for report in REPORTS}
+    concurrently(state.spark, [partial(edition.write, *named) for named in writers.items()])
     edition.record(store=state.root, store_version=state.version, tz=tz)
     return edition.commit()
 

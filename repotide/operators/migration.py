@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repotide.functions.names import NO_AUTHOR
 from repotide.functions.times import parse_time
 from repotide.operators.merge import FROZEN, REFRESHED
-from repotide.operators.turnaround import PR_KEY
+from repotide.operators.turnaround import PR_KEY, review_second
 from repotide.schemas import PULL_REQUESTS, REVIEWS, Table
 
 # The values for columns that an older store lacks or leaves null.
@@ -58,9 +58,9 @@ def older_pull_request_changes(current: DataFrame, older: DataFrame) -> DataFram
 
 def older_reviews_missing_from(current: DataFrame, older: DataFrame) -> DataFrame:
     """The upgraded reviews that match no current one. They had no state, so it is not compared."""
-    identity = F.struct("repo", "pr_number", "reviewer", "submitted_at").alias("identity")
-    known = current.select(identity).distinct()
-    missing = older.select("*", identity).join(known, "identity", "left_anti")
+    identity = ["repo", "pr_number", "reviewer", "second"]
+    known = current.withColumn("second", review_second()).select(*identity).distinct()
+    missing = older.withColumn("second", review_second()).join(known, identity, "left_anti")
     return missing.select(*REVIEWS.columns)
 
 

@@ -62,10 +62,14 @@ def review_qualification(reviews: DataFrame, prs: DataFrame) -> DataFrame:
     )
 
 
-def responses(reviews: DataFrame) -> DataFrame:
-    """Real reviews reduced to the pull request, the reviewer and the epoch `second`."""
-    second = F.coalesce(F.unix_seconds("submitted_at"), F.lit(UNDATED))
-    return real_reviews(reviews).select(*PR_KEY, "reviewer", second.alias("second"))
+def review_second() -> Column:
+    """A review's time in epoch seconds, or `UNDATED`."""
+    return F.coalesce(F.unix_seconds("submitted_at"), F.lit(UNDATED))
+
+
+def response_times(reviews: DataFrame) -> DataFrame:
+    """Real reviews reduced to the pull request, the reviewer and the `second`."""
+    return real_reviews(reviews).select(*PR_KEY, "reviewer", review_second().alias("second"))
 
 
 def earliest_responders(responded: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def first_response_time() -> Column:
 def with_first_review(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     """All pull requests, with `has_review`, `first_review_at` and `turnaround_seconds`."""
     return (
-        prs.join(earliest_responders(responses(reviews)), PR_KEY, "left")
+        prs.join(earliest_responders(response_times(reviews)), PR_KEY, "left")
         .select(
             *prs.columns,
             first_response_second().isNotNull().alias("has_review"),

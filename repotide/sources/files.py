@@ -28,6 +28,11 @@ class Files:
         system, path = self._resolve(location)
         return system.isDirectory(path)
 
+    def size(self, location: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def names(self, folder: str, pattern: str = "[^_.]*") -> list[str]:
         """The sorted names in `folder` that match a glob; by default, all that Spark would read."""
         system, path = self._resolve(f"{folder}/{pattern}")

@@ -20,7 +20,7 @@ from repotide.schemas import COLLECTION_RUNS, Table
 from repotide.session import split_skewed_joins
 from repotide.sources.files import Files
 from repotide.sources.store import empty_table
-from repotide.sources.streams import file_stream
+from repotide.sources.streams import READ_OPTIONS, file_stream
 
 # How far back a run looks when started by hand, and on schedule.
 MANUAL_LOOKBACK_DAYS = 90
@@ -88,13 +88,19 @@ class Landing:
         if not self.has(table):
             return empty_table(self.spark, table)
         file_format = self._format(table)
-        reader = self.spark.read.schema(table.ddl).format(file_format).option("mode", "FAILFAST")
-        rows = reader.load(self._path(table, file_format))
-        if runs is not None:
-            rows = rows.where(in_runs(runs))
-            if _RUN_FOLDER in rows.columns:
-                rows = rows.where(F.col(_RUN_FOLDER).isin([run.id for run in runs]))
-        return rows.select(*table.columns)
+        paths = self._paths_of(runs, self._path(table, file_format))
+        if not paths:
+            return empty_table(self.spark, table)
+        reader = self.spark.read.schema(table.ddl).format(file_format).options(**READ_OPTIONS)
+        rows = reader.load(paths)
+        return rows if runs is None else rows.where(in_runs(runs))
+
+    def _paths_of(self, runs: Sequence[Run] | None, path: str) -> list[str]:
+        """What to read under `path`, so that the folders of other runs are not even listed."""
+        if runs is None or not (run_folders := self._files.names(path, f"{_RUN_FOLDER}=*")):
+            return [path]
+        others = set(run_folders) - {f"{_RUN_FOLDER}={run.id}" for run in runs}
+        return [f"{path}/{name}" for name in self._files.names(path) if name not in others]
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The saved rows of one kind as a stream that picks up new files."""

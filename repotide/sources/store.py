@@ -13,9 +13,10 @@ folder of changed rows that hide the older rows with the same key.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,23 @@ from repotide.sources.files import Files
 # A row added to an upserted table with this column set to true withdraws its key.
 RETRACTED = "retracted"
 
-# An upserted table with more folders than this is rewritten as one, which bounds the read cost.
+# An upserted table never has more folders than this, which bounds the cost of reading it. To make
+# room, its changes are merged with each other, or with the table once they reach this share of it.
 MAX_LAYERS = 8
+MAX_CHANGED_SHARE = 0.1
+
+# A table larger than this is searched by broadcast, if at most this many keys are looked up.
+LARGE_TABLE_BYTES = 256 * 2**20
+MAX_BROADCAST_KEYS = 1_000_000
 
 _VERSIONS = "_versions"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _whole(scan: DataFrame) -> DataFrame:
+    return scan
+
 
 class MissingStoreError(FileNotFoundError):
     """There is no store at the given place, or it lacks the table that was asked for."""
@@ -65,28 +78,31 @@ class Snapshot:
             raise MissingStoreError(f"{self.root} has no table {name}")
         return [path if ":/" in path else f"{self.root}/{path}" for path in self.layers[name]]
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, narrow: Narrowing = _whole) -> DataFrame:
+        """The table's rows. `narrow` may drop keys from each scan before the scans are combined."""
         paths = self.paths(table.name)
         if not paths:
             return empty_table(self.spark, table)
+        reader = self.spark.read.schema(table.ddl)
         if not table.upserted or len(paths) == 1:
-            return self.spark.read.schema(table.ddl).parquet(*paths)
-        base = self.spark.read.schema(table.ddl).parquet(paths[0])
-        changes = self._latest_changes(table, paths[1:])
-        return base.join(changes, list(table.key), "left_anti").unionByName(
-            changes.where(~F.col(RETRACTED).eqNullSafe(True)).drop(RETRACTED)
-        )
+            return narrow(reader.parquet(*paths))
+        changes = self.changes(table, narrow)
+        untouched = narrow(reader.parquet(paths[0])).join(changes, list(table.key), "left_anti")
+        return untouched.unionByName(changes.where(~F.col(RETRACTED)).drop(RETRACTED))
 
-    def _latest_changes(self, table: Table, paths: list[str]) -> DataFrame:
+    def changes(self, table: Table, narrow: Narrowing = _whole) -> DataFrame:
+        """The last change to each key of an upserted table since it was last written whole."""
         reader = self.spark.read.schema(f"{table.ddl}, {RETRACTED} boolean")
-        if len(paths) == 1:
-            return reader.parquet(paths[0])
         layers = [
-            reader.parquet(path).withColumn("layer", F.lit(i)) for i, path in enumerate(paths)
+            narrow(reader.parquet(path)).fillna({RETRACTED: False})
+            for path in self.paths(table.name)[1:]
         ]
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (layer.withColumn("layer", F.lit(i)) for i, layer in enumerate(layers))
         values = [column for column in table.columns if column not in table.key]
         return (
-            reduce(DataFrame.unionByName, layers)
+            reduce(DataFrame.unionByName, numbered)
             .groupBy(*table.key)
             .agg(F.max_by(F.struct(*values, RETRACTED), "layer").alias("latest"))
             .select(*table.key, "latest.*")
@@ -193,6 +209,7 @@ class Update:
     def __init__(self, store: Store, before: Snapshot):
         self.before = before
         self._store = store
+        self._files = Files(before.spark)
         self._layers = dict(before.layers)
         self._facts = dict(before.facts)
 
@@ -206,15 +223,26 @@ class Update:
         """The table with the changes made so far."""
         return self._state().read(table)
 
-    def new_location(self, name: str, keep: Iterable[str] = ()) -> str:
-        """A folder to write to, which follows the layers in `keep` as the content of `name`."""
-        layer = f"{name}/{self.before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self._layers[name] = [*keep, layer]
-        return f"{self.before.root}/{layer}"
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A part of the table that has all rows matching `keys`, to be joined with a batch.
+
+        `keys` has some or all of the key columns. If it is small and the table large, its hashes
+        are broadcast to the scans, so that the join does not have to shuffle the table.
+        """
+        sizes = accumulate(self._files.size(path) for path in self._state().paths(table.name))
+        if not any(size > LARGE_TABLE_BYTES for size in sizes):
+            return self.read(table)
+        key_hash = F.xxhash64(*keys.columns)
+        wanted = keys.select(key_hash.alias("wanted")).distinct()
+        if wanted.count() > MAX_BROADCAST_KEYS:
+            return self.read(table)
+        return self._state().read(
+            table, lambda scan: scan.join(F.broadcast(wanted), key_hash == F.col("wanted"), "semi")
+        )
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._write(table, rows, keep=())
+        return self._write_rows(table, rows, keep=())
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append or upsert `rows`, and return them as written.
@@ -225,21 +253,36 @@ class Update:
         earlier = self._layers.get(table.name, [])
         if not earlier and RETRACTED in rows.columns:
             rows = rows.where(~F.col(RETRACTED))
-        written = self._write(table, rows, keep=earlier)
+        written = self._write_rows(table, rows, keep=earlier)
         if table.upserted and len(earlier) >= MAX_LAYERS:
-            self.replace(table, self.read(table))
+            self._merge_layers(table)
         return written
 
-    def _write(self, table: Table, rows: DataFrame, keep: Iterable[str]) -> DataFrame:
+    def write(self, name: str, writer: Callable[[str], Any], keep: Iterable[str] = ()) -> str:
+        """Let `writer` fill a new folder, which then follows `keep` as the content of `name`."""
+        layer = f"{name}/{self.before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.before.root}/{layer}"
+        writer(path)
+        self._layers[name] = [*keep, layer]
+        return path
+
+    def _write_rows(self, table: Table, rows: DataFrame, keep: Iterable[str]) -> DataFrame:
         types = table.types
-        typed = rows.select(
-            *(F.col(column).cast(kind).alias(column) for column, kind in types.items()),
+        typed = rows.selectExpr(
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items()),
             *(column for column in rows.columns if column not in types),
         )
-        path = self.new_location(table.name, keep)
-        typed.write.parquet(path)
+        path = self.write(table.name, typed.write.parquet, keep)
         return self.before.spark.read.schema(typed.schema).parquet(path)
 
+    def _merge_layers(self, table: Table) -> None:
+        state = self._state()
+        base, *changes = map(self._files.size, state.paths(table.name))
+        if sum(changes) < MAX_CHANGED_SHARE * base:
+            self._write_rows(table, state.changes(table), keep=self._layers[table.name][:1])
+        else:
+            self.replace(table, state.read(table))
+
     def record(self, **facts: Any) -> None:
         """Note small JSON values, such as progress, that must change together with the tables."""
         self._facts.update(facts)

@@ -11,6 +11,9 @@ from repotide.sources.store import Snapshot
 
 REPLAY_BATCHES = 3
 
+# Folder names never become columns, and a damaged file stops the job instead of reading as nulls.
+READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+
 
 def file_stream(
     spark: SparkSession,
@@ -20,8 +23,7 @@ def file_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the folder or single file at `path` with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl).format(file_format)
-    reader = reader.options(mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.readStream.schema(table.ddl).format(file_format).options(**READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Files(spark).is_folder(path):

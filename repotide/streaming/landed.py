@@ -74,13 +74,14 @@ class WeeklyCommits(LiveView):
         return normalize.normalize_commits(page_entries(responses, COMMIT_PAGES))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        held = update.read(self.landed).select(
+        shas = batch.select("sha")
+        held = update.lookup(self.landed, shas).select(
             "sha", F.struct(*ARRIVAL).alias("held"), F.col("committed_at").alias("moved_from")
         )
         changed = update.add(
             self.landed,
             merge.first_commits(batch)
-            .join(update.read(COMMITS), "sha", "left_anti")
+            .join(update.lookup(COMMITS, shas), "sha", "left_anti")
             .join(held, "sha", "left")
             .where(F.isnull("held") | (F.struct(*ARRIVAL) < F.col("held")))
             .select(*self.landed.columns, "moved_from"),
@@ -120,7 +121,7 @@ class CodeChurn(LiveView):
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         key, arrival = list(self.weeks.key), F.struct(*ARRIVAL)
-        held = update.read(self.weeks).select(
+        held = update.lookup(self.weeks, batch.select(*key)).select(
             *key, F.struct(arrival.alias("arrival"), *self._counts).alias("held")
         )
         changed = update.add(

@@ -51,7 +51,7 @@ class ReviewerLeaderboard(LiveView):
     def apply(self, batch: DataFrame, update: Update) -> None:
         gains = batch.groupBy(month_number("submitted_at").alias("month"), "reviewer").count()
         gains = gains.withColumn("month", month_label("month"))
-        risen = update.add(self.counts, accumulate(update.read(self.counts), gains, self.counts))
+        risen = update.add(self.counts, accumulate(update, self.counts, gains))
         # Counts only rise, so nobody enters the list who was neither on it nor in this batch.
         contenders = (
             stack(update.read(self.output), risen)

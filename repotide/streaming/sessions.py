@@ -53,7 +53,7 @@ class CommitSessions(LiveView):
             F.min("committed_at").alias("earliest"), F.max("committed_at").alias("latest")
         )
         reopened = (
-            update.read(self.shares)
+            update.lookup(self.shares, batch.select("author"))
             .join(reach, "author")
             .where(self._follows("ended_at", "earliest") & self._follows("latest", "started_at"))
             .select(*self.shares.columns, self._slot("started_at"), F.lit(True).alias("stored"))

@@ -55,16 +55,16 @@ class SummaryChanges(LiveView):
         runs = missing_runs(update.before, PULL_REQUESTS, runs_due(self._landing, batch))
         if not runs:
             return
-        collected = Batch(self._landing, runs)
-        altered = _altered(update.read(self.timings), collected.pull_requests())
-        unseen = merge.first_commits(collected.commits()).join(update.read(COMMITS), "sha", "anti")
-        prs, commits = concurrently(
-            self.store.spark,
-            [partial(update.add, self.timings, altered), partial(update.add, COMMITS, unseen)],
-        )
-        feed = update.add(
-            self.output, accumulate(update.read(self.figures), _drift(prs, commits), self.figures)
-        )
+        with Batch(self._landing, runs) as collected:
+            pulls, listed = collected.pull_requests(), collected.commits()
+            altered = _altered(update.lookup(self.timings, pulls.select(*PR_KEY)), pulls)
+            stored = update.lookup(COMMITS, listed.select("sha"))
+            unseen = merge.first_commits(listed).join(stored, "sha", "left_anti")
+            prs, commits = concurrently(
+                self.store.spark,
+                [partial(update.add, self.timings, altered), partial(update.add, COMMITS, unseen)],
+            )
+        feed = update.add(self.output, accumulate(update, self.figures, _drift(prs, commits)))
         latest = feed.groupBy("repo").agg(F.max_by(F.struct(*_FIGURES), "run_at").alias("latest"))
         update.add(self.figures, latest.select("repo", "latest.*"))
         record_runs(update, PULL_REQUESTS, runs)

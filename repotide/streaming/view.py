@@ -68,7 +68,10 @@ class LiveView(ABC):
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         update = self.store.update()
         if batch_id > update.before.facts.get("batch_id", -1):
-            self.apply(batch, update)
+            try:
+                self.apply(batch.persist(), update)
+            finally:
+                batch.unpersist()
             update.record(batch_id=batch_id)
             update.commit()
         else:
@@ -76,8 +79,9 @@ class LiveView(ABC):
             batch.write.format("noop").mode("append").save()
 
 
-def accumulate(current: DataFrame, deltas: DataFrame, table: Table) -> DataFrame:
-    """Turn each row of `deltas` into new totals, by adding what `current` holds under its key."""
+def accumulate(update: Update, table: Table, deltas: DataFrame) -> DataFrame:
+    """Turn each row of `deltas` into new totals, by adding what `table` holds under its key."""
+    current = update.lookup(table, deltas.select(*table.key))
     amounts = [name for name in table.columns if name in deltas.columns and name not in table.key]
     so_far = current.select(*table.key, F.struct(*amounts).alias("so_far"))
     totals = {name: F.col(name) + F.coalesce(f"so_far.{name}", F.lit(0)) for name in amounts}

@@ -15,7 +15,7 @@ from repotide.operators.turnaround import (
     dated,
     earliest_responders,
     first_response_time,
-    responses,
+    response_times,
 )
 from repotide.schemas import Table
 from repotide.sources.store import RETRACTED, Update
@@ -33,14 +33,15 @@ _FACTS = ("merged_at", "created_at", "author")
 
 
 def _both(prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    return stack(prs.select(*PR_KEY, F.struct(*_FACTS).alias("facts")), responses(reviews))
+    return stack(prs.select(*PR_KEY, F.struct(*_FACTS).alias("facts")), response_times(reviews))
 
 
 def _advance(batch: DataFrame, update: Update) -> DataFrame:
     """Fold a batch into `WAITS`. Returns the rows it touched, each with what it `was` before."""
     opened = batch.where(F.isnotnull("facts")).groupBy(*PR_KEY).agg(F.max("facts").alias("facts"))
     responded = earliest_responders(batch.where(F.isnotnull("reviewer")))
-    earlier = update.read(WAITS).select(*PR_KEY, F.struct(*WAITS.columns[2:]).alias("was"))
+    was = F.struct(*_FACTS, "leader", "leader_second", "runner_up_second")
+    earlier = update.lookup(WAITS, batch.select(*PR_KEY)).select(*PR_KEY, was.alias("was"))
 
     leader = F.least(
         *(
@@ -85,7 +86,7 @@ class ReviewTurnaround(LiveView):
 
         touched = _advance(batch, update)
         deltas = add_up(["repo"], counted(touched, 1), counted(touched.select("repo", "was.*"), -1))
-        totals = accumulate(update.read(self.output), deltas, self.output)
+        totals = accumulate(update, self.output, deltas)
         hours = report_hours(F.col("seconds"), F.col("pr_count"))
         update.add(
             self.output, totals.withColumns({"avg_hours": hours, RETRACTED: F.col("pr_count") == 0})

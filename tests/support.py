@@ -24,7 +24,6 @@ INPUT_TABLES = (
     schemas.OLD_REVIEWS,
 )
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -120,6 +119,14 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def nothing_is_small(spark):
+    """Make small tables take the paths that large ones do."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch("repotide.sources.store.LARGE_TABLE_BYTES", 0):
+        yield
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -9,9 +9,9 @@ from repotide.graph.edges import Adjacency
 from repotide.operators import review_flow, turnaround
 from repotide.plans.catalog import QUERIES
 from repotide.sources.scratch import Workspace
-from tests.support import NOTHING_IS_SMALL, plan_of, rows, settings
+from tests.support import nothing_is_small, plan_of, rows, settings
 
-LITTLE_SKEW_IS_TOO_MUCH = NOTHING_IS_SMALL | {
+LITTLE_SKEW_IS_TOO_MUCH = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -51,7 +51,7 @@ def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator):
         "timestamp_seconds(id) AS submitted_at",
         "'APPROVED' AS state",
     )
-    with settings(spark, LITTLE_SKEW_IS_TOO_MUCH):
+    with nothing_is_small(spark), settings(spark, LITTLE_SKEW_IS_TOO_MUCH):
         result = operator(prs=prs, reviews=reviews)
         result.collect()
         assert "skew=true" in plan_of(result)
@@ -62,7 +62,7 @@ def test_a_hub_is_spread_over_partitions_and_still_meets_each_edge_once(spark):
         "if(id % 3 = 0, 0, id % 1000 + 1) AS src", "id AS dst"
     )
     values = spark.range(1001).selectExpr("id AS node", "-id AS value")
-    with settings(spark, NOTHING_IS_SMALL), Workspace(spark, "hub") as work:
+    with nothing_is_small(spark), Workspace(spark, "hub") as work:
         carried = Adjacency(work, edges).carrying(values)
         assert rows(carried.select("dst", -F.col("value"))) == rows(edges.select("dst", "src"))
         sizes = rows(carried.groupBy(F.spark_partition_id()).count().select("count"))

@@ -17,7 +17,7 @@ from repotide.sources.store import (
     read_table,
     write_table,
 )
-from tests.support import commit, frame, rows, write_export
+from tests.support import commit, frame, nothing_is_small, rows, write_export
 
 
 def test_a_new_store_has_four_empty_typed_tables(spark, tmp_path):
@@ -55,7 +55,9 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert rows(store.snapshot().commits) == []
 
 
-def test_many_upserts_and_retractions_behave_like_a_dict(spark, tmp_path):
+@pytest.mark.parametrize("changed_share", [0, 1000], ids=["rewriting", "merging changes"])
+def test_upserts_and_retractions_behave_like_a_dict(spark, tmp_path, monkeypatch, changed_share):
+    monkeypatch.setattr("repotide.sources.store.MAX_CHANGED_SHARE", changed_share)
     rng, store, expected = random.Random(0), Store(spark, str(tmp_path)).create(), {}
     for step in range(2 * MAX_LAYERS + 3):
         changes = [("o/a", week, step, rng.randrange(4)) for week in rng.sample(range(30), 8)]
@@ -69,6 +71,18 @@ def test_many_upserts_and_retractions_behave_like_a_dict(spark, tmp_path):
         assert len(state.paths(WEEKLY_CODE_STATS.name)) <= MAX_LAYERS
 
 
+def test_few_keys_narrow_a_large_table_and_many_do_not(spark, tmp_path, monkeypatch):
+    update = Store(spark, str(tmp_path)).create().update()
+    for weeks, lines in ((range(10), 0), ((1, 2), 1), ((2, 3), 2)):
+        layer = [("o/a", week, lines, 0) for week in weeks]
+        update.add(WEEKLY_CODE_STATS, frame(spark, WEEKLY_CODE_STATS, layer))
+    keys = frame(spark, "repo string, week_ts bigint", [("o/a", 0), ("o/a", 2), ("o/b", 1)])
+    with nothing_is_small(spark):
+        assert rows(update.lookup(WEEKLY_CODE_STATS, keys)) == [("o/a", 0, 0, 0), ("o/a", 2, 2, 0)]
+        monkeypatch.setattr("repotide.sources.store.MAX_BROADCAST_KEYS", 2)
+        assert update.lookup(WEEKLY_CODE_STATS, keys).count() == 10
+
+
 def test_only_superseded_and_abandoned_folders_are_unused(spark, tmp_path):
     store, some = Store(spark, str(tmp_path)).create(), frame(spark, COMMITS, [commit("a")])
     first = write_table(some, str(tmp_path), COMMITS)
