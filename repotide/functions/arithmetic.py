@@ -27,3 +27,10 @@ def nearest_div(dividend: Column, divisor: Column) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def middle_of(ordered: Column | str) -> Column:
+    """The median of a sorted array: its middle element, or the mean of the middle two."""
+    size = F.size(ordered)
+    lower, upper = (F.get(ordered, (index / 2).cast("int")) for index in (size - 1, size))
+    return (lower + upper) / 2

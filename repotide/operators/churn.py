@@ -7,7 +7,7 @@ however busy the repo is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.arithmetic import floor_div
+from repotide.functions.arithmetic import floor_div, middle_of
 from repotide.functions.times import FIRST_SUNDAY, WEEK, date_label
 from repotide.operators.combine import add_up
 from repotide.operators.ordering import number_rows
@@ -51,13 +51,12 @@ def codebase_growth(stats: DataFrame) -> DataFrame:
 def churn_spikes(stats: DataFrame, baseline_weeks: int = 8, factor: float = 10) -> DataFrame:
     """Weeks with `factor` times the median churn of the last `baseline_weeks` active ones."""
     earlier = Window.partitionBy("repo").orderBy("week_ts").rowsBetween(-baseline_weeks, -1)
-    middle = F.get("recent", (baseline_weeks - 1) // 2) + F.get("recent", baseline_weeks // 2)
     return (
         stats.select(*_WEEK_KEY, _churn())
         .where(F.col("churn") > 0)
         .withColumn("recent", F.sort_array(F.collect_list("churn").over(earlier)))
         .where(F.size("recent") == baseline_weeks)
-        .select(*_WEEK_KEY, "churn", (middle / 2).alias("baseline"))
+        .select(*_WEEK_KEY, "churn", middle_of("recent").alias("baseline"))
         .where(F.col("churn") >= factor * F.col("baseline"))
         .withColumn("ratio", F.col("churn") / F.col("baseline"))
     )

@@ -14,18 +14,14 @@ from repotide.functions.durations import (
     mean_hours,
     report_hours,
 )
-from repotide.functions.times import DAY, HOUR, epoch_day, seconds_between
+from repotide.functions.times import DAY, HOUR, seconds_between
 from repotide.operators.combine import add_up
-from repotide.operators.ordering import median_seconds, percentile_rank, seconds_at_ranks
+from repotide.operators.ordering import percentile_rank, seconds_at_ranks
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS
-from repotide.sources.scratch import materialize
 
 _ROUNDING = {"report": report_hours, "digest": digest_hours}
 _BUCKET_COLUMNS = ("under_4h", "under_12h", "under_24h", "under_3d", "under_7d", "from_7d")
 
-# Two quantiles whose estimates surely enclose the median: the sketch errs by at most 0.0001.
-_AROUND_MEDIAN = [0.499, 0.501]
-
 
 def lead_seconds() -> Column:
     """A pull request's lead time; null unless it is merged."""
@@ -73,46 +69,6 @@ def lead_time_profile_by_repo(prs: DataFrame) -> DataFrame:
     return add_up(["repo"], percentiles.withColumnRenamed("group_size", "merged_count"), buckets)
 
 
-def rolling_lead_time_trend(prs: DataFrame, window_days: int = 30) -> DataFrame:
-    """Mean and exact median lead time over the `window_days` that end on each day with a merge.
-
-    Counts and means slide over a repo's daily totals. For the median, each merge is handed to the
-    at most `window_days` windows that hold it. A window's median lies between those of its days, so
-    times beyond that range are moved to its ends, where they are counted up before any shuffle.
-    """
-    merges = merged(prs).select("repo", epoch_day("merged_at").alias("day"), "lead_seconds")
-    daily = merges.groupBy("repo", "day").agg(
-        F.count("*").alias("merged_count"),
-        F.sum("lead_seconds").alias("seconds"),
-        F.percentile_approx("lead_seconds", _AROUND_MEDIAN).alias("middle"),
-    )
-    calendar = Window.partitionBy("repo").orderBy("day")
-    behind = calendar.rangeBetween(1 - window_days, 0)
-    ahead = calendar.rangeBetween(0, window_days - 1)
-    sliding = {
-        "mean_hours": mean_hours(F.sum("seconds").over(behind), F.sum("merged_count").over(behind)),
-        "low": F.min(F.col("middle")[0]).over(behind),
-        "high": F.max(F.col("middle")[1]).over(behind),
-    }
-    reach = F.collect_list(F.struct("day", "low", "high")).over(ahead)
-    windows = materialize(daily.withColumns(sliding).withColumn("reach", reach), "merge-windows")
-
-    members = (
-        merges.join(windows, ["repo", "day"])
-        .select("repo", "lead_seconds", F.inline("reach"))
-        .withColumn("lead_seconds", F.least(F.greatest("lead_seconds", "low"), "high"))
-    )
-    medians = median_seconds(members, ["repo", "day"], "lead_seconds")
-    return windows.join(medians, ["repo", "day"]).select(
-        "repo",
-        F.date_from_unix_date("day").alias("merge_date"),
-        "merged_count",
-        F.col("group_size").alias("window_count"),
-        "mean_hours",
-        (F.col("median") / HOUR).alias("median_hours"),
-    )
-
-
 def merge_progress_curve(prs: DataFrame) -> DataFrame:
     """Per repo, the share of pull requests merged within each number of days (Kaplan-Meier).
 

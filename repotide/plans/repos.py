@@ -11,6 +11,7 @@ from repotide.operators import (
     provenance,
     rankings,
     repos,
+    rolling,
     similarity,
 )
 from repotide.sources.landing import Landing
@@ -91,7 +92,7 @@ def lead_time_profile_by_repo(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_lead_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's mean and median lead time over a moving 30 days."""
-    return lead_time.rolling_lead_time_trend(open_tables(spark, folder).pull_requests)
+    return rolling.rolling_lead_time_trend(open_tables(spark, folder).pull_requests)
 
 
 def merge_progress_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from repotide.operators.ordering import top_per_group
 from repotide.operators.rankings import TOP_REVIEWERS
 from repotide.operators.turnaround import dated, human_reviews
 from repotide.schemas import Table
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Update
 from repotide.streaming.view import LiveView, accumulate
 
@@ -50,8 +51,10 @@ class ReviewerLeaderboard(LiveView):
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         gains = batch.groupBy(month_number("submitted_at").alias("month"), "reviewer").count()
-        gains = gains.withColumn("month", month_label("month"))
-        risen = update.add(self.counts, accumulate(update, self.counts, gains))
+        # Saved first, because every use of the batch would run the stateful step again.
+        with Workspace(self.store.spark, "review-gains") as work:
+            gains = work.save(gains.withColumn("month", month_label("month")))
+            risen = update.add(self.counts, accumulate(update, self.counts, gains))
         # Counts only rise, so nobody enters the list who was neither on it nor in this batch.
         contenders = (
             stack(update.read(self.output), risen)

@@ -122,8 +122,11 @@ def settings(spark, changes):
 @contextmanager
 def nothing_is_small(spark):
     """Make small tables take the paths that large ones do."""
-    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with no_broadcasts, patch("repotide.sources.store.LARGE_TABLE_BYTES", 0):
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("repotide.sources.store.LARGE_TABLE_BYTES", 0),
+        patch("repotide.operators.rolling.SMALL_WINDOW", 2),
+    ):
         yield
 
 

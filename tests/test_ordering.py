@@ -7,7 +7,7 @@ import statistics
 import pyarrow.parquet as pq
 
 from repotide.operators import ordering
-from repotide.operators.lead_time import rolling_lead_time_trend
+from repotide.operators.rolling import rolling_lead_time_trend
 from tests.support import frame, rows, settings
 
 
@@ -52,10 +52,10 @@ def test_quantiles_are_exact_with_ties_negatives_and_a_hot_group(spark):
         assert found == [sorted(groups[name])[math.ceil(p * size / 100) - 1] for p in percents]
 
 
-def test_rolling_medians_stay_exact_when_days_outgrow_the_sketch(spark):
+def test_rolling_medians_are_exact_across_quiet_and_huge_days(spark):
     prs = spark.range(0, 300_000, numPartitions=7).selectExpr(
         "'o/hot' AS repo",
-        "id % 5 * 12 AS day",
+        "if(id < 100, id % 10, id % 3 + 2) * 12 AS day",
         "pmod(xxhash64(id), 500000) - 9000 AS seconds",
         "timestamp_seconds(day * 86400) AS merged_at",
         "timestamp_seconds(day * 86400 - seconds) AS created_at",
@@ -64,5 +64,5 @@ def test_rolling_medians_stay_exact_when_days_outgrow_the_sketch(spark):
     found = rows(rolling_lead_time_trend(prs).select("merge_date", "median_hours"))
     assert [hours for _, hours in found] == [
         merges.seconds[merges.day.between(day - 29, day)].median() / 3600
-        for day in range(0, 60, 12)
+        for day in range(0, 120, 12)
     ]
