@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from repotide.jobs import ingest, maintenance, publish
 from repotide.plans.catalog import QUERIES
+from repotide.schemas import PULL_REQUESTS, REVIEWS, STORE_TABLES, Table
 from repotide.session import build_session
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS, Landing, Run
 from repotide.sources.store import ConcurrentUpdateError, Snapshot, Store, open_tables
@@ -15,7 +16,9 @@ from repotide.streaming.refresh import AS_MARKED, ingest_incremental
 
 _EXPECTED_FAILURES = (
     FileNotFoundError,
+    FileExistsError,
     ConcurrentUpdateError,
+    ingest.UnfinishedRunError,
     ingest.IncompleteRecordError,
     maintenance.StoreIntegrityError,
 )
@@ -93,10 +96,26 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _old_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """Older stores differ in their columns, so these tables are read with their files' own."""
+    export = open_tables(spark, folder)
+    names = {t: f"old_{t.name}" for t in STORE_TABLES if f"old_{t.name}" in export.layers}
+    if not {PULL_REQUESTS, REVIEWS} <= set(names):
+        raise FileNotFoundError(f"{folder} needs old_pull_requests.parquet and old_reviews.parquet")
+    return {table: spark.read.parquet(*export.paths(name)) for table, name in names.items()}
+
+
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a new store from an older one, exported as old_<table>.parquet."""
+    store, old = Store(spark, args.store), _old_tables(spark, args.old)
+    if store.exists():
+        raise FileExistsError(f"There is a store at {args.store} already; use merge-old")
+    _announce(maintenance.upgrade_old_store(store.create(), old))
+
+
 def _merge_old(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the Parquet export of an older store into the store."""
-    old = spark.read.parquet(args.pull_requests), spark.read.parquet(args.reviews)
-    _announce(maintenance.merge_old_store(Store(spark, args.store).create(), *old))
+    """Fold the pull requests and reviews of such an export into an existing store."""
+    _announce(maintenance.merge_old_store(Store(spark, args.store), _old_tables(spark, args.old)))
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, "store")
     command(_compact_reviews, "store")
     command(_tidy, "store").add_argument("--keep-versions", type=int, default=7, metavar="N")
-    command(_merge_old, "store", "pull-requests", "reviews")
+    command(_upgrade, "old", "store")
+    command(_merge_old, "old", "store")
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", metavar="FOLDER")

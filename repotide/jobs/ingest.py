@@ -49,6 +49,12 @@ _CHANGES = {
 
 _NOT_LOADED = ("body", "status", "saved_at", "page_no", "attempt", "email", "login")
 
+_DISTINCT_UP_TO = "reviews_distinct_up_to"
+
+
+class UnfinishedRunError(ValueError):
+    """The run to be loaded has no marker."""
+
 
 class IncompleteRecordError(ValueError):
     """A strict load met a pull request that cannot be stored."""
@@ -199,11 +205,26 @@ def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews
         current = update.lookup(table, records.select(*table.key))
         update.add(table, _CHANGES[table](current, records))
     elif dedupe_reviews:
-        update.replace(table, merge.append_reviews(update.read(table), records, dedupe=True))
+        _add_distinct_reviews(update, records.select(*table.columns))
     else:
         update.add(table, records.select(*table.columns))
 
 
+def _add_distinct_reviews(update: Update, reviews: DataFrame) -> None:
+    """The table is rewritten only while it may hold repeats. After that it just grows."""
+    if update.before.facts.get(_DISTINCT_UP_TO) in update.layers(REVIEWS)[-1:]:
+        current = update.lookup(REVIEWS, reviews.select("repo", "pr_number"))
+        update.add(REVIEWS, merge.unseen_reviews(current, reviews.distinct()))
+    else:
+        update.replace(REVIEWS, merge.append_reviews(update.read(REVIEWS), reviews, dedupe=True))
+    record_distinct_reviews(update)
+
+
+def record_distinct_reviews(update: Update) -> None:
+    """Note that the reviews now have no repeats. Any other write to them outdates the note."""
+    update.record(**{_DISTINCT_UP_TO: update.layers(REVIEWS)[-1]})
+
+
 def ingest(
     spark: SparkSession,
     landing: str,
@@ -212,9 +233,15 @@ def ingest(
     dedupe_reviews: bool = False,
     strict: bool = False,
 ) -> Snapshot:
-    """Load one run into all four tables of the store, which is created if it does not exist."""
+    """Load one run into all four tables of the store, which is created if it does not exist.
+
+    The run must have finished: it is loaded only once, so later responses would be lost.
+    """
+    source = Landing(spark, landing)
+    if run.id not in {finished.id for finished in source.finished_runs()}:
+        raise UnfinishedRunError(f"{landing} has no marker for a run at {run.at.isoformat()}")
     target = Store(spark, store).create()
-    return load_runs(Landing(spark, landing), target, [run], STORE_TABLES, dedupe_reviews, strict)
+    return load_runs(source, target, [run], dedupe_reviews=dedupe_reviews, strict=strict)
 
 
 def backfill(

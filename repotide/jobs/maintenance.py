@@ -1,22 +1,28 @@
 """Jobs that check, repair or extend a store, and that keep what a load would discard."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from repotide.concurrency import concurrently
+from repotide.jobs.ingest import record_distinct_reviews
 from repotide.operators import landing_audit, migration, store_audit
 from repotide.operators.combine import stack
 from repotide.operators.normalize import normalize_pull_requests
-from repotide.schemas import PAGE_TABLES, PULL_REQUESTS, REVIEWS, STORE_TABLES
+from repotide.schemas import (
+    PAGE_TABLES,
+    PULL_REQUESTS,
+    REVIEWS,
+    STORE_TABLES,
+    UNREADABLE_ROWS,
+    Table,
+)
 from repotide.sources.landing import Landing
 from repotide.sources.pages import read_pull_requests
 from repotide.sources.scratch import write_and_read
 from repotide.sources.store import Snapshot, Store, Update
 
-# Where a store keeps, unchanged, the old pull requests whose creation time could not be read.
-UNREADABLE = "unreadable_pull_requests"
-
 
 class StoreIntegrityError(ValueError):
     """A stored table repeats a key or lacks a required value."""
@@ -42,6 +48,7 @@ def compact_reviews(store: Store) -> DataFrame:
     """Rewrite the reviews without repeats, and read each repo's inflation from the new table."""
     update = store.update()
     written = update.replace(REVIEWS, store_audit.review_copies(update.before.reviews))
+    record_distinct_reviews(update)
     update.commit()
     return store_audit.review_inflation(written)
 
@@ -57,44 +64,37 @@ def fold_changes(store: Store) -> Snapshot:
     return update.commit() if layered else update.before
 
 
-def upgrade_old_store(store: Store, old_prs: DataFrame, old_reviews: DataFrame) -> Snapshot:
-    """Make an older store's two tables, in the current schemas, the tables of `store`."""
+def upgrade_old_store(store: Store, old_tables: Mapping[Table, DataFrame]) -> Snapshot:
+    """Make the tables of an older store, brought up to the current schemas, those of `store`."""
     update = store.update()
-    prs = migration.upgrade_pull_requests(old_prs).select(*PULL_REQUESTS.columns)
-    reviews = migration.upgrade_schema(old_reviews, REVIEWS).select(*REVIEWS.columns)
-    concurrently(
-        store.spark,
-        [
-            partial(update.replace, PULL_REQUESTS, prs),
-            partial(update.replace, REVIEWS, reviews),
-            partial(_set_aside, update, old_prs),
-        ],
-    )
+    writes = [
+        partial(update.replace, table, migration.upgraded_rows(old, table).select(*table.columns))
+        for table, old in old_tables.items()
+    ]
+    concurrently(store.spark, [*writes, partial(_set_aside, update, old_tables)])
     return update.commit()
 
 
-def merge_old_store(store: Store, old_prs: DataFrame, old_reviews: DataFrame) -> Snapshot:
-    """Fold an older store into `store` as one update. A second time, it finds nothing to add."""
+def merge_old_store(store: Store, old_tables: Mapping[Table, DataFrame]) -> Snapshot:
+    """Fold an older store's pull requests and reviews into `store`; a repeat adds nothing."""
     update = store.update()
-    prs = migration.older_pull_request_changes(
-        update.before.pull_requests, migration.upgrade_pull_requests(old_prs)
-    )
-    reviews = migration.older_reviews_missing_from(
-        update.before.reviews, migration.upgrade_schema(old_reviews, REVIEWS)
-    )
-    concurrently(
-        store.spark,
-        [
-            partial(update.add, PULL_REQUESTS, prs),
-            partial(update.add, REVIEWS, reviews),
-            partial(_set_aside, update, old_prs),
-        ],
-    )
+    rules = {
+        PULL_REQUESTS: migration.older_pull_request_changes,
+        REVIEWS: migration.older_reviews_missing_from,
+    }
+
+    def fold_in(table: Table) -> None:
+        older = migration.upgraded_rows(old_tables[table], table)
+        update.add(table, rules[table](update.before.read(table), older))
+
+    writes = [partial(fold_in, table) for table in rules]
+    concurrently(store.spark, [*writes, partial(_set_aside, update, old_tables)])
     return update.commit()
 
 
-def _set_aside(update: Update, old_prs: DataFrame) -> None:
-    update.write(UNREADABLE, migration.unreadable_pull_requests(old_prs).write.parquet)
+def _set_aside(update: Update, old_tables: Mapping[Table, DataFrame]) -> None:
+    unreadable = (migration.unreadable_rows(old, table) for table, old in old_tables.items())
+    update.replace(UNREADABLE_ROWS, stack(*unreadable))
 
 
 def quarantine(landing: Landing, path: str) -> DataFrame:

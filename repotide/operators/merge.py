@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.turnaround import review_second
 from repotide.schemas import ARRIVAL, COMMITS, PULL_REQUESTS, REVIEWS, WEEKLY_CODE_STATS, Table
 
 # What a pull request keeps from its first version, and what it takes from its last.
@@ -67,6 +68,16 @@ def new_commits(current: DataFrame, batch: DataFrame) -> DataFrame:
     return first_commits(batch).join(current, "sha", "left_anti").select(*COMMITS.columns)
 
 
+def unseen_reviews(
+    current: DataFrame, batch: DataFrame, compared: Sequence[str] = ("reviewer", "state")
+) -> DataFrame:
+    """The reviews that match no stored one in pull request, time and `compared`."""
+    identity = ["repo", "pr_number", "second", *compared]
+    known = current.withColumn("second", review_second()).select(*identity).distinct()
+    unseen = batch.withColumn("second", review_second()).join(known, identity, "left_anti")
+    return unseen.select(*REVIEWS.columns)
+
+
 def weekly_stats_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The weeks that the batch adds or restates."""
     latest, counts = latest_weekly_stats(batch), ("additions", "deletions")

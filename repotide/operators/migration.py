@@ -1,12 +1,15 @@
 """Rows of older stores, which kept times as text and had no `author` or `state`."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.names import NO_AUTHOR
 from repotide.functions.times import parse_time
-from repotide.operators.merge import FROZEN, REFRESHED
-from repotide.operators.turnaround import PR_KEY, review_second
+from repotide.operators.merge import FROZEN, REFRESHED, unseen_reviews
+from repotide.operators.turnaround import PR_KEY
 from repotide.schemas import PULL_REQUESTS, REVIEWS, Table
 
 # The values for columns that an older store lacks or leaves null.
@@ -29,15 +32,22 @@ def upgrade_schema(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(upgrades)
 
 
-def upgrade_pull_requests(old: DataFrame) -> DataFrame:
-    """The upgraded pull requests that can be stored: those with a readable creation time."""
-    return upgrade_schema(old, PULL_REQUESTS).where(F.isnotnull("created_at"))
+def _required_times(table: Table) -> Column:
+    times = [name for name in table.required if table.types[name] == "timestamp"]
+    return reduce(and_, map(F.isnotnull, times), F.lit(True))
+
 
+def upgraded_rows(old: DataFrame, table: Table) -> DataFrame:
+    """The upgraded rows that can be stored: those whose required time, if any, is readable."""
+    return upgrade_schema(old, table).where(_required_times(table))
 
-def unreadable_pull_requests(old: DataFrame) -> DataFrame:
-    """The rows that `upgrade_pull_requests` leaves out, exactly as they were."""
-    upgraded = upgrade_schema(old.withColumn("original", F.struct("*")), PULL_REQUESTS)
-    return upgraded.where(F.isnull("created_at")).select("original.*")
+
+def unreadable_rows(old: DataFrame, table: Table) -> DataFrame:
+    """The rows that `upgraded_rows` leaves out, as they were, in JSON."""
+    upgraded = upgrade_schema(old.withColumn("original", F.to_json(F.struct("*"))), table)
+    return upgraded.where(~_required_times(table)).select(
+        F.lit(table.name).alias("table_name"), "original"
+    )
 
 
 def older_pull_request_changes(current: DataFrame, older: DataFrame) -> DataFrame:
@@ -58,10 +68,7 @@ def older_pull_request_changes(current: DataFrame, older: DataFrame) -> DataFram
 
 def older_reviews_missing_from(current: DataFrame, older: DataFrame) -> DataFrame:
     """The upgraded reviews that match no current one. They had no state, so it is not compared."""
-    identity = ["repo", "pr_number", "reviewer", "second"]
-    known = current.withColumn("second", review_second()).select(*identity).distinct()
-    missing = older.withColumn("second", review_second()).join(known, identity, "left_anti")
-    return missing.select(*REVIEWS.columns)
+    return unseen_reviews(current, older, compared=["reviewer"])
 
 
 def with_origin(merged: DataFrame, current: DataFrame, older: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ def _working_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, new_folder(spark, "store")).create(seed=open_tables(spark, folder))
 
 
+def _old_tables(tables: Snapshot) -> dict[Table, DataFrame]:
+    return {PULL_REQUESTS: tables.read(OLD_PULL_REQUESTS), REVIEWS: tables.read(OLD_REVIEWS)}
+
+
 def _totals(state: Snapshot) -> DataFrame:
     return store_totals(state.pull_requests, state.commits, state.reviews, state.weekly_code_stats)
 
@@ -124,13 +128,10 @@ def compact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the older store in the current schemas, and show what became of each of its rows."""
-    tables = open_tables(spark, folder)
-    old_prs, old_reviews = tables.read(OLD_PULL_REQUESTS), tables.read(OLD_REVIEWS)
-    store = Store(spark, new_folder(spark, "store")).create()
-    maintenance.upgrade_old_store(store, old_prs, old_reviews)
+    old = _old_tables(open_tables(spark, folder))
+    maintenance.upgrade_old_store(Store(spark, new_folder(spark, "store")).create(), old)
 
-    prs = migration.upgrade_pull_requests(old_prs)
-    reviews = migration.upgrade_schema(old_reviews, REVIEWS)
+    prs, reviews = (migration.upgraded_rows(rows, table) for table, rows in old.items())
     return stack(
         _labelled(PULL_REQUESTS, prs, person="author", happened_at="created_at"),
         _labelled(
@@ -144,10 +145,9 @@ def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_old_store(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the older store into the current one, and show where each pull request came from."""
-    tables = open_tables(spark, folder)
-    old_prs, old_reviews = tables.read(OLD_PULL_REQUESTS), tables.read(OLD_REVIEWS)
-    state = maintenance.merge_old_store(_working_store(spark, folder), old_prs, old_reviews)
-    traced = migration.with_origin(
-        state.pull_requests, tables.pull_requests, migration.upgrade_pull_requests(old_prs)
-    )
-    return with_review_count(traced, state.reviews, "review_rows")
+    before = open_tables(spark, folder)
+    old = _old_tables(before)
+    after = maintenance.merge_old_store(_working_store(spark, folder), old)
+    older = migration.upgraded_rows(old[PULL_REQUESTS], PULL_REQUESTS)
+    traced = migration.with_origin(after.pull_requests, before.pull_requests, older)
+    return with_review_count(traced, after.reviews, "review_rows")

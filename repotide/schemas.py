@@ -111,3 +111,6 @@ REJECTS = Table(
     "source string, response_id bigint, position int, run_at timestamp, repo string, reason string",
     key=("source", "response_id", "position"),
 )
+
+# Rows of an older store whose required time could not be read, kept as JSON.
+UNREADABLE_ROWS = Table("unreadable_rows", "table_name string, original string")

@@ -146,14 +146,13 @@ class Store:
         """Start the store with `tables`, unless it exists.
 
         A table that `seed` has starts with the seed's rows, which are read where they lie instead
-        of being copied. Every other table starts empty.
+        of being copied. By default the seed is whatever export is in the store's own folder. Every
+        other table starts empty.
         """
         if not self.exists():
-            layers = {
-                table.name: seed.paths(table.name) if seed and table.name in seed.layers else []
-                for table in tables
-            }
-            self.publish(Snapshot(self.spark, self.root, layers, seed.facts if seed else {}))
+            seed = seed or _export(self.spark, self.root)
+            layers = {t.name: seed.paths(t.name) if t.name in seed.layers else [] for t in tables}
+            self.publish(Snapshot(self.spark, self.root, layers, seed.facts))
         return self
 
     def latest_version(self) -> int:
@@ -223,6 +222,10 @@ class Update:
         """The table with the changes made so far."""
         return self._state().read(table)
 
+    def layers(self, table: Table) -> list[str]:
+        """The names of the folders that make up the table so far, oldest first."""
+        return self._layers.get(table.name, [])
+
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """A part of the table that has all rows matching `keys`, to be joined with a batch.
 
@@ -250,7 +253,7 @@ class Update:
         An upsert takes at most one row per key. Columns beyond the table's are written too and come
         back in the result, but are no part of the table.
         """
-        earlier = self._layers.get(table.name, [])
+        earlier = self.layers(table)
         if not earlier and RETRACTED in rows.columns:
             rows = rows.where(~F.col(RETRACTED))
         written = self._write_rows(table, rows, keep=earlier)
@@ -279,7 +282,7 @@ class Update:
         state = self._state()
         base, *changes = map(self._files.size, state.paths(table.name))
         if sum(changes) < MAX_CHANGED_SHARE * base:
-            self._write_rows(table, state.changes(table), keep=self._layers[table.name][:1])
+            self._write_rows(table, state.changes(table), keep=self.layers(table)[:1])
         else:
             self.replace(table, state.read(table))
 
@@ -298,15 +301,20 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def _export(spark: SparkSession, root: str) -> Snapshot:
+    names = Files(spark).names(root, "*.parquet")
+    return Snapshot(spark, root, {name.removesuffix(".parquet"): [name] for name in names})
+
+
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     """The current state of a store, or a plain export that holds one `<table>.parquet` each."""
     store = Store(spark, folder)
     if store.exists():
         return store.snapshot()
-    names = Files(spark).names(folder, "*.parquet")
-    if not names:
+    export = _export(spark, store.root)
+    if not export.layers:
         raise MissingStoreError(f"There is no store at {folder}")
-    return Snapshot(spark, store.root, {name.removesuffix(".parquet"): [name] for name in names})
+    return export
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

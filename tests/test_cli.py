@@ -25,11 +25,8 @@ def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
         open_tables(spark, f"{tmp_path}/store").pull_requests, "sync_pull_requests", export
     )
 
-    old = (
-        f"--pull-requests={export}/old_pull_requests.parquet",
-        f"--reviews={export}/old_reviews.parquet",
-    )
-    assert "version 3" in run("merge-old", store, *old)
+    assert "version 1" in run("upgrade", f"--old={export}", f"--store={tmp_path}/upgraded")
+    assert "version 3" in run("merge-old", f"--old={export}", store)
     assert "rows_after" in run("compact-reviews", store)
     assert run("tidy", store) == ""
     assert "/reviews/" in run("tidy", store, "--keep-versions=1")

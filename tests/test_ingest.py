@@ -20,6 +20,7 @@ from tests.awkward import RUNS, awkward_tables
 from tests.support import (
     NEW_YEAR,
     Stop,
+    assert_matches_sql,
     at,
     commit,
     commit_record,
@@ -114,6 +115,22 @@ def test_a_strict_load_fails_on_an_incomplete_pull_request(spark, landing, tmp_p
     assert open_tables(spark, str(tmp_path)) == state
 
 
+def test_an_unfinished_run_is_refused(spark, landing, tmp_path):
+    with pytest.raises(ingest.UnfinishedRunError):
+        ingest.ingest(spark, landing, str(tmp_path), Run(at(days=40)))
+
+
+def test_deduping_rewrites_the_reviews_only_while_they_may_hold_repeats(spark, tmp_path):
+    folder = write_export(tmp_path / "export", **awkward_tables(seed=8))
+    store = Store(spark, f"{tmp_path}/store").create(seed=open_tables(spark, folder))
+    states = [
+        ingest.load_runs(Landing(spark, folder), store, [Run(*marker)], [REVIEWS], dedupe)
+        for marker, dedupe in zip(reversed(RUNS), [True, False, True, True])
+    ]
+    assert [len(state.paths(REVIEWS.name)) for state in states] == [1, 2, 1, 2]
+    assert_matches_sql(states[-1].reviews, "sync_reviews_deduped", folder)
+
+
 def test_a_stopped_load_shows_nothing_and_its_rerun_counts_once(spark, landing, tmp_path):
     ingest.ingest(spark, landing, str(tmp_path), FIRST)
     with stop_at_commit("before"), pytest.raises(Stop):

@@ -1,9 +1,11 @@
 """Verifying, compacting and upgrading a store."""
 
+import json
+
 import pytest
 
+from repotide import schemas
 from repotide.jobs import maintenance
-from repotide.schemas import OLD_PULL_REQUESTS, OLD_REVIEWS
 from repotide.sources.store import Store, open_tables
 from tests.support import (
     NEW_YEAR,
@@ -37,7 +39,10 @@ def old_tables(spark):
         (3, "o/a", 3, "lost", "yesterday", None, 0),
     ]
     reviews = [(1, "o/a", 1, "bob", ""), (2, "o/a", 3, "dee", ""), (3, "o/a", 3, "dee", "")]
-    return frame(spark, OLD_PULL_REQUESTS, prs), frame(spark, OLD_REVIEWS, reviews)
+    return {
+        schemas.PULL_REQUESTS: frame(spark, schemas.OLD_PULL_REQUESTS, prs),
+        schemas.REVIEWS: frame(spark, schemas.OLD_REVIEWS, reviews),
+    }
 
 
 def test_verification_names_every_broken_rule(spark, tmp_path):
@@ -65,19 +70,26 @@ def test_compaction_survives_a_stop_and_is_repeatable(store):
 
 
 def test_an_upgrade_drops_ids_and_sets_unreadable_rows_aside(spark, old_tables, tmp_path):
-    state = maintenance.upgrade_old_store(Store(spark, str(tmp_path)).create(), *old_tables)
+    state = maintenance.upgrade_old_store(Store(spark, str(tmp_path)).create(), old_tables)
     assert rows(spark.read.parquet(*state.paths("pull_requests"))) == [
         pr(1, author="", merged=at(days=2), title="old", reviews=5),
         pr(2, author="", title="only old"),
     ]
     assert rows(state.reviews) == [review(1, "bob", None, ""), *[review(3, "dee", None, "")] * 2]
-    assert rows(spark.read.parquet(*state.paths(maintenance.UNREADABLE))) == [
-        (3, "o/a", 3, "lost", "yesterday", None, 0)
-    ]
+    ((table_name, original),) = rows(state.read(schemas.UNREADABLE_ROWS))
+    assert (table_name, json.loads(original)["created_at"]) == ("pull_requests", "yesterday")
+
+
+def test_commits_with_text_times_are_upgraded_too(spark, store):
+    old = [commit("a", text(NEW_YEAR)), commit("b", "never")]
+    columns = "sha string, repo string, author string, committed_at string"
+    state = maintenance.upgrade_old_store(store, {schemas.COMMITS: frame(spark, columns, old)})
+    assert rows(state.commits) == [commit("a")]
+    assert state.read(schemas.UNREADABLE_ROWS).count() == 1
 
 
 def test_folding_changes_keeps_the_rows(store, old_tables):
-    layered = maintenance.merge_old_store(store, *old_tables)
+    layered = maintenance.merge_old_store(store, old_tables)
     folded = maintenance.fold_changes(store)
     assert [len(state.paths("pull_requests")) for state in (layered, folded)] == [2, 1]
     assert rows(folded.pull_requests) == rows(layered.pull_requests)
@@ -85,14 +97,14 @@ def test_folding_changes_keeps_the_rows(store, old_tables):
 
 
 def test_upgrading_a_current_store_changes_nothing(store):
-    current = store.snapshot()
-    state = maintenance.upgrade_old_store(store, current.pull_requests, current.reviews)
+    current = {table: store.snapshot().read(table) for table in schemas.STORE_TABLES}
+    state = maintenance.upgrade_old_store(store, current)
     assert (rows(state.pull_requests), rows(state.reviews)) == (PRS, REVIEWS)
 
 
 def test_merging_an_old_store_twice_is_merging_it_once(store, old_tables):
     for _ in range(2):
-        state = maintenance.merge_old_store(store, *old_tables)
+        state = maintenance.merge_old_store(store, old_tables)
         assert rows(state.pull_requests) == [
             pr(1, title="old", reviews=2),
             pr(2, author="", title="only old"),

@@ -101,6 +101,11 @@ def test_a_seed_is_read_in_place_and_left_alone(spark, tmp_path):
     assert rows(read_table(spark, export, COMMITS)) == [commit("a")]
 
 
+def test_an_export_that_becomes_a_store_keeps_its_rows(spark, tmp_path):
+    export = write_export(tmp_path, commits=[commit("a")])
+    assert rows(Store(spark, export).create().snapshot().commits) == [commit("a")]
+
+
 def test_a_copy_of_a_store_reads_its_own_files(spark, tmp_path):
     write_table(frame(spark, COMMITS, [commit("a")]), f"{tmp_path}/first", COMMITS)
     shutil.copytree(tmp_path / "first", tmp_path / "second copy")
