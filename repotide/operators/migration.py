@@ -10,7 +10,7 @@ from repotide.functions.names import NO_AUTHOR
 from repotide.functions.times import parse_time
 from repotide.operators.merge import FROZEN, REFRESHED, unseen_reviews
 from repotide.operators.turnaround import PR_KEY
-from repotide.schemas import PULL_REQUESTS, REVIEWS, Table
+from repotide.schemas import PULL_REQUESTS, Table
 
 # The values for columns that an older store lacks or leaves null.
 DEFAULTS = {"author": NO_AUTHOR, "state": "", "review_count": 0}
