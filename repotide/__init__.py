@@ -4,5 +4,3 @@ Saved API responses are parsed (`sources`), merged into four stored tables (`job
 reports and analyses (`operators`, `graph`, `models`, `streaming`). `plans` holds ready-made
 queries that need only a session and a folder of tables.
 """
-
-__version__ = "0.1.0"

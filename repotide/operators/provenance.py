@@ -54,12 +54,11 @@ def fork_families(records: DataFrame, commits: DataFrame) -> DataFrame:
     credits = _credits(records, commits)
     components = connected_components(credits.select("repo", "credited_repo").toDF("src", "dst"))
     # A sha is credited to exactly one member, so the members' own counts add up to the family's.
+    first_listed = F.when(F.col("repo") == F.col("credited_repo"), F.col("unstored"))
     own_commits = add_up(
         ["repo"],
         tally(commits, "commits", "repo"),
-        credits.where(F.col("repo") == F.col("credited_repo")).select(
-            "repo", F.col("unstored").alias("commits")
-        ),
+        credits.select("repo", first_listed.alias("commits")),
     )
     members = materialize(
         own_commits.join(components.toDF("repo", "component"), "repo", "left").withColumn(
