@@ -172,7 +172,7 @@ def load_runs(
     merged = {
         table: [*new, *_overtaking_runs(update.before, table, new)]
         for table, new in missing.items()
-        if new
+        if new or (table == REVIEWS and dedupe_reviews and _may_hold_repeats(update))
     }
     if not merged:
         return update.before
@@ -196,8 +196,10 @@ def _overtaking_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list
 
     Merging them again is harmless for an upserted table, and lets them have the last word.
     """
+    if not table.upserted:
+        return []
     oldest = min(run.at for run in runs)
-    return [run for run in applied_runs(state, table) if table.upserted and run.at > oldest]
+    return [run for run in applied_runs(state, table) if run.at > oldest]
 
 
 def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews: bool) -> None:
@@ -212,14 +214,18 @@ def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews
 
 def _add_distinct_reviews(update: Update, reviews: DataFrame) -> None:
     """The table is rewritten only while it may hold repeats. After that it just grows."""
-    if update.before.facts.get(_DISTINCT_UP_TO) in update.layers(REVIEWS)[-1:]:
+    if _may_hold_repeats(update):
+        update.replace(REVIEWS, merge.append_reviews(update.read(REVIEWS), reviews, dedupe=True))
+    else:
         current = update.lookup(REVIEWS, reviews.select("repo", "pr_number"))
         update.add(REVIEWS, merge.unseen_reviews(current, reviews.distinct()))
-    else:
-        update.replace(REVIEWS, merge.append_reviews(update.read(REVIEWS), reviews, dedupe=True))
     record_distinct_reviews(update)
 
 
+def _may_hold_repeats(update: Update) -> bool:
+    return update.before.facts.get(_DISTINCT_UP_TO) not in update.layers(REVIEWS)[-1:]
+
+
 def record_distinct_reviews(update: Update) -> None:
     """Note that the reviews now have no repeats. Any other write to them outdates the note."""
     update.record(**{_DISTINCT_UP_TO: update.layers(REVIEWS)[-1]})

@@ -131,6 +131,13 @@ def test_deduping_rewrites_the_reviews_only_while_they_may_hold_repeats(spark, t
     assert_matches_sql(states[-1].reviews, "sync_reviews_deduped", folder)
 
 
+def test_deduping_collapses_stored_repeats_even_without_a_run(spark, tmp_path):
+    folder = write_export(tmp_path, reviews=[review(1, "cy", None)] * 2)
+    state = ingest.backfill(spark, folder, folder, dedupe_reviews=True)
+    assert rows(state.reviews) == [review(1, "cy", None)]
+    assert ingest.backfill(spark, folder, folder, dedupe_reviews=True) == state
+
+
 def test_a_stopped_load_shows_nothing_and_its_rerun_counts_once(spark, landing, tmp_path):
     ingest.ingest(spark, landing, str(tmp_path), FIRST)
     with stop_at_commit("before"), pytest.raises(Stop):
