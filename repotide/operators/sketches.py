@@ -15,6 +15,8 @@ from repotide.operators.turnaround import with_first_review
 # A frequent-items sketch that tracks m names miscounts any of them by at most this / m of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+_MERGE_LANES = 256
+
 
 def approx_duration_percentiles(
     prs: DataFrame,
@@ -89,18 +91,22 @@ def approx_dominant_contributors(
     """The names behind at least `share` of all commits, pull requests or review rows.
 
     All such names are reported, and none below `share - tolerance`. A count is off by less than
-    half of `tolerance` times the total.
+    half of `tolerance` times the total. The tasks' sketches are merged in two steps, so that no
+    single task receives them all.
     """
     threshold = share - tolerance / 2
-    tracked = math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance)
-    most_that_qualify = math.ceil(1 / (share - tolerance))
-    frequent = F.call_function(
-        "approx_top_k", F.col("name"), F.lit(most_that_qualify), F.lit(tracked)
-    )
+    tracked = F.lit(math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance))
+    most_that_qualify = F.lit(math.ceil(1 / (share - tolerance)))
+    sketched = F.call_function("approx_top_k_accumulate", F.col("name"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_qualify)
     return (
         contributions(commits, prs, reviews)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("section", "lane")
+        .agg(sketched.alias("sketch"), F.count("*").alias("total"))
         .groupBy("section")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total"))
-        .select("section", F.inline("frequent").alias("name", "estimate"), "total")
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .select("section", F.inline(frequent).alias("name", "estimate"), "total")
         .where(F.col("estimate") >= threshold * F.col("total"))
     )

@@ -22,6 +22,8 @@ from repotide.sources.scratch import new_folder
 from repotide.sources.store import Snapshot, Store, open_tables
 from repotide.streaming.refresh import AS_MARKED, ingest_incremental
 
+_TIMES = ("happened_at", "merged_at")
+
 
 def _working_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, new_folder(spark, "store")).create(seed=open_tables(spark, folder))
@@ -84,10 +86,7 @@ def rebuild_store_from_landing(spark: SparkSession, folder: str) -> DataFrame:
             REVIEWS, "pr_number", person="reviewer", detail="state", happened_at="submitted_at"
         ),
         listing(WEEKLY_CODE_STATS, "week_ts"),
-    ).select(
-        *("table_name", "repo", "item", "person", "detail"),
-        *("happened_at", "merged_at", "additions", "deletions"),
-    )
+    ).select("table_name", "repo", "item", "person", "detail", *_TIMES, "additions", "deletions")
 
 
 def collect_and_publish_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,15 +131,14 @@ def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
     maintenance.upgrade_old_store(Store(spark, new_folder(spark, "store")).create(), old)
 
     prs, reviews = (migration.upgraded_rows(rows, table) for table, rows in old.items())
-    return stack(
+    both = stack(
         _labelled(PULL_REQUESTS, prs, person="author", happened_at="created_at"),
         _labelled(
             REVIEWS, reviews, number="pr_number", person="reviewer", happened_at="submitted_at"
         ),
-    ).select(
-        *("table_name", F.col("id").alias("old_id"), "repo", "number", "title"),
-        *("person", "state", "happened_at", "merged_at", "review_count"),
     )
+    values = ("repo", "number", "title", "person", "state", *_TIMES, "review_count")
+    return both.select("table_name", F.col("id").alias("old_id"), *values)
 
 
 def merge_old_store(spark: SparkSession, folder: str) -> DataFrame:

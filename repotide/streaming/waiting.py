@@ -43,12 +43,9 @@ def _advance(batch: DataFrame, update: Update) -> DataFrame:
     was = F.struct(*_FACTS, "leader", "leader_second", "runner_up_second")
     earlier = update.lookup(WAITS, batch.select(*PR_KEY)).select(*PR_KEY, was.alias("was"))
 
-    leader = F.least(
-        *(
-            F.when(F.isnotnull(f"{side}leader"), F.struct(f"{side}leader_second", f"{side}leader"))
-            for side in ("", "was.")
-        )
-    )
+    new_leader = F.when(F.isnotnull("leader"), F.struct("leader_second", "leader"))
+    old_leader = F.when(F.isnotnull("was.leader"), F.struct("was.leader_second", "was.leader"))
+    leader = F.least(new_leader, old_leader)
     # Of two different leaders, the later one becomes a runner-up.
     overtaken = F.when(
         F.col("leader") != F.col("was.leader"), F.greatest("leader_second", "was.leader_second")

@@ -59,7 +59,10 @@ class Inbox:
         self.streams = [file_stream(spark, str(path), t) for t, path in self._folders.items()]
 
     def deliver(self, table, delivered):
-        pq.write_table(arrow(table, delivered), self._folders[table] / f"{uuid4().hex}.parquet")
+        """Streams skip hidden names, so the file appears to them complete."""
+        hidden = self._folders[table] / ".arriving"
+        pq.write_table(arrow(table, delivered), hidden)
+        hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
         return self.streams
 
 
@@ -116,6 +119,18 @@ def test_a_late_commit_joins_two_sessions(spark, tmp_path):
     assert rows(joined) == [("Ann", at(hours=0), at(hours=5), 4, 2)]
 
 
+def test_a_running_view_follows_new_files(spark, tmp_path):
+    inbox, view = Inbox(spark, tmp_path, REVIEWS), ReviewerLeaderboard(spark, f"{tmp_path}/v", k=1)
+    query = view.start(*inbox.streams, every="100 milliseconds")
+    try:
+        for login, numbers in (("bob", [1]), ("bob", [1]), ("cy", [1, 2])):
+            inbox.deliver(REVIEWS, [review(number, login, at(days=1)) for number in numbers])
+            query.processAllAvailable()
+            assert rows(view.result()) == [("2026-01", 1, login, len(numbers))]
+    finally:
+        query.stop()
+
+
 def test_a_view_refuses_to_resume_with_other_settings(spark, tmp_path):
     CommitSessions(spark, str(tmp_path), gap_seconds=60)
     with pytest.raises(ValueError, match="gap_seconds"):
