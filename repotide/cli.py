@@ -11,6 +11,7 @@ from repotide.plans.catalog import QUERIES
 from repotide.schemas import PULL_REQUESTS, REVIEWS, STORE_TABLES, Table
 from repotide.session import build_session
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS, Landing, Run
+from repotide.sources.response_files import land_run
 from repotide.sources.store import ConcurrentUpdateError, Snapshot, Store, open_tables
 from repotide.streaming.refresh import AS_MARKED, ingest_incremental
 
@@ -39,6 +40,11 @@ def _announce(state: Snapshot) -> None:
     print(f"{state.root} is at version {state.version}")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack one run's single-response files into the landing folder and mark it as finished."""
+    land_run(args.files, Landing(spark, args.landing), Run(args.run, args.days))
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one run into the store and show its digest."""
     run = Run(args.run, args.days)
@@ -148,8 +154,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_create, "store").add_argument("--seed", metavar="FOLDER")
     collect = command(_collect, "landing", "store")
-    collect.add_argument("--run", type=_instant, required=True, help="when the run took place")
-    collect.add_argument("--days", type=int, default=MANUAL_LOOKBACK_DAYS, help="its lookback")
+    for one_run in (collect, command(_land, "files", "landing")):
+        one_run.add_argument("--run", type=_instant, required=True, help="when the run took place")
+        one_run.add_argument("--days", type=int, default=MANUAL_LOOKBACK_DAYS, help="its lookback")
     collect.add_argument("--strict", action="store_true", help="fail on incomplete pull requests")
     refresh = command(_refresh, "landing", "store", "progress")
     refresh.add_argument(

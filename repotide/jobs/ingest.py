@@ -244,7 +244,7 @@ def ingest(
     The run must have finished: it is loaded only once, so later responses would be lost.
     """
     source = Landing(spark, landing)
-    if run.id not in {finished.id for finished in source.finished_runs()}:
+    if not source.is_finished(run):
         raise UnfinishedRunError(f"{landing} has no marker for a run at {run.at.isoformat()}")
     target = Store(spark, store).create()
     return load_runs(source, target, [run], dedupe_reviews=dedupe_reviews, strict=strict)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repotide.functions.times import HOURS_PER_WEEK, hour_of_week
 from repotide.operators.combine import add_up
 
+# The weekdays as labels show them, from day 0.
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 # The colour intensity of an empty cell, and the floor and range for the others.

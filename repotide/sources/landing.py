@@ -113,6 +113,9 @@ class Landing:
     def finished_runs(self) -> list[Run]:
         return runs_of(self.read(COLLECTION_RUNS))
 
+    def is_finished(self, run: Run) -> bool:
+        return any(finished.id == run.id for finished in self.finished_runs())
+
     def latest_run(self) -> Run | None:
         return max(self.finished_runs(), key=lambda run: run.at, default=None)
 

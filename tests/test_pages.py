@@ -1,5 +1,7 @@
 """Reading saved responses. The bodies are made up, and the broken ones are broken on purpose."""
 
+import json
+
 import pytest
 
 from repotide.jobs import maintenance
@@ -7,6 +9,7 @@ from repotide.operators import normalize
 from repotide.schemas import CODE_FREQUENCY_PAGES, COMMIT_PAGES, PULL_PAGES, REVIEW_PAGES
 from repotide.sources import pages
 from repotide.sources.landing import Landing, Run
+from repotide.sources.response_files import land_run
 from tests.support import NEW_YEAR, at, commit_record, frame, pull_record, response, rows
 
 
@@ -88,6 +91,31 @@ def test_reading_one_run_opens_no_files_of_another(spark, tmp_path):
     assert pages.read_pull_requests(landing, [Run(NEW_YEAR)]).count() == 1
 
 
+def test_single_response_files_are_landed_once(spark, tmp_path):
+    run, landing = Run(NEW_YEAR), Landing(spark, f"{tmp_path}/landing")
+    dumped = {
+        "pull_pages/{}/org=007/repo=1e3/4-1-200.json": json.dumps([pull_record(7)], indent=2),
+        "pull_pages/{}/org=007/repo=null/5-2-403.json": "{}",
+        "review_pages/{}/org=007/repo=.config/pr_number=7/1-1-200.json": "[{}]",
+        "code_frequency_pages/{}/org=007/repo=1e3/1-3-200.json": "[[0, 1, -2]]",
+    }
+    for place, body in dumped.items():
+        file = tmp_path / place.format(f"run={run.id}")
+        file.parent.mkdir(parents=True)
+        file.write_text(body)
+    for _ in range(2):
+        land_run(str(tmp_path), landing, run)
+
+    assert landing.finished_runs() == [run]
+    pulls = pages.read_pull_requests(landing)
+    assert rows(pulls.select("response_id", "repo", "page_no", "record.number", "fault")) == [
+        (4, "007/1e3", 1, 7, None),
+        (5, "007/null", 2, None, "bad_status"),
+    ]
+    assert rows(pages.read_reviews(landing).select("repo", "pr_number")) == [("007/.config", 7)]
+    assert rows(pages.read_code_frequency(landing).select("attempt", "record")) == [(3, [0, 1, -2])]
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Landing(spark, f"{tmp_path}/nowhere").finished_runs()
