@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -188,6 +189,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:32}{query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("repotide").setLevel(logging.INFO)
     try:
         args.job(build_session(), args)
     except _EXPECTED_FAILURES as error:

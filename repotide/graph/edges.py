@@ -17,9 +17,10 @@ class Adjacency:
     def __init__(self, work: Workspace, edges: DataFrame):
         self.edges, size = work.save_measured(edges, F.count("*"))
         partitions = len(self.edges.inputFiles())
+        is_hub = F.col("count") > size / partitions
         # There are fewer hubs than partitions.
-        hubs = self.edges.groupBy("src").count().where(F.col("count") > size / partitions).collect()
-        self._lanes = F.when(F.col("src").isin([hub.src for hub in hubs]), partitions).otherwise(1)
+        hubs = [hub.src for hub in self.edges.groupBy("src").count().where(is_hub).collect()]
+        self._lanes = F.when(F.col("src").isin(hubs), partitions).otherwise(1)
         laned = self.edges.withColumn("lane", F.pmod(F.hash("dst"), self._lanes))
         self._cached = work.cache(
             laned.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")

@@ -4,6 +4,7 @@ The store records which runs each table has taken in, in the same commit as the
 load that stopped half-way has therefore changed nothing, and one that is repeated does nothing.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from itertools import chain
@@ -33,6 +34,8 @@ from repotide.sources.landing import Landing, Run, in_runs
 from repotide.sources.pages import is_record, page_entries
 from repotide.sources.store import Snapshot, Store, Update
 
+logger = logging.getLogger(__name__)
+
 # The responses whose records become the rows of each stored table.
 SOURCES = {
     PULL_REQUESTS: PULL_PAGES,
@@ -174,6 +177,8 @@ def load_runs(
         for table, new in missing.items()
         if new or (table == REVIEWS and dedupe_reviews and _may_hold_repeats(update))
     }
+    for table, new in missing.items():
+        logger.info("Runs new to %s: %s", table.name, [run.at.isoformat() for run in new])
     if not merged:
         return update.before
 

@@ -1,6 +1 @@
 """Models learned from the stored activity: features from joins, fitted with Spark ML."""
-
-from datetime import UTC, datetime
-
-# By default, models of pull requests learn from the time before this and are applied from it on.
-DEFAULT_SPLIT = datetime(2025, 7, 1, tzinfo=UTC)

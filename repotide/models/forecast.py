@@ -1,6 +1,6 @@
 """How many commits each repo will see in the coming weeks."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -11,8 +11,6 @@ from repotide.functions.arithmetic import floor_div, total
 from repotide.functions.times import WEEK, plus_seconds, seconds_between, utc_date
 from repotide.sources.scratch import materialize
 
-DEFAULT_ORIGIN = datetime(2025, 11, 3, tzinfo=UTC)
-
 # The model sees a repo's mean level over each of these numbers of past weeks.
 _SPANS = (1, 4, 13, 26, 52)
 _FALLBACK_SPAN = 13
@@ -22,9 +20,7 @@ _REHEARSALS = 6
 _MIN_EXAMPLES = 10 * len(_SPANS)
 
 
-def forecast_weekly_commits(
-    commits: DataFrame, origin: datetime = DEFAULT_ORIGIN, weeks: int = 4
-) -> DataFrame:
+def forecast_weekly_commits(commits: DataFrame, origin: datetime, weeks: int = 4) -> DataFrame:
     """Forecast beside actual commits in the `weeks` from `origin`, for repos active before it.
 
     Most repos are too small for a model of their own, so one regression is pooled over all. It

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from repotide.concurrency import concurrently
 from repotide.functions.names import NO_AUTHOR, is_bot
 from repotide.functions.times import HOUR, hour_of_week
-from repotide.models import DEFAULT_SPLIT
 from repotide.operators.lead_time import merged
 from repotide.operators.turnaround import PR_KEY
 from repotide.sources.files import Files
@@ -106,7 +105,7 @@ class OutcomeModel:
         )
 
 
-def predict_merge(prs: DataFrame, model_path: str, split_at: datetime = DEFAULT_SPLIT) -> DataFrame:
+def predict_merge(prs: DataFrame, model_path: str, split_at: datetime) -> DataFrame:
     """The `probability` that each pull request created from `split_at` on is merged.
 
     The model learns from the earlier pull requests and is saved to the new folder `model_path`.
@@ -123,9 +122,7 @@ def predict_merge(prs: DataFrame, model_path: str, split_at: datetime = DEFAULT_
     )
 
 
-def predict_lead_time(
-    prs: DataFrame, model_path: str, split_at: datetime = DEFAULT_SPLIT
-) -> DataFrame:
+def predict_lead_time(prs: DataFrame, model_path: str, split_at: datetime) -> DataFrame:
     """Predicted beside actual hours to merge, for merged pull requests created from `split_at` on.
 
     The model learns ln(1 + hours) from the merges before that time, since lead times have a long

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from repotide.functions.names import UNKNOWN_REVIEWER
 from repotide.functions.times import DAY, seconds_between
-from repotide.models import DEFAULT_SPLIT
 from repotide.operators.combine import stack
 from repotide.operators.ordering import top_per_group
 from repotide.operators.turnaround import PR_KEY, by_others, real_reviews
@@ -41,7 +40,7 @@ def review_affinities(
 def recommend_reviewers(
     prs: DataFrame,
     reviews: DataFrame,
-    split_at: datetime = DEFAULT_SPLIT,
+    split_at: datetime,
     k: int = 3,
     half_life_days: float = 180,
     repo_prior: float = 3,

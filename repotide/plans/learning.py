@@ -1,33 +1,43 @@
 """Queries that learn a model from the past and apply it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.models import bots, forecast, outcomes, recommender, rhythms
 from repotide.sources.scratch import new_folder
 from repotide.sources.store import open_tables
 
+# Unless told otherwise, models learn from the time before these instants and apply from them on.
+SPLIT_AT = datetime(2025, 7, 1, tzinfo=UTC)
+FORECAST_ORIGIN = datetime(2025, 11, 3, tzinfo=UTC)
+
 
-def predict_merge(spark: SparkSession, folder: str) -> DataFrame:
+def predict_merge(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """How likely each newly opened pull request is to be merged."""
     prs = open_tables(spark, folder).pull_requests
-    return outcomes.predict_merge(prs, new_folder(spark, "merge-model"))
+    return outcomes.predict_merge(prs, new_folder(spark, "merge-model"), split_at)
 
 
-def predict_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+def predict_lead_time(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """How long each newly opened pull request will take to merge."""
     prs = open_tables(spark, folder).pull_requests
-    return outcomes.predict_lead_time(prs, new_folder(spark, "lead-time-model"))
+    return outcomes.predict_lead_time(prs, new_folder(spark, "lead-time-model"), split_at)
 
 
-def recommend_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_reviewers(
+    spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT
+) -> DataFrame:
     """Up to three people to ask for a review of each new pull request."""
     tables = open_tables(spark, folder)
-    return recommender.recommend_reviewers(tables.pull_requests, tables.reviews)
+    return recommender.recommend_reviewers(tables.pull_requests, tables.reviews, split_at)
 
 
-def forecast_weekly_commits(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_weekly_commits(
+    spark: SparkSession, folder: str, origin: datetime = FORECAST_ORIGIN
+) -> DataFrame:
     """Each repo's commits in the next four weeks, forecast beside actual."""
-    return forecast.forecast_weekly_commits(open_tables(spark, folder).commits)
+    return forecast.forecast_weekly_commits(open_tables(spark, folder).commits, origin)
 
 
 def cluster_work_rhythms(spark: SparkSession, folder: str) -> DataFrame:

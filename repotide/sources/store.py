@@ -12,6 +12,7 @@ folder of changed rows that hide the older rows with the same key.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
@@ -47,6 +48,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _VERSIONS = "_versions"
 
+logger = logging.getLogger(__name__)
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -293,6 +296,9 @@ class Update:
     def commit(self) -> Snapshot:
         after = self._state()
         self._store.publish(after)
+        earlier = self.before.layers
+        changed = [name for name, layers in after.layers.items() if layers != earlier.get(name)]
+        logger.info("Committed version %d of %s, changing %s", after.version, after.root, changed)
         return after
 
 

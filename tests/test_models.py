@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.models import DEFAULT_SPLIT, bots, forecast, outcomes, recommender, rhythms
+from repotide.models import bots, forecast, outcomes, recommender, rhythms
 from repotide.plans import learning
 from repotide.plans.catalog import QUERIES
+from repotide.plans.learning import FORECAST_ORIGIN, SPLIT_AT
 from repotide.plans.sql import statement
 from repotide.schemas import COMMITS, PULL_REQUESTS, REVIEWS
 from repotide.sources.store import open_tables
@@ -69,19 +70,19 @@ def test_lead_time_predictions_beat_the_past_median(spark, folder):
 
 
 def test_outcomes_of_scored_pull_requests_do_not_reach_the_model(sample, tmp_path):
-    prs, is_new = sample.pull_requests, F.col("created_at") >= F.lit(DEFAULT_SPLIT)
+    prs, is_new = sample.pull_requests, F.col("created_at") >= F.lit(SPLIT_AT)
     hidden = prs.withColumns(
         {"merged_at": F.when(~is_new, F.col("merged_at")), "review_count": F.lit(0)}
     )
     seen, blind = (
-        [row[-1] for row in rows(outcomes.predict_merge(given, f"{tmp_path}/{name}"))]
+        [row[-1] for row in rows(outcomes.predict_merge(given, f"{tmp_path}/{name}", SPLIT_AT))]
         for name, given in (("seen", prs), ("blind", hidden))
     )
     assert blind == pytest.approx(seen, abs=1e-6)
 
 
 def test_a_saved_model_scores_strangers(spark, sample, tmp_path):
-    outcomes.predict_merge(sample.pull_requests, f"{tmp_path}/model")
+    outcomes.predict_merge(sample.pull_requests, f"{tmp_path}/model", SPLIT_AT)
     strangers = frame(spark, PULL_REQUESTS, [pr(1, title="docs: x"), pr(2, title="WIP x")])
     model = outcomes.OutcomeModel(spark, f"{tmp_path}/model")
     (_, docs), (_, unfinished) = rows(
@@ -96,8 +97,10 @@ def test_a_saved_model_scores_strangers(spark, sample, tmp_path):
 )
 def test_too_little_history_gives_a_constant(spark, tmp_path, past, probability, hours):
     prs = frame(spark, PULL_REQUESTS, [*past, pr(1, merged=at(hours=2))])
-    assert rows(outcomes.predict_merge(prs, f"{tmp_path}/a")) == [("o/a", 1, True, probability)]
-    assert rows(outcomes.predict_lead_time(prs, f"{tmp_path}/b")) == [
+    assert rows(outcomes.predict_merge(prs, f"{tmp_path}/a", SPLIT_AT)) == [
+        ("o/a", 1, True, probability)
+    ]
+    assert rows(outcomes.predict_lead_time(prs, f"{tmp_path}/b", SPLIT_AT)) == [
         ("o/a", 1, 2.0, pytest.approx(hours))
     ]
 
@@ -156,7 +159,7 @@ def test_forecast_beats_repeating_the_last_week(spark, folder):
     )
     counts = Counter({(repo, week): count for repo, week, count in weekly.fetchall()})
     result = table(learning.forecast_weekly_commits(spark, folder))
-    weeks = [(start - forecast.DEFAULT_ORIGIN.date()).days / 7 for start in result.week_start]
+    weeks = [(start - FORECAST_ORIGIN.date()).days / 7 for start in result.week_start]
     known = {repo for repo, week in counts if week < 0}
     assert sorted(zip(result.repo, weeks, result.actual)) == sorted(
         (repo, week, counts[repo, week]) for repo in known for week in range(4)
@@ -170,9 +173,9 @@ def test_forecast_beats_repeating_the_last_week(spark, folder):
 
 
 def test_later_commits_do_not_change_the_forecast(sample):
-    earlier = sample.commits.where(F.col("committed_at") < F.lit(forecast.DEFAULT_ORIGIN))
+    earlier = sample.commits.where(F.col("committed_at") < F.lit(FORECAST_ORIGIN))
     with_later, without = (
-        rows(forecast.forecast_weekly_commits(commits).drop("actual"))
+        rows(forecast.forecast_weekly_commits(commits, FORECAST_ORIGIN).drop("actual"))
         for commits in (sample.commits, earlier)
     )
     assert with_later == without
