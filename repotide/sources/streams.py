@@ -24,6 +24,8 @@ def file_stream(
 ) -> DataFrame:
     """Stream the folder or single file at `path` with the table's declared schema."""
     reader = spark.readStream.schema(table.ddl).format(file_format).options(**READ_OPTIONS)
+    # By default, Spark ignores a new file whose timestamp is a week behind the newest.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Files(spark).is_folder(path):

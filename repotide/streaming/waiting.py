@@ -122,10 +122,8 @@ class OverdueReviewAlerts(LiveView):
         clock = touched.agg(newest).first()[0]
         if clock is None:
             return
-        newly_due = update.read(WAITS)
-        if old_clock is not None:
-            newly_due = newly_due.where(~self._is_due(old_clock))
-        raised = self._alerts(stack(touched.drop("was"), newly_due), clock)
+        pending = update.read(WAITS).where(~self._is_due(old_clock))
+        raised = self._alerts(stack(touched.drop("was"), pending), clock)
         stood = self._alerts(touched.select(*PR_KEY, "was.*"), old_clock)
         # Where an alert both stood and is raised, the raised one comes first and wins.
         changes = (

@@ -1,5 +1,6 @@
 """Live views stay right after every delivery, in any order and through stops."""
 
+import os
 import random
 from uuid import uuid4
 
@@ -119,6 +120,15 @@ def test_a_late_commit_joins_two_sessions(spark, tmp_path):
     assert rows(joined) == [("Ann", at(hours=0), at(hours=5), 4, 2)]
 
 
+def test_a_file_with_an_old_timestamp_is_not_too_late(spark, tmp_path):
+    inbox, view = Inbox(spark, tmp_path, COMMITS), CommitSessions(spark, f"{tmp_path}/view")
+    view.refresh(*inbox.deliver(COMMITS, [commit(1)]))
+    restored = tmp_path / "inbox-commits/restored.parquet"
+    pq.write_table(arrow(COMMITS, [commit(2)]), restored)
+    os.utime(restored, (86_400, 86_400))
+    assert rows(view.refresh(*inbox.streams).select("commit_count")) == [(2,)]
+
+
 def test_a_running_view_follows_new_files(spark, tmp_path):
     inbox, view = Inbox(spark, tmp_path, REVIEWS), ReviewerLeaderboard(spark, f"{tmp_path}/v", k=1)
     query = view.start(*inbox.streams, every="100 milliseconds")
