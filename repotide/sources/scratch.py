@@ -68,9 +68,12 @@ class Workspace:
             rows.unpersist()
         self._files.remove(self._folder)
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write a step. If it is `replacing` an earlier one, that one's files are then removed."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         saved = write_and_read(rows, path)
         self._steps[saved] = path
         if replacing in self._steps:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.schemas import Table
 from repotide.sources.files import Files
-from repotide.sources.scratch import new_folder
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot
 
-REPLAY_BATCHES = 3
-
 # Folder names never become columns, and a damaged file stops the job instead of reading as nulls.
 READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
@@ -35,17 +33,17 @@ def file_stream(
     return reader.load(path)
 
 
-def replay(tables: Snapshot, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Deliver all rows of a table at rest as a stream of about `batches` batches, in no order.
+def replay_stream(tables: Snapshot, table: Table, batches: int, work: Workspace) -> DataFrame:
+    """All rows of a table at rest as a stream of about `batches` batches, in no set order.
 
-    A table that is one folder of enough files is streamed where it lies. Any other is first copied,
-    without a shuffle, into files that are small enough.
+    A table that is one folder of enough files is streamed where it lies. Any other is first copied
+    into `work`, without a shuffle, as files that are small enough.
     """
     spark, rows, paths = tables.spark, tables.read(table), tables.paths(table.name)
     if len(paths) == 1 and len(rows.inputFiles()) >= batches:
         folder = paths[0]
     else:
-        folder = new_folder(spark, f"replay-{table.name}")
+        folder = work.new_path()
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
     return file_stream(spark, folder, table, files_per_batch=math.ceil(files / batches))

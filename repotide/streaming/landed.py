@@ -33,6 +33,7 @@ class PullRequestState(LiveView):
     The merge rule is a plain aggregation, so Spark keeps its state and hands over the changed rows.
     """
 
+    inputs = (PULL_PAGES,)
     output = Table(
         "pull_request_state",
         "repo string, number bigint, title string, author string, created_at timestamp,"
@@ -57,6 +58,7 @@ class WeeklyCommits(LiveView):
     If an earlier record of a sha arrives with another date, its commit moves to that week.
     """
 
+    inputs = (COMMIT_PAGES,)
     output = Table("weekly_commits", "week string, count bigint, new_count bigint")
     landed = Table(
         "landed_commits",
@@ -99,6 +101,7 @@ class WeeklyCommits(LiveView):
 class CodeChurn(LiveView):
     """Lines per week over all repos: the seed's, restated by streamed `code_frequency_pages`."""
 
+    inputs = (CODE_FREQUENCY_PAGES,)
     output = Table(
         "code_churn",
         "week_ts bigint, week string, additions bigint, deletions bigint, repo_count bigint",

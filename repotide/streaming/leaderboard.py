@@ -8,7 +8,7 @@ from repotide.operators.combine import stack
 from repotide.operators.ordering import top_per_group
 from repotide.operators.rankings import TOP_REVIEWERS
 from repotide.operators.turnaround import dated, human_reviews
-from repotide.schemas import Table
+from repotide.schemas import REVIEWS, Table
 from repotide.sources.scratch import Workspace
 from repotide.sources.store import Update
 from repotide.streaming.view import LiveView, accumulate
@@ -32,6 +32,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 class ReviewerLeaderboard(LiveView):
     """Per UTC month, the `k` people with most distinct dated reviews in a stream of `reviews`."""
 
+    inputs = (REVIEWS,)
     output = Table("leaderboard", "month string, position int, reviewer string, count bigint")
     counts = Table(
         "monthly_reviews",

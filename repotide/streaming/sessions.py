@@ -7,7 +7,7 @@ from repotide.functions.arithmetic import floor_div
 from repotide.functions.names import is_human_author
 from repotide.functions.times import HOUR, seconds_between
 from repotide.operators.combine import stack
-from repotide.schemas import Table
+from repotide.schemas import COMMITS, Table
 from repotide.sources.scratch import Workspace
 from repotide.sources.store import RETRACTED, Update
 from repotide.streaming.view import LiveView
@@ -20,6 +20,7 @@ class CommitSessions(LiveView):
     that joins two old sessions. Here a batch reopens just the sessions within its reach.
     """
 
+    inputs = (COMMITS,)
     output = Table(
         "sessions",
         "author string, started_at timestamp, ended_at timestamp, commit_count bigint,"

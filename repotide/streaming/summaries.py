@@ -11,7 +11,7 @@ from repotide.operators import merge
 from repotide.operators.combine import add_up
 from repotide.operators.turnaround import PR_KEY
 from repotide.operators.volume import pull_request_tally, tally
-from repotide.schemas import COMMITS, PULL_REQUESTS, Table
+from repotide.schemas import COLLECTION_RUNS, COMMITS, PULL_REQUESTS, Table
 from repotide.sources.landing import Landing
 from repotide.sources.store import Snapshot, Update
 from repotide.streaming.refresh import runs_due
@@ -28,6 +28,7 @@ class SummaryChanges(LiveView):
     runs of a batch are worked out in one pass.
     """
 
+    inputs = (COLLECTION_RUNS,)
     output = Table("summary_changes", f"run_at timestamp, repo string, {_FIGURES_DDL}")
     figures = Table("summaries", f"repo string, {_FIGURES_DDL}", key=("repo",), upserted=True)
     timings = Table(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.schemas import Table
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot, Store, Update
+from repotide.sources.streams import replay_stream
 
 
 class LiveView(ABC):
@@ -19,7 +21,8 @@ class LiveView(ABC):
     watermarks, since collected data can be corrected at any age: no row is ever too late.
     """
 
-    # The table that readers want, and those that the view needs in order to maintain it.
+    # What each stream carries, the table that readers want, and those needed to maintain it.
+    inputs: ClassVar[tuple[Table, ...]]
     output: ClassVar[Table]
     state: ClassVar[tuple[Table, ...]] = ()
     output_mode: ClassVar[str] = "append"
@@ -62,6 +65,11 @@ class LiveView(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def replay(self, tables: Snapshot, batches: int = 3) -> DataFrame:
+        """Take in history that is at rest, in several batches, and return the result."""
+        with Workspace(tables.spark, "replay") as work:
+            return self.refresh(*(replay_stream(tables, t, batches, work) for t in self.inputs))
+
     def result(self) -> DataFrame:
         return self.store.snapshot().read(self.output)
 

@@ -17,7 +17,7 @@ from repotide.operators.turnaround import (
     first_response_time,
     response_times,
 )
-from repotide.schemas import Table
+from repotide.schemas import PULL_REQUESTS, REVIEWS, Table
 from repotide.sources.store import RETRACTED, Update
 from repotide.streaming.view import LiveView, accumulate
 
@@ -64,6 +64,7 @@ def _advance(batch: DataFrame, update: Update) -> DataFrame:
 class ReviewTurnaround(LiveView):
     """Each repo's mean hours to the first qualifying review, and over how many pull requests."""
 
+    inputs = (PULL_REQUESTS, REVIEWS)
     output = Table(
         "turnaround",
         "repo string, pr_count bigint, avg_hours double, seconds bigint",
@@ -100,6 +101,7 @@ class OverdueReviewAlerts(LiveView):
     An alert is withdrawn if a timely review is delivered after it.
     """
 
+    inputs = (PULL_REQUESTS, REVIEWS)
     output = Table(
         "alerts",
         "repo string, number bigint, author string, due_at timestamp, answered_at timestamp",

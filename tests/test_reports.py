@@ -6,8 +6,22 @@ import pytest
 
 from repotide.jobs import publish
 from repotide.operators import rendering
+from repotide.plans.loading import collect_and_publish_reports
+from repotide.plans.sql import statement
+from repotide.schemas import STORE_TABLES
 from repotide.sources.store import Store, open_tables
-from tests.support import Stop, at, commit, pr, review, rows, stop_at_commit, write_export
+from tests.awkward import awkward_tables
+from tests.support import (
+    Stop,
+    at,
+    commit,
+    database,
+    pr,
+    review,
+    rows,
+    stop_at_commit,
+    write_export,
+)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +94,41 @@ def test_all_seven_reports(state, tmp_path):
     }
 
 
+def test_loading_and_publishing_together_agree_with_sql(spark, tmp_path):
+    folder = write_export(tmp_path, **awkward_tables(seed=9))
+    before, after = database(folder), database(folder)
+    for table in STORE_TABLES:
+        after.register(table.name, before.sql(statement(f"sync_{table.name}")).to_arrow_table())
+
+    def expected(name, order="ALL", columns="*"):
+        query = f"SELECT {columns} FROM ({statement(name)}) ORDER BY {order}"
+        return after.sql(query).to_arrow_table().to_pylist()
+
+    def ranking(name):
+        return expected(name, "2 DESC, 1")
+
+    published = rows(collect_and_publish_reports(spark, folder))
+    assert {name: json.loads(text) for name, _, text in published} == {
+        "summary": expected("report_summary")[0],
+        "timeseries": {
+            "weekly_commits": expected("weekly_commits"),
+            "reviewer_activity": ranking("top_reviewers"),
+        },
+        "heatmap": expected("commit_heatmap"),
+        "pr-distribution": expected("lead_time_distribution", "position", "bucket, count"),
+        "review-turnaround": {
+            **expected("turnaround_overall")[0],
+            "by_repo": expected("turnaround_by_repo"),
+        },
+        "code-churn": expected("code_churn", "position", "week, additions, deletions"),
+        "contributors": {
+            "commits": ranking("top_commit_authors"),
+            "prs": ranking("top_pr_authors"),
+            "reviews": ranking("top_human_reviewers"),
+        },
+    }
+
+
 def test_an_empty_store_gives_zeros_and_empty_lists(spark, tmp_path):
     empty = Store(spark, f"{tmp_path}/store").create().snapshot()
     assert documents(publish.publish_reports(empty, f"{tmp_path}/site")) == {

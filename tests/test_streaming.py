@@ -8,18 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from repotide.schemas import (
-    CODE_FREQUENCY_PAGES,
-    COLLECTION_RUNS,
-    COMMIT_PAGES,
-    COMMITS,
-    PULL_PAGES,
-    PULL_REQUESTS,
-    REVIEWS,
-)
+from repotide.schemas import COLLECTION_RUNS, COMMITS, PULL_REQUESTS, REVIEWS
 from repotide.sources.landing import Landing
 from repotide.sources.store import open_tables
-from repotide.sources.streams import file_stream, replay
+from repotide.sources.streams import file_stream
 from repotide.streaming.landed import CodeChurn, PullRequestState, WeeklyCommits
 from repotide.streaming.leaderboard import ReviewerLeaderboard
 from repotide.streaming.sessions import CommitSessions
@@ -39,14 +31,14 @@ from tests.support import (
 )
 
 VIEWS = {
-    "stream_pull_request_state": (PullRequestState, [PULL_PAGES]),
-    "stream_weekly_commits": (WeeklyCommits, [COMMIT_PAGES]),
-    "stream_code_churn": (CodeChurn, [CODE_FREQUENCY_PAGES]),
-    "stream_reviewer_leaderboard": (ReviewerLeaderboard, [REVIEWS]),
-    "stream_review_turnaround": (ReviewTurnaround, [PULL_REQUESTS, REVIEWS]),
-    "stream_overdue_review_alerts": (OverdueReviewAlerts, [PULL_REQUESTS, REVIEWS]),
-    "stream_commit_sessions": (CommitSessions, [COMMITS]),
-    "stream_summary_changes": (SummaryChanges, [COLLECTION_RUNS]),
+    "stream_pull_request_state": PullRequestState,
+    "stream_weekly_commits": WeeklyCommits,
+    "stream_code_churn": CodeChurn,
+    "stream_reviewer_leaderboard": ReviewerLeaderboard,
+    "stream_review_turnaround": ReviewTurnaround,
+    "stream_overdue_review_alerts": OverdueReviewAlerts,
+    "stream_commit_sessions": CommitSessions,
+    "stream_summary_changes": SummaryChanges,
 }
 
 
@@ -69,7 +61,7 @@ class Inbox:
 
 @pytest.mark.parametrize("name", VIEWS)
 def test_a_view_is_right_after_each_delivery_despite_stops(spark, tmp_path, name):
-    view_type, streamed = VIEWS[name]
+    view_type, streamed = VIEWS[name], VIEWS[name].inputs
     tables = awkward_tables(seed=7)
     for table in set(streamed) - {COLLECTION_RUNS}:
         random.Random(0).shuffle(tables[table.name])
@@ -147,9 +139,11 @@ def test_a_view_refuses_to_resume_with_other_settings(spark, tmp_path):
         CommitSessions(spark, str(tmp_path), gap_seconds=61)
 
 
-def test_a_replay_takes_several_batches(spark, data_dir, tmp_path):
-    tables = open_tables(spark, f"{data_dir}/sf0.001")
-    query = PullRequestState(spark, str(tmp_path)).start(replay(tables, PULL_PAGES, batches=4))
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert (len(sizes), sum(sizes)) == (4, tables.read(PULL_PAGES).count())
+def test_a_replay_takes_several_batches_and_a_live_stream_carries_on(spark, tmp_path):
+    history = write_export(tmp_path / "history", commits=[commit(i, at(hours=i)) for i in range(8)])
+    view = CommitSessions(spark, f"{tmp_path}/view")
+    replayed = view.replay(open_tables(spark, history), batches=4)
+    assert rows(replayed.select("commit_count")) == [(8,)]
+    assert view.store.snapshot().facts["batch_id"] == 3
+    live = Inbox(spark, tmp_path, COMMITS).deliver(COMMITS, [commit(8, at(hours=8))])
+    assert rows(view.refresh(*live)) == [("Ann", at(hours=0), at(hours=8), 9, 1)]
