@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
+from repotide.graph.components import connected_components
 from repotide.graph.edges import Adjacency, both_ways, undirected
 from repotide.sources.scratch import Workspace, materialize
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, patience: int = 25) -> DataFrame:
     """Each linked `node` with its `degree` and its `core` number.
 
     A node's degree is an upper bound on its core number. Every bound is lowered to the largest k
-    that at least k neighbours' bounds reach, until none moves; what is left is exact.
+    that at least k neighbours' bounds reach, until none moves; what is left is exact. Along a chain
+    that advances one node per iteration, so chains are collapsed every `patience` iterations.
     """
     with Workspace(edges.sparkSession, "cores") as work:
         graph = Adjacency(work, both_ways(undirected(edges)))
         degrees = graph.edges.groupBy("src").count().toDF("node", "degree")
-        bounds, previous_sum = degrees.toDF("node", "core"), None
+        bounds, bound_sum = degrees.toDF("node", "core"), None
         while True:
-            tighter = _h_index(graph.carrying(bounds))
-            bounds, new_sum = work.save_measured(tighter, total("core"), replacing=bounds)
-            if new_sum == previous_sum:
-                return materialize(degrees.join(bounds, "node"), "cores")
-            previous_sum = new_sum
+            for _ in range(patience):
+                tighter, previous_sum = _h_index(graph.carrying(bounds)), bound_sum
+                bounds, bound_sum = work.save_measured(tighter, total("core"), replacing=bounds)
+                if bound_sum == previous_sum:
+                    return materialize(degrees.join(bounds, "node"), "cores")
+            tighter = _collapse_chains(graph, bounds)
+            bounds, bound_sum = work.save_measured(tighter, total("core"), replacing=bounds)
 
 
 def _h_index(messages: DataFrame) -> DataFrame:
@@ -36,3 +40,25 @@ def _h_index(messages: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max("supported").alias("core"))
     )
+
+
+def _collapse_chains(graph: Adjacency, bounds: DataFrame) -> DataFrame:
+    """Lower at once the bounds that would otherwise fall one after another.
+
+    A node with no supporter to spare falls when a neighbour with the same bound does. So a
+    connected group of such nodes falls as a whole if one of them is already short of support.
+    """
+    own = F.col("own")
+    both_ends = graph.carrying(bounds).join(bounds.toDF("dst", "own"), "dst")
+    support = both_ends.where(F.col("core") >= own)
+    fragile = support.groupBy("dst", "own").count().where(F.col("count") <= own)
+    groups = connected_components(
+        support.where(own == F.col("core"))
+        .join(fragile.select("dst"), "dst", "left_semi")
+        .join(fragile.select("dst").toDF("src"), "src", "left_semi")
+    )
+    short = fragile.where(F.col("count") < own).select("dst").toDF("node")
+    falling = groups.join(short, "node").select("component").distinct()
+    falls = groups.join(falling, "component").select("node", F.lit(1).alias("fall"))
+    lowered = F.col("core") - F.coalesce("fall", F.lit(0))
+    return bounds.join(falls, "node", "left").select("node", lowered.alias("core"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.schemas import Table
+from repotide.sources.files import Files
 from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot, Store, Update
 from repotide.sources.streams import replay_stream
@@ -54,11 +55,13 @@ class LiveView(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval such as '1 minute', or else until they run dry."""
+        progress = f"{self.store.root}/_progress"
+        has_run = "batch_id" in self.store.snapshot().facts
+        if has_run and not Files(self.store.spark).exists(progress):
+            raise FileNotFoundError(f"Without {progress}, the view cannot tell which input is new")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.events(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._commit).start(
-            checkpointLocation=f"{self.store.root}/_progress"
-        )
+        return writer.foreachBatch(self._commit).start(checkpointLocation=progress)
 
     def refresh(self, *streams: DataFrame) -> DataFrame:
         """Take in all that the streams hold now, and return the result."""

@@ -110,9 +110,16 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     assert len(found) == len(neighbours_of(edges))
 
 
-def test_core_numbers_of_cliques_with_tails(spark):
+@pytest.mark.parametrize("patience", [1, 25])
+def test_core_numbers_of_cliques_with_tails(spark, patience):
     tail = [(i, i + 1) for i in range(5, 15)]
     edges = [*combinations(range(6), 2), *tail, (1, 0), (3, 3), *random_edges(60, 200, first=20)]
+    assert rows(core_numbers(frame(spark, EDGES, edges), patience)) == cores_by_peeling(edges)
+
+
+def test_a_long_tail_is_peeled_off_a_long_ring(spark):
+    ring = [(i, (i + 1) % 500) for i in range(500)]
+    edges = ring + [(i, i + 1) for i in range(499, 2500)]
     assert rows(core_numbers(frame(spark, EDGES, edges))) == cores_by_peeling(edges)
 
 

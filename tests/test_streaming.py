@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -139,6 +140,14 @@ def test_a_view_refuses_to_resume_with_other_settings(spark, tmp_path):
         CommitSessions(spark, str(tmp_path), gap_seconds=61)
 
 
+def test_a_view_refuses_to_resume_without_its_progress(spark, tmp_path):
+    streams = Inbox(spark, tmp_path, COMMITS).deliver(COMMITS, [commit(1)])
+    CommitSessions(spark, f"{tmp_path}/view").refresh(*streams)
+    shutil.copytree(tmp_path / "view", tmp_path / "copy", ignore=shutil.ignore_patterns("_prog*"))
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        CommitSessions(spark, f"{tmp_path}/copy").refresh(*streams)
+
+
 def test_a_replay_takes_several_batches_and_a_live_stream_carries_on(spark, tmp_path):
     history = write_export(tmp_path / "history", commits=[commit(i, at(hours=i)) for i in range(8)])
     view = CommitSessions(spark, f"{tmp_path}/view")
