@@ -1,9 +1,20 @@
 """Session settings. They affect speed only: results are the same in any session."""
 
+import warnings
+
 from pyspark.sql import SparkSession
 
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Beyond this many partitions Spark reports only average block sizes, which hides a hot key from
+# adaptive execution, unless it is told to report outsized blocks exactly.
+_EXACTLY_REPORTED_PARTITIONS = 2000
+_REPORT_OUTSIZED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These can be set only when a session starts.
+STARTUP = {"spark.app.name": "repotide", "spark.ui.enabled": "false", _REPORT_OUTSIZED_BLOCKS: "5"}
+
+# These apply only where the cluster has made no choice of its own.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,9 +30,8 @@ DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` override the cluster's own, and those override `DEFAULTS`."""
-    builder = SparkSession.builder.appName("repotide").config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
+    """Start a session with the settings above. `settings` take precedence over all others."""
+    spark = SparkSession.builder.config(map=STARTUP | (settings or {})).getOrCreate()
     for key in DEFAULTS:
         _apply_default(spark, key)
     return spark
@@ -34,6 +44,14 @@ def split_skewed_joins(spark: SparkSession) -> None:
     already made is left alone.
     """
     _apply_default(spark, _SPLIT_SKEWED_JOINS)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    reports_outsized_blocks = float(spark.conf.get(_REPORT_OUTSIZED_BLOCKS, "-1")) > 0
+    if partitions > _EXACTLY_REPORTED_PARTITIONS and not reports_outsized_blocks:
+        warnings.warn(
+            f"Start Spark with {_REPORT_OUTSIZED_BLOCKS}=5, or hot join keys may go unnoticed",
+            stacklevel=2,
+        )
 
 
 def _apply_default(spark: SparkSession, key: str) -> None:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only on large or skewed data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from repotide.graph.edges import Adjacency
 from repotide.operators import review_flow, turnaround
 from repotide.plans.catalog import QUERIES
+from repotide.session import split_skewed_joins
 from repotide.sources.scratch import Workspace
 from tests.support import nothing_is_small, plan_of, rows, settings
 
@@ -36,7 +38,8 @@ def test_rows_are_cut_before_they_are_shuffled(spark, data_dir, name, expected):
 
 
 @pytest.mark.parametrize("operator", [turnaround.review_qualification, review_flow.pr_cycle_stages])
-def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator):
+@pytest.mark.parametrize("partitions", ["8", "2048"])
+def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator, partitions):
     prs = spark.range(3000).selectExpr(
         "concat('o/', id % 3) AS repo",
         "id AS number",
@@ -51,12 +54,22 @@ def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator):
         "timestamp_seconds(id) AS submitted_at",
         "'APPROVED' AS state",
     )
-    with nothing_is_small(spark), settings(spark, LITTLE_SKEW_IS_TOO_MUCH):
+    cluster = LITTLE_SKEW_IS_TOO_MUCH | {"spark.sql.shuffle.partitions": partitions}
+    with nothing_is_small(spark), settings(spark, cluster):
         result = operator(prs=prs, reviews=reviews)
         result.collect()
         assert "skew=true" in plan_of(result)
 
 
+def test_a_session_that_would_overlook_hot_keys_gets_a_warning():
+    conf = {
+        "spark.sql.shuffle.partitions": "8000",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        split_skewed_joins(SimpleNamespace(conf=conf))
+
+
 def test_a_hub_is_spread_over_partitions_and_still_meets_each_edge_once(spark):
     edges = spark.range(0, 24_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 0, id % 1000 + 1) AS src", "id AS dst"
