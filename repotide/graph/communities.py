@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
 from repotide.graph.edges import both_ways, flatten_levels, relabel, undirected
+from repotide.operators.combine import join_summary
 from repotide.sources.scratch import Workspace, materialize
 
 
@@ -46,13 +47,15 @@ def _sweep(arcs: DataFrame, groups: DataFrame, graph_weight: int, seed: int) ->
     If all moved at once, neighbours would keep swapping groups with each other.
     """
     volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
-    members = groups.join(volumes, "group").select("node", "degree", "group", "volume")
+    members = join_summary(groups, volumes, ["group"]).select("node", "degree", "group", "volume")
     neighbours = members.drop("degree").toDF("dst", "target", "target_volume")
+    # A loop pulls nowhere, but keeping it gives every node a tie. The join below can then be an
+    # inner one, in which Spark is able to split the many ties of a hub.
+    pull = F.when(F.col("src") != F.col("dst"), F.col("weight"))
     ties = (
-        arcs.where(F.col("src") != F.col("dst"))
-        .join(neighbours, "dst")
+        arcs.join(neighbours, "dst")
         .groupBy(F.col("src").alias("node"), "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(total(pull).alias("weight"))
     )
 
     def surplus(weight: Column, volume: Column) -> Column:
@@ -62,7 +65,7 @@ def _sweep(arcs: DataFrame, groups: DataFrame, graph_weight: int, seed: int) ->
     at_home = F.col("target") == F.col("group")
     offer = F.struct(surplus(F.col("weight"), F.col("target_volume")).alias("surplus"), "target")
     options = (
-        members.join(ties, "node", "left")
+        members.join(ties, "node")
         .groupBy(*members.columns)
         .agg(
             total(F.when(at_home, F.col("weight"))).alias("home_weight"),

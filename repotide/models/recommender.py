@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.names import UNKNOWN_REVIEWER
 from repotide.functions.times import DAY, seconds_between
-from repotide.operators.combine import stack
+from repotide.operators.combine import join_summary, stack
 from repotide.operators.ordering import top_per_group
 from repotide.operators.turnaround import PR_KEY, by_others, real_reviews
 from repotide.sources.scratch import materialize
@@ -55,7 +55,7 @@ def recommend_reviewers(
     affinities = materialize(review_affinities(prs, reviews, split_at, half_life_days), "affinity")
     per_reviewer = affinities.groupBy("repo", "reviewer").agg(F.sum("weight").alias("reviewed"))
     per_repo = affinities.groupBy("repo").agg(F.sum("weight").alias("all_reviewed"))
-    priors = per_reviewer.join(per_repo, "repo").select(
+    priors = join_summary(per_reviewer, per_repo, ["repo"]).select(
         "repo", "reviewer", (repo_prior * F.col("reviewed") / F.col("all_reviewed")).alias("score")
     )
 
@@ -67,11 +67,11 @@ def recommend_reviewers(
         *asking, "reviewer", (F.col("score") + F.col("weight") / _FULL_WEIGHT).alias("score")
     )
     candidates = (
-        stack(new_prs.select(*asking).distinct().join(regulars, "repo"), acquaintances)
+        stack(join_summary(new_prs.select(*asking).distinct(), regulars, ["repo"]), acquaintances)
         .where(F.col("reviewer") != F.col("author"))
         .groupBy(*asking, "reviewer")
         .agg(F.max("score").alias("score"))
     )
-    return new_prs.join(top_per_group(candidates, asking, best_first, k), asking).select(
+    return join_summary(new_prs, top_per_group(candidates, asking, best_first, k), asking).select(
         *PR_KEY, "position", "reviewer"
     )

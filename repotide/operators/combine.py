@@ -1,9 +1,10 @@
-"""Putting figures from several tables side by side without joining them."""
+"""Combining tables in ways that a hot key cannot hold up."""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
 
@@ -22,3 +23,15 @@ def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     rows = stack(*parts)
     sums = [total(column).alias(column) for column in rows.columns if column not in keys]
     return rows.groupBy(*keys).agg(*sums)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have very many, to a `summary` grouped by those `keys`.
+
+    In a plain join Spark would reuse the summary's partitioning, and it splits a hot key only when
+    both sides come straight from a shuffle. A hash as an extra key has the summary shuffled too.
+    """
+    rows, summary = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return rows.join(summary, ["key_hash", *keys], how).drop("key_hash")

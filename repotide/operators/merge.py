@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.combine import join_summary
 from repotide.operators.turnaround import review_second
 from repotide.schemas import ARRIVAL, COMMITS, PULL_REQUESTS, REVIEWS, WEEKLY_CODE_STATS, Table
 
@@ -74,7 +75,7 @@ def unseen_reviews(
     """The reviews that match no stored one in pull request, time and `compared`."""
     identity = ["repo", "pr_number", "second", *compared]
     known = current.withColumn("second", review_second()).select(*identity).distinct()
-    unseen = batch.withColumn("second", review_second()).join(known, identity, "left_anti")
+    unseen = join_summary(batch.withColumn("second", review_second()), known, identity, "left_anti")
     return unseen.select(*REVIEWS.columns)
 
 

@@ -7,6 +7,7 @@ from repotide.functions.names import is_known, is_person
 from repotide.graph.communities import communities
 from repotide.graph.cores import core_numbers
 from repotide.graph.pagerank import pagerank
+from repotide.operators.combine import join_summary
 from repotide.operators.turnaround import PR_KEY, by_others, real_reviews
 
 
@@ -31,7 +32,7 @@ def review_pairs(prs: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count("*").alias("pr_count"), F.count_distinct("repo").alias("repo_count")
     )
     two_people = Window.partitionBy(F.least("author", "reviewer"), F.greatest("author", "reviewer"))
-    return pairs.join(reviewed, "author").select(
+    return join_summary(pairs, reviewed, ["author"]).select(
         *pairs.columns,
         (F.col("pr_count") / F.col("reviewed")).alias("dependence"),
         (F.sum("pr_count").over(two_people) - F.col("pr_count")).alias("reverse_pr_count"),
@@ -55,4 +56,4 @@ def review_communities(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     teams = members.groupBy("group").agg(
         F.min("login").alias("community"), F.count("*").alias("community_size")
     )
-    return members.join(teams, "group").drop("group")
+    return join_summary(members, teams, ["group"]).drop("group")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.names import ascii_lower
 from repotide.graph.components import connected_components
-from repotide.operators.combine import add_up
+from repotide.operators.combine import add_up, join_summary
 from repotide.operators.volume import tally
 from repotide.schemas import ARRIVAL
 from repotide.sources.scratch import Workspace, materialize
@@ -30,7 +30,7 @@ def _credits(records: DataFrame, commits: DataFrame) -> DataFrame:
             .join(commits.select("sha", F.col("repo").alias("stored_repo")), "sha", "left")
         )
         return materialize(
-            listings.join(credited, "sha")
+            join_summary(listings, credited, ["sha"])
             .groupBy("repo", F.coalesce("stored_repo", "first_repo").alias("credited_repo"))
             .agg(F.count("*").alias("shas"), F.count_if(F.isnull("stored_repo")).alias("unstored")),
             "credits",
@@ -41,9 +41,9 @@ def commits_credited_elsewhere(records: DataFrame, commits: DataFrame) -> DataFr
     """For each repo, how many of the commits it lists count for which other repo."""
     credits = _credits(records, commits).withColumnRenamed("shas", "shared_commits")
     listed = credits.groupBy("repo").agg(F.sum("shared_commits").alias("listed_commits"))
+    elsewhere = credits.where(F.col("repo") != F.col("credited_repo"))
     return (
-        credits.where(F.col("repo") != F.col("credited_repo"))
-        .join(listed, "repo")
+        join_summary(elsewhere, listed, ["repo"])
         .drop("unstored")
         .withColumn("share", F.col("shared_commits") / F.col("listed_commits"))
     )
@@ -71,7 +71,7 @@ def fork_families(records: DataFrame, commits: DataFrame) -> DataFrame:
         F.count("*").alias("family_repos"),
         F.sum("commits").alias("family_commits"),
     )
-    return members.join(families, "component").drop("component", "commits")
+    return join_summary(members, families, ["component"]).drop("component", "commits")
 
 
 def _handle(field: str) -> Column:
@@ -104,7 +104,7 @@ def contributor_identities(records: DataFrame) -> DataFrame:
         F.min(F.struct(*SIGNATURE)).alias("smallest"), F.count("*").alias("signature_count")
     )
     commits = identified.groupBy("identity").agg(F.count_distinct("sha").alias("commit_count"))
-    return signatures.join(identities.join(commits, "identity"), "identity").select(
+    return join_summary(signatures, identities.join(commits, "identity"), ["identity"]).select(
         *SIGNATURE,
         *(F.col(f"smallest.{field}").alias(f"identity_{field}") for field in SIGNATURE),
         "signature_count",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from repotide.functions.arithmetic import ceil_div, floor_div
 from repotide.functions.names import APPROVED, CHANGES_REQUESTED
 from repotide.functions.times import DAY, HOUR, days_before, plus_seconds, seconds_between
+from repotide.operators.combine import join_summary
 from repotide.operators.lead_time import merged
 from repotide.operators.ordering import median_seconds
 from repotide.operators.turnaround import PR_KEY, by_others, dated, real_reviews, with_first_review
@@ -148,7 +149,7 @@ def reviewer_responsiveness(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     fastest = responses.groupBy(*PR_KEY).agg(F.min("seconds").alias("fastest"))
     counts = (
-        responses.join(fastest, PR_KEY)
+        join_summary(responses, fastest, PR_KEY)
         .groupBy("reviewer")
         .agg(
             F.count("*").alias("prs_reviewed"),

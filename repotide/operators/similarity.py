@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import ceil_div
 from repotide.functions.names import is_human_author
-from repotide.operators.combine import stack
+from repotide.operators.combine import join_summary, stack
 from repotide.sources.scratch import Workspace, materialize
 
 # A join key with more rows than this on one side is spread over several tasks.
@@ -56,7 +56,7 @@ def _teams_of_repos(staff: DataFrame, min_team: int) -> DataFrame:
     teams = repos.groupBy("fingerprint").agg(
         F.min("repo").alias("team"), F.count("*").alias("copies")
     )
-    return repos.join(teams, "fingerprint").drop("fingerprint")
+    return join_summary(repos, teams, ["fingerprint"]).drop("fingerprint")
 
 
 def _shared_members(staff: DataFrame, repos: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _shared_members(staff: DataFrame, repos: DataFrame) -> DataFrame:
     teams = repos.where(F.col("repo") == F.col("team"))
     members = staff.join(teams, "repo").select("team", "size", "author")
     spreads = members.groupBy("author").agg(F.count("*").alias("spread"))
-    shared = members.join(spreads.where(F.col("spread") > 1), "author")
+    shared = join_summary(members, spreads.where(F.col("spread") > 1), ["author"])
     room = F.sum("count").over(Window.partitionBy("team").orderBy(F.desc("spread")))
     rooms = shared.groupBy("team", "spread").count().select("team", "spread", room.alias("room"))
     return shared.join(rooms, ["team", "spread"])

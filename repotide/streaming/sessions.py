@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repotide.functions.arithmetic import floor_div
 from repotide.functions.names import is_human_author
 from repotide.functions.times import HOUR, seconds_between
-from repotide.operators.combine import stack
+from repotide.operators.combine import join_summary, stack
 from repotide.schemas import COMMITS, Table
 from repotide.sources.scratch import Workspace
 from repotide.sources.store import RETRACTED, Update
@@ -54,8 +54,7 @@ class CommitSessions(LiveView):
             F.min("committed_at").alias("earliest"), F.max("committed_at").alias("latest")
         )
         reopened = (
-            update.lookup(self.shares, batch.select("author"))
-            .join(reach, "author")
+            join_summary(update.lookup(self.shares, batch.select("author")), reach, ["author"])
             .where(self._follows("ended_at", "earliest") & self._follows("latest", "started_at"))
             .select(*self.shares.columns, self._slot("started_at"), F.lit(True).alias("stored"))
         )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.graph.edges import Adjacency
-from repotide.operators import review_flow, turnaround
+from repotide.operators import normalize, review_flow, turnaround
 from repotide.plans.catalog import QUERIES
 from repotide.session import split_skewed_joins
 from repotide.sources.scratch import Workspace
@@ -37,8 +37,17 @@ def test_rows_are_cut_before_they_are_shuffled(spark, data_dir, name, expected):
         assert re.search(expected, plan_of(QUERIES[name](spark, f"{data_dir}/sf0.001")))
 
 
-@pytest.mark.parametrize("operator", [turnaround.review_qualification, review_flow.pr_cycle_stages])
-@pytest.mark.parametrize("partitions", ["8", "2048"])
+@pytest.mark.parametrize(
+    ("operator", "partitions"),
+    [
+        (turnaround.review_qualification, "8"),
+        (turnaround.review_qualification, "2048"),
+        (review_flow.pr_cycle_stages, "8"),
+        (review_flow.pr_cycle_stages, "2048"),
+        (review_flow.reviewer_responsiveness, "8"),
+        (normalize.reviews_for_pull_requests, "8"),
+    ],
+)
 def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator, partitions):
     prs = spark.range(3000).selectExpr(
         "concat('o/', id % 3) AS repo",
