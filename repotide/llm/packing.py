@@ -93,28 +93,26 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and its offset there.
 
-    Each item goes where it leaves the least sum, over all gaps, of the squared number of open bins
-    with that gap. That keeps gaps of many sizes at hand for later items to fill exactly. Among
-    equally good places the tightest wins. Once the bins have room for all items together, there is
-    nothing left to keep gaps for, and another is opened only for an item that fits nowhere.
+    Of the open bins that it fits, each item takes the one that leaves the least sum, over all gaps,
+    of the squared number of bins with that gap. That keeps gaps of many sizes at hand for later
+    items to fill exactly. Among equally good bins the tightest wins. A new bin is opened only for
+    an item that fits nowhere, since a finite list may never fill one that is opened in reserve.
     """
-    counts = np.zeros(capacity + 1, np.int64)
+    counts = np.zeros(capacity, np.int64)
     open_bins: list[list[int]] = [[] for _ in counts]
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
-    opened, fewest = 0, math.ceil(sum(lengths) / capacity)
+    opened = 0
     for item, length in enumerate(lengths):
-        # By the gap that would remain. Full bins and the supply of empty ones are not counted.
-        gained, shed = 2 * counts[: capacity - length + 1] + 1, 2 * counts[length:] - 1
-        gained[0] = shed[-1] = 0
-        allowed = shed > 0
-        allowed[-1] = opened < fewest or not allowed.any()
-        remaining = int(np.where(allowed, gained - shed, np.iinfo(np.int64).max).argmin())
-        gap = remaining + length
-        if gap == capacity:
-            chosen, opened = opened, opened + 1
-        else:
+        gaps = np.flatnonzero(counts[length:]) + length
+        if gaps.size:
+            gained = np.where(gaps > length, 2 * counts[gaps - length] + 1, 0)
+            shed = 2 * counts[gaps] - 1
+            gap = gaps[np.argmin(gained - shed)]
             chosen = open_bins[gap].pop()
             counts[gap] -= 1
+        else:
+            gap, chosen, opened = capacity, opened, opened + 1
+        remaining = gap - length
         if remaining:
             open_bins[remaining].append(chosen)
             counts[remaining] += 1
