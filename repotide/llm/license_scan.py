@@ -17,7 +17,7 @@ from repotide.sources.scratch import materialize
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 
 # Words of which every notice has one.
-_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+_CUES = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "cc0")
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+){0,20})"
 
 
