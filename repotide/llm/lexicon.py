@@ -4,9 +4,14 @@ An entry is matched in text that `spaced_words` has prepared. It begins with a s
 one if it stands for a whole word and not for a stem.
 """
 
+import heapq
+import math
 import re
+from collections import Counter
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.columns import batched
@@ -20,52 +25,111 @@ INSULTS = """
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself dein deine dich dir toi tu vous usted ustedes".split()
 
+LISTED = frozenset(f" {word}{ending} " for word in INSULTS for ending in ("", "s"))
+
 _STEM_LENGTHS = range(3, 9)
-_FEWEST_TOXIC_DOCUMENTS = 3
 _PUNCTUATION = re.compile(r"[\W_]+")
 
+# A toxic document counts as explained once this many chosen entries occur in it.
+_ENOUGH_ENTRIES = 2
+# An entry needs this many documents and this much support to count at all.
+_FEWEST_EXPLAINED = 2
+_LEAST_SUPPORT = 4
+# An entry this strong is kept even if others explain its documents.
+_BEYOND_DOUBT = 0.9
+
+
+class Evidence(NamedTuple):
+    """How often an entry occurs in each toxic example, and how many clean examples have it."""
+
+    toxic: dict[int, int]
+    clean: int
+
 
 def spaced_words(text: str) -> str:
     """The lower-cased runs of letters and digits, with one space before and after each."""
     return _PUNCTUATION.sub(" ", f" {text.lower()} ")
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_entries: int) -> list[dict[str, float]]:
-    """One lexicon without each fold of the examples (`text`, `label`, `fold`), and one with all.
+def learn_lexicons(
+    examples: DataFrame, prior: float, folds: int, max_entries: int
+) -> list[dict[str, float]]:
+    """A lexicon without each `fold` of the examples (`family`, `text`, `label`), then of all.
 
-    An entry's strength, from 0 to 1, is how far the share of toxic documents among those that have
-    it surely exceeds the overall share. Only the `max_entries` strongest entries leave the cluster.
+    An entry's strength is a lower bound on the toxic share of the documents that have it. Entries
+    are counted on the cluster. Of those whose share is well above the `prior`, only the
+    `max_entries` with most support come back to be chosen from.
     """
-    label = F.col("label")
-    parts = [F.col("fold") != left_out for left_out in range(folds + 1)]
-    prior = examples.agg(F.avg("label")).first()[0]
-    strengths = (
-        (_lower_bound(F.count_if(part & (label == 1)), F.count_if(part)) - prior) / (1 - prior)
-        for part in parts
-    )
-    strongest = (
-        examples.withColumn("entry", F.explode(batched(_entries, "array<string>")("text")))
+    is_toxic = F.col("label") == 1
+    places = F.collect_list(F.when(is_toxic, F.array("family", "fold", "occurrences")))
+    clean = (F.count_if(~is_toxic & (F.col("fold") != fold)) for fold in range(folds + 1))
+    toxic, documents = F.size("places"), F.size("places") + F.col("clean")[folds]
+    entries = F.explode(batched(_entries, "map<string, long>")("text"))
+    shortlist = (
+        examples.select("family", "label", "fold", entries.alias("entry", "occurrences"))
         .groupBy("entry")
-        .agg(F.array(*strengths).alias("strengths"))
-        .where(F.array_max("strengths") > 0.1)
-        .orderBy(F.array_max("strengths").desc(), "entry")
+        .agg(places.alias("places"), F.array(*clean).alias("clean"))
+        .where((toxic >= _FEWEST_EXPLAINED) & (toxic > documents * (prior + (1 - prior) / 5)))
+        .orderBy((toxic / (documents + 4)).desc(), "entry")
         .limit(max_entries)
         .collect()
     )
-    return [
-        {row.entry: row.strengths[part] for row in strongest if row.strengths[part] > 0.1}
-        for part in range(folds + 1)
-    ]
+    return [_choose(_evidence(shortlist, left_out)) for left_out in range(folds + 1)]
+
+
+def _entries(text: str) -> list[tuple[str, int]]:
+    words = spaced_words(text).split()
+    entries = Counter(f" {word} " for word in words)
+    for length in _STEM_LENGTHS:
+        entries.update(f" {word[:length]}" for word in words if len(word) >= length)
+    return list(entries.items())
 
 
-def _entries(text: str) -> list[str]:
-    words = set(spaced_words(text).split())
-    stems = {f" {word[:n]}" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-    return [*stems, *(f" {word} " for word in words)]
+def _evidence(shortlist: list, left_out: int) -> dict[str, Evidence]:
+    return {
+        entry: Evidence({doc: n for doc, fold, n in places if fold != left_out}, clean[left_out])
+        for entry, places, clean in shortlist
+    }
 
 
-def _lower_bound(toxic: Column, documents: Column) -> Column:
-    """Wilson's bound for the toxic share, at two standard deviations."""
-    spread = 2 * F.sqrt(toxic * (documents - toxic) / documents + 1)
-    bound = (toxic + 2 - spread) / (documents + 4)
-    return F.when(toxic >= _FEWEST_TOXIC_DOCUMENTS, bound).otherwise(0.0)
+def _choose(evidence: dict[str, Evidence]) -> dict[str, float]:
+    """Greedily take the entries that best account for the toxic documents not yet explained.
+
+    Among thousands of stems, many occur in a few toxic documents by chance. They drop out once the
+    words that made those documents toxic have been chosen.
+    """
+    explained = Counter(doc for entry in LISTED & set(evidence) for doc in evidence[entry].toxic)
+
+    def rank(entry: str) -> tuple[float, int, str]:
+        toxic, clean = evidence[entry]
+        counts = [count for doc, count in toxic.items() if explained[doc] < _ENOUGH_ENTRIES]
+        return -_support(counts) * _strength(counts, clean) ** 2, -len(entry), entry
+
+    chosen: set[str] = set()
+    waiting = sorted(map(rank, evidence))
+    while waiting and waiting[0][0] < 0:
+        earlier = heapq.heappop(waiting)
+        entry = earlier[-1]
+        if (current := rank(entry)) != earlier:
+            heapq.heappush(waiting, current)
+        elif not any(entry.startswith(each) or each.startswith(entry) for each in chosen | LISTED):
+            chosen.add(entry)
+            explained.update(evidence[entry].toxic.keys())
+    return {
+        entry: strength
+        for entry, (toxic, clean) in evidence.items()
+        if (strength := _strength(toxic.values(), clean)) >= _BEYOND_DOUBT or entry in chosen
+    }
+
+
+def _support(counts: Collection[int]) -> float:
+    """Chance seldom puts a rare stem into the same document again, so repeats add support."""
+    support = math.fsum(1 + math.log2(count) for count in counts)
+    return support if len(counts) >= _FEWEST_EXPLAINED and support >= _LEAST_SUPPORT else 0.0
+
+
+def _strength(counts: Collection[int], clean: int) -> float:
+    """Wilson's lower bound for the toxic share of the evidence, at two standard deviations."""
+    toxic = _support(counts)
+    spread = 2 * math.sqrt(toxic * clean / max(1, toxic + clean) + 1)
+    return (toxic + 2 - spread) / (toxic + clean + 4)

@@ -53,8 +53,8 @@ def train_toxicity(
     """Fit a model to at most `max_examples` of the documents in `labels` (`doc_id`, `toxic`).
 
     Copies and most near copies count once. Each example's features use a lexicon that was learned
-    without it, so the trees see the lexicon as it will behave on new text. One fifth of the examples
-    is kept from the trees to calibrate them.
+    without it, so the trees see the lexicon as it will behave on new text. One fifth of the
+    examples is kept from the trees to calibrate them.
     """
     with written_steps(docs.sparkSession, "toxicity") as work:
         examples = work.save(_examples(docs, choose_labels(docs, labels, "toxic", max_examples)))
@@ -67,7 +67,8 @@ def train_toxicity(
         if classes < 2:
             return ToxicityModel(prior)
 
-        *held_out, features = map(ToxicityFeatures, learn_lexicons(examples, _FOLDS, max_lexicon))
+        lexicons = learn_lexicons(examples, prior, _FOLDS, max_lexicon)
+        *held_out, features = map(ToxicityFeatures, lexicons)
         measure = batched(lambda text, fold: held_out[fold](text), "array<double>")
         measured = examples.withColumn("features", array_to_vector(measure("text", "fold")))
         # At most `max_examples` short rows. One fixed order makes the fit repeatable.
@@ -75,7 +76,8 @@ def train_toxicity(
         booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, minInstancesPerNode=3)
         booster.setMaxBins(128).setCheckpointInterval(-1).setSeed(0)
         fitted = booster.fit(measured.where("fold != 0"))
-        return ToxicityModel(prior, features, fitted, _calibrate(fitted, measured.where("fold = 0")))
+        calibration = _calibrate(fitted, measured.where("fold = 0"))
+    return ToxicityModel(prior, features, fitted, calibration)
 
 
 def _examples(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -89,20 +91,23 @@ def _examples(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     once_per_id = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return (
         once_per_id.where(F.trim("text") != "")
-        .groupBy(batched(family, "long")(F.col("text").cast("binary"), "label").alias("family"), "label")
+        .withColumn("family", batched(family, "long")(F.col("text").cast("binary"), "label"))
+        .groupBy("family", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(_FOLDS)))
     )
 
 
-def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame, vector: str, raw: str) -> DataFrame:
+def _with_raw_score(
+    trees: GBTClassificationModel, rows: DataFrame, vector: str, raw: str
+) -> DataFrame:
     outputs = {trees.probabilityCol: raw, trees.predictionCol: "", trees.rawPredictionCol: ""}
     scored = trees.transform(rows, {trees.featuresCol: vector} | outputs)
     return scored.withColumn(raw, vector_to_array(F.col(raw))[1])
 
 
 def _calibrate(trees: GBTClassificationModel, unseen: DataFrame) -> IsotonicRegressionModel:
-    """A light diagonal is mixed in, so that the trees' own score holds where examples are scarce."""
+    """A light diagonal is mixed in, so the trees' own score holds where examples are scarce."""
     observed = _with_raw_score(trees, unseen, "features", "raw").select("raw", "label", F.lit(1.0))
     step = F.col("id") / 10
     diagonal = unseen.sparkSession.range(0, 11, 1, 1).select(step, step, F.lit(0.5))

@@ -7,14 +7,14 @@ from bisect import bisect_left
 
 import ahocorasick
 
-from repotide.llm.lexicon import INSULTS, SECOND_PERSON, spaced_words
+from repotide.llm.lexicon import LISTED, SECOND_PERSON, spaced_words
 
-_STRENGTH_TIERS = (0.2, 0.35, 0.5, 0.75)
+_STRENGTH_TIERS = (0.3, 0.45, 0.6, 0.9)
 _NEAR_CHARACTERS = 30
 
 # Digits and symbols that stand in for letters.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_DISGUISED = re.compile(r"[013457@$!*]+(?<=[^\W\d_].)[^\W\d_]|[013457@$!*]{2}(?<=[^\W\d_]..)[^\W\d_]")
+_DISGUISED = re.compile(r"[013457@$!*](?<=[^\W\d_].)[013457@$!*]*[^\W\d_]")
 _SPELLED_OUT = re.compile(r" \w \w \w(?: \w)+(?= )")
 _CAPITALS, _PUNCTUATION = string.ascii_uppercase.encode(), string.punctuation.encode()
 
@@ -23,8 +23,7 @@ class ToxicityFeatures:
     """Turns a whole text into numbers, given a learned lexicon of entries and their strengths."""
 
     def __init__(self, learned: dict[str, float]):
-        fixed = {f" {word}{ending} ": 1.0 for word in INSULTS for ending in ("", "s")}
-        self._strengths = learned | fixed
+        self._strengths = learned | dict.fromkeys(LISTED, 1.0)
         self._pronouns = {f" {word} " for word in SECOND_PERSON}
         self._matcher = ahocorasick.Automaton()
         for entry in [*self._strengths, *self._pronouns]:
@@ -32,7 +31,7 @@ class ToxicityFeatures:
         self._matcher.make_automaton()
 
     def __call__(self, text: str) -> list[float]:
-        """Lexicon counts and densities, second-person proximity, and rates of style and disguise."""
+        """Lexicon counts and densities, second-person proximity, style, and disguised words."""
         spaced = spaced_words(text)
         words = max(1, spaced.count(" ") - 1)
         hits, pronouns = self._find(spaced)

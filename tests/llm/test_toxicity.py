@@ -30,7 +30,8 @@ def model(spark):
 
 
 def test_learned_stems_listed_insults_and_disguises_are_caught(spark, model):
-    toxic = [insulting(1000), f"You stupid idiot. {prose(1001, 40)}", f"1d10t l.o.s.e.r {prose(1002)}"]
+    disguised = f"1d10t and l.o.s.e.r {prose(1002)}"
+    toxic = [insulting(1000), f"You stupid idiot. {prose(1001, 40)}", disguised]
     scored = model.score(documents(spark, [*toxic, prose(1003), "Scumbling is a way to paint."]))
     assert [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()] == [1, 1, 1, 0, 0]
 
