@@ -75,10 +75,10 @@ def train_quality(
     # The choice has at most `max_examples` rows.
     chosen = F.broadcast(choose_labels(docs, labels, "quality", max_examples))
     described = docs.where(whole_text().rlike(WORD)).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _views(docs).alias("views")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.inline(F.array(_views(docs)))
     )
     with written_steps(docs.sparkSession, "quality") as work:
-        table = work.save(described.select("*", "views.*").drop("views").join(chosen, "doc_id", "left"))
+        table = work.save(described.join(chosen, "doc_id", "left"))
         known = _first(table.where("label IS NOT NULL").drop("doc_id").distinct(), [], max_examples)
         good = sum(row.label for row in known)
         prior = (good + 1) / (len(known) + 2)
@@ -114,7 +114,7 @@ def _first(rows: DataFrame, order: list[Column], count: int) -> list[Row]:
 
 
 class _Learner:
-    """One view's examples: those with true labels, and those that the other view has `taught` it."""
+    """One view's examples: those with true labels, and those `taught` by the other view."""
 
     def __init__(self, view: str, known: list[Row]):
         self.view = view
@@ -135,10 +135,12 @@ class _Learner:
         folds = np.arange(len(self._labels)) % _FOLDS
         unseen = np.zeros((len(folds), 1))
         for fold in range(_FOLDS):
-            unseen[folds == fold, 0] = self.fit(folds != fold).log_odds(self._features[folds == fold])
+            held_out = folds == fold
+            unseen[held_out, 0] = self.fit(~held_out).log_odds(self._features[held_out])
         scaling, raw = fit_logistic(unseen, self.soft_labels, _RIDGE), self.fit()
         slope = float(scaling.weights[0])
-        return Logistic(slope * raw.weights, slope * raw.bias + scaling.bias), scaling.log_odds(unseen)
+        scaled = Logistic(slope * raw.weights, slope * raw.bias + scaling.bias)
+        return scaled, scaling.log_odds(unseen)
 
 
 def _exchange(learners: list[_Learner], pool: DataFrame, quotas: list[int], least: float) -> None:

@@ -7,10 +7,11 @@ comes from and how it is laid out, but not which words it has.
 import math
 import operator
 import re
-import zlib
 
-_SLOTS_PER_CATEGORY = 16
-_SYMBOLS, _DIGITS = b"#$%&*+/<=>@[\\]^_`{|}~", b"0123456789"
+from xxhash import xxh3_64_digest
+
+_SLOTS_PER_CATEGORY = 32
+_MARKS = (b"#$%&*+/<=>@[\\]^_`{|}~", b"0123456789", b"!?", b".,")
 _SENTENCE_END = re.compile(r"\w[.?!。][\"')”]?$")
 _NOT_PROSE = re.compile(r"[^\w\s.,'’-]")
 
@@ -29,7 +30,7 @@ def content_view(text: str) -> list[float]:
         sum(map(operator.eq, words, words[2:])),
         sum(map(lengths.count, (1, 2, 3))),
         len(lengths.translate(None, bytes(range(20)))),
-        *(len(data) - len(data.translate(None, kind)) for kind in (_SYMBOLS, _DIGITS, b"!?", b".,")),
+        *(len(data) - len(data.translate(None, kind)) for kind in _MARKS),
     ]
     shares = [min(1.0, amount / count) for amount in per_word]
     return [*shares, *map(math.sqrt, shares), min(1.0, sum(lengths) / count / 20)]
@@ -51,9 +52,11 @@ def metadata_view(text: str, source: str | None, language: str | None) -> list[f
 
 
 def _one_of(category: str | None) -> list[float]:
+    """A category marks two hashed slots, so that two categories seldom look the same."""
     slots = [0.0] * _SLOTS_PER_CATEGORY
     if category is not None:
-        slots[zlib.crc32(category.encode()) % _SLOTS_PER_CATEGORY] = 1.0
+        for byte in xxh3_64_digest(category.encode())[:2]:
+            slots[byte % _SLOTS_PER_CATEGORY] = 1.0
     return slots
 
 

@@ -60,7 +60,8 @@ def test_odd_rows(spark, labels):
     model = train_quality(odd, frame(spark, LABELS, labels), exchanges=1)
     scored = model.score(odd)
     assert_passes_through(scored)
-    assert all(0 < row.score < 1 if words_of(row.text) else row.score == 0 for row in scored.collect())
+    for row in scored.collect():
+        assert 0 < row.score < 1 if words_of(row.text) else row.score == 0
     assert model.keep(odd).dtypes == odd.dtypes
     assert rows(model.keep(odd).select("text")) == rows(scored.where("kept").select("text"))
 
