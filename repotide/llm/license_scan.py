@@ -1,7 +1,7 @@
 """Which licence covers each file: the one it states itself, or else that of the nearest directory.
 
-Notices are matched to templates by the cosine of sparse TF-IDF vectors of words and word pairs. Only
-notices and paths are shuffled, and all of it is built-in Spark.
+Notices are matched to templates by the cosine of sparse TF-IDF vectors of words and word pairs.
+Only notices and paths are shuffled, and all of it is built-in Spark.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repotide.llm.columns import bind, matches, whole_text
 from repotide.llm.license_templates import NO_LICENSE, TEMPLATES
 from repotide.llm.tables import written_steps
+from repotide.operators.combine import stack
 from repotide.sources.scratch import materialize
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
@@ -38,7 +39,8 @@ def scan_licenses(
     results. Other columns are not read or returned.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    name = F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit(""))
+    is_license_file = name.rlike(_LICENSE_FILE)
     described = files.select(
         "doc_id",
         "path",
@@ -52,9 +54,9 @@ def scan_licenses(
         with_notices = described.where("digest IS NOT NULL")
         index = work.save(_template_index(files.sparkSession, templates))
         stated = _best_matches(with_notices.dropDuplicates(["digest"]), index, min_similarity)
-        matched = work.save(with_notices.drop("notices").join(stated.hint("rebalance"), "digest", "left"))
+        matched = with_notices.drop("notices").join(stated.hint("rebalance"), "digest", "left")
         silent = described.where("digest IS NULL").drop("notices")
-        return materialize(_inherit(matched.unionByName(silent, True)), "licenses")
+        return materialize(_inherit(stack(work.save(matched), silent)), "licenses")
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
@@ -81,7 +83,8 @@ def _terms(passage: Column) -> Column:
     plain = F.regexp_replace(F.lower(passage), r"(?<=\d)\.0\b|(?<=licen)[cs]", "")
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
         return F.concat(words, F.array_compact(pairs))
 
     return bind(matches(plain, r"\p{L}+|\d+(?:\.\d+)?"), with_pairs)

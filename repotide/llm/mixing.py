@@ -18,7 +18,7 @@ _LEAST_QUALITY, _MOST_QUALITY = 1e-6, 1e6
 
 
 def prose_share() -> Column:
-    """A cheap quality weight: the share of the text that is white space or uncapitalised letters."""
+    """A cheap quality weight: the share of white space and uncapitalised letters."""
     others = F.length(F.regexp_replace(whole_text(), r"[a-z\s\p{Ll}\p{Lo}\p{M}]+", ""))
     return 1 - F.try_divide(others, F.length(whole_text()))
 
@@ -122,7 +122,8 @@ def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
 
     The prefix sums take two steps, so that no source is sorted in one task. Keys are cut into bands
     on a logarithmic scale, which hold fewer than the square root of the source's documents whatever
-    the qualities are. Band totals are summed first, and then only the band in which the budget ends.
+    the qualities are. Band totals are summed first, and then only the band in which the budget
+    ends.
     """
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
     budgets = targets.select("key", "draws", budget.alias("budget")).where("budget > 0")

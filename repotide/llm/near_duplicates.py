@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join on word shingles.
 
 1. Documents with equal shingle sets are reduced to one set.
-2. The sets descend the trees of `chosen_paths`, a few levels at a time, until their nodes are small.
+2. The sets descend the trees of `chosen_paths`, a few levels per pass, until their nodes are small.
 3. Similar sets meet again in tree after tree, so nodes with the same first member form one *pool*.
 4. Each pool is compared exhaustively, on full sets. Only links that span its groups are kept.
 
@@ -38,9 +38,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_shingles`, `component_id`, `kept`, its `key` and its `keeper`.
 
-    Documents are linked if the Jaccard similarity of their sets of `shingle_words` words is at least
-    `threshold`. `component_id` is the smallest id that links lead to, and `kept` says whether it is
-    the row's own. `keeper` is the `columns.row_key` of the document with that id.
+    Documents are linked if the Jaccard similarity of their sets of `shingle_words` words is at
+    least `threshold`. `component_id` is the smallest id that links lead to, and `kept` says whether
+    it is the row's own. `keeper` is the `columns.row_key` of the document with that id.
 
     Every link is confirmed on the full sets of 64-bit shingle hashes. A pair exactly at the
     threshold is compared with a chance of at least `recall`, and closer pairs almost surely.
@@ -57,7 +57,7 @@ def near_duplicate_groups(
         sets = work.save(_distinct_sets(sketches))
         pools = _pools(work, sets, threshold, recall, node_rows, max_depth)
         members = work.save(_with_texts(pools, sets, texts)).withColumn("pool", F.explode("pools"))
-        compare = functools.partial(_compare_tiles, shingle_words=shingle_words, threshold=threshold)
+        compare = functools.partial(_compare_tiles, shingle_words, threshold)
         links = _spanning_links(work, members, node_rows, compare)
         return materialize(_groups(sketches, sets, links), "near-duplicates")
 
@@ -96,7 +96,12 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _pools(
-    work: Workspace, sets: DataFrame, threshold: float, recall: float, node_rows: int, max_depth: int
+    work: Workspace,
+    sets: DataFrame,
+    threshold: float,
+    recall: float,
+    node_rows: int,
+    max_depth: int,
 ) -> DataFrame:
     """The `pool` and `set_id` of every member of every leaf that has more than one."""
     roots = F.lit(chosen_paths.roots(threshold, max_depth, recall))
@@ -169,7 +174,8 @@ def _spanning_links(
     sizes = members.groupBy("pool").agg(blocks_for(F.col("slots")).alias("blocks"))
     large, any_large = work.save_measured(sizes.where("blocks > 2"), F.count("*"))
     blocked = members.join(large, "pool", "left").fillna({"blocks": 2})
-    links = work.save(compare(blocked.withColumns({"block": dealt_over("blocks"), "leading": F.lit(1)})))
+    blocked = blocked.withColumns({"block": dealt_over("blocks"), "leading": F.lit(1)})
+    links = work.save(compare(blocked))
     if not any_large:
         return links.select("src", "dst")
 
@@ -178,8 +184,12 @@ def _spanning_links(
     connected = links.join(work.save(largest), ["pool", "dst"], "semi").select(
         "pool", F.col("src").alias("set_id"), F.lit(1).alias("inside")
     )
-    marked = members.join(large, "pool", "semi").join(connected.distinct(), ["pool", "set_id"], "left")
-    marked = work.save(marked.fillna({"inside": 0}).drop("pools"))
+    marked = work.save(
+        members.join(large, "pool", "semi")
+        .join(connected.distinct(), ["pool", "set_id"], "left")
+        .fillna({"inside": 0})
+        .drop("pools")
+    )
     counts = marked.groupBy("pool").agg(
         blocks_for(F.col("slots") * (1 - F.col("inside"))).alias("leading"),
         blocks_for(F.col("slots") * F.col("inside")).alias("trailing"),
@@ -193,7 +203,7 @@ def _spanning_links(
     return links.union(work.save(compare(blocked))).select("src", "dst")
 
 
-def _compare_tiles(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _compare_tiles(shingle_words: int, threshold: float, members: DataFrame) -> DataFrame:
     """Compare each of a pool's `leading` blocks together with each other one of its `blocks`.
 
     Every set (`src`) is linked to the first one (`dst`) of its group within the tile.

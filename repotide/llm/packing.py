@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from repotide.llm.columns import whole_text
 from repotide.llm.tokens import encoder
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+PIECES = (
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+)
 
 # What a row costs in memory beside its text, so that a shard of tiny documents is bounded too.
 _ROW_BYTES = 128
@@ -77,13 +79,14 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its `length`, its `ids`, and the `offsets` and `doc_ids` within it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
         )

@@ -1,4 +1,4 @@
-"""Finding strings that might be secrets, and describing them to a classifier. All built-in Spark."""
+"""Finding strings that might be secrets, and describing them to a classifier."""
 
 import re
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ CONTEXT = 48
 # just a word.
 CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+"
+        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         r"(?<=[=: \"'])(?=[^\s\"'])(?:"
         r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{3,}+(?=@)|"
         r"(?<=[=:] ?[\"']?)(?!//|-----)[^\s\"',;&()]{6,}+(?!\())",
@@ -23,28 +24,31 @@ CANDIDATE = "|".join(
 )
 
 # How widely used services begin their keys and tokens.
-_ISSUED = r"^(A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[_-]|AIza|eyJ|-----BEGIN)"
+_ISSUED = (
+    r"^(A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[_-]|AIza|eyJ"
+    r"|-----BEGIN)"
+)
 
 # Words beside a candidate that speak for and against a secret, and the same for its path.
 _SECRET_WORDS = "passw|pwd|secret|token|key|auth|bearer|credential"
 _HARMLESS_WORDS = r"commit|sha\d*\b|md5|checksum|digest|hash|uuid|etag|version|(\b|_)id\b|public"
-_PLACEHOLDER = r"example|your|change_?me|xxxx|\*\*\*\*|dummy|placeholder|redacted|^[$%][{(A-Z]|^[<\[{]"
+_PLACEHOLDER = r"example|your|change_?me|xxxx|\*{4}|dummy|placeholder|^[$%][{(A-Z]|^[<\[{]"
 _SETTINGS_PATH = r"\.env|config|settings|secret|credential|\.(ya?ml|ini|pem|properties)$"
 _SAMPLE_PATH = r"test|example|sample|fixture|docs?/|\.(md|lock|sum)$"
 
 # Common words of prose and source code.
 DICTIONARY = """
     abstract access account add admin and api app application array auth base buffer build cache
-    change check class client code com config connection content context control count create current
-    data database default delete document element enable end environment error event example factory
-    false field file filter for form format from function get group handle header here home host html
-    http image index info input instance inter internal ion item json key label length lib line link
-    list load local log main manager map max message method min model module name new node none not
-    null number object option order out page param password path point port process project property
-    provider public query read request require resource response result return run secret server
-    service session set setting size source src start state status store stream string system table
-    test text the this time token true type update url user util value version view window with write
-    your
+    change check class client code com config connection content context control count create
+    current data database default delete document element enable end environment error event example
+    factory false field file filter for form format from function get group handle header here home
+    host html http image index info input instance inter internal ion item json key label length lib
+    line link list load local log main manager map max message method min model module name new node
+    none not null number object option order out page param password path point port process project
+    property provider public query read request require resource response result return run secret
+    server service session set setting size source src start state status store stream string system
+    table test text the this time token true type update url user util value version view window
+    with write your
 """.split()
 
 _RUNNING_BLOCK = 256
@@ -83,7 +87,8 @@ def _running_totals(numbers: Column) -> Column:
     def totals(of_blocks: Column) -> Column:
         def through(_: Column, at: Column) -> Column:
             block = F.floor(at / _RUNNING_BLOCK)
-            return array_sum(F.slice(of_blocks, 1, block)) + block_sum(block, at % _RUNNING_BLOCK + 1)
+            earlier_blocks = array_sum(F.slice(of_blocks, 1, block))
+            return earlier_blocks + block_sum(block, at % _RUNNING_BLOCK + 1)
 
         return F.transform(numbers, through)
 

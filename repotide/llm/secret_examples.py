@@ -115,8 +115,8 @@ class _Maker:
         return self._pick(name, name.upper()) + self._pick(*_ASSIGNMENTS)
 
     def _word(self) -> str:
-        syllables = range(self._random.randint(1, 3))
-        return "".join(self._drawn("bcdghlmnrst", 1, 3) + self._drawn("aeiou", 1) for _ in syllables)
+        parts = range(self._random.randint(1, 3))
+        return "".join(self._drawn("bcdghlmnrst", 1, 3) + self._drawn("aeiou", 1) for _ in parts)
 
     def _prose(self) -> str:
         words = range(self._random.randint(0, 6))

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.columns import unused_name, whole_text
-from repotide.llm.secret_candidates import CANDIDATE, DICTIONARY, candidate_features, find_candidates
+from repotide.llm.secret_candidates import (
+    CANDIDATE,
+    DICTIONARY,
+    candidate_features,
+    find_candidates,
+)
 
 MASK = "[REDACTED]"
 
@@ -26,12 +31,14 @@ class SecretScanner:
     vote: str
     dictionary: Sequence[str]
 
-    def scan(self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5
+    ) -> DataFrame:
         """Add `n_candidates`, the `secrets` among them, and the `redacted_text`.
 
         `secrets` is an array of `struct<start, length, score>`, in code points from 0, of the
-        candidates that score at least `threshold`. `MASK` takes their place in `redacted_text`.
-        A text without secrets stays exactly as it is, even if it is null or empty. `path` says where
+        candidates that score at least `threshold`. `MASK` takes their place in `redacted_text`. A
+        text without secrets stays exactly as it is, even if it is null or empty. `path` says where
         a document comes from, and gives no evidence if it is null. Equal rows get equal results.
         """
         path = (F.lit(None) if path is None else path).cast("string")
@@ -79,22 +86,19 @@ def train_scanner(
     With no labelled row at all, nothing is known to be false, so every candidate is a secret.
     """
     candidate = F.struct("value", "before", "after")
+    features = array_to_vector(candidate_features(candidate, F.col("path"), dictionary))
     examples = (
         findings.where(F.col("is_secret").isNotNull())
         .orderBy(F.xxhash64(candidate, "path", "is_secret"))
         .limit(max_examples)
-        .select(
-            array_to_vector(candidate_features(candidate, F.col("path"), dictionary)).alias("features"),
-            F.col("is_secret").cast("double").alias("label"),
-        )
+        .select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
         .persist()
     )
     try:
         if examples.isEmpty():
             return SecretScanner("1D", dictionary)
-        forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", minInstancesPerNode=2, seed=0
-        ).fit(examples)
+        grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
+        forest = grower.setFeatureSubsetStrategy("0.4").setMinInstancesPerNode(2).fit(examples)
     finally:
         examples.unpersist()
     votes = (_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
@@ -102,7 +106,7 @@ def train_scanner(
 
 
 def _as_sql(lines: Iterator[str]) -> str:
-    """Spark's listing of a tree, `If (test)` ... `Else` ... or `Predict: class`, as nested `if`s."""
+    """Spark's listing of a tree, whose lines are `If`, `Else` or `Predict`, as nested `if`s."""
     line = next(lines).strip()
     if line.startswith("Predict:"):
         return str(round(float(line.split()[1])))

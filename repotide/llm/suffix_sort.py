@@ -37,7 +37,9 @@ def sort_suffixes(
             return attempt
 
 
-def _sort_by_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, hasher: Hasher) -> SuffixArray:
+def _sort_by_hashes(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, hasher: Hasher
+) -> SuffixArray:
     symbols = np.frombuffer(data + b"\0", np.uint8)
     hashes, lengths = hasher.prefixes(symbols), ends - starts
 

@@ -59,7 +59,7 @@ def encoder(definition: str) -> Encode:
 
 
 def _parts(text: str) -> list[str]:
-    """Cut a long text ahead of single spaces between words, where the tokenizer splits it anyway."""
+    """Cut a long text at single spaces between words, where the tokenizer splits it anyway."""
     boundary, parts, start = re.compile(r"(?<=\w) (?=\w)"), [], 0
     while found := boundary.search(text, start + _LONGEST_FAST_TEXT // 4):
         parts.append(text[start : found.start()])
@@ -84,7 +84,8 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
     ):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    return merged == sorted(set(merged)) and all(chr(code) in model["vocab"] for code in _alphabet())
+    has_all_bytes = all(chr(code) in model["vocab"] for code in _alphabet())
+    return has_all_bytes and merged == sorted(set(merged))
 
 
 def _alphabet() -> dict[int, int]:

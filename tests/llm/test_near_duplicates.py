@@ -71,7 +71,8 @@ def test_large_families_with_many_near_misses_match_all_pairs(spark, node_rows,
     rng, base, other = random.Random(0), prose("base", 150), prose("other", 100)
     texts = [edited(base, rng, rng.randrange(1, 7)) for _ in range(200)]
     texts += [edited(other, rng, rng.randrange(4)) for _ in range(40)]
-    texts += [other[:400] + prose(at, rng.randrange(40)) for at in range(80)] + [prose("copy")] * 150
+    texts += [other[:400] + prose(at, rng.randrange(40)) for at in range(80)]
+    texts += [prose("copy")] * 150
     rng.shuffle(texts)
     found = near_duplicate_groups(documents(spark, texts), node_rows=node_rows, max_depth=max_depth)
     assert rows(found.select(*COLUMNS)) == all_pairs(texts, 5)

@@ -94,7 +94,8 @@ def test_documents_come_back_from_the_sequences_of_many_shards(spark, definition
         sequence = sequences[piece.sequence_id]
         assert (piece.offset, piece.doc_id) in zip(sequence.offsets, sequence.doc_ids)
         assert piece.start == len(restored[piece.doc_id])
-        restored[piece.doc_id] += np.frombuffer(sequence.ids, "<u4").tolist()[piece.offset :][: piece.length]
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert list(restored.values()) == [[*ids_of(text), 0] for text in texts]
     assert len({number >> 32 for number in sequences}) > 2
     assert_gapless(pieces.unpersist().coalesce(1).collect(), 128)
