@@ -33,7 +33,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     redacted = F.col("row").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
         redacted = redacted.withField("n_chars", _length_after_redaction())
-    return scanned.select(F.inline(F.array(redacted)))
+    return scanned.select(redacted.alias("row")).select("row.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
