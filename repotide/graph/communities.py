@@ -8,44 +8,71 @@ from repotide.graph.edges import both_ways, flatten_levels, relabel, undirected
 from repotide.operators.combine import join_summary
 from repotide.sources.scratch import Workspace, materialize
 
+# The share of nodes that may move in a level's first sweep, and in any sweep.
+_FIRST_SHARE = 0.5
+_LARGEST_SHARE = 0.8
 
-def communities(
-    edges: DataFrame, max_levels: int = 4, max_sweeps: int = 5, min_gain: float = 0.01
-) -> DataFrame:
+
+def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each linked `node` with its `degree` and its `group`, chosen for high modularity.
 
     Nodes move to the neighbouring group that suits them best, and then the groups become the nodes
-    of the next level. A level ends when all the moves on offer would add less than `min_gain` to
-    the modularity. Nodes only ever move along links, so unconnected nodes never share a group.
+    of the next level. A level ends only when all the moves on offer would add less than `min_gain`
+    to the modularity, and the search only with a level at which nothing moves. Nodes only ever move
+    along links, so unconnected nodes never share a group.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     with Workspace(edges.sparkSession, "communities") as work:
         arcs = both_ways(undirected(edges)).withColumn("weight", F.lit(1))
         arcs, graph_weight = work.save_measured(arcs, F.greatest(F.count("*"), F.lit(1)))
-        levels = []
-        for level in range(max_levels):
+        levels, has_moved = [], True
+        while has_moved:
             if levels:
                 merged = relabel(arcs, levels[-1]).groupBy("src", "dst")
                 arcs = work.save(merged.agg(F.sum("weight").alias("weight")), replacing=arcs)
-            degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-            groups, settled_at = degrees.withColumn("group", F.col("node")), None
-            for sweep in range(max_sweeps):
-                moved = _sweep(arcs, groups, graph_weight, seed=level * max_sweeps + sweep)
-                groups, gain = work.save_measured(moved, total("gain"), replacing=groups)
-                if 2 * gain / graph_weight < min_gain:
-                    settled_at = sweep
-                    break
+            groups, has_moved = _settle(work, arcs, graph_weight, min_gain)
             levels.append(groups)
-            if settled_at == 0:
-                break
         degrees = levels[0].select("node", "degree")
         return materialize(degrees.join(flatten_levels(levels), "node"), "communities")
 
 
-def _sweep(arcs: DataFrame, groups: DataFrame, graph_weight: int, seed: int) -> DataFrame:
-    """Find the `gain` of every node's best move, and let half of the nodes make theirs.
+def _settle(
+    work: Workspace, arcs: DataFrame, graph_weight: int, min_gain: float
+) -> tuple[DataFrame, bool]:
+    """The groups of one level, and whether any node has left the group of its own.
 
-    If all moved at once, neighbours would keep swapping groups with each other.
+    If all nodes moved at once, neighbours would keep swapping groups. So a random share of them
+    moves, and always the one with most to gain. A sweep that does not raise the modularity is
+    undone and the share halved, which in the end leaves that one move, and so ensures progress.
     """
+    surplus = F.col("home_weight") - F.col("degree") * (F.col("volume") / graph_weight)
+    figures = F.struct(
+        (F.sum(surplus) / graph_weight).alias("modularity"),
+        (2 * total("gain") / graph_weight).alias("on_offer"),
+        F.max_by(F.xxhash64("node"), F.struct("gain", "node")).alias("keenest"),
+    )
+    degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    alone = degrees.withColumn("group", F.col("node"))
+    best, standing = work.save_measured(_offers(arcs, alone, graph_weight), figures)
+    share, sweep = _FIRST_SHARE, 0
+    while standing.on_offer >= min_gain:
+        sweep += 1
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "node"), 11) / 2.0**53
+        has_turn = (draw < share) | (F.xxhash64("node") == standing.keenest)
+        group = F.when((F.col("gain") > 0) & has_turn, F.col("target")).otherwise(F.col("group"))
+        moved = best.select("node", "degree", group.alias("group"))
+        trial, outcome = work.save_measured(_offers(arcs, moved, graph_weight), figures)
+        if outcome.modularity > standing.modularity:
+            best, trial, standing, share = trial, best, outcome, min(_LARGEST_SHARE, share * 1.25)
+        else:
+            share /= 2
+        work.discard(trial)
+    return best, sweep > 0
+
+
+def _offers(arcs: DataFrame, groups: DataFrame, graph_weight: int) -> DataFrame:
+    """How each node is tied to its `group`, and the `gain` of moving to its best other `target`."""
     volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
     members = join_summary(groups, volumes, ["group"]).select("node", "degree", "group", "volume")
     neighbours = members.drop("degree").toDF("dst", "target", "target_volume")
@@ -74,7 +101,4 @@ def _sweep(arcs: DataFrame, groups: DataFrame, graph_weight: int, seed: int) ->
     )
     staying = surplus(F.col("home_weight"), F.col("volume") - F.col("degree"))
     gain = F.greatest(F.col("best.surplus") - staying, F.lit(0.0))
-    # Each pair of sweeps splits the nodes anew, and gives one sweep to either half.
-    has_turn = F.pmod(F.xxhash64(F.lit(seed // 2), "node"), F.lit(2)) == seed % 2
-    group = F.when((gain > 0) & has_turn, F.col("best.target")).otherwise(F.col("group"))
-    return options.select("node", "degree", group.alias("group"), gain.alias("gain"))
+    return options.select(*members.columns, "home_weight", "best.target", gain.alias("gain"))

@@ -76,10 +76,14 @@ class Workspace:
         path = self.new_path()
         saved = write_and_read(rows, path)
         self._steps[saved] = path
-        if replacing in self._steps:
-            self._files.remove(self._steps.pop(replacing))
+        self.discard(replacing)
         return saved
 
+    def discard(self, step: DataFrame | None) -> None:
+        """Remove the files of a step that this workspace wrote. Anything else is left alone."""
+        if step in self._steps:
+            self._files.remove(self._steps.pop(step))
+
     def save_measured(
         self, rows: DataFrame, aggregate: Column, replacing: DataFrame | None = None
     ) -> tuple[DataFrame, Any]:

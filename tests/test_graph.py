@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from repotide.graph.communities import communities
+from repotide.graph import communities as louvain
 from repotide.graph.components import connected_components
 from repotide.graph.cores import core_numbers
 from repotide.graph.pagerank import pagerank
@@ -134,10 +135,18 @@ def test_communities_recover_loosely_tied_cliques(spark):
     teams = [range(start, start + 6) for start in range(0, 36, 6)]
     ties = [(team[0], (team[0] + 7) % 36) for team in teams]
     edges = [pair for team in teams for pair in combinations(team, 2)] + ties + [(100, 101)]
-    found = rows(communities(frame(spark, EDGES, edges)).select("node", "group"))
+    found = rows(louvain.communities(frame(spark, EDGES, edges)).select("node", "group"))
     assert groups_of(found) == {*map(frozenset, teams), frozenset({100, 101})}
 
 
+def test_communities_of_a_long_ring_take_as_many_sweeps_as_they_need(spark):
+    ring = [(node, (node + 1) % 3000) for node in range(3000)]
+    with patch.object(louvain, "_offers", wraps=louvain._offers) as sweeps:
+        found = rows(louvain.communities(frame(spark, EDGES, ring)).select("node", "group"))
+    assert sweeps.call_count > 20
+    assert modularity(ring, groups_of(found)) > 0.99 * (1 - 2 / 3000**0.5)
+
+
 def test_influence_rank(spark, folder):
     expected = ranks_by_power_iteration(review_edges(folder))
     assert rows(people.reviewer_influence_rank(spark, folder)) == expected
