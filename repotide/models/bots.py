@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from repotide.concurrency import concurrently
 from repotide.functions.names import REAL_STATES, is_bot
 from repotide.functions.times import HOUR, MINUTE, hour_of_week, seconds_between
+from repotide.models.fitting import MAX_ITERATIONS, warn_if_cut_off
 from repotide.operators.combine import stack
 from repotide.operators.turnaround import PR_KEY, dated
 from repotide.sources.scratch import materialize
@@ -49,7 +50,11 @@ def review_behaviour(prs: DataFrame, reviews: DataFrame, min_reviews: int) -> Da
 
 
 def detect_untagged_bots(
-    prs: DataFrame, reviews: DataFrame, min_reviews: int = 5, folds: int = 4
+    prs: DataFrame,
+    reviews: DataFrame,
+    min_reviews: int = 5,
+    folds: int = 4,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Score from 0 to 1 how much each reviewer behaves like those that are `tagged` as bots.
 
@@ -65,15 +70,16 @@ def detect_untagged_bots(
     ).withColumns(
         {"features": array_to_vector(F.col("behaviour")), "label": F.col("tagged").cast("double")}
     )
-    fits = [partial(_score_fold, accounts, fold) for fold in range(folds)]
+    fits = [partial(_score_fold, accounts, fold, max_iterations) for fold in range(folds)]
     return stack(*concurrently(prs.sparkSession, fits))
 
 
-def _score_fold(accounts: DataFrame, fold: int) -> DataFrame:
+def _score_fold(accounts: DataFrame, fold: int, max_iterations: int) -> DataFrame:
     training, scored = accounts.where(F.col("fold") != fold), accounts.where(F.col("fold") == fold)
     tagged_share = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < tagged_share < 1:
-        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4).fit(training)
+        warn_if_cut_off(model)
         terms = (F.col("behaviour")[i] * float(w) for i, w in enumerate(model.coefficients))
         score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:

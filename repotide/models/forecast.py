@@ -2,9 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import floor_div, total
@@ -13,36 +12,32 @@ from repotide.sources.scratch import materialize
 
 # The model sees a repo's mean level over each of these numbers of past weeks.
 _SPANS = (1, 4, 13, 26, 52)
-_FALLBACK_SPAN = 13
 
-# How many earlier origins provide examples, and how many examples a fit needs.
-_REHEARSALS = 6
-_MIN_EXAMPLES = 10 * len(_SPANS)
+# Without evidence the forecast is the mean over this span. The ridge pulls it back there.
+_PRIOR_SPAN = 13
+_RIDGE = 10.0
 
 
 def forecast_weekly_commits(commits: DataFrame, origin: datetime, weeks: int = 4) -> DataFrame:
     """Forecast beside actual commits in the `weeks` from `origin`, for repos active before it.
 
-    Most repos are too small for a model of their own, so one regression is pooled over all. It
-    works on levels, ln(1 + commits), and learns how to weigh recent against older weeks by
-    forecasting from earlier origins whose outcomes lie wholly before the real one.
+    Most repos are too small for a model of their own, so one ridge regression is pooled over all.
+    It works on levels, ln(1 + commits), and learns how the outcome departs from the 13-week mean.
+    Its examples are all earlier weeks with a commit in the year before and a known outcome.
     """
     week = floor_div(seconds_between(F.lit(origin), "committed_at"), WEEK).alias("week")
     counts = materialize(commits.groupBy("repo", week).count(), "weekly-commits")
-    examples = materialize(_examples(counts.where(F.col("week") < 0), weeks), "forecast-examples")
-    rehearsed, current = examples.where(F.col("origin") < 0), examples.where(F.col("origin") == 0)
-
-    size, varies = rehearsed.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if size >= _MIN_EXAMPLES and varies:
-        features = array_to_vector(F.col("levels"))
-        model = LinearRegression(regParam=0.001).fit(rehearsed.withColumn("features", features))
-        levels = model.transform(current.withColumn("features", features))
-    else:
-        levels = current.withColumn("prediction", F.col("levels")[_SPANS.index(_FALLBACK_SPAN)])
-
-    forecast = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 6)
+    examples = _examples(counts.where(F.col("week") < 0), weeks)
+
+    features = [F.col(f"level_{span}") for span in _SPANS]
+    features.append(F.signum(features[-1]))
+    prior = F.col(f"level_{_PRIOR_SPAN}")
+    weights = _fit_ridge(examples.where(F.col("week") < -weeks), features, F.col("outcome") - prior)
+    level = sum((feature * weight for feature, weight in zip(features, weights)), prior)
+    forecast = F.round(F.expm1(F.greatest(level, F.lit(0.0))), 6)
     return (
-        levels.select("repo", forecast.alias("forecast"))
+        examples.where(F.col("week") == -1)
+        .select("repo", forecast.alias("forecast"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .join(counts.where(F.col("week").between(0, weeks - 1)), ["repo", "week"], "left")
         .select(
@@ -55,20 +50,33 @@ def forecast_weekly_commits(commits: DataFrame, origin: datetime, weeks: int = 4
 
 
 def _examples(past: DataFrame, weeks: int) -> DataFrame:
-    """Per repo and `origin` (in weeks from the real one): `levels` before it, `label` after it."""
-    offset = F.col("week") - F.col("origin")
+    """Per repo and `week`, its levels up to that week and the `outcome` of the following ones.
+
+    A repo has a row for every week within a year after a commit, and for the week before the
+    origin.
+    """
+    calendar = Window.partitionBy("repo").orderBy("week")
+    week, following = F.col("week"), F.col("following")
+    stretch = F.sequence(week, F.least(following, week + max(_SPANS), F.lit(0)) - 1)
+    to_origin = F.array_union(stretch, F.array(F.lit(-1).cast("bigint")))
+    covered = F.explode(F.when(following.isNull(), to_origin).otherwise(stretch)).alias("covered")
+    level = F.when(F.col("covered") == week, F.log1p("count")).otherwise(0.0)
 
     def mean_level(first: int, last: int) -> Column:
-        return total(F.when(offset.between(first, last), F.log1p("count"))) / (last - first + 1)
+        summed = F.sum("level").over(calendar.rangeBetween(first, last))
+        return F.coalesce(summed, F.lit(0.0)) / (last - first + 1)
 
-    origins = [-weeks * step for step in range(_REHEARSALS + 1)]
+    levels = {f"level_{span}": mean_level(1 - span, 0) for span in _SPANS}
     return (
-        past.withColumn("origin", F.explode(F.lit(origins)))
-        .groupBy("repo", "origin")
-        .agg(
-            F.array(*(mean_level(-span, -1) for span in _SPANS)).alias("levels"),
-            mean_level(0, weeks - 1).alias("label"),
-            F.bool_or(offset < 0).alias("existed"),
-        )
-        .where("existed")
+        past.withColumn("following", F.lead(week).over(calendar))
+        .select("*", covered)
+        .select("repo", F.col("covered").alias("week"), level.alias("level"))
+        .withColumns({**levels, "outcome": mean_level(1, weeks)})
     )
+
+
+def _fit_ridge(examples: DataFrame, features: list[Column], label: Column) -> list[float]:
+    """Solve the normal equations, whose few sums come from one pass over all examples."""
+    products = (total(left * right) for left in features for right in (*features, label))
+    sums = np.reshape(examples.agg(*products).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(features)), sums[:, -1]).tolist()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from repotide.concurrency import concurrently
 from repotide.functions.names import NO_AUTHOR, is_bot
 from repotide.functions.times import HOUR, hour_of_week
+from repotide.models.fitting import MAX_ITERATIONS, warn_if_cut_off
 from repotide.operators.lead_time import merged
 from repotide.operators.turnaround import PR_KEY
 from repotide.sources.files import Files
@@ -60,6 +61,7 @@ class OutcomeModel:
                 fitted = Pipeline(stages=[hasher, estimator]).fit(
                     work.save(examples.select("label", *_FEATURES))
                 )
+            warn_if_cut_off(fitted.stages[-1])
             fitted.save(f"{self._path}/pipeline")
         summary = {"mean": default if mean is None else mean, "fitted": bool(varies)}
         self._files.create_text(f"{self._path}/summary.json", json.dumps(summary))
@@ -105,7 +107,9 @@ class OutcomeModel:
         )
 
 
-def predict_merge(prs: DataFrame, model_path: str, split_at: datetime) -> DataFrame:
+def predict_merge(
+    prs: DataFrame, model_path: str, split_at: datetime, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The `probability` that each pull request created from `split_at` on is merged.
 
     The model learns from the earlier pull requests and is saved to the new folder `model_path`.
@@ -114,7 +118,7 @@ def predict_merge(prs: DataFrame, model_path: str, split_at: datetime) -> DataFr
     is_past = F.col("created_at") < F.lit(split_at)
     model = OutcomeModel(prs.sparkSession, model_path).fit(
         prs.where(is_past).withColumn("label", F.col("merged").cast("double")),
-        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+        LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4),
         default=0.5,
     )
     return model.predict(prs.where(~is_past)).select(
@@ -122,7 +126,9 @@ def predict_merge(prs: DataFrame, model_path: str, split_at: datetime) -> DataFr
     )
 
 
-def predict_lead_time(prs: DataFrame, model_path: str, split_at: datetime) -> DataFrame:
+def predict_lead_time(
+    prs: DataFrame, model_path: str, split_at: datetime, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predicted beside actual hours to merge, for merged pull requests created from `split_at` on.
 
     The model learns ln(1 + hours) from the merges before that time, since lead times have a long
@@ -133,7 +139,7 @@ def predict_lead_time(prs: DataFrame, model_path: str, split_at: datetime) -> Da
     past = merges.where(F.col("merged_at") < F.lit(split_at))
     model = OutcomeModel(prs.sparkSession, model_path).fit(
         past.withColumn("label", F.log1p("actual_hours")),
-        LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=25, tol=1e-4),
+        LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=max_iterations, tol=1e-4),
         default=0.0,
     )
     hours = F.expm1(F.greatest("estimate", F.lit(0.0)))

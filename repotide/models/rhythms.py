@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
 from repotide.functions.times import hour_of_week
+from repotide.models.fitting import MAX_ITERATIONS, warn_if_cut_off
 from repotide.sources.scratch import materialize
 
 _HOURS = range(24)
@@ -31,7 +32,11 @@ def hourly_profiles(commits: DataFrame, min_commits: int) -> DataFrame:
 
 
 def cluster_work_rhythms(
-    commits: DataFrame, clusters_path: str, max_clusters: int = 6, min_commits: int = 20
+    commits: DataFrame,
+    clusters_path: str,
+    max_clusters: int = 6,
+    min_commits: int = 20,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each regular author's `cluster`, by k-means on hourly profiles.
 
@@ -42,8 +47,9 @@ def cluster_work_rhythms(
     k = min(max_clusters, profiles.select("profile").distinct().count())
     if k > 1:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(k=k, predictionCol="cluster", maxIter=50, seed=0)
-        assigned = kmeans.fit(points).transform(points).drop("features")
+        model = KMeans(k=k, predictionCol="cluster", maxIter=max_iterations, seed=0).fit(points)
+        warn_if_cut_off(model)
+        assigned = model.transform(points).drop("features")
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))

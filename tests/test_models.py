@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -181,6 +182,24 @@ def test_later_commits_do_not_change_the_forecast(sample):
     assert with_later == without
 
 
+def test_one_forecast_model_serves_every_amount_of_history(spark):
+    def forecasts(*weeks):
+        days = [7 * week + day for week in weeks for day in range(3)]
+        listed = [commit(day, FORECAST_ORIGIN + timedelta(days=day)) for day in days]
+        result = forecast.forecast_weekly_commits(frame(spark, COMMITS, listed), FORECAST_ORIGIN)
+        return [row.forecast for row in result.collect()]
+
+    assert forecasts(-1, -2) == pytest.approx([4 ** (2 / 13) - 1] * 4, abs=1e-6)
+    assert forecasts(*range(-300, 0)) == pytest.approx([3] * 4, rel=0.03)
+    assert forecasts(-200) == [0] * 4
+    assert forecasts(-1, -2, *range(-300, -200)) != forecasts(-1, -2)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(sample, tmp_path):
+    with pytest.warns(UserWarning, match="max_iterations"):
+        rhythms.cluster_work_rhythms(sample.commits, f"{tmp_path}/c", max_iterations=1)
+
+
 def test_rhythm_clusters_are_tight_and_written(spark, folder, tmp_path):
     commits = open_tables(spark, folder).commits
     result = table(rhythms.cluster_work_rhythms(commits, f"{tmp_path}/c")).set_index("author")
