@@ -94,10 +94,13 @@ def merge_progress_curve(prs: DataFrame) -> DataFrame:
 def lookback_blind_spots(
     prs: DataFrame, lookbacks: Sequence[int] = (SCHEDULED_LOOKBACK_DAYS, MANUAL_LOOKBACK_DAYS)
 ) -> DataFrame:
-    """Per repo and lookback, the merges that runs with that lookback would never have seen.
+    """Per repo and lookback, the stored merges that runs with that lookback would not have seen.
 
     A run refreshes only recently created pull requests, so one that takes longer than the lookback
-    stays unmerged in the store. That lowers the mean lead time from `true_hours` to `seen_hours`.
+    stays unmerged in the store. That lowers the mean lead time from `stored_hours` to `seen_hours`.
+
+    This needs a store that was backfilled with a much longer lookback. One fed only by short runs
+    lacks the slow merges themselves, so an empty result does not show that nothing is missed.
     """
     seconds = F.col("lead_seconds")
     seen = F.when(seconds <= F.col("lookback_days") * DAY, seconds)
@@ -108,7 +111,7 @@ def lookback_blind_spots(
         .agg(
             F.count("*").alias("merged_count"),
             F.count_if(seen.isNull()).alias("missed_merges"),
-            mean_hours(F.sum(seconds), F.count("*")).alias("true_hours"),
+            mean_hours(F.sum(seconds), F.count("*")).alias("stored_hours"),
             mean_hours(F.sum(seen), F.count(seen)).alias("seen_hours"),
         )
         .where(F.col("missed_merges") > 0)

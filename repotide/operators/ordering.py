@@ -38,14 +38,13 @@ def number_rows(
     )
     task = F.split("file_name", "-")[1].cast("int")
     rows_so_far = F.sum("count").over(Window.orderBy(task, "file_name"))
-    # One row per file, which is less than Spark already holds in order to plan the scan.
     offsets = (
         written.groupBy("file_name")
         .count()
         .select("file_name", (rows_so_far - F.col("count")).alias("earlier_rows"))
     )
     position = F.col("earlier_rows") + F.col("row_index") + 1
-    return written.join(F.broadcast(offsets), "file_name").select(
+    return written.join(offsets, "file_name").select(
         position.alias("position"), *rows.columns
     )
 

@@ -15,7 +15,7 @@ from repotide.operators.lead_time import merged
 from repotide.operators.ordering import median_seconds
 from repotide.sources.scratch import materialize
 
-# The most merges in a window whose times are gathered in one list.
+# The most merges in a window whose times are simply sorted.
 SMALL_WINDOW = 5000
 
 # Two quantiles whose estimates surely enclose the median: the sketch errs by at most 0.0001.
@@ -47,6 +47,7 @@ def rolling_lead_time_trend(prs: DataFrame, window_days: int = 30) -> DataFrame:
     days = materialize(
         daily.withColumns({name: figure.over(behind) for name, figure in sliding.items()})
         .withColumn("large_windows", large_windows)
+        .withColumn("in_small_window", F.bool_or(~is_large).over(ahead))
         .drop("middle", "low", "high"),
         "merge-days",
     )
@@ -64,8 +65,12 @@ def rolling_lead_time_trend(prs: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def _by_sorting(merges: DataFrame, days: DataFrame, behind: WindowSpec) -> DataFrame:
-    """The days with their window's `median`, which is right wherever the window is small."""
-    light_days = days.where(F.col("merged_count") <= SMALL_WINDOW).drop("large_windows")
+    """The days with their window's `median`, which is right wherever the window is small.
+
+    Only days that lie in a small window are gathered. Two such windows cover all of those in any
+    one window, so no list exceeds twice `SMALL_WINDOW`.
+    """
+    light_days = days.where("in_small_window").drop("large_windows")
     return (
         merges.join(light_days, _KEY)
         .groupBy(*light_days.columns)
