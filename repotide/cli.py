@@ -4,12 +4,16 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repotide.jobs import ingest, maintenance, publish
+from repotide.functions.times import time_text
+from repotide.jobs import ingest, maintenance, publish, publish_owners
 from repotide.plans.catalog import QUERIES
 from repotide.schemas import PULL_REQUESTS, REVIEWS, STORE_TABLES, Table
+from repotide.scope import EVERYTHING, Scope
 from repotide.session import build_session
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS, SCHEDULED_LOOKBACK_DAYS, Landing, Run
 from repotide.sources.response_files import land_run
@@ -41,6 +45,30 @@ def _announce(state: Snapshot) -> None:
     print(f"{state.root} is at version {state.version}")
 
 
+def _owner(text: str) -> Scope:
+    return Scope(owner=text)
+
+
+def _repo(text: str) -> Scope:
+    return Scope(repo=text)
+
+
+def _chosen_tables(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+    return open_tables(spark, args.store).within(args.scope)
+
+
+def _show_digests(before: Snapshot, after: Snapshot) -> None:
+    """Print the digests that were logged between two states. Each has at most nine rows."""
+    logged = ingest.logged_digests(after).where(F.col("version") > before.version)
+    in_order = logged.orderBy("version", "section", "position").select(
+        time_text("run_at"), "section", "label", "value"
+    )
+    for (run, section), rows in groupby(in_order.collect(), key=lambda row: row[:2]):
+        figures = ", ".join(f"{row.label} {row.value:.15g}".strip() for row in rows)
+        print(f"{run} {section}: {figures}")
+    _announce(after)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack one run's single-response files into the landing folder and mark it as finished."""
     land_run(args.files, Landing(spark, args.landing), Run(args.run, args.days))
@@ -48,33 +76,41 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one run into the store and show its digest."""
-    run = Run(args.run, args.days)
-    state = ingest.ingest(spark, args.landing, args.store, run, args.dedupe_reviews, args.strict)
-    ingest.digest(Landing(spark, args.landing), state, [run]).show(truncate=False)
-    _announce(state)
+    before = Store(spark, args.store).create().snapshot()
+    run, options = Run(args.run, args.days), (args.dedupe_reviews, args.strict, args.scope)
+    after = ingest.ingest(spark, args.landing, args.store, run, *options, digests=True)
+    _show_digests(before, after)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the runs that have finished since the last refresh."""
+    """Load the runs that have finished since the last refresh, and show their digests."""
+    before = Store(spark, args.store).create().snapshot()
     folders = args.landing, args.store, args.progress
-    _announce(ingest_incremental(spark, *folders, args.days, args.dedupe_reviews))
+    options = args.days, args.dedupe_reviews, args.scope
+    _show_digests(before, ingest_incremental(spark, *folders, *options, digests=True))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every finished run that the store lacks, each with its own lookback."""
-    _announce(ingest.backfill(spark, args.landing, args.store, dedupe_reviews=args.dedupe_reviews))
+    options = {"dedupe_reviews": args.dedupe_reviews, "scope": args.scope}
+    _announce(ingest.backfill(spark, args.landing, args.store, **options))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the seven JSON reports as a new edition."""
-    edition = publish.publish_reports(open_tables(spark, args.store), args.site, args.tz)
+    edition = publish.publish_reports(_chosen_tables(spark, args), args.site, args.tz)
     for report in publish.REPORTS:
         print(report.name, *edition.paths(report.name))
 
 
+def _publish_owners(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every owner's own seven reports as a new edition."""
+    _announce(publish_owners.publish_owner_reports(_chosen_tables(spark, args), args.site, args.tz))
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's panels as JSON."""
-    publish.write_dashboard(open_tables(spark, args.store), args.output, args.tz)
+    publish.write_dashboard(_chosen_tables(spark, args), args.output, args.tz)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,9 +132,9 @@ def _compact_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold pending changes into their tables, and list the folders that can be deleted."""
+    """Merge and bucket the folders of each table, and list those that can be deleted."""
     store = Store(spark, args.store)
-    maintenance.fold_changes(store)
+    maintenance.tidy(store)
     for folder in store.unused_folders(args.keep_versions):
         print(folder)
 
@@ -166,10 +202,18 @@ def _parser() -> argparse.ArgumentParser:
         default=SCHEDULED_LOOKBACK_DAYS,
         help=f"the lookback, or '{AS_MARKED}' for that of each run's marker",
     )
-    for load in (collect, refresh, command(_backfill, "landing", "store")):
+    loads = collect, refresh, command(_backfill, "landing", "store")
+    for load in loads:
         load.add_argument("--dedupe-reviews", action="store_true", help="keep one of each review")
-    for report in (command(_publish, "store", "site"), command(_dashboard, "store", "output")):
+    reports = [command(job, "store", "site") for job in (_publish, _publish_owners)]
+    reports.append(command(_dashboard, "store", "output"))
+    for report in reports:
         report.add_argument("--tz", default="UTC", help="the time zone of the heatmap")
+    for scoped in (*loads, *reports):
+        choice = scoped.add_mutually_exclusive_group()
+        choice.add_argument("--owner", dest="scope", type=_owner, metavar="OWNER")
+        choice.add_argument("--repo", dest="scope", type=_repo, metavar="OWNER/NAME")
+        scoped.set_defaults(scope=EVERYTHING)
     command(_quarantine, "landing", "output")
     command(_audit, "store")
     command(_compact_reviews, "store")

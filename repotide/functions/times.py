@@ -58,6 +58,16 @@ def date_label(epoch_seconds: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(epoch_seconds, DAY).cast("int")).cast("string")
 
 
+def time_text(instant: Column | str) -> Column:
+    """The instant as `YYYY-MM-DDTHH:MM:SSZ`; null stays null."""
+    seconds = F.unix_seconds(instant)
+    hour, minute, second = (
+        floor_div(F.pmod(seconds, F.lit(cycle)), unit)
+        for cycle, unit in ((DAY, HOUR), (HOUR, MINUTE), (MINUTE, 1))
+    )
+    return F.concat(date_label(seconds), F.format_string("T%02d:%02d:%02dZ", hour, minute, second))
+
+
 def monday_week(instant: Column | str) -> Column:
     """The running number of the UTC week, for weeks that start on Monday."""
     return floor_div(F.unix_seconds(instant) - FIRST_MONDAY, WEEK)

@@ -1,7 +1,8 @@
 """Loading collection runs from a landing folder into the store.
 
 The store records which runs each table has taken in, in the same commit as the rows themselves. A
-load that stopped half-way has therefore changed nothing, and one that is repeated does nothing.
+load that stopped half-way has therefore changed nothing, and one that is repeated does nothing. A
+run can be loaded for one owner or repo first, and for the others later.
 """
 
 import logging
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
+from repotide.jobs.parts import Part, applied_parts, in_parts, missing_parts, record_parts
 from repotide.operators import merge, normalize
 from repotide.operators.combine import stack
 from repotide.operators.landing_audit import rejected
@@ -21,6 +23,8 @@ from repotide.schemas import (
     CODE_FREQUENCY_PAGES,
     COMMIT_PAGES,
     COMMITS,
+    DIGESTS,
+    DISTINCT_REVIEWS,
     PULL_PAGES,
     PULL_REQUESTS,
     REJECTS,
@@ -30,9 +34,10 @@ from repotide.schemas import (
     WEEKLY_CODE_STATS,
     Table,
 )
-from repotide.sources.landing import Landing, Run, in_runs
+from repotide.scope import EVERYTHING, Scope
+from repotide.sources.landing import Landing, Run
 from repotide.sources.pages import is_record, page_entries
-from repotide.sources.store import Snapshot, Store, Update
+from repotide.sources.store import Snapshot, Store, Update, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,14 +69,14 @@ class IncompleteRecordError(ValueError):
 
 
 class Batch:
-    """The records that some runs keep, ready to be merged.
+    """The records that some runs, or parts of them, keep, ready to be merged.
 
     Inside a `with` block each kind of response is parsed only once, however many tables it feeds.
     """
 
-    def __init__(self, landing: Landing, runs: Sequence[Run]):
+    def __init__(self, landing: Landing, parts: Sequence[Part]):
         self._landing = landing
-        self._runs = runs
+        self._parts = parts
         self._cache: dict[Table, DataFrame] | None = None
 
     def __enter__(self) -> "Batch":
@@ -87,7 +92,7 @@ class Batch:
         """All entries of one kind of response, faulty ones included."""
         if self._cache and kind in self._cache:
             return self._cache[kind]
-        raw = page_entries(self._landing.read(kind, self._runs), kind)
+        raw = page_entries(self._landing.read(kind, [part.run for part in self._parts]), kind)
         entries = normalize.CHECKS[kind](raw).drop(*_NOT_LOADED)
         if self._cache is not None:
             self._cache[kind] = entries.persist()
@@ -96,9 +101,9 @@ class Batch:
     def _lookback_days(self) -> Column:
         """The lookback of the run that a record comes from."""
         days = F.lit(None).cast("int")
-        for value in {run.lookback_days for run in self._runs} - {None}:
-            runs = [run for run in self._runs if run.lookback_days == value]
-            days = F.when(in_runs(runs), value).otherwise(days)
+        for value in {part.run.lookback_days for part in self._parts} - {None}:
+            parts = [part for part in self._parts if part.run.lookback_days == value]
+            days = F.when(in_parts(parts), value).otherwise(days)
         return days
 
     def pull_requests(self) -> DataFrame:
@@ -140,22 +145,6 @@ class Batch:
             )
 
 
-def applied_runs(state: Snapshot, table: Table) -> list[Run]:
-    """The runs that `table` has taken in, oldest first."""
-    return [Run.from_id(*run) for run in state.facts.get(f"runs_in_{table.name}", ())]
-
-
-def missing_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list[Run]:
-    """Those of `runs` that `table` has yet to take in."""
-    applied = {run.id for run in applied_runs(state, table)}
-    return [run for run in runs if run.id not in applied]
-
-
-def record_runs(update: Update, table: Table, runs: Sequence[Run]) -> None:
-    lookbacks = {run.id: run.lookback_days for run in [*applied_runs(update.before, table), *runs]}
-    update.record(**{f"runs_in_{table.name}": [list(run) for run in sorted(lookbacks.items())]})
-
-
 def load_runs(
     landing: Landing,
     store: Store,
@@ -163,71 +152,88 @@ def load_runs(
     tables: Sequence[Table] = STORE_TABLES,
     dedupe_reviews: bool = False,
     strict: bool = False,
+    digests: bool = False,
 ) -> Snapshot:
-    """Merge those of `runs` that `tables` lack into them in one commit, and return the new state.
+    """Merge what `tables` lack of `runs`, within the landing's scope, and return the new state.
 
-    Any number of runs takes one pass, with the result of applying them one by one, oldest first.
+    Any number of runs takes one pass and one commit, with the result of applying them one by one,
+    oldest first. With `digests`, each run has its own commit, which also logs the run's digest.
     Bad responses and incomplete records are listed in the store's `rejects` table, except that
     with `strict` an incomplete pull request fails the load.
     """
-    update = store.update()
-    missing = {table: missing_runs(update.before, table, runs) for table in tables}
+    for together in [[run] for run in runs] if digests and runs else [runs]:
+        _load(landing, store.update(), together, tables, dedupe_reviews, strict, digests)
+    return store.snapshot()
+
+
+def _load(
+    landing: Landing,
+    update: Update,
+    runs: Sequence[Run],
+    tables: Sequence[Table],
+    dedupe_reviews: bool,
+    strict: bool,
+    digest: bool,
+) -> None:
+    missing = {table: missing_parts(update.before, table, runs, landing.scope) for table in tables}
     merged = {
-        table: [*new, *_overtaking_runs(update.before, table, new)]
+        table: [*new, *_overtaking_parts(update.before, table, new)]
         for table, new in missing.items()
-        if new or (table == REVIEWS and dedupe_reviews and _may_hold_repeats(update))
+        if new or (table == REVIEWS and dedupe_reviews and may_hold_repeats(update))
     }
     for table, new in missing.items():
-        logger.info("Runs new to %s: %s", table.name, [run.at.isoformat() for run in new])
+        logger.info("Runs new to %s: %s", table.name, [part.run.at.isoformat() for part in new])
     if not merged:
-        return update.before
+        return
 
     with Batch(landing, list(dict.fromkeys(chain(*merged.values())))) as batch:
         if strict:
             batch.require_complete_pull_requests()
         writes, rejects = [], []
         for table in merged:
-            records = batch.records_for(table).where(in_runs(merged[table]))
-            entries = batch.checked(SOURCES[table]).where(in_runs(missing[table]))
+            records = batch.records_for(table).where(in_parts(merged[table]))
+            entries = batch.checked(SOURCES[table]).where(in_parts(missing[table]))
             writes.append(partial(_merge_into, update, table, records, dedupe_reviews))
             rejects.append(rejected(entries, SOURCES[table]))
-            record_runs(update, table, missing[table])
-        concurrently(store.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
-    return update.commit()
+            record_parts(update, table, missing[table])
+        concurrently(landing.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
+        if digest and (loaded := next(chain(*missing.values()), None)):
+            _log_digest(update, batch, loaded)
+    update.commit()
 
 
-def _overtaking_runs(state: Snapshot, table: Table, runs: Sequence[Run]) -> list[Run]:
-    """Newer runs that were loaded ahead of `runs`, and whose values must not be overwritten.
+def _overtaking_parts(state: Snapshot, table: Table, parts: Sequence[Part]) -> list[Part]:
+    """Newer runs that were loaded ahead of `parts`, and whose values must not be overwritten.
 
     Merging them again is harmless for an upserted table, and lets them have the last word.
     """
     if not table.upserted:
         return []
-    oldest = min(run.at for run in runs)
-    return [run for run in applied_runs(state, table) if run.at > oldest]
+    oldest = min(part.run.at for part in parts)
+    return [part for part in applied_parts(state, table) if part.run.at > oldest]
 
 
 def _merge_into(update: Update, table: Table, records: DataFrame, dedupe_reviews: bool) -> None:
     if table.key:
-        current = update.lookup(table, records.select(*table.key))
-        update.add(table, _CHANGES[table](current, records))
+        update.add(table, _CHANGES[table](update.joinable(table), records))
     elif dedupe_reviews:
-        _add_distinct_reviews(update, records.select(*table.columns))
+        _add_distinct_reviews(update, records)
     else:
-        update.add(table, records.select(*table.columns))
+        update.add(table, records)
 
 
 def _add_distinct_reviews(update: Update, reviews: DataFrame) -> None:
     """The table is rewritten only while it may hold repeats. After that it just grows."""
-    if _may_hold_repeats(update):
-        update.replace(REVIEWS, merge.append_reviews(update.read(REVIEWS), reviews, dedupe=True))
+    if may_hold_repeats(update):
+        distinct = merge.append_reviews(update.read(REVIEWS), reviews, dedupe=True)
+        update.replace(DISTINCT_REVIEWS, distinct)
     else:
-        current = update.lookup(REVIEWS, reviews.select("repo", "pr_number"))
-        update.add(REVIEWS, merge.unseen_reviews(current, reviews.distinct()))
+        current = update.joinable(DISTINCT_REVIEWS)
+        update.add(DISTINCT_REVIEWS, merge.new_distinct_reviews(current, reviews))
     record_distinct_reviews(update)
 
 
-def _may_hold_repeats(update: Update) -> bool:
+def may_hold_repeats(update: Update) -> bool:
     return update.before.facts.get(_DISTINCT_UP_TO) not in update.layers(REVIEWS)[-1:]
 
 
@@ -236,6 +242,25 @@ def record_distinct_reviews(update: Update) -> None:
     update.record(**{_DISTINCT_UP_TO: update.layers(REVIEWS)[-1]})
 
 
+def digest_of(batch: Batch, parts: Sequence[Part], state: Snapshot) -> DataFrame:
+    """What `parts` of a batch collected, and the headlines of the store after loading them."""
+    collected = (rows.where(in_parts(parts)) for rows in (batch.pull_requests(), batch.commits()))
+    return run_digest(*collected, state.pull_requests, state.commits, state.reviews)
+
+
+def _log_digest(update: Update, batch: Batch, part: Part) -> None:
+    after = update.state()
+    origin = {"run_at": part.run.at, "version": after.version, **vars(part.scope)}
+    labels = {name: F.lit(value) for name, value in origin.items()}
+    update.add(DIGESTS, digest_of(batch, [part], after).withColumns(labels))
+
+
+def logged_digests(state: Snapshot) -> DataFrame:
+    """The digests of all runs that were loaded with `digests`."""
+    has_log = DIGESTS.name in state.layers
+    return state.read(DIGESTS) if has_log else empty_table(state.spark, DIGESTS)
+
+
 def ingest(
     spark: SparkSession,
     landing: str,
@@ -243,16 +268,18 @@ def ingest(
     run: Run,
     dedupe_reviews: bool = False,
     strict: bool = False,
+    scope: Scope = EVERYTHING,
+    digests: bool = False,
 ) -> Snapshot:
     """Load one run into all four tables of the store, which is created if it does not exist.
 
     The run must have finished: it is loaded only once, so later responses would be lost.
     """
-    source = Landing(spark, landing)
+    source = Landing(spark, landing, scope)
     if not source.is_finished(run):
         raise UnfinishedRunError(f"{landing} has no marker for a run at {run.at.isoformat()}")
     target = Store(spark, store).create()
-    return load_runs(source, target, [run], dedupe_reviews=dedupe_reviews, strict=strict)
+    return load_runs(source, target, [run], STORE_TABLES, dedupe_reviews, strict, digests)
 
 
 def backfill(
@@ -261,16 +288,9 @@ def backfill(
     store: str,
     tables: Sequence[Table] = STORE_TABLES,
     dedupe_reviews: bool = False,
+    scope: Scope = EVERYTHING,
 ) -> Snapshot:
     """Load every finished run that `tables` lack, creating the store if it does not exist."""
-    source = Landing(spark, landing)
+    source = Landing(spark, landing, scope)
     runs = source.finished_runs()
     return load_runs(source, Store(spark, store).create(), runs, tables, dedupe_reviews)
-
-
-def digest(landing: Landing, state: Snapshot, runs: Sequence[Run]) -> DataFrame:
-    """The closing digest of `runs`, given the state of the store after loading them."""
-    batch = Batch(landing, runs)
-    return run_digest(
-        batch.pull_requests(), batch.commits(), state.pull_requests, state.commits, state.reviews
-    )

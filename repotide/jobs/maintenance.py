@@ -6,13 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from repotide.concurrency import concurrently
-from repotide.jobs.ingest import record_distinct_reviews
+from repotide.jobs.ingest import may_hold_repeats, record_distinct_reviews
 from repotide.operators import landing_audit, migration, store_audit
 from repotide.operators.combine import stack
 from repotide.operators.normalize import normalize_pull_requests
 from repotide.schemas import (
+    DIGESTS,
+    DISTINCT_REVIEWS,
     PAGE_TABLES,
     PULL_REQUESTS,
+    REJECTS,
     REVIEWS,
     STORE_TABLES,
     UNREADABLE_ROWS,
@@ -20,7 +23,7 @@ from repotide.schemas import (
 )
 from repotide.sources.landing import Landing
 from repotide.sources.pages import read_pull_requests
-from repotide.sources.scratch import write_and_read
+from repotide.sources.scratch import materialize, write_and_read
 from repotide.sources.store import Snapshot, Store, Update
 
 
@@ -45,23 +48,32 @@ def audit(state: Snapshot) -> DataFrame:
 
 
 def compact_reviews(store: Store) -> DataFrame:
-    """Rewrite the reviews without repeats, and read each repo's inflation from the new table."""
+    """Rewrite the reviews without repeats, and compare each repo's rows before and after."""
     update = store.update()
-    written = update.replace(REVIEWS, store_audit.review_copies(update.before.reviews))
+    copies = materialize(store_audit.review_copies(update.before.reviews), "review-copies")
+    written = update.replace(DISTINCT_REVIEWS, copies)
     record_distinct_reviews(update)
     update.commit()
-    return store_audit.review_inflation(written)
+    return store_audit.review_inflation(copies, written)
 
 
-def fold_changes(store: Store) -> Snapshot:
-    """Rewrite each upserted table that has pending changes as one folder, which reads fastest.
+def tidy(store: Store) -> Snapshot:
+    """Bucket the keyed tables as one folder each, and merge the small folders of the others.
 
     Loads do this by themselves once enough has changed. Doing it sooner pays before heavy querying.
     """
     update = store.update()
-    layered = [t for t in STORE_TABLES if t.upserted and len(update.before.paths(t.name)) > 1]
-    concurrently(store.spark, [partial(update.replace, t, update.read(t)) for t in layered])
-    return update.commit() if layered else update.before
+    distinct = not may_hold_repeats(update)
+    tables = [DISTINCT_REVIEWS if distinct and each == REVIEWS else each for each in STORE_TABLES]
+    steps = [
+        partial(update.compact if table.key else update.merge_layers, table)
+        for table in (*tables, REJECTS, DIGESTS)
+        if update.layers(table)
+    ]
+    concurrently(store.spark, steps)
+    if distinct:
+        record_distinct_reviews(update)
+    return update.before if update.state().layers == update.before.layers else update.commit()
 
 
 def upgrade_old_store(store: Store, old_tables: Mapping[Table, DataFrame]) -> Snapshot:
@@ -99,7 +111,7 @@ def _set_aside(update: Update, old_tables: Mapping[Table, DataFrame]) -> None:
 
 def quarantine(landing: Landing, path: str) -> DataFrame:
     """Write all that cannot be loaded, with raw text and reason, to the new folder `path`."""
-    responses = {kind: landing.read(kind) for kind in PAGE_TABLES}
+    responses = {kind: landing.read_with_files(kind) for kind in PAGE_TABLES}
     return write_and_read(landing_audit.rejects_with_text(responses), path)
 
 

@@ -4,14 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
-from repotide.operators import churn, heatmaps, lead_time, reports
-from repotide.operators.rendering import document, ordered_list, paged_document
-from repotide.sources.documents import write_report
-from repotide.sources.scratch import materialize
+from repotide.operators import churn, heatmaps, lead_time, rendering, report_shapes, reports
+from repotide.sources.documents import read_pages, write_report
 from repotide.sources.store import Snapshot, Store
 
 PANELS = ("cards", "weeks", "reviewers", "heatmap", "lead_times")
@@ -19,94 +17,52 @@ PANELS = ("cards", "weeks", "reviewers", "heatmap", "lead_times")
 
 @dataclass(frozen=True)
 class Report:
-    """How to compute a report's rows from a state and a time zone, and how to render them."""
+    """How to compute a report's rows from a state and a time zone, and their form in JSON."""
 
     name: str
     compute: Callable[[Snapshot, str], DataFrame]
-    render: Callable[[DataFrame], DataFrame]
+    shape: report_shapes.Shape
 
     def write(self, state: Snapshot, path: str, tz: str = "UTC") -> DataFrame:
-        """Write the report to the new folder `path`, and return the rows it was made from."""
-        rows = materialize(self.compute(state, tz), self.name)
-        write_report(self.render(rows), path)
-        return rows
-
-
-def _sections(label: str, **field_by_section: str) -> Column:
-    """An object with one list per section, in which the column `label` has its own field name."""
-    lists = (
-        ordered_list(F.col(label).alias(field), "count", where=F.col("section") == name).alias(name)
-        for name, field in field_by_section.items()
-    )
-    return F.struct(*lists)
-
-
-def _render_summary(rows: DataFrame) -> DataFrame:
-    return document(rows, F.max(F.struct(*reports.SUMMARY_FIGURES)))
-
-
-def _render_timeseries(rows: DataFrame) -> DataFrame:
-    return document(rows, _sections("label", weekly_commits="week", reviewer_activity="reviewer"))
-
-
-def _render_heatmap(rows: DataFrame) -> DataFrame:
-    return document(rows, ordered_list("dow", "hour", "count", by=["dow", "hour"]))
-
-
-def _render_distribution(rows: DataFrame) -> DataFrame:
-    return document(rows, ordered_list("bucket", "count"))
-
-
-def _render_turnaround(rows: DataFrame) -> DataFrame:
-    is_overall = F.col("scope") == "overall"
-    overall = rows.where(is_overall).select("avg_hours").scalar()
-    by_repo = ordered_list("repo", "avg_hours", by=["repo"])
-    shape = F.struct(overall.alias("avg_hours"), by_repo.alias("by_repo"))
-    return paged_document(rows.where(~is_overall), "repo", shape)
-
-
-def _render_churn(rows: DataFrame) -> DataFrame:
-    return paged_document(rows, "position", ordered_list("week", "additions", "deletions"))
-
-
-def _render_contributors(rows: DataFrame) -> DataFrame:
-    return document(rows, _sections("name", commits="author", prs="author", reviews="reviewer"))
+        """Write the report to the new folder `path`, and return the rows that it holds."""
+        write_report(rendering.pages(self.compute(state, tz), self.shape.fold()), path)
+        return self.shape.rows(read_pages(state.spark, path))
 
 
 SUMMARY = Report(
     "summary",
     lambda state, tz: reports.summary(state.pull_requests, state.commits),
-    _render_summary,
+    report_shapes.SUMMARY,
 )
 TIMESERIES = Report(
     "timeseries",
     lambda state, tz: reports.timeseries(state.commits, state.reviews),
-    _render_timeseries,
+    report_shapes.TIMESERIES,
 )
 HEATMAP = Report(
     "heatmap",
-    lambda state, tz: heatmaps.commit_heatmap(state.commits, tz),
-    _render_heatmap,
+    lambda state, tz: reports.in_cell_order(heatmaps.commit_heatmap(state.commits, tz)),
+    report_shapes.HEATMAP,
 )
 PR_DISTRIBUTION = Report(
     "pr-distribution",
     lambda state, tz: lead_time.lead_time_distribution(state.pull_requests),
-    _render_distribution,
+    report_shapes.PR_DISTRIBUTION,
 )
 REVIEW_TURNAROUND = Report(
     "review-turnaround",
     lambda state, tz: reports.review_turnaround(state.pull_requests, state.reviews),
-    _render_turnaround,
+    report_shapes.REVIEW_TURNAROUND,
 )
 CODE_CHURN = Report(
     "code-churn",
     lambda state, tz: churn.code_churn(state.weekly_code_stats),
-    _render_churn,
+    report_shapes.CODE_CHURN,
 )
 CONTRIBUTORS = Report(
     "contributors",
     lambda state, tz: reports.contributors(state.commits, state.pull_requests, state.reviews),
-    _render_contributors,
+    report_shapes.CONTRIBUTORS,
 )
 REPORTS = (
     SUMMARY,
@@ -123,35 +79,29 @@ def publish_reports(state: Snapshot, site: str, tz: str = "UTC") -> Snapshot:
     """Publish all reports on one state of the store as a new edition under `site`.
 
     The site is versioned like a store: its newest manifest names the folder of each report, and
-    appears only when all of them are written. Readers never mix two editions.
+    appears only when all of them are written. Readers never mix two editions. For just one owner or
+    repo, pass `state.within(scope)`.
     """
     edition = Store(state.spark, site).create(tables=()).update()
     writers = {report.name: partial(report.write, state, tz=tz) for report in REPORTS}
     concurrently(state.spark, [partial(edition.write, *named) for named in writers.items()])
-    edition.record(store=state.root, store_version=state.version, tz=tz)
+    edition.record(store=state.root, store_version=state.version, tz=tz, **vars(state.scope))
     return edition.commit()
 
 
 def published_pages(edition: Snapshot) -> DataFrame:
     """The JSON text of every page of every report in an edition, as readers get it."""
     folders = [folder for report in REPORTS for folder in edition.paths(report.name)]
-    place = F.col("_metadata.file_path"), r"/([^/]+)/[^/]+/page-(\d+)\.json$"
-    return edition.spark.read.text(folders).select(
-        F.regexp_extract(*place, 1).alias("report"),
-        F.regexp_extract(*place, 2).cast("int").alias("page"),
-        F.col("value").alias("json"),
-    )
+    report = F.regexp_extract("folder", "([^/]+)/[^/]+$", 1).alias("report")
+    return read_pages(edition.spark, *folders).select(report, "page", "json")
 
 
 def write_dashboard(state: Snapshot, path: str, tz: str = "UTC") -> DataFrame:
     """Write each panel to a new folder of its name under `path`, and return all their rows."""
-    marks = materialize(
-        reports.dashboard(state.pull_requests, state.commits, state.reviews, tz), "dashboard"
-    )
-
-    def write_panel(panel: str) -> None:
-        shape = ordered_list("label", "value", "weight")
-        write_report(document(marks.where(F.col("panel") == panel), shape), f"{path}/{panel}")
-
-    concurrently(state.spark, [partial(write_panel, panel) for panel in PANELS])
-    return marks.drop("position")
+    marks = reports.dashboard(state.pull_requests, state.commits, state.reviews, tz)
+    names = state.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(PANELS))).alias("name"))
+    marks, shape = marks.withColumnRenamed("panel", "name"), report_shapes.PANEL
+    write_report(rendering.pages(marks, shape.fold(), names), path)
+    pages = read_pages(state.spark, *(f"{path}/{panel}" for panel in PANELS))
+    named = pages.withColumn("panel", F.substring_index("folder", "/", -1))
+    return shape.rows(named, "panel").drop("position")

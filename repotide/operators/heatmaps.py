@@ -17,7 +17,7 @@ MIN_INTENSITY = 0.15
 INTENSITY_RANGE = 0.85
 
 
-def _day_and_hour() -> list[Column]:
+def day_and_hour() -> list[Column]:
     cell = F.col("cell")
     return [(cell / 24).cast("int").alias("dow"), (cell % 24).alias("hour")]
 
@@ -27,10 +27,16 @@ def cell_name() -> Column:
     return F.format_string("%s %02d:00", F.get(F.lit(list(DAY_NAMES)), "dow"), "hour")
 
 
-def commit_heatmap(commits: DataFrame, tz: str = "UTC") -> DataFrame:
-    """The count of every weekday and hour in zone `tz` that has commits."""
-    counts = commits.groupBy(hour_of_week("committed_at", tz).alias("cell")).count()
-    return counts.select(*_day_and_hour(), "count")
+def intensity(peak: Column) -> Column:
+    """The colour intensity of a cell's `count` in a grid whose busiest cell has `peak`."""
+    shade = MIN_INTENSITY + INTENSITY_RANGE * F.col("count") / peak
+    return F.when(F.col("count") > 0, shade).otherwise(EMPTY_INTENSITY)
+
+
+def commit_heatmap(commits: DataFrame, tz: str = "UTC", by: Sequence[str] = ()) -> DataFrame:
+    """The count of every weekday and hour in zone `tz` that has commits, `by` any further keys."""
+    counts = commits.groupBy(*by, hour_of_week("committed_at", tz).alias("cell")).count()
+    return counts.select(*by, *day_and_hour(), "count")
 
 
 def _full_grids(counts: DataFrame, key: str) -> DataFrame:
@@ -41,12 +47,10 @@ def _full_grids(counts: DataFrame, key: str) -> DataFrame:
     )
     cells = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
     count = F.coalesce(F.try_element_at("counts", "cell"), F.lit(0))
-    shade = MIN_INTENSITY + INTENSITY_RANGE * F.col("count") / F.col("peak")
-    intensity = F.when(F.col("count") > 0, shade).otherwise(EMPTY_INTENSITY)
     return (
         grids.withColumn("cell", F.explode(cells))
         .withColumn("count", count)
-        .select(key, *_day_and_hour(), "count", intensity.alias("intensity"))
+        .select(key, *day_and_hour(), "count", intensity(F.col("peak")).alias("intensity"))
     )
 
 

@@ -9,7 +9,15 @@ from repotide.functions.arithmetic import total
 from repotide.operators.combine import stack
 from repotide.operators.normalize import CHECKS, ORIGIN
 from repotide.schemas import CODE_FREQUENCY_PAGES, PULL_REQUESTS, WEEKLY_CODE_STATS, Table
-from repotide.sources.pages import RATE_LIMITED, is_record, page_entries, parse_pages
+from repotide.sources.pages import (
+    NO_CONTENT,
+    NOT_READY,
+    OK,
+    RATE_LIMITED,
+    is_record,
+    page_entries,
+    parse_pages,
+)
 
 _REQUEST = ("repo", "source", "pr_number", "page_no")
 
@@ -22,23 +30,26 @@ def rejected(checked: DataFrame, kind: Table, *extra: Column) -> DataFrame:
 
 
 def rejects_with_text(responses: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every bad response and incomplete record, with the `raw_text` of the one or the other."""
+    """Every bad response and incomplete record, with its `raw_text` and its response's `file`."""
     element = F.format_string("$[%d]", F.col("position") - 1)
     record_text = F.call_function("get_json_object", F.col("body"), element)
     raw_text = F.when(is_record(), record_text).otherwise(F.col("body")).alias("raw_text")
     return stack(
         *(
-            rejected(CHECKS[kind](page_entries(rows, kind)), kind, raw_text)
+            rejected(CHECKS[kind](page_entries(rows, kind)), kind, raw_text, F.col("file"))
             for kind, rows in responses.items()
         )
     )
 
 
 def _requests(responses: Mapping[Table, DataFrame]) -> DataFrame:
-    """What came of each request over all its tries. A repo's line counts are a single request."""
+    """What came of each request over all its tries. A repo's line counts are a single request.
+
+    A damaged line that no longer names its request is left to the quarantine.
+    """
     outcomes = stack(
         *(
-            parse_pages(rows, kind)
+            parse_pages(rows.dropna(subset=["run_at", "org", "repo_name"]), kind)
             .withColumns({"source": F.lit(kind.name), "records": F.array_size("records")})
             .drop("body")
             for kind, rows in responses.items()
@@ -51,6 +62,7 @@ def _requests(responses: Mapping[Table, DataFrame]) -> DataFrame:
         total("records").alias("records"),
         F.max("saved_at").alias("saved_at"),
         F.max_by("status", "response_id").alias("last_status"),
+        F.max_by(F.isnotnull("records"), "response_id").alias("last_was_good"),
     )
 
 
@@ -74,12 +86,26 @@ def collection_health(responses: Mapping[Table, DataFrame], markers: DataFrame)
 
 
 def requests_to_retry(responses: Mapping[Table, DataFrame]) -> DataFrame:
-    """The requests that got no good page in the last run that made them: a fetcher's to-do list.
+    """The requests that went unanswered in the last run that made them: a fetcher's to-do list.
 
-    `failed_runs` counts the runs since the request last succeeded.
+    A list is answered by any good page. Line counts need a triple, since the service gives `[]`
+    while it is still counting, or else status 204, its final word that the repo has nothing to
+    count. `failed_runs` counts the runs since the last answer, and `reason` describes the latest
+    try.
     """
-    same_request = Window.partitionBy(*_REQUEST)
-    last_success = F.max(F.when(F.col("good_pages") > 0, F.col("run_at"))).over(same_request)
+    status = F.col("last_status")
+    is_code_stats = F.col("source") == CODE_FREQUENCY_PAGES.name
+    counted = (F.col("records") > 0) | (status == NO_CONTENT)
+    answered = F.when(is_code_stats, counted).otherwise(F.col("good_pages") > 0)
+    last_success = F.max(F.when(answered, F.col("run_at"))).over(Window.partitionBy(*_REQUEST))
+    reason = (
+        F.when(status.isNull(), "damaged_line")
+        .when(status == NOT_READY, "not_ready")
+        .when(status == RATE_LIMITED, "rate_limited")
+        .when(status != OK, "bad_status")
+        .when(F.col("last_was_good"), "no_weeks")
+        .otherwise("bad_body")
+    )
     return (
         _requests(responses)
         .withColumn("last_success_at", last_success)
@@ -87,7 +113,8 @@ def requests_to_retry(responses: Mapping[Table, DataFrame]) -> DataFrame:
         .groupBy(*_REQUEST, "last_success_at")
         .agg(
             F.count("*").alias("failed_runs"),
-            F.max_by("last_status", "run_at").alias("last_status"),
+            F.max_by(status, "run_at").alias("last_status"),
+            F.max_by(reason, "run_at").alias("reason"),
         )
     )
 

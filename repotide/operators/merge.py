@@ -1,8 +1,8 @@
 """How collected records change the four stored tables. Each table has its own rule.
 
 A batch holds a table's columns plus `ARRIVAL`, which decides what is first and last; stored rows
-come before all of it. Each rule has two forms: one gives just the rows to write, and the other the
-whole merged table.
+come before all of it. Each rule has two forms. One gives just the rows to write, and is what a
+store uses. The other gives the whole merged table, for callers that keep their tables elsewhere.
 """
 
 from collections.abc import Sequence
@@ -69,9 +69,7 @@ def new_commits(current: DataFrame, batch: DataFrame) -> DataFrame:
     return first_commits(batch).join(current, "sha", "left_anti").select(*COMMITS.columns)
 
 
-def unseen_reviews(
-    current: DataFrame, batch: DataFrame, compared: Sequence[str] = ("reviewer", "state")
-) -> DataFrame:
+def unseen_reviews(current: DataFrame, batch: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The reviews that match no stored one in pull request, time and `compared`."""
     identity = ["repo", "pr_number", "second", *compared]
     known = current.withColumn("second", review_second()).select(*identity).distinct()
@@ -79,6 +77,18 @@ def unseen_reviews(
     return unseen.select(*REVIEWS.columns)
 
 
+def new_distinct_reviews(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each review that a table without repeats lacks, once.
+
+    Undated reviews are matched apart. That leaves a join on plain columns, which can use buckets.
+    """
+    # `distinct` would hash the columns in another order than the buckets do.
+    batch = batch.groupBy(*REVIEWS.columns).count().drop("count")
+    undated = F.isnull("submitted_at")
+    dated = batch.where(~undated).join(current, REVIEWS.columns, "left_anti")
+    return dated.unionByName(batch.where(undated).subtract(current.where(undated)))
+
+
 def weekly_stats_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The weeks that the batch adds or restates."""
     latest, counts = latest_weekly_stats(batch), ("additions", "deletions")

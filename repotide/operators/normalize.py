@@ -21,7 +21,8 @@ ORIGIN = ("response_id", "position", "run_at", "repo")
 
 
 def _check(raw: DataFrame, fields: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
-    fault = F.coalesce("fault", *(F.when(applies, reason) for reason, applies in faults.items()))
+    reasons = (F.when(is_record() & applies, reason) for reason, applies in faults.items())
+    fault = F.coalesce("fault", *reasons)
     return raw.withColumns(fields).withColumn("fault", fault).drop("record")
 
 

@@ -1,41 +1,42 @@
-"""Flat report rows as JSON text.
+"""Flat report rows as pages of JSON text, and back.
 
 A shape is an aggregate expression that folds rows into the struct or array to be written.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import ceil_div
-from repotide.operators.ordering import number_rows
+from repotide.operators.combine import stack
 
-# The most rows in one document of a report whose list grows with the data.
+# The most entries that any one list has on a page.
 PAGE_ROWS = 100_000
 
 
-def ordered_list(
-    *fields: Column | str, by: Sequence[str] = ("position",), where: Column | None = None
-) -> Column:
-    """The shape of a list of objects sorted `by` those columns; without rows it is empty."""
-    entry = F.struct(*by, F.struct(*fields).alias("item"))
-    return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["item"]
-
+def ordered_list(*fields: Column | str, where: Column | None = None) -> Column:
+    """The shape of a list of the rows that have a `position`; without any, it is empty."""
+    listed = F.isnotnull("position") if where is None else F.isnotnull("position") & where
+    entry = F.struct("position", F.struct(*fields).alias("item"))
+    return F.sort_array(F.collect_list(F.when(listed, entry)))["item"]
 
-def _text(shape: Column) -> Column:
-    return F.to_json(shape, {"ignoreNullFields": "false"}).alias("json")
 
+def pages(rows: DataFrame, shape: Column, reports: DataFrame | None = None) -> DataFrame:
+    """One row per `page`, from 1, with its number of listed `rows` and its `json` in that shape.
 
-def document(rows: DataFrame, shape: Column) -> DataFrame:
-    """A report of bounded size as one row of JSON."""
-    return rows.agg(_text(shape))
+    `reports` has one row per report, in the columns that tell them apart; by default there is just
+    one. Each gets a first page even if it has no rows.
+    """
+    reports = rows.sparkSession.range(0, 1, 1, 1).select() if reports is None else reports
+    page = F.coalesce(ceil_div("position", PAGE_ROWS), F.lit(1)).cast("int").alias("page")
+    text = F.to_json(shape, {"ignoreNullFields": "false"})
+    return (
+        stack(rows, reports)
+        .groupBy(*reports.columns, page)
+        .agg(F.count("position").alias("rows"), text.alias("json"))
+    )
 
 
-def paged_document(rows: DataFrame, by: str, shape: Column) -> DataFrame:
-    """A report of any size as ordered rows of JSON, each of that shape with part of the list."""
-    if rows.count() <= PAGE_ROWS:
-        return document(rows, shape)
-    numbered = number_rows(rows.select(F.struct("*").alias("row")), [f"row.{by}"])
-    pages = numbered.select(ceil_div("position", PAGE_ROWS).alias("page"), "row.*")
-    return pages.groupBy("page").agg(_text(shape)).orderBy("page").select("json")
+def positioned(entries: Column) -> Column:
+    """A list from the parsed document of a `page`, with each entry's `position` in the report."""
+    earlier = (F.col("page") - 1) * PAGE_ROWS
+    return F.transform(entries, lambda entry, at: entry.withField("position", earlier + at + 1))

@@ -1,14 +1,17 @@
-"""The composite reports as flat rows. `operators.rendering` gives them their JSON shape.
+"""The composite reports as flat rows. `operators.report_shapes` gives them their JSON form.
 
-Every list numbered here is a top list or has one row per week, so it is small at any data size.
+A list numbered by a window is a top list or has one row per week, so it is small at any data size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.durations import report_hours
+from repotide.functions.arithmetic import as_column
+from repotide.functions.durations import bucket_index, bucket_label, report_hours
+from repotide.functions.times import HOURS_PER_WEEK, hour_of_week, week_label, year_week
 from repotide.operators import heatmaps, lead_time, rankings, turnaround, volume
 from repotide.operators.combine import add_up, stack
+from repotide.operators.ordering import number_rows
 
 # How many names and weeks a run's digest lists.
 DIGEST_LENGTH = 3
@@ -33,11 +36,22 @@ def _series(name: str, weeks: DataFrame) -> DataFrame:
     return _section(name, weeks, "week", "week")
 
 
+def mean_lead_hours() -> Column:
+    """The mean lead time as shown, from a row's total `lead_seconds` and `merged_count`."""
+    return F.coalesce(report_hours(F.col("lead_seconds"), F.col("merged_count")), F.lit(0.0))
+
+
+def in_cell_order(cells: DataFrame) -> DataFrame:
+    """Give each `dow` and `hour` its `position` in the week."""
+    return cells.withColumn("position", F.col("dow") * 24 + F.col("hour") + 1)
+
+
 def summary(prs: DataFrame, commits: DataFrame) -> DataFrame:
     """One row: how many pull requests and commits there are, and the mean lead time."""
     totals = add_up([], volume.pull_request_tally(prs), volume.commit_count(commits))
-    hours = F.coalesce(report_hours(F.col("lead_seconds"), F.col("merged_count")), F.lit(0.0))
-    return totals.withColumn("avg_lead_time_hours", hours).select(*SUMMARY_FIGURES)
+    return totals.withColumn("avg_lead_time_hours", mean_lead_hours()).select(
+        F.lit(1).alias("position"), *SUMMARY_FIGURES
+    )
 
 
 def timeseries(commits: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -49,13 +63,9 @@ def timeseries(commits: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_turnaround(prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Mean hours to the first review: one row of scope 'overall' and one per repo."""
-    by_repo = turnaround.turnaround_by_repo(prs, reviews)
-    overall = turnaround.mean_of_repos(by_repo)
-    return stack(
-        overall.select(F.lit("overall").alias("scope"), F.lit("").alias("repo"), "avg_hours"),
-        by_repo.withColumn("scope", F.lit("repo")),
-    )
+    """Each repo's mean hours to the first review, its `position`, and the `overall` mean."""
+    by_repo = number_rows(turnaround.turnaround_by_repo(prs, reviews), ["repo"])
+    return by_repo.withColumn("overall", turnaround.mean_of_repos(by_repo).scalar())
 
 
 def contributors(commits: DataFrame, prs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def contributors(commits: DataFrame, prs: DataFrame, reviews: DataFrame) -> Data
         _ranking("commits", rankings.top_commit_authors(commits), "author"),
         _ranking("prs", rankings.top_pr_authors(prs), "author"),
         _ranking("reviews", rankings.top_human_reviewers(reviews), "reviewer"),
-    ).withColumnRenamed("label", "name")
+    )
 
 
 def run_digest(
@@ -94,34 +104,59 @@ def run_digest(
 def dashboard(prs: DataFrame, commits: DataFrame, reviews: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every mark that the dashboard draws, with its `position` in the drawing order of its panel.
 
-    `weight` is a slice's share in the reviewer chart and a cell's intensity in the heatmap.
+    `weight` is a slice's share in the reviewer chart and a cell's intensity in the heatmap. Each
+    table is scanned once: its totals count toward a `slot` in every panel that draws on it.
     """
-    figures = F.create_map(
-        *(part for name in SUMMARY_FIGURES for part in (F.lit(name), F.col(name).cast("double")))
+    week, cell = year_week("committed_at"), hour_of_week("committed_at", tz)
+    by_time = commits.groupBy(week.alias("week"), cell.alias("cell")).count()
+    seconds = lead_time.lead_seconds()
+    by_bucket = prs.groupBy(bucket_index(seconds).alias("bucket")).agg(
+        F.count("*").alias("count"),
+        F.count(seconds).alias("merged_count"),
+        F.sum(seconds).alias("lead_seconds"),
     )
-    cards = (
-        summary(prs, commits)
-        .select(F.posexplode(figures).alias("position", "label", "count"))
-        .withColumns({"section": F.lit("cards"), "position": F.col("position") + 1})
+    pr_card, commit_card, hours_card = (_slot("cards", F.lit(at)) for at in range(3))
+    blanks = prs.sparkSession.range(0, HOURS_PER_WEEK, 1, 1)
+    totals = add_up(
+        ["panel", "slot", "reviewer"],
+        _toward(by_time, commit_card, _slot("weeks", "week"), _slot("heatmap", "cell")),
+        _toward(by_bucket, pr_card, hours_card, _slot("lead_times", "bucket")),
+        _toward(rankings.top_reviewers(reviews), _slot("reviewers", -F.col("count"))),
+        _toward(blanks, pr_card, commit_card, hours_card, _slot("heatmap", "id")),
     )
-    slices = rankings.reviewer_share(reviews).withColumnRenamed("share", "weight")
-    buckets = lead_time.lead_time_distribution(prs).withColumnRenamed("bucket", "label")
-    cells = heatmaps.heatmap_intensity(commits, tz).select(
-        (F.col("dow") * 24 + F.col("hour") + 1).alias("position"),
-        heatmaps.cell_name().alias("label"),
-        "count",
-        F.col("intensity").alias("weight"),
+    return _marks(totals)
+
+
+def _slot(panel: str, slot: Column | str) -> Column:
+    return F.struct(F.lit(panel).alias("panel"), as_column(slot).cast("bigint").alias("slot"))
+
+
+def _toward(totals: DataFrame, *slots: Column) -> DataFrame:
+    placed = totals.select("*", F.inline(F.array(*slots)))
+    return placed.dropna(subset="slot").drop("week", "cell", "bucket", "id")
+
+
+def _marks(totals: DataFrame) -> DataFrame:
+    panel, count, in_panel = F.col("panel"), F.col("count"), Window.partitionBy("panel")
+    label = (
+        F.when(panel == "cards", F.get(F.lit(list(SUMMARY_FIGURES)), "cell"))
+        .when(panel == "weeks", week_label("cell"))
+        .when(panel == "heatmap", heatmaps.cell_name())
+        .when(panel == "lead_times", bucket_label("cell"))
+        .otherwise(F.col("reviewer"))
     )
-    return stack(
-        cards,
-        _series("weeks", volume.commits_per_week(commits)),
-        _ranking("reviewers", slices, "reviewer"),
-        buckets.withColumn("section", F.lit("lead_times")),
-        cells.withColumn("section", F.lit("heatmap")),
-    ).select(
-        F.col("section").alias("panel"),
-        "position",
-        "label",
-        F.col("count").cast("double").alias("value"),
-        "weight",
+    is_mean = (panel == "cards") & (label == "avg_lead_time_hours")
+    weight = F.when(panel == "reviewers", count / F.sum(count).over(in_panel)).when(
+        panel == "heatmap", heatmaps.intensity(F.max(count).over(in_panel))
+    )
+    return (
+        totals.withColumn("cell", F.col("slot").try_cast("int"))
+        .select("*", *heatmaps.day_and_hour())
+        .select(
+            panel,
+            F.row_number().over(in_panel.orderBy("slot", "reviewer")).alias("position"),
+            label.alias("label"),
+            F.when(is_mean, mean_lead_hours()).otherwise(count).alias("value"),
+            weight.alias("weight"),
+        )
     )

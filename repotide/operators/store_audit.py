@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.names import NO_AUTHOR
 from repotide.functions.times import FIRST_SUNDAY, WEEK
-from repotide.operators.combine import add_up
+from repotide.operators.combine import add_up, stack
 from repotide.operators.turnaround import PR_KEY
 from repotide.schemas import REVIEWS, Table
 
@@ -76,13 +76,14 @@ def review_copies(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(*REVIEWS.columns).agg(F.count("*").alias("copies"))
 
 
-def review_inflation(copies: DataFrame) -> DataFrame:
-    """Per repo, how far repeats had inflated the reviews that `review_copies` lists."""
+def review_inflation(copies: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Per repo, the reviews that `review_copies` counted against those that are left."""
     return (
-        copies.groupBy("repo")
+        stack(copies.select("repo", "copies"), compacted.select("repo", F.lit(1).alias("left")))
+        .groupBy("repo")
         .agg(
             F.sum("copies").alias("rows_before"),
-            F.count("*").alias("rows_after"),
+            F.count("left").alias("rows_after"),
             F.count_if(F.col("copies") > 1).alias("repeated_reviews"),
             F.max("copies").alias("max_copies"),
         )

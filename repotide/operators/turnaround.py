@@ -145,11 +145,15 @@ def turnaround_by_repo(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     return pr_turnaround(prs, reviews).groupBy("repo").agg(hours.alias("avg_hours"))
 
 
-def mean_of_repos(by_repo: DataFrame) -> DataFrame:
+def mean_of_shown_hours() -> Column:
     """The mean of per-repo `avg_hours` as shown, so that every repo weighs the same; 0 if none."""
     tenths = F.round(F.col("avg_hours") * 10).cast("bigint")
-    hours = nearest_div(F.sum(tenths), F.count("*")) / 10
-    return by_repo.agg(F.coalesce(hours, F.lit(0.0)).alias("avg_hours"))
+    return F.coalesce(nearest_div(F.sum(tenths), F.count("*")) / 10, F.lit(0.0))
+
+
+def mean_of_repos(by_repo: DataFrame) -> DataFrame:
+    """That mean over all repos, as one row."""
+    return by_repo.agg(mean_of_shown_hours().alias("avg_hours"))
 
 
 def turnaround_overall(prs: DataFrame, reviews: DataFrame) -> DataFrame:

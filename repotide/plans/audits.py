@@ -3,54 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.jobs import maintenance
-from repotide.operators import landing_audit, normalize, provenance
-from repotide.schemas import COLLECTION_RUNS, PAGE_TABLES
+from repotide.operators import landing_audit, normalize, provenance, reconcile
+from repotide.plans.inputs import landing_in, tables_in
+from repotide.schemas import COLLECTION_RUNS, COMMIT_PAGES, PAGE_TABLES, PULL_PAGES
 from repotide.sources import pages
-from repotide.sources.landing import Landing
 from repotide.sources.scratch import new_folder
-from repotide.sources.store import open_tables
 
 
 def quarantine_landed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine each response or record that cannot be loaded, and list it with its reason."""
-    rejects = maintenance.quarantine(Landing(spark, folder), new_folder(spark, "quarantine"))
-    return rejects.drop("raw_text")
+    rejects = maintenance.quarantine(landing_in(spark, folder), new_folder(spark, "quarantine"))
+    return rejects.drop("raw_text", "file")
 
 
 def collection_health(spark: SparkSession, folder: str) -> DataFrame:
     """What the fetcher got and lost in each run and repo, so that gaps can be collected again."""
-    landing = Landing(spark, folder)
+    landing = landing_in(spark, folder)
     responses = {kind: landing.read(kind) for kind in PAGE_TABLES}
     return landing_audit.collection_health(responses, landing.read(COLLECTION_RUNS))
 
 
 def requests_to_retry(spark: SparkSession, folder: str) -> DataFrame:
     """The requests whose latest tries all failed, and for how many runs they have been failing."""
-    landing = Landing(spark, folder)
+    landing = landing_in(spark, folder)
     return landing_audit.requests_to_retry({kind: landing.read(kind) for kind in PAGE_TABLES})
 
 
 def pull_request_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the versions of each pull request that the upsert overwrites."""
     path = new_folder(spark, "pull-request-history")
-    return maintenance.write_pull_request_history(Landing(spark, folder), path)
+    return maintenance.write_pull_request_history(landing_in(spark, folder), path)
 
 
 def code_stats_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly line counts that a later run changed, which is why past churn figures move."""
-    landing = Landing(spark, folder)
+    landing = landing_in(spark, folder)
     raw = pages.read_code_frequency(landing, landing.finished_runs())
     return landing_audit.code_stats_restatements(
-        normalize.normalize_code_frequency(raw), open_tables(spark, folder).weekly_code_stats
+        normalize.normalize_code_frequency(raw), tables_in(spark, folder).weekly_code_stats
     )
 
 
 def commits_credited_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the commits that a repo lists count for another, because a sha counts once."""
-    records = normalize.normalize_commits(pages.read_commits(Landing(spark, folder)))
-    return provenance.commits_credited_elsewhere(records, open_tables(spark, folder).commits)
+    records = normalize.normalize_commits(pages.read_commits(landing_in(spark, folder)))
+    return provenance.commits_credited_elsewhere(records, tables_in(spark, folder).commits)
+
+
+def reconcile_store_with_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the store lacks, that the service no longer lists, or whose values have drifted."""
+    landing, state = landing_in(spark, folder), tables_in(spark, folder)
+    runs = landing.finished_runs()
+    prs = reconcile.pull_request_findings(state.pull_requests, landing.read(PULL_PAGES, runs), runs)
+    commits = reconcile.commit_findings(state.commits, landing.read(COMMIT_PAGES, runs), runs)
+    return prs.unionByName(commits)
 
 
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Fail on repeated keys and missing values; else count the rows that distort each repo."""
-    return maintenance.audit(open_tables(spark, folder))
+    return maintenance.audit(tables_in(spark, folder))

@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.models import bots, forecast, outcomes, recommender, rhythms
+from repotide.plans.inputs import tables_in
 from repotide.sources.scratch import new_folder
-from repotide.sources.store import open_tables
 
 # Unless told otherwise, models learn from the time before these instants and apply from them on.
 SPLIT_AT = datetime(2025, 7, 1, tzinfo=UTC)
@@ -15,13 +15,13 @@ FORECAST_ORIGIN = datetime(2025, 11, 3, tzinfo=UTC)
 
 def predict_merge(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """How likely each newly opened pull request is to be merged."""
-    prs = open_tables(spark, folder).pull_requests
+    prs = tables_in(spark, folder).pull_requests
     return outcomes.predict_merge(prs, new_folder(spark, "merge-model"), split_at)
 
 
 def predict_lead_time(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """How long each newly opened pull request will take to merge."""
-    prs = open_tables(spark, folder).pull_requests
+    prs = tables_in(spark, folder).pull_requests
     return outcomes.predict_lead_time(prs, new_folder(spark, "lead-time-model"), split_at)
 
 
@@ -29,7 +29,7 @@ def recommend_reviewers(
     spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT
 ) -> DataFrame:
     """Up to three people to ask for a review of each new pull request."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return recommender.recommend_reviewers(tables.pull_requests, tables.reviews, split_at)
 
 
@@ -37,16 +37,16 @@ def forecast_weekly_commits(
     spark: SparkSession, folder: str, origin: datetime = FORECAST_ORIGIN
 ) -> DataFrame:
     """Each repo's commits in the next four weeks, forecast beside actual."""
-    return forecast.forecast_weekly_commits(open_tables(spark, folder).commits, origin)
+    return forecast.forecast_weekly_commits(tables_in(spark, folder).commits, origin)
 
 
 def cluster_work_rhythms(spark: SparkSession, folder: str) -> DataFrame:
     """Commit authors grouped by the hours at which they work."""
-    commits = open_tables(spark, folder).commits
+    commits = tables_in(spark, folder).commits
     return rhythms.cluster_work_rhythms(commits, new_folder(spark, "work-rhythms"))
 
 
 def detect_untagged_bots(spark: SparkSession, folder: str) -> DataFrame:
     """How much each reviewing account behaves like a bot, whatever its name says."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return bots.detect_untagged_bots(tables.pull_requests, tables.reviews)

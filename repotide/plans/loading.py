@@ -8,7 +8,9 @@ from repotide.operators import migration
 from repotide.operators.combine import stack
 from repotide.operators.normalize import with_review_count
 from repotide.operators.volume import store_totals
+from repotide.plans.inputs import landing_in, tables_in
 from repotide.schemas import (
+    COLLECTION_RUNS,
     COMMITS,
     OLD_PULL_REQUESTS,
     OLD_REVIEWS,
@@ -17,16 +19,17 @@ from repotide.schemas import (
     WEEKLY_CODE_STATS,
     Table,
 )
-from repotide.sources.landing import Landing
-from repotide.sources.scratch import new_folder
-from repotide.sources.store import Snapshot, Store, open_tables
+from repotide.sources.scratch import Workspace, new_folder
+from repotide.sources.store import Snapshot, Store
+from repotide.sources.streams import replay_stream
 from repotide.streaming.refresh import AS_MARKED, ingest_incremental
 
 _TIMES = ("happened_at", "merged_at")
+_DIGEST = ("section", "position", "label", "value")
 
 
 def _working_store(spark: SparkSession, folder: str) -> Store:
-    return Store(spark, new_folder(spark, "store")).create(seed=open_tables(spark, folder))
+    return Store(spark, new_folder(spark, "store")).create(seed=tables_in(spark, folder))
 
 
 def _old_tables(tables: Snapshot) -> dict[Table, DataFrame]:
@@ -51,18 +54,20 @@ def _labelled(table: Table, rows: DataFrame, **renamed: str) -> DataFrame:
 def collect_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the earliest finished run as one update, and total the resulting tables per repo."""
     store = _working_store(spark, folder)
-    for run in Landing(spark, folder).finished_runs()[:1]:
+    for run in landing_in(spark, folder).finished_runs()[:1]:
         ingest.ingest(spark, folder, store.root, run)
     return _totals(store.snapshot())
 
 
 def collect_run_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the earliest finished run, and close it with the digest of the updated store."""
-    landing = Landing(spark, folder)
+    landing = landing_in(spark, folder)
     runs = landing.finished_runs()[:1]
+    if not runs:
+        return ingest.digest_of(ingest.Batch(landing, []), [], tables_in(spark, folder))
     tables = (PULL_REQUESTS, COMMITS, REVIEWS)
-    state = ingest.load_runs(landing, _working_store(spark, folder), runs, tables)
-    return ingest.digest(landing, state, runs)
+    state = ingest.load_runs(landing, _working_store(spark, folder), runs, tables, digests=True)
+    return ingest.logged_digests(state).select(*_DIGEST)
 
 
 def collect_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +76,17 @@ def collect_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return _totals(ingest_incremental(spark, folder, store.root, progress, AS_MARKED))
 
 
+def refresh_with_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled refresh as the markers trickle in, and return the digest of every run."""
+    store, progress = _working_store(spark, folder), new_folder(spark, "progress")
+    with Workspace(spark, "markers") as work:
+        markers = replay_stream(tables_in(spark, folder), COLLECTION_RUNS, 3, work)
+        state = ingest_incremental(
+            spark, folder, store.root, progress, AS_MARKED, digests=True, markers=markers
+        )
+    return ingest.logged_digests(state).select("run_at", *_DIGEST)
+
+
 def rebuild_store_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill an empty store from every finished run, and list the rows of all four tables."""
     state = ingest.backfill(spark, folder, new_folder(spark, "store"))
@@ -127,7 +143,7 @@ def compact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the older store in the current schemas, and show what became of each of its rows."""
-    old = _old_tables(open_tables(spark, folder))
+    old = _old_tables(tables_in(spark, folder))
     maintenance.upgrade_old_store(Store(spark, new_folder(spark, "store")).create(), old)
 
     prs, reviews = (migration.upgraded_rows(rows, table) for table, rows in old.items())
@@ -143,7 +159,7 @@ def upgrade_old_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_old_store(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the older store into the current one, and show where each pull request came from."""
-    before = open_tables(spark, folder)
+    before = tables_in(spark, folder)
     old = _old_tables(before)
     after = maintenance.merge_old_store(_working_store(spark, folder), old)
     older = migration.upgraded_rows(old[PULL_REQUESTS], PULL_REQUESTS)

@@ -3,161 +3,160 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.operators import churn, heatmaps, lead_time, normalize, rankings, turnaround, volume
-from repotide.sources.landing import Landing
-from repotide.sources.store import open_tables
+from repotide.plans.inputs import landing_in, tables_in
 
 VIEWER_ZONES = ("Asia/Tokyo", "Asia/Kolkata", "America/New_York")
 
 
 def pr_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of pull requests, merged or not."""
-    return volume.pr_count(open_tables(spark, folder).pull_requests)
+    return volume.pr_count(tables_in(spark, folder).pull_requests)
 
 
 def commit_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of commits."""
-    return volume.commit_count(open_tables(spark, folder).commits)
+    return volume.commit_count(tables_in(spark, folder).commits)
 
 
 def weekly_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Commits per week, oldest first."""
-    return volume.weekly_commits(open_tables(spark, folder).commits)
+    return volume.weekly_commits(tables_in(spark, folder).commits)
 
 
 def latest_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """The last three weeks that have commits."""
-    return volume.latest_weeks(open_tables(spark, folder).commits)
+    return volume.latest_weeks(tables_in(spark, folder).commits)
 
 
 def recent_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The pull requests created since 90 days before the latest finished run."""
-    prs, run = open_tables(spark, folder).pull_requests, Landing(spark, folder).latest_run()
+    prs, run = tables_in(spark, folder).pull_requests, landing_in(spark, folder).latest_run()
     return normalize.recent_pull_requests(prs, run.at) if run else prs.limit(0)
 
 
 def recent_commits(spark: SparkSession, folder: str) -> DataFrame:
     """The commits dated since 90 days before the latest finished run."""
-    commits, run = open_tables(spark, folder).commits, Landing(spark, folder).latest_run()
+    commits, run = tables_in(spark, folder).commits, landing_in(spark, folder).latest_run()
     return normalize.recent_commits(commits, run.at) if run else commits.limit(0)
 
 
 def pr_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """The lead time and bucket of every merged pull request."""
-    return lead_time.pr_lead_times(open_tables(spark, folder).pull_requests)
+    return lead_time.pr_lead_times(tables_in(spark, folder).pull_requests)
 
 
 def avg_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """The mean hours from creation to merge."""
-    return lead_time.avg_lead_time(open_tables(spark, folder).pull_requests)
+    return lead_time.avg_lead_time(tables_in(spark, folder).pull_requests)
 
 
 def lead_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Merged pull requests per lead-time bucket."""
-    return lead_time.lead_time_distribution(open_tables(spark, folder).pull_requests)
+    return lead_time.lead_time_distribution(tables_in(spark, folder).pull_requests)
 
 
 def human_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews that do not come from a bot."""
-    return turnaround.human_reviews(open_tables(spark, folder).reviews)
+    return turnaround.human_reviews(tables_in(spark, folder).reviews)
 
 
 def reviews_for_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews whose pull request is stored."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return normalize.reviews_for_pull_requests(tables.reviews, tables.pull_requests)
 
 
 def with_review_count(spark: SparkSession, folder: str) -> DataFrame:
     """The pull requests with `review_count` recounted from the stored reviews."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return normalize.with_review_count(tables.pull_requests, tables.reviews)
 
 
 def qualifying_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews that count toward turnaround."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.qualifying_reviews(tables.reviews, tables.pull_requests)
 
 
 def first_review(spark: SparkSession, folder: str) -> DataFrame:
     """The time of each pull request's first qualifying review."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.first_review(tables.reviews, tables.pull_requests)
 
 
 def pr_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """The wait for the first qualifying review, wherever it is known."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.pr_turnaround(tables.pull_requests, tables.reviews)
 
 
 def turnaround_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's mean hours to the first qualifying review."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.turnaround_by_repo(tables.pull_requests, tables.reviews)
 
 
 def turnaround_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of all repos' turnarounds, with every repo weighing the same."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.turnaround_overall(tables.pull_requests, tables.reviews)
 
 
 def code_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and deleted per week over all repos."""
-    return churn.code_churn(open_tables(spark, folder).weekly_code_stats)
+    return churn.code_churn(tables_in(spark, folder).weekly_code_stats)
 
 
 def ordered_weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every repo's weekly line counts in time order."""
-    return churn.ordered_weekly_stats(open_tables(spark, folder).weekly_code_stats)
+    return churn.ordered_weekly_stats(tables_in(spark, folder).weekly_code_stats)
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Everyone who reviewed, ranked by review rows, beside their count without repeats."""
-    return rankings.reviewer_activity(open_tables(spark, folder).reviews)
+    return rankings.reviewer_activity(tables_in(spark, folder).reviews)
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten names with most review rows, bots included."""
-    return rankings.top_reviewers(open_tables(spark, folder).reviews)
+    return rankings.top_reviewers(tables_in(spark, folder).reviews)
 
 
 def top_human_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty names with most review rows, without bots."""
-    return rankings.top_human_reviewers(open_tables(spark, folder).reviews)
+    return rankings.top_human_reviewers(tables_in(spark, folder).reviews)
 
 
 def top_commit_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty names with most commits."""
-    return rankings.top_commit_authors(open_tables(spark, folder).commits)
+    return rankings.top_commit_authors(tables_in(spark, folder).commits)
 
 
 def top_pr_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty logins with most pull requests."""
-    return rankings.top_pr_authors(open_tables(spark, folder).pull_requests)
+    return rankings.top_pr_authors(tables_in(spark, folder).pull_requests)
 
 
 def reviewer_share(spark: SparkSession, folder: str) -> DataFrame:
     """The ten names with most review rows, as shares of their joint total."""
-    return rankings.reviewer_share(open_tables(spark, folder).reviews)
+    return rankings.reviewer_share(tables_in(spark, folder).reviews)
 
 
 def commit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Commits per UTC weekday and hour, without empty cells."""
-    return heatmaps.commit_heatmap(open_tables(spark, folder).commits)
+    return heatmaps.commit_heatmap(tables_in(spark, folder).commits)
 
 
 def heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
     """All 168 UTC cells with their tooltips."""
-    return heatmaps.heatmap_grid(open_tables(spark, folder).commits)
+    return heatmaps.heatmap_grid(tables_in(spark, folder).commits)
 
 
 def heatmap_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """All 168 UTC cells with their colour intensity."""
-    return heatmaps.heatmap_intensity(open_tables(spark, folder).commits)
+    return heatmaps.heatmap_intensity(tables_in(spark, folder).commits)
 
 
 def heatmap_grid_local_time(spark: SparkSession, folder: str) -> DataFrame:
     """The whole heatmap as viewers in Tokyo, Kolkata and New York see it."""
-    return heatmaps.heatmap_grid_local_time(open_tables(spark, folder).commits, VIEWER_ZONES)
+    return heatmaps.heatmap_grid_local_time(tables_in(spark, folder).commits, VIEWER_ZONES)

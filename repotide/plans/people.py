@@ -3,53 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.operators import network, normalize, people, provenance, sketches
-from repotide.sources.landing import Landing
+from repotide.plans.inputs import landing_in, tables_in
 from repotide.sources.pages import read_commits
-from repotide.sources.store import open_tables
 
 
 def contributor_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per login: pull requests, reviews, repos and time active."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return people.contributor_profiles(tables.pull_requests, tables.reviews)
 
 
 def contributor_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner, how many of a month's new commit authors are still there in later months."""
-    return people.contributor_retention_cohorts(open_tables(spark, folder).commits)
+    return people.contributor_retention_cohorts(tables_in(spark, folder).commits)
 
 
 def newcomer_experience(spark: SparkSession, folder: str) -> DataFrame:
     """How each repo treats a person's first pull request, beside their later ones."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return people.newcomer_experience(tables.pull_requests, tables.reviews)
 
 
 def commit_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's active days, longest streak and longest break."""
-    return people.commit_streaks(open_tables(spark, folder).commits)
+    return people.commit_streaks(tables_in(spark, folder).commits)
 
 
 def bot_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's activity comes from bots."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return people.bot_share_monthly(tables.pull_requests, tables.commits, tables.reviews)
 
 
 def contributor_identities(spark: SparkSession, folder: str) -> DataFrame:
     """The names, emails and logins under which one person commits, linked together."""
-    checked = normalize.check_commits(read_commits(Landing(spark, folder)))
+    checked = normalize.check_commits(read_commits(landing_in(spark, folder)))
     return provenance.contributor_identities(normalize.complete(checked))
 
 
 def approx_active_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct commit authors over the trailing 1, 30 and 90 days."""
-    return sketches.approx_active_contributors(open_tables(spark, folder).commits)
+    return sketches.approx_active_contributors(tables_in(spark, folder).commits)
 
 
 def approx_dominant_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts behind at least 0.5% of all commits, pull requests or reviews."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return sketches.approx_dominant_contributors(
         tables.commits, tables.pull_requests, tables.reviews
     )
@@ -57,23 +56,23 @@ def approx_dominant_contributors(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Who reviews whose work, with dependence and reciprocity."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return network.review_pairs(tables.pull_requests, tables.reviews)
 
 
 def reviewer_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """People ranked by PageRank, so that reviewing influential people counts for more."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return network.reviewer_influence_rank(tables.pull_requests, tables.reviews)
 
 
 def review_network_cores(spark: SparkSession, folder: str) -> DataFrame:
     """How deep each person sits in the review network, which tells maintainers from visitors."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return network.review_network_cores(tables.pull_requests, tables.reviews)
 
 
 def review_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The working teams: groups of people who mostly review each other."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return network.review_communities(tables.pull_requests, tables.reviews)

@@ -1,15 +1,15 @@
-"""The published reports. Each query writes its JSON and returns the rows behind it."""
+"""The published reports. Each query writes its JSON and returns the rows read back from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.jobs import publish
+from repotide.jobs import publish, publish_owners
 from repotide.operators import churn
+from repotide.plans.inputs import tables_in
 from repotide.sources.scratch import new_folder
-from repotide.sources.store import open_tables
 
 
 def _write(report: publish.Report, spark: SparkSession, folder: str) -> DataFrame:
-    return report.write(open_tables(spark, folder), new_folder(spark, f"report-{report.name}"))
+    return report.write(tables_in(spark, folder), new_folder(spark, f"report-{report.name}"))
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,40 +19,49 @@ def report_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_timeseries(spark: SparkSession, folder: str) -> DataFrame:
     """Commits per week, and the ten names with most reviews."""
-    return _write(publish.TIMESERIES, spark, folder)
+    return _write(publish.TIMESERIES, spark, folder).select("section", "position", "label", "count")
 
 
 def report_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Commits by UTC weekday and hour."""
-    return _write(publish.HEATMAP, spark, folder)
+    return _write(publish.HEATMAP, spark, folder).drop("position")
 
 
 def report_pr_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Merged pull requests in six buckets of lead time."""
-    return _write(publish.PR_DISTRIBUTION, spark, folder)
+    return _write(publish.PR_DISTRIBUTION, spark, folder).select("bucket", "position", "count")
 
 
 def report_review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hours from opening to the first real review, per repo and overall."""
-    return _write(publish.REVIEW_TURNAROUND, spark, folder)
+    return _write(publish.REVIEW_TURNAROUND, spark, folder).drop("position")
 
 
 def report_code_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and deleted per week over all repos."""
-    return _write(publish.CODE_CHURN, spark, folder)
+    weeks = _write(publish.CODE_CHURN, spark, folder)
+    return weeks.select("position", "week", "additions", "deletions")
 
 
 def report_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The top twenty by commits, by pull requests and by human reviews."""
-    return _write(publish.CONTRIBUTORS, spark, folder)
+    names = _write(publish.CONTRIBUTORS, spark, folder).withColumnRenamed("label", "name")
+    return names.select("section", "position", "name", "count")
+
+
+def publish_owner_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every owner's own seven reports, and list the figures in the published JSON."""
+    site = new_folder(spark, "owner-site")
+    edition = publish_owners.publish_owner_reports(tables_in(spark, folder), site)
+    return publish_owners.owner_figures(publish_owners.owner_pages(edition))
 
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that the dashboard draws, chart-ready, from one state of the store."""
-    return publish.write_dashboard(open_tables(spark, folder), new_folder(spark, "dashboard"))
+    return publish.write_dashboard(tables_in(spark, folder), new_folder(spark, "dashboard"))
 
 
 def export_ordered_weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Export all weekly line counts as files in one total time order, and number them."""
-    stats = open_tables(spark, folder).weekly_code_stats
+    stats = tables_in(spark, folder).weekly_code_stats
     return churn.export_ordered_weekly_stats(stats, new_folder(spark, "weekly-stats"))

@@ -14,14 +14,13 @@ from repotide.operators import (
     rolling,
     similarity,
 )
-from repotide.sources.landing import Landing
+from repotide.plans.inputs import landing_in, tables_in
 from repotide.sources.pages import read_commits
-from repotide.sources.store import open_tables
 
 
 def repo_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of all reports, side by side for every repo."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return repos.repo_scorecard(
         tables.pull_requests, tables.commits, tables.reviews, tables.weekly_code_stats
     )
@@ -29,36 +28,36 @@ def repo_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def repo_top_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The three top-twenty lists of every repo, with each person's share."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return rankings.repo_top_contributors(tables.commits, tables.pull_requests, tables.reviews)
 
 
 def repo_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free weekly series of each repo's events, with a four-week commit trend."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return repos.repo_weekly_activity(tables.pull_requests, tables.commits, tables.reviews)
 
 
 def owner_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per owner and month, with subtotals and a grand total."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return repos.owner_monthly_rollup(tables.pull_requests, tables.commits)
 
 
 def repo_heatmap_grids(spark: SparkSession, folder: str) -> DataFrame:
     """The whole commit heatmap of every repo, scaled to its own busiest hour."""
-    return heatmaps.repo_heatmap_grids(open_tables(spark, folder).commits)
+    return heatmaps.repo_heatmap_grids(tables_in(spark, folder).commits)
 
 
 def repo_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's last 30 days beside the 30 before, ranked by the gain in commits."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return repos.repo_period_comparison(tables.pull_requests, tables.commits)
 
 
 def recent_activity_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     """What lies inside the 30-day and the 90-day lookback of the latest finished run."""
-    tables, run = open_tables(spark, folder), Landing(spark, folder).latest_run()
+    tables, run = tables_in(spark, folder), landing_in(spark, folder).latest_run()
     return repos.recent_activity_by_repo(
         tables.pull_requests, tables.commits, tables.reviews, as_of=run.at if run else None
     )
@@ -66,51 +65,52 @@ def recent_activity_by_repo(spark: SparkSession, folder: str) -> DataFrame:
 
 def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
     """How few people account for half of each repo's commits."""
-    return repos.repo_bus_factor(open_tables(spark, folder).commits)
+    return repos.repo_bus_factor(tables_in(spark, folder).commits)
 
 
 def codebase_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The running and peak size of each repo's code."""
-    return churn.codebase_growth(open_tables(spark, folder).weekly_code_stats)
+    return churn.codebase_growth(tables_in(spark, folder).weekly_code_stats)
 
 
 def churn_per_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's weekly churn beside the commits of that week."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return churn.churn_per_commit(tables.weekly_code_stats, tables.commits)
 
 
 def churn_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks with ten times a repo's usual churn, such as bulk imports."""
-    return churn.churn_spikes(open_tables(spark, folder).weekly_code_stats)
+    return churn.churn_spikes(tables_in(spark, folder).weekly_code_stats)
 
 
 def lead_time_profile_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lead-time percentiles and bucket counts for every repo."""
-    return lead_time.lead_time_profile_by_repo(open_tables(spark, folder).pull_requests)
+    return lead_time.lead_time_profile_by_repo(tables_in(spark, folder).pull_requests)
 
 
 def rolling_lead_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's mean and median lead time over a moving 30 days."""
-    return rolling.rolling_lead_time_trend(open_tables(spark, folder).pull_requests)
+    return rolling.rolling_lead_time_trend(tables_in(spark, folder).pull_requests)
 
 
 def merge_progress_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each repo's pull requests merged within n days, counting unmerged ones too."""
-    return lead_time.merge_progress_curve(open_tables(spark, folder).pull_requests)
+    return lead_time.merge_progress_curve(tables_in(spark, folder).pull_requests)
 
 
 def lookback_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
     """The slow merges that a lookback of 30 or 90 days misses, and how that skews lead time."""
-    return lead_time.lookback_blind_spots(open_tables(spark, folder).pull_requests)
+    return lead_time.lookback_blind_spots(tables_in(spark, folder).pull_requests)
 
 
 def similar_repos_by_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of repos that are worked on by largely the same people."""
-    return similarity.similar_repos_by_contributors(open_tables(spark, folder).commits)
+    return similarity.similar_repos_by_contributors(tables_in(spark, folder).commits)
 
 
 def fork_families(spark: SparkSession, folder: str) -> DataFrame:
     """Families of forks and mirrors, found by the commits they share."""
-    listed = normalize.check_commits(read_commits(Landing(spark, folder))).where(F.isnotnull("sha"))
-    return provenance.fork_families(listed, open_tables(spark, folder).commits)
+    entries = normalize.check_commits(read_commits(landing_in(spark, folder)))
+    listed = entries.where(F.isnotnull("sha"))
+    return provenance.fork_families(listed, tables_in(spark, folder).commits)

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.operators import normalize
+from repotide.plans.inputs import landing_in
 from repotide.sources import pages
-from repotide.sources.landing import Landing
 
 
 def read_pull_request_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every pull request record of every good page, marked as complete or not."""
-    return normalize.normalize_pull_requests(pages.read_pull_requests(Landing(spark, folder)))
+    return normalize.normalize_pull_requests(pages.read_pull_requests(landing_in(spark, folder)))
 
 
 def read_review_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every review record without an explicit null, with defaults for absent fields."""
-    return normalize.normalize_reviews(pages.read_reviews(Landing(spark, folder)))
+    return normalize.normalize_reviews(pages.read_reviews(landing_in(spark, folder)))
 
 
 def read_commit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every commit record that has a sha, an author name and a readable date."""
-    return normalize.normalize_commits(pages.read_commits(Landing(spark, folder)))
+    return normalize.normalize_commits(pages.read_commits(landing_in(spark, folder)))
 
 
 def read_code_frequency_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every weekly line count of every response that was ready."""
-    return normalize.normalize_code_frequency(pages.read_code_frequency(Landing(spark, folder)))
+    return normalize.normalize_code_frequency(pages.read_code_frequency(landing_in(spark, folder)))

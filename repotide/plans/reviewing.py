@@ -3,53 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.operators import review_flow, sketches, turnaround
-from repotide.sources.landing import Landing
-from repotide.sources.store import open_tables
+from repotide.plans.inputs import landing_in, tables_in
 
 
 def review_qualification(spark: SparkSession, folder: str) -> DataFrame:
     """Every review, marked as counting toward turnaround or with the reason why it does not."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.review_qualification(tables.reviews, tables.pull_requests)
 
 
 def pr_first_review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """The first real review of each pull request, and how long it took to come."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return turnaround.pr_first_review_turnaround(tables.pull_requests, tables.reviews)
 
 
 def pr_cycle_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Each lead time split into waiting for review, being reviewed and waiting for the merge."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return review_flow.pr_cycle_stages(tables.pull_requests, tables.reviews)
 
 
 def review_coverage_at_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Per repo, the merges with approval, over an objection and without review."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return review_flow.review_coverage_at_merge(tables.pull_requests, tables.reviews)
 
 
 def review_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """How many pull requests awaited a first review in each repo at the start of each day."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return review_flow.review_backlog_daily(tables.pull_requests, tables.reviews)
 
 
 def stale_unmerged_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Unmerged pull requests that the latest run no longer refreshes, with their last review."""
-    tables, run = open_tables(spark, folder), Landing(spark, folder).latest_run()
+    tables, run = tables_in(spark, folder), landing_in(spark, folder).latest_run()
     return review_flow.stale_unmerged_pull_requests(tables.pull_requests, tables.reviews, run)
 
 
 def reviewer_responsiveness(spark: SparkSession, folder: str) -> DataFrame:
     """How many pull requests each reviewer handles, how fast, and how often as the first."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return review_flow.reviewer_responsiveness(tables.pull_requests, tables.reviews)
 
 
 def approx_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of lead time and turnaround over all repos, by month and overall."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     return sketches.approx_duration_percentiles(tables.pull_requests, tables.reviews)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.sources.landing import Landing
+from repotide.plans.inputs import landing_in, tables_in
 from repotide.sources.scratch import new_folder
-from repotide.sources.store import open_tables
 from repotide.streaming.landed import CodeChurn, PullRequestState, WeeklyCommits
 from repotide.streaming.leaderboard import ReviewerLeaderboard
 from repotide.streaming.sessions import CommitSessions
@@ -15,19 +14,19 @@ from repotide.streaming.waiting import OverdueReviewAlerts, ReviewTurnaround
 def stream_pull_request_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of every pull request, from responses that land in any order."""
     view = PullRequestState(spark, new_folder(spark, "pull-request-state"))
-    return view.replay(open_tables(spark, folder))
+    return view.replay(tables_in(spark, folder))
 
 
 def stream_weekly_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Commits per week, stored and landing, with each sha counted once."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     view = WeeklyCommits(spark, new_folder(spark, "weekly-commits"), seed=tables)
     return view.replay(tables)
 
 
 def stream_code_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per week, where a restated week replaces its earlier counts."""
-    tables = open_tables(spark, folder)
+    tables = tables_in(spark, folder)
     view = CodeChurn(spark, new_folder(spark, "code-churn"), seed=tables)
     return view.replay(tables)
 
@@ -35,29 +34,29 @@ def stream_code_churn(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reviewer_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The ten people with most reviews in each month, however often a review is collected."""
     view = ReviewerLeaderboard(spark, new_folder(spark, "leaderboard"))
-    return view.replay(open_tables(spark, folder))
+    return view.replay(tables_in(spark, folder))
 
 
 def stream_review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's turnaround, even when reviews arrive before their pull requests."""
     view = ReviewTurnaround(spark, new_folder(spark, "turnaround"))
-    return view.replay(open_tables(spark, folder))
+    return view.replay(tables_in(spark, folder))
 
 
 def stream_overdue_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each pull request with neither a real review nor a merge within 24 hours."""
     view = OverdueReviewAlerts(spark, new_folder(spark, "alerts"))
-    return view.replay(open_tables(spark, folder))
+    return view.replay(tables_in(spark, folder))
 
 
 def stream_commit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's working sessions: commits that follow each other within two hours."""
     view = CommitSessions(spark, new_folder(spark, "sessions"))
-    return view.replay(open_tables(spark, folder))
+    return view.replay(tables_in(spark, folder))
 
 
 def stream_summary_changes(spark: SparkSession, folder: str) -> DataFrame:
     """After each finished run, the new summary figures of the repos whose figures changed."""
-    tables = open_tables(spark, folder)
-    view = SummaryChanges(spark, new_folder(spark, "summaries"), Landing(spark, folder), tables)
+    tables = tables_in(spark, folder)
+    view = SummaryChanges(spark, new_folder(spark, "summaries"), landing_in(spark, folder), tables)
     return view.replay(tables)

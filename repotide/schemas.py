@@ -1,6 +1,6 @@
 """The declared shape of every input table. No reader infers a schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,9 @@ WEEKLY_CODE_STATS = Table(
 )
 STORE_TABLES = (PULL_REQUESTS, COMMITS, REVIEWS, WEEKLY_CODE_STATS)
 
+# The reviews while they are known to have no repeats, which makes the whole row their key.
+DISTINCT_REVIEWS = replace(REVIEWS, key=tuple(REVIEWS.columns))
+
 COLLECTION_RUNS = Table("collection_runs", "run_at timestamp, lookback_days int", key=("run_at",))
 
 
@@ -112,5 +115,13 @@ REJECTS = Table(
     key=("source", "response_id", "position"),
 )
 
+# The digest of each run as it was loaded, for all repos or for just one `owner` or `repo`.
+DIGESTS = Table(
+    "digests",
+    "run_at timestamp, section string, position int, label string, value double, owner string,"
+    " repo string, version bigint",
+    nullable=("owner", "repo"),
+)
+
 # Rows of an older store whose required time could not be read, kept as JSON.
 UNREADABLE_ROWS = Table("unreadable_rows", "table_name string, original string")

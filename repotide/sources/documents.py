@@ -1,16 +1,48 @@
-"""Reports as JSON files."""
+"""Reports as JSON files: `page-00001.json` and so on, each a whole document, and an `index.json`.
 
-from pyspark.sql import DataFrame
+The index is written last. It lists the pages with their numbers of rows, and gives the total.
+"""
+
+import json
+import uuid
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from repotide.sources.files import Files
 
+INDEX = "index.json"
+
 
 def write_report(pages: DataFrame, path: str) -> None:
-    """Write ordered rows of JSON text to the new folder `path`, as `page-00001.json` and so on.
-
-    Every file is a whole JSON document. Only a report with a very long list has more than one.
-    """
-    pages.write.option("maxRecordsPerFile", 1).text(path, compression="none")
-    files = Files(pages.sparkSession)
-    for number, part in enumerate(files.names(path), start=1):
-        files.rename(f"{path}/{part}", f"{path}/page-{number:05d}.json")
+    """Write `rendering.pages` to the new folder `path`, or to subfolders if they have a `name`."""
+    files, seen = Files(pages.sparkSession), Observation()
+    if files.exists(path) and files.names(path):
+        raise FileExistsError(path)
+    keys = [column for column in ("name", "page") if column in pages.columns]
+    listed = pages.observe(seen, F.collect_list(F.struct(*keys, "rows")).alias("pages"))
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    listed.select(*keys, "json").write.partitionBy(*keys).text(draft, compression="none")
+
+    indexes = defaultdict(list)
+    for *place, rows in sorted(seen.get["pages"]):
+        written = "/".join([draft, *(f"{key}={value}" for key, value in zip(keys, place))])
+        folder, file = "/".join([path, *place[:-1]]), f"page-{place[-1]:05d}.json"
+        files.make_folder(folder)
+        files.rename(f"{written}/{files.names(written)[0]}", f"{folder}/{file}")
+        indexes[folder].append({"file": file, "rows": rows})
+    files.remove(draft)
+    for folder, entries in indexes.items():
+        index = {"rows": sum(entry["rows"] for entry in entries), "pages": entries}
+        files.create_text(f"{folder}/{INDEX}", json.dumps(index))
+
+
+def read_pages(spark: SparkSession, *folders: str) -> DataFrame:
+    """The `folder`, `page` and `json` of every page of the reports in `folders`."""
+    place = F.col("_metadata.file_path"), r"^(.*)/page-(\d+)\.json$"
+    return spark.read.text(list(folders), pathGlobFilter="page-*.json").select(
+        F.regexp_extract(*place, 1).alias("folder"),
+        F.regexp_extract(*place, 2).cast("int").alias("page"),
+        F.col("value").alias("json"),
+    )

@@ -58,6 +58,10 @@ class Files:
             stream.close()
         self.rename(draft, location)
 
+    def make_folder(self, location: str) -> None:
+        system, path = self._resolve(location)
+        system.mkdirs(path)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file a name that nothing has yet."""
         system, path = self._resolve(target)

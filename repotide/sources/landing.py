@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.schemas import COLLECTION_RUNS, Table
-from repotide.session import split_skewed_joins
+from repotide.scope import EVERYTHING, Scope
 from repotide.sources.files import Files
 from repotide.sources.store import empty_table
-from repotide.sources.streams import READ_OPTIONS, file_stream
+from repotide.sources.streams import file_stream, load_table
 
 # How far back a run looks when started by hand, and on schedule.
 MANUAL_LOOKBACK_DAYS = 90
@@ -53,7 +53,8 @@ class Run:
 
 def runs_of(markers: DataFrame) -> list[Run]:
     """The runs that `markers` name, oldest first. There is one marker per run, not per repo."""
-    rows = markers.select(F.unix_seconds("run_at"), "lookback_days").collect()
+    intact = markers.dropna(subset="run_at")
+    rows = intact.select(F.unix_seconds("run_at"), "lookback_days").collect()
     return [Run.from_id(*run) for run in sorted(dict(rows).items())]
 
 
@@ -63,11 +64,11 @@ def in_runs(runs: Sequence[Run]) -> Column:
 
 
 class Landing:
-    """Reads and extends one landing folder."""
+    """Reads and extends one landing folder. It reads only the responses for repos in `scope`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        split_skewed_joins(spark)
+    def __init__(self, spark: SparkSession, folder: str, scope: Scope = EVERYTHING):
         self.spark = spark
+        self.scope = scope
         self.folder = folder.rstrip("/")
         self._files = Files(spark)
 
@@ -85,16 +86,20 @@ class Landing:
 
     def read(self, table: Table, runs: Sequence[Run] | None = None) -> DataFrame:
         """The saved rows of one kind, from all runs or just from `runs`."""
-        if not self.has(table):
-            return empty_table(self.spark, table)
-        file_format = self._format(table)
-        paths = self._paths_of(runs, self._path(table, file_format))
+        return self.read_with_files(table, runs).drop("file")
+
+    def read_with_files(self, table: Table, runs: Sequence[Run] | None = None) -> DataFrame:
+        """The same, each with the `file` that holds it."""
+        file_format = self.has(table) and self._format(table)
+        paths = file_format and self._paths_of(runs, self._path(table, file_format))
         if not paths:
-            return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.ddl).format(file_format).options(**READ_OPTIONS)
-        rows = reader.load(paths)
+            return empty_table(self.spark, table).withColumn("file", F.lit(""))
+        rows = self._in_scope(load_table(self.spark.read, paths, table, file_format))
         return rows if runs is None else rows.where(in_runs(runs))
 
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.scope.covers_response()) if "org" in rows.columns else rows
+
     def _paths_of(self, runs: Sequence[Run] | None, path: str) -> list[str]:
         """What to read under `path`, so that the folders of other runs are not even listed."""
         if runs is None or not (run_folders := self._files.names(path, f"{_RUN_FOLDER}=*")):
@@ -108,7 +113,7 @@ class Landing:
             raise FileNotFoundError(f"{self.folder} has no {table.name} yet")
         file_format = self._format(table)
         path = self._path(table, file_format)
-        return file_stream(self.spark, path, table, file_format, files_per_batch)
+        return self._in_scope(file_stream(self.spark, path, table, file_format, files_per_batch))
 
     def finished_runs(self) -> list[Run]:
         return runs_of(self.read(COLLECTION_RUNS))

@@ -5,6 +5,7 @@ Its records are the elements of that array. Any other response has none: it neit
 contributes the records that came before the damage.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from repotide.sources.landing import Landing, Run
 # The HTTP statuses that mean something to a load.
 OK = 200
 NOT_READY = 202
+NO_CONTENT = 204
 RATE_LIMITED = 403
 
 _STRICT_JSON = {
@@ -31,36 +33,46 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# For each kind of response, a page of one record that can carry a number.
+_SEALS = {
+    PULL_PAGES: '[{"number":%d}]',
+    REVIEW_PAGES: '[{"state":%d}]',
+    COMMIT_PAGES: '[{"sha":"%d"}]',
+    CODE_FREQUENCY_PAGES: "[[%d]]",
+}
+
 
 def parse_pages(responses: DataFrame, kind: Table) -> DataFrame:
     """Add `repo`, and `records`, which is null unless the response is a good page.
 
     Left to itself, Spark's parser ignores whatever follows the first JSON value and reads a lone
-    object as an array. Parsing the body inside an envelope exposes both faults in a single pass:
-    the envelope is intact only if the body was one array and nothing more.
+    object as an array. So the body is parsed between two seals, which bear a number that it cannot
+    know. Both come out in one array, on either side of it, only if the body was exactly one value.
     """
-    envelope = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"closed":true}'))
-    schema = f"bodies array<array<{RECORD_TYPES[kind]}>>, closed boolean, damage string"
+    seal = _SEALS[kind] % secrets.randbits(63)
+    envelope = F.concat(F.lit(f'{{"bodies":[{seal},'), F.col("body"), F.lit(f",{seal}]}}"))
+    schema = f"bodies array<array<{RECORD_TYPES[kind]}>>, damage string"
     parsed = F.from_json(F.when(F.col("status") == OK, envelope), schema, _STRICT_JSON)
-    intact = (
-        F.col("parsed.closed") & F.col("parsed.damage").isNull() & (F.size("parsed.bodies") == 1)
-    )
+    opened, closed = (F.to_json(F.get("parsed.bodies", at)) == seal for at in (0, 2))
+    intact = F.col("parsed.damage").isNull() & (F.size("parsed.bodies") == 3) & opened & closed
     return responses.withColumn("parsed", parsed).select(
         *responses.columns,
         F.concat("org", F.lit("/"), "repo_name").alias("repo"),
-        F.when(intact, F.get("parsed.bodies", 0)).alias("records"),
+        F.when(intact, F.get("parsed.bodies", 1)).alias("records"),
     )
 
 
-def page_entries(responses: DataFrame, kind: Table) -> DataFrame:
+def page_entries(responses: DataFrame, kind: Table, with_empty_pages: bool = False) -> DataFrame:
     """One row per record and one per bad response, each with the columns of its response.
 
     A record has its raw `record` and its `position` on the page, from 1. A bad response has
-    position 0 and a `fault` that says what is wrong with it.
+    position 0 and a `fault` that says what is wrong with it. If asked for, a good page without
+    records has position 0 and no fault.
     """
     status = F.col("status")
     fault = (
-        F.when(status == NOT_READY, "not_ready")
+        F.when(status.isNull(), "damaged_line")
+        .when(status == NOT_READY, "not_ready")
         .when(status != OK, "bad_status")
         .when(F.col("records").isNull(), "bad_body")
     )
@@ -76,7 +88,7 @@ def page_entries(responses: DataFrame, kind: Table) -> DataFrame:
         .select(*request, "repo", "records", fault.alias("fault"))
         .select(*request, "repo", "fault", F.posexplode_outer("records").alias("index", "record"))
         .withColumns(placed)
-        .where(is_record() | F.isnotnull("fault"))
+        .where(is_record() | F.isnotnull("fault") | F.lit(with_empty_pages))
         .drop("index")
     )
 

@@ -4,44 +4,67 @@
 
 A file's name is its response id, its page number (or attempt) and its HTTP status, and only reviews
 have the `pr_number=` level. So many small files are slow to list and open, so they are read just
-once and packed into the landing folder. Spark does not see files of no bytes.
+once and packed into the landing folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.schemas import PAGE_TABLES, REVIEW_PAGES, Table
+from repotide.schemas import PAGE_TABLES, Table
 from repotide.sources.files import Files
 from repotide.sources.landing import Landing, Run
 
-_FILE_NAME = r"^(\d+)-(\d+)-(\d+)\.json$"
+_FILE_NAME = r"/(\d+)-(\d+)-(\d+)\.json$"
 
 
 def _run_folder(folder: str, kind: Table, run: Run) -> str:
     return f"{folder}/{kind.name}/run={run.id}"
 
 
+def _below_run(path: str) -> Column:
+    return F.substring_index(path, "/run=", -1).alias("place")
+
+
+def _level(name: str) -> Column:
+    """The value in the folder `name=value`, which is escaped once there and again in the URI."""
+    value = F.regexp_extract("place", f"/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return value
+
+
 def read_response_files(spark: SparkSession, folder: str, kind: Table, run: Run) -> DataFrame:
-    """One run's files of one kind as rows of that kind's table. A misnamed file is an error."""
-    # Declaring the folder levels keeps a name such as 007 from being read as a number.
-    levels = "org string, repo string" + (", pr_number bigint" if kind == REVIEW_PAGES else "")
-    reader = spark.read.schema(f"value string, {levels}")
-    files = reader.text(_run_folder(folder, kind, run), wholetext=True)
-    name = F.col("_metadata.file_name")
-    misnamed = F.raise_error(F.concat(F.lit("Not a response file: "), "_metadata.file_path"))
+    """One run's files of one kind as rows of that kind's table. A misnamed file is an error.
+
+    Spark's scans skip files of no bytes, so the rows come from its listing, which has them. Such a
+    response has an empty body, and counts as saved at the time of its run.
+    """
+    scan = spark.read.text(_run_folder(folder, kind, run), wholetext=True, recursiveFileLookup=True)
+    listing = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    contents = scan.select(
+        _below_run("_metadata.file_path"), "_metadata.file_modification_time", "value"
+    )
+    files = listing.select("path", _below_run("path")).join(contents, "place", "left")
+
+    path = F.col("path")
+    misnamed = F.raise_error(F.concat(F.lit("Not a response file: "), path))
     response_id, number, status = (
-        F.when(name.rlike(_FILE_NAME), F.regexp_extract(name, _FILE_NAME, part)).otherwise(misnamed)
+        F.when(path.rlike(_FILE_NAME), F.regexp_extract(path, _FILE_NAME, part)).otherwise(misnamed)
         for part in (1, 2, 3)
     )
+    saved_at = F.coalesce(F.unix_seconds("file_modification_time"), F.lit(run.id))
     rows = files.withColumns(
         {
             "response_id": response_id,
             "run_at": F.lit(run.at),
-            "repo_name": F.col("repo"),
+            "org": _level("org"),
+            "repo_name": _level("repo"),
+            "pr_number": _level("pr_number"),
             "attempt" if "attempt" in kind.columns else "page_no": number,
             "status": status,
-            "saved_at": F.timestamp_seconds(F.unix_seconds("_metadata.file_modification_time")),
-            "body": F.col("value"),
+            "saved_at": F.timestamp_seconds(saved_at),
+            "body": F.coalesce("value", F.lit("")),
         }
     )
     return rows.select(*(F.col(column).cast(to) for column, to in kind.types.items()))

@@ -8,16 +8,18 @@ or not at all, and a failed update leaves nothing but folders that no manifest n
     <root>/pull_requests/<unique name>/part-*.parquet
 
 An update costs what it changes: appended tables get a folder of new rows, and upserted tables a
-folder of changed rows that hide the older rows with the same key.
+folder of changed rows that hide the older rows with the same key. All folders of a large keyed
+table have the same buckets, so neither reading it nor joining it with a batch shuffles its rows.
 """
 
 import json
 import logging
+import math
+import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,31 +33,27 @@ from repotide.schemas import (
     WEEKLY_CODE_STATS,
     Table,
 )
-from repotide.session import split_skewed_joins
+from repotide.scope import EVERYTHING, Scope
+from repotide.sources.buckets import read_bucketed, union_bucketed, write_bucketed
 from repotide.sources.files import Files
 
 # A row added to an upserted table with this column set to true withdraws its key.
 RETRACTED = "retracted"
 
-# An upserted table never has more folders than this, which bounds the cost of reading it. To make
-# room, its changes are merged with each other, or with the table once they reach this share of it.
+# A table never has more folders than this, which bounds the cost of reading it. To make room, its
+# later folders are merged with each other, or with the first once they reach this share of it.
 MAX_LAYERS = 8
 MAX_CHANGED_SHARE = 0.1
 
-# A table larger than this is searched by broadcast, if at most this many keys are looked up.
+# A keyed table larger than this is bucketed by the first update that needs it.
 LARGE_TABLE_BYTES = 256 * 2**20
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BUCKET_BYTES = 2**30
 
 _VERSIONS = "_versions"
+_BUCKETS_IN_NAME = re.compile(r"/\d{10}-[0-9a-f]{12}-buckets(\d+)$")
 
 logger = logging.getLogger(__name__)
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
-
-def _whole(scan: DataFrame) -> DataFrame:
-    return scan
-
 
 class MissingStoreError(FileNotFoundError):
     """There is no store at the given place, or it lacks the table that was asked for."""
@@ -74,6 +72,7 @@ class Snapshot:
     layers: dict[str, list[str]]
     facts: dict[str, Any] = field(default_factory=dict)
     version: int = 0
+    scope: Scope = EVERYTHING
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that make up a table, oldest first."""
@@ -81,31 +80,51 @@ class Snapshot:
             raise MissingStoreError(f"{self.root} has no table {name}")
         return [path if ":/" in path else f"{self.root}/{path}" for path in self.layers[name]]
 
-    def read(self, table: Table, narrow: Narrowing = _whole) -> DataFrame:
-        """The table's rows. `narrow` may drop keys from each scan before the scans are combined."""
+    def within(self, scope: Scope) -> "Snapshot":
+        """The same state, showing only the rows of some repos."""
+        return replace(self, scope=scope)
+
+    def buckets(self, table: Table) -> int | None:
+        """The number of buckets that all folders of a keyed table have, if there is one."""
+        names = [_BUCKETS_IN_NAME.search(path) for path in self.paths(table.name)]
+        counts = {name and int(name[1]) for name in names}
+        return counts.pop() if table.key and len(counts) == 1 else None
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows."""
+        rows = self._all_rows(table)
+        return rows if self.scope == EVERYTHING else rows.where(self.scope.covers(F.col("repo")))
+
+    def _all_rows(self, table: Table) -> DataFrame:
         paths = self.paths(table.name)
         if not paths:
             return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
         if not table.upserted or len(paths) == 1:
-            return narrow(reader.parquet(*paths))
-        changes = self.changes(table, narrow)
-        untouched = narrow(reader.parquet(paths[0])).join(changes, list(table.key), "left_anti")
-        return untouched.unionByName(changes.where(~F.col(RETRACTED)).drop(RETRACTED))
-
-    def changes(self, table: Table, narrow: Narrowing = _whole) -> DataFrame:
-        """The last change to each key of an upserted table since it was last written whole."""
-        reader = self.spark.read.schema(f"{table.ddl}, {RETRACTED} boolean")
-        layers = [
-            narrow(reader.parquet(path)).fillna({RETRACTED: False})
-            for path in self.paths(table.name)[1:]
-        ]
+            return self._scan(table, paths, table.ddl)
+        changes = self.changes(table)
+        untouched = self._scan(table, paths[:1], table.ddl).join(changes, list(table.key), "anti")
+        current = changes.where(~F.col(RETRACTED)).drop(RETRACTED)
+        return union_bucketed([untouched, current], table.key)
+
+    def _scan(self, table: Table, paths: Sequence[str], ddl: str) -> DataFrame:
+        if not (buckets := self.buckets(table)):
+            return self.spark.read.schema(ddl).parquet(*paths)
+        scans = (read_bucketed(self.spark, path, ddl, table.key, buckets) for path in paths)
+        return union_bucketed(scans, table.key)
+
+    def changes(self, table: Table) -> DataFrame:
+        """What was added since the table was last written whole; of upserts, the last per key."""
+        paths = self.paths(table.name)[1:]
+        if not table.upserted:
+            return self._scan(table, paths, table.ddl)
+        ddl = f"{table.ddl}, {RETRACTED} boolean"
+        layers = [self._scan(table, [path], ddl).fillna({RETRACTED: False}) for path in paths]
         if len(layers) == 1:
             return layers[0]
         numbered = (layer.withColumn("layer", F.lit(i)) for i, layer in enumerate(layers))
         values = [column for column in table.columns if column not in table.key]
         return (
-            reduce(DataFrame.unionByName, numbered)
+            union_bucketed(numbered, table.key)
             .groupBy(*table.key)
             .agg(F.max_by(F.struct(*values, RETRACTED), "layer").alias("latest"))
             .select(*table.key, "latest.*")
@@ -132,7 +151,6 @@ class Store:
     """A folder of versioned tables, for one writer and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
-        split_skewed_joins(spark)
         self.spark = spark
         self._files = Files(spark)
         self.root = self._files.absolute(root)
@@ -215,86 +233,117 @@ class Update:
         self._layers = dict(before.layers)
         self._facts = dict(before.facts)
 
-    def _state(self) -> Snapshot:
-        before = self.before
-        return Snapshot(
-            before.spark, before.root, dict(self._layers), dict(self._facts), before.version + 1
-        )
+    def state(self) -> Snapshot:
+        """The store as it would be if the update were committed now."""
+        layers, facts = dict(self._layers), dict(self._facts)
+        return replace(self.before, layers=layers, facts=facts, version=self.before.version + 1)
 
     def read(self, table: Table) -> DataFrame:
         """The table with the changes made so far."""
-        return self._state().read(table)
+        return self.state().read(table)
 
     def layers(self, table: Table) -> list[str]:
         """The names of the folders that make up the table so far, oldest first."""
         return self._layers.get(table.name, [])
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """A part of the table that has all rows matching `keys`, to be joined with a batch.
+    def joinable(self, table: Table) -> DataFrame:
+        """The table, laid out so that a join on its key shuffles only the other side.
 
-        `keys` has some or all of the key columns. If it is small and the table large, its hashes
-        are broadcast to the scans, so that the join does not have to shuffle the table.
+        A large table that lacks buckets or has outgrown them is rewritten for that, once.
         """
-        sizes = accumulate(self._files.size(path) for path in self._state().paths(table.name))
-        if not any(size > LARGE_TABLE_BYTES for size in sizes):
-            return self.read(table)
-        key_hash = F.xxhash64(*keys.columns)
-        wanted = keys.select(key_hash.alias("wanted")).distinct()
-        if wanted.count() > MAX_BROADCAST_KEYS:
-            return self.read(table)
-        return self._state().read(
-            table, lambda scan: scan.join(F.broadcast(wanted), key_hash == F.col("wanted"), "semi")
-        )
+        if self._size(table) > LARGE_TABLE_BYTES and self._lacks_buckets(table):
+            self.compact(table)
+        return self.read(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder, bucketed if it has a key, unless it is so already."""
+        if len(self.layers(table)) > 1 or self._lacks_buckets(table):
+            self._write_rows(table, self.read(table), (), self._buckets_needed(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._write_rows(table, rows, keep=())
+        is_large = self._size(table) > LARGE_TABLE_BYTES
+        return self._write_rows(table, rows, (), self._buckets_needed(table) if is_large else None)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append or upsert `rows`, and return them as written.
+        """Append or upsert `rows`, and return them as written. An upsert takes one row per key.
 
-        An upsert takes at most one row per key. Columns beyond the table's are written too and come
-        back in the result, but are no part of the table.
+        Only the table's own columns are written. Without rows, the table gains no folder.
         """
         earlier = self.layers(table)
         if not earlier and RETRACTED in rows.columns:
             rows = rows.where(~F.col(RETRACTED))
-        written = self._write_rows(table, rows, keep=earlier)
-        if table.upserted and len(earlier) >= MAX_LAYERS:
-            self._merge_layers(table)
+        buckets = self.state().buckets(table) if earlier else None
+        written = self._write_rows(table, rows, earlier, buckets)
+        if earlier and written.isEmpty():
+            self._files.remove(self.state().paths(table.name)[-1])
+            self._layers[table.name] = earlier
+            return written.limit(0)
+        if len(earlier) >= MAX_LAYERS:
+            self.merge_layers(table)
         return written
 
-    def write(self, name: str, writer: Callable[[str], Any], keep: Iterable[str] = ()) -> str:
+    def merge_layers(self, table: Table) -> None:
+        """Leave at most two folders. The first is rewritten only if the others are not small."""
+        state = self.state()
+        sizes = [self._files.size(path) for path in state.paths(table.name)]
+        if sum(sizes[1:]) > MAX_CHANGED_SHARE * sum(sizes[:1]):
+            keeps_buckets = state.buckets(table) or sum(sizes) > LARGE_TABLE_BYTES
+            buckets = self._buckets_needed(table) if keeps_buckets else None
+            self._write_rows(table, state.read(table), (), buckets)
+        elif len(sizes) > 2:
+            first = self.layers(table)[:1]
+            self._write_rows(table, state.changes(table), first, state.buckets(table))
+
+    def write(
+        self, name: str, writer: Callable[[str], Any], keep: Iterable[str] = (), suffix: str = ""
+    ) -> str:
         """Let `writer` fill a new folder, which then follows `keep` as the content of `name`."""
-        layer = f"{name}/{self.before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        layer = f"{name}/{self.before.version + 1:010d}-{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self.before.root}/{layer}"
         writer(path)
         self._layers[name] = [*keep, layer]
         return path
 
-    def _write_rows(self, table: Table, rows: DataFrame, keep: Iterable[str]) -> DataFrame:
-        types = table.types
+    def _write_rows(
+        self, table: Table, rows: DataFrame, keep: Iterable[str], buckets: int | None
+    ) -> DataFrame:
         typed = rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items()),
-            *(column for column in rows.columns if column not in types),
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()),
+            *(column for column in rows.columns if column == RETRACTED),
         )
-        path = self.write(table.name, typed.write.parquet, keep)
+        if buckets:
+            writer = partial(write_bucketed, typed, key=table.key, buckets=buckets)
+            path = self.write(table.name, writer, keep, f"-buckets{buckets}")
+        else:
+            path = self.write(table.name, typed.write.parquet, keep)
         return self.before.spark.read.schema(typed.schema).parquet(path)
 
-    def _merge_layers(self, table: Table) -> None:
-        state = self._state()
-        base, *changes = map(self._files.size, state.paths(table.name))
-        if sum(changes) < MAX_CHANGED_SHARE * base:
-            self._write_rows(table, state.changes(table), keep=self.layers(table)[:1])
-        else:
-            self.replace(table, state.read(table))
+    def _size(self, table: Table) -> int:
+        paths = self.state().paths(table.name) if self.layers(table) else ()
+        return sum(map(self._files.size, paths))
+
+    def _buckets_needed(self, table: Table) -> int | None:
+        """A power of two, so that growth seldom changes it.
+
+        With fewer buckets than shuffle partitions, Spark would shuffle the table to match a batch.
+        """
+        partitions = int(self.before.spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = max(partitions, self._size(table) / MAX_BUCKET_BYTES)
+        most = int(self.before.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(2 ** math.ceil(math.log2(needed)), most) if table.key else None
+
+    def _lacks_buckets(self, table: Table) -> bool:
+        if not (table.key and self.layers(table)):
+            return False
+        return (self.state().buckets(table) or 0) < self._buckets_needed(table)
 
     def record(self, **facts: Any) -> None:
         """Note small JSON values, such as progress, that must change together with the tables."""
         self._facts.update(facts)
 
     def commit(self) -> Snapshot:
-        after = self._state()
+        after = self.state()
         self._store.publish(after)
         earlier = self.before.layers
         changed = [name for name, layers in after.layers.items() if layers != earlier.get(name)]

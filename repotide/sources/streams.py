@@ -2,15 +2,44 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from repotide.schemas import Table
 from repotide.sources.files import Files
 from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot
 
-# Folder names never become columns, and a damaged file stops the job instead of reading as nulls.
-READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+_DAMAGED = "damaged_line"
+
+
+def load_table(
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    table: Table,
+    file_format: str,
+) -> DataFrame:
+    """The table's declared columns and each row's `file`. Folder names never become columns.
+
+    A damaged line of JSON, as a dying fetcher leaves one, does not stop the job. It reads as a
+    response that has no status and the line as its body, with whatever fields precede the body.
+    """
+    reader = reader.format(file_format).option("recursiveFileLookup", "true")
+    file = F.col("_metadata.file_path").alias("file")
+    if file_format != "json":
+        return reader.schema(table.ddl).load(path).select("*", file)
+    reader = reader.schema(f"{table.ddl}, {_DAMAGED} string")
+    lines = reader.load(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_DAMAGED)
+    line = F.col(_DAMAGED)
+    head = F.regexp_replace(line, r'(?s),\s*"body"\s*:.*', "}")
+    salvaged = {name: F.get_json_object(head, f"$.{name}") for name in table.columns}
+    salvaged |= {"status": F.lit(None), "body": line}
+    columns = (
+        F.when(line.isNull(), F.col(name)).otherwise(salvaged[name].try_cast(kind)).alias(name)
+        for name, kind in table.types.items()
+    )
+    return lines.select(*columns, file)
 
 
 def file_stream(
@@ -21,16 +50,15 @@ def file_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the folder or single file at `path` with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl).format(file_format).options(**READ_OPTIONS)
     # By default, Spark ignores a new file whose timestamp is a week behind the newest.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Files(spark).is_folder(path):
         # A file stream accepts a single file only in the form of a pattern.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return reader.load(path)
+    return load_table(reader, path, table, file_format).drop("file")
 
 
 def replay_stream(tables: Snapshot, table: Table, batches: int, work: Workspace) -> DataFrame:

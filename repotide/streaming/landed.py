@@ -21,6 +21,7 @@ from repotide.schemas import (
     Table,
 )
 from repotide.sources.pages import page_entries
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Update
 from repotide.streaming.view import LiveView
 
@@ -48,7 +49,7 @@ class PullRequestState(LiveView):
         latest = merge.latest_pull_requests(records.where("complete"))
         return latest.withColumnRenamed("run_at", "last_run_at").select(*self.output.columns)
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
         update.add(self.output, batch)
 
 
@@ -75,19 +76,18 @@ class WeeklyCommits(LiveView):
     def events(self, responses: DataFrame) -> DataFrame:
         return normalize.normalize_commits(page_entries(responses, COMMIT_PAGES))
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
-        shas = batch.select("sha")
-        held = update.lookup(self.landed, shas).select(
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        held = update.joinable(self.landed).select(
             "sha", F.struct(*ARRIVAL).alias("held"), F.col("committed_at").alias("moved_from")
         )
-        changed = update.add(
-            self.landed,
+        changed = work.save(
             merge.first_commits(batch)
-            .join(update.lookup(COMMITS, shas), "sha", "left_anti")
+            .join(update.joinable(COMMITS), "sha", "left_anti")
             .join(held, "sha", "left")
             .where(F.isnull("held") | (F.struct(*ARRIVAL) < F.col("held")))
-            .select(*self.landed.columns, "moved_from"),
+            .select(*self.landed.columns, "moved_from")
         )
+        update.add(self.landed, changed)
         moved = changed.select(F.col("moved_from").alias("committed_at")).dropna()
         deltas = commits_per_week(changed).unionByName(
             commits_per_week(moved).withColumn("count", -F.col("count"))
@@ -122,17 +122,17 @@ class CodeChurn(LiveView):
     def events(self, responses: DataFrame) -> DataFrame:
         return normalize.normalize_code_frequency(page_entries(responses, CODE_FREQUENCY_PAGES))
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
         key, arrival = list(self.weeks.key), F.struct(*ARRIVAL)
-        held = update.lookup(self.weeks, batch.select(*key)).select(
+        held = update.joinable(self.weeks).select(
             *key, F.struct(arrival.alias("arrival"), *self._counts).alias("held")
         )
-        changed = update.add(
-            self.weeks,
+        changed = work.save(
             merge.latest_weekly_stats(batch)
             .join(held, key, "left")
-            .where(F.isnull("held.arrival.run_at") | (arrival > F.col("held.arrival"))),
+            .where(F.isnull("held.arrival.run_at") | (arrival > F.col("held.arrival")))
         )
+        update.add(self.weeks, changed)
         differences = (
             (F.col(name) - F.coalesce(f"held.{name}", F.lit(0))).alias(name)
             for name in self._counts

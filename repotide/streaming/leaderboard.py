@@ -50,12 +50,10 @@ class ReviewerLeaderboard(LiveView):
     def events(self, reviews: DataFrame) -> DataFrame:
         return first_sightings(dated(human_reviews(reviews)))
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
         gains = batch.groupBy(month_number("submitted_at").alias("month"), "reviewer").count()
-        # Saved first, because every use of the batch would run the stateful step again.
-        with Workspace(self.store.spark, "review-gains") as work:
-            gains = work.save(gains.withColumn("month", month_label("month")))
-            risen = update.add(self.counts, accumulate(update, self.counts, gains))
+        gains = gains.withColumn("month", month_label("month"))
+        risen = update.add(self.counts, accumulate(update, self.counts, gains))
         # Counts only rise, so nobody enters the list who was neither on it nor in this batch.
         contenders = (
             stack(update.read(self.output), risen)

@@ -1,12 +1,14 @@
 """The scheduled refresh of the store."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
+from hashlib import sha256
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.jobs.ingest import load_runs
 from repotide.schemas import COLLECTION_RUNS
+from repotide.scope import EVERYTHING, Scope
 from repotide.sources.landing import SCHEDULED_LOOKBACK_DAYS, Landing, Run, runs_of
 from repotide.sources.store import Snapshot, Store
 
@@ -31,22 +33,30 @@ def ingest_incremental(
     progress: str,
     lookback_days: int | Literal["marked"] | None = SCHEDULED_LOOKBACK_DAYS,
     dedupe_reviews: bool = False,
+    scope: Scope = EVERYTHING,
+    digests: bool = False,
+    markers: DataFrame | None = None,
 ) -> Snapshot:
     """Load the runs that have finished since the last call with this `progress` folder, then end.
 
     Markers are streamed rather than responses, because a pull request and its reviews have to be
     loaded together. The store knows which runs it holds, so a batch that is replayed after a stop,
-    or even a lost `progress` folder, doubles nothing.
+    or even a lost `progress` folder, doubles nothing. That holds for the logged `digests` too. Each
+    `scope` keeps its own progress. `markers` may replace the stream of the landing's own markers.
     """
-    source, target = Landing(spark, landing), Store(spark, store).create()
+    source, target = Landing(spark, landing, scope), Store(spark, store).create()
 
-    def load(markers: DataFrame, batch_id: int) -> None:
-        runs = runs_due(source, markers)
+    def load(delivered: DataFrame, batch_id: int) -> None:
+        runs = runs_due(source, delivered)
         if lookback_days != AS_MARKED:
             runs = [replace(run, lookback_days=lookback_days) for run in runs]
-        load_runs(source, target, runs, dedupe_reviews=dedupe_reviews)
+        load_runs(source, target, runs, dedupe_reviews=dedupe_reviews, digests=digests)
 
+    if scope != EVERYTHING:
+        progress = f"{progress}/scope-{sha256(repr(astuple(scope)).encode()).hexdigest()[:16]}"
     if source.has(COLLECTION_RUNS):
-        writer = source.stream(COLLECTION_RUNS).writeStream.foreachBatch(load)
+        if markers is None:
+            markers = source.stream(COLLECTION_RUNS, files_per_batch=1 if digests else None)
+        writer = markers.writeStream.foreachBatch(load)
         writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
     return target.snapshot()

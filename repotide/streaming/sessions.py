@@ -44,22 +44,16 @@ class CommitSessions(LiveView):
     def events(self, commits: DataFrame) -> DataFrame:
         return commits.where(is_human_author("author")).select("author", "repo", "committed_at")
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
-        fresh = batch.groupBy("author", "repo", self._slot("committed_at")).agg(
-            F.min("committed_at").alias("started_at"),
-            F.max("committed_at").alias("ended_at"),
-            F.count("*").alias("commit_count"),
-        )
-        reach = batch.groupBy("author").agg(
-            F.min("committed_at").alias("earliest"), F.max("committed_at").alias("latest")
-        )
-        reopened = (
-            join_summary(update.lookup(self.shares, batch.select("author")), reach, ["author"])
-            .where(self._follows("ended_at", "earliest") & self._follows("latest", "started_at"))
-            .select(*self.shares.columns, self._slot("started_at"), F.lit(True).alias("stored"))
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        fresh = work.save(
+            batch.groupBy("author", "repo", self._slot("committed_at")).agg(
+                F.min("committed_at").alias("started_at"),
+                F.max("committed_at").alias("ended_at"),
+                F.count("*").alias("commit_count"),
+            )
         )
-        with Workspace(self.store.spark, "session-pieces") as work:
-            changes = update.add(self.shares, self._merge(work.save(stack(fresh, reopened))))
+        pieces = work.save(stack(fresh, self._reopened(update.joinable(self.shares), fresh)))
+        changes = update.add(self.shares, self._merge(pieces))
         sessions = changes.groupBy(*self.output.key, RETRACTED).agg(
             F.max("ended_at").alias("ended_at"),
             F.sum("commit_count").alias("commit_count"),
@@ -67,6 +61,22 @@ class CommitSessions(LiveView):
         )
         update.add(self.output, sessions)
 
+    def _reopened(self, shares: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The stored rows within reach of their author's new commits.
+
+        Those outside the period of the whole batch are dropped at the scan, ahead of the join.
+        """
+        limits = F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest")
+        within_reach = self._follows("ended_at", "earliest") & self._follows("latest", "started_at")
+        period = fresh.agg(F.struct(*limits)).scalar()
+        nearby = shares.withColumns({name: period[name] for name in ("earliest", "latest")})
+        nearby = nearby.where(within_reach).select(*self.shares.columns)
+        return (
+            join_summary(nearby, fresh.groupBy("author").agg(*limits), ["author"])
+            .where(within_reach)
+            .select(*self.shares.columns, self._slot("started_at"), F.lit(True).alias("stored"))
+        )
+
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The rows of the sessions that gained commits, and retractions of those they absorbed.
 

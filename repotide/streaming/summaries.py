@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotide.concurrency import concurrently
-from repotide.jobs.ingest import Batch, missing_runs, record_runs
+from repotide.jobs.ingest import Batch
+from repotide.jobs.parts import missing_parts, record_parts
 from repotide.operators import merge
 from repotide.operators.combine import add_up
 from repotide.operators.turnaround import PR_KEY
 from repotide.operators.volume import pull_request_tally, tally
 from repotide.schemas import COLLECTION_RUNS, COMMITS, PULL_REQUESTS, Table
 from repotide.sources.landing import Landing
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot, Update
 from repotide.streaming.refresh import runs_due
 from repotide.streaming.view import LiveView, accumulate
@@ -25,15 +27,17 @@ class SummaryChanges(LiveView):
     """For each run in a stream of markers, the new figures of the repos whose figures it changed.
 
     The seed is summed once. After that, figures move by what each run adds and alters, and all the
-    runs of a batch are worked out in one pass.
+    runs of a batch are worked out in one pass. A run whose marker comes late adds what only it saw,
+    but overwrites nothing that a newer run has said.
     """
 
     inputs = (COLLECTION_RUNS,)
     output = Table("summary_changes", f"run_at timestamp, repo string, {_FIGURES_DDL}")
     figures = Table("summaries", f"repo string, {_FIGURES_DDL}", key=("repo",), upserted=True)
+    # `seen_at` is the newest run that listed the pull request. The seed's rows have none.
     timings = Table(
         PULL_REQUESTS.name,
-        "repo string, number bigint, created_at timestamp, merged_at timestamp",
+        "repo string, number bigint, created_at timestamp, merged_at timestamp, seen_at timestamp",
         key=PULL_REQUESTS.key,
         upserted=True,
     )
@@ -52,42 +56,53 @@ class SummaryChanges(LiveView):
     def events(self, markers: DataFrame) -> DataFrame:
         return markers
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
-        runs = missing_runs(update.before, PULL_REQUESTS, runs_due(self._landing, batch))
-        if not runs:
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        parts = missing_parts(update.before, PULL_REQUESTS, runs_due(self._landing, batch))
+        if not parts:
             return
-        with Batch(self._landing, runs) as collected:
-            pulls, listed = collected.pull_requests(), collected.commits()
-            altered = _altered(update.lookup(self.timings, pulls.select(*PR_KEY)), pulls)
-            stored = update.lookup(COMMITS, listed.select("sha"))
-            unseen = merge.first_commits(listed).join(stored, "sha", "left_anti")
-            prs, commits = concurrently(
-                self.store.spark,
-                [partial(update.add, self.timings, altered), partial(update.add, COMMITS, unseen)],
-            )
+
+        def take_in(table: Table, rows: DataFrame) -> DataFrame:
+            rows = work.save(rows)
+            update.add(table, rows)
+            return rows
+
+        collected = Batch(self._landing, parts)
+        listed = _latest(update.joinable(self.timings), collected.pull_requests())
+        stored = update.joinable(COMMITS)
+        unseen = merge.first_commits(collected.commits()).join(stored, "sha", "left_anti")
+        steps = [partial(take_in, self.timings, listed), partial(take_in, COMMITS, unseen)]
+        prs, commits = concurrently(self.store.spark, steps)
         feed = update.add(self.output, accumulate(update, self.figures, _drift(prs, commits)))
         latest = feed.groupBy("repo").agg(F.max_by(F.struct(*_FIGURES), "run_at").alias("latest"))
         update.add(self.figures, latest.select("repo", "latest.*"))
-        record_runs(update, PULL_REQUESTS, runs)
+        record_parts(update, PULL_REQUESTS, parts)
+
+    def current(self) -> DataFrame:
+        """Every repo's figures as they stand."""
+        return self.store.snapshot().read(self.figures)
 
 
-def _altered(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The final row of each pull request that the records add or alter, with the `steps` to it."""
+def _latest(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The final row of each pull request that the records speak of, with the `steps` to it."""
     in_run = F.struct("response_id", "position")
     by_run = Window.partitionBy(*PR_KEY).orderBy("run_at")
     outcome = F.struct("merged_at")
-    known = stored.select(*PR_KEY, F.col("created_at").alias("stored_at"), outcome.alias("stored"))
+    known = stored.select(
+        *PR_KEY, "seen_at", F.col("created_at").alias("stored_at"), outcome.alias("stored")
+    )
+    step = F.when(~F.col("now").eqNullSafe(F.col("was")), F.struct("run_at", "was", "now"))
     return (
         records.groupBy(*PR_KEY, "run_at")
         .agg(F.min_by("created_at", in_run).alias("dated"), F.max_by(outcome, in_run).alias("now"))
         .join(known, PR_KEY, "left")
+        .where(F.isnull("seen_at") | (F.col("run_at") > F.col("seen_at")))
         .withColumn("created_at", F.coalesce("stored_at", F.first("dated").over(by_run)))
         .withColumn("was", F.coalesce(F.lag("now").over(by_run), "stored"))
-        .where(~F.col("now").eqNullSafe(F.col("was")))
         .groupBy(*PR_KEY, "created_at")
         .agg(
             F.max_by("now.merged_at", "run_at").alias("merged_at"),
-            F.collect_list(F.struct("run_at", "was", "now")).alias("steps"),
+            F.max("run_at").alias("seen_at"),
+            F.collect_list(step).alias("steps"),
         )
     )
 

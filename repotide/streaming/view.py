@@ -50,8 +50,8 @@ class LiveView(ABC):
         """The streaming part of the work, whose batches go to `apply`."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, update: Update) -> None:
-        """Write what one batch of events changes."""
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        """Write what one batch of events changes. Whatever is used twice is kept in `work`."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval such as '1 minute', or else until they run dry."""
@@ -79,7 +79,8 @@ class LiveView(ABC):
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         update = self.store.update()
         if batch_id > update.before.facts.get("batch_id", -1):
-            self.apply(batch, update)
+            with Workspace(self.store.spark, "batch") as work:
+                self.apply(batch, update, work)
             update.record(batch_id=batch_id)
             update.commit()
         else:
@@ -89,7 +90,7 @@ class LiveView(ABC):
 
 def accumulate(update: Update, table: Table, deltas: DataFrame) -> DataFrame:
     """Turn each row of `deltas` into new totals, by adding what `table` holds under its key."""
-    current = update.lookup(table, deltas.select(*table.key))
+    current = update.joinable(table)
     amounts = [name for name in table.columns if name in deltas.columns and name not in table.key]
     so_far = current.select(*table.key, F.struct(*amounts).alias("so_far"))
     totals = {name: F.col(name) + F.coalesce(f"so_far.{name}", F.lit(0)) for name in amounts}

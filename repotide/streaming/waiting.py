@@ -18,6 +18,7 @@ from repotide.operators.turnaround import (
     response_times,
 )
 from repotide.schemas import PULL_REQUESTS, REVIEWS, Table
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import RETRACTED, Update
 from repotide.streaming.view import LiveView, accumulate
 
@@ -36,12 +37,13 @@ def _both(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     return stack(prs.select(*PR_KEY, F.struct(*_FACTS).alias("facts")), response_times(reviews))
 
 
-def _advance(batch: DataFrame, update: Update) -> DataFrame:
+def _advance(batch: DataFrame, update: Update, work: Workspace) -> DataFrame:
     """Fold a batch into `WAITS`. Returns the rows it touched, each with what it `was` before."""
+    batch = work.cache(batch)
     opened = batch.where(F.isnotnull("facts")).groupBy(*PR_KEY).agg(F.max("facts").alias("facts"))
     responded = earliest_responders(batch.where(F.isnotnull("reviewer")))
     was = F.struct(*_FACTS, "leader", "leader_second", "runner_up_second")
-    earlier = update.lookup(WAITS, batch.select(*PR_KEY)).select(*PR_KEY, was.alias("was"))
+    earlier = update.joinable(WAITS).select(*PR_KEY, was.alias("was"))
 
     new_leader = F.when(F.isnotnull("leader"), F.struct("leader_second", "leader"))
     old_leader = F.when(F.isnotnull("was.leader"), F.struct("was.leader_second", "was.leader"))
@@ -52,13 +54,14 @@ def _advance(batch: DataFrame, update: Update) -> DataFrame:
     )
     runner_up = F.least("runner_up_second", "was.runner_up_second", overtaken)
     facts = F.coalesce("facts", F.struct(*(f"was.{name}" for name in _FACTS)))
-    return update.add(
-        WAITS,
+    touched = work.save(
         opened.join(responded, PR_KEY, "full")
         .join(earlier, PR_KEY, "left")
         .withColumns({"facts": facts, "first": leader, "runner_up_second": runner_up})
-        .select(*PR_KEY, "facts.*", "first.*", "runner_up_second", "was"),
+        .select(*PR_KEY, "facts.*", "first.*", "runner_up_second", "was")
     )
+    update.add(WAITS, touched)
+    return touched
 
 
 class ReviewTurnaround(LiveView):
@@ -76,13 +79,13 @@ class ReviewTurnaround(LiveView):
     def events(self, prs: DataFrame, reviews: DataFrame) -> DataFrame:
         return _both(prs, reviews)
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
         def counted(waits: DataFrame, sign: int) -> DataFrame:
             seconds = sign * seconds_between("created_at", first_response_time())
             known = waits.where(seconds.isNotNull())
             return known.select("repo", F.lit(sign).alias("pr_count"), seconds.alias("seconds"))
 
-        touched = _advance(batch, update)
+        touched = _advance(batch, update, work)
         deltas = add_up(["repo"], counted(touched, 1), counted(touched.select("repo", "was.*"), -1))
         totals = accumulate(update, self.output, deltas)
         hours = report_hours(F.col("seconds"), F.col("pr_count"))
@@ -117,8 +120,8 @@ class OverdueReviewAlerts(LiveView):
     def events(self, prs: DataFrame, reviews: DataFrame) -> DataFrame:
         return _both(prs, dated(reviews))
 
-    def apply(self, batch: DataFrame, update: Update) -> None:
-        touched = _advance(batch, update)
+    def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        touched = _advance(batch, update, work)
         old_clock = update.before.facts.get("clock")
         newest = F.greatest(F.unix_seconds(F.max("created_at")), F.lit(old_clock))
         clock = touched.agg(newest).first()[0]

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from repotide.session import build_session
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -32,4 +33,20 @@ def spark(checkpoints, tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of everything that gets written during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans

@@ -1,11 +1,13 @@
 """A day in the life of a store, through the command line."""
 
+import json
+
 import pytest
 
 from repotide.cli import main
 from repotide.plans.catalog import QUERIES
 from repotide.sources.store import open_tables
-from tests.support import assert_matches_sql
+from tests.support import NEW_YEAR, assert_matches_sql, pull_record, response, write_export
 
 
 def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
@@ -19,16 +21,17 @@ def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
     digest = run("collect", f"--landing={export}", store, "--run=2025-12-29T14:23:05Z")
     assert "top_reviewers" in digest
     refresh = "refresh", f"--landing={export}", store, f"--progress={tmp_path}/progress"
-    assert "version 2" in run(*refresh, "--days=marked")
-    assert "version 2" in run(*refresh)
+    refreshed, repeated = run(*refresh, "--days=marked"), run(*refresh)
+    assert "version 6" in refreshed and refreshed.count("Z prs_collected: ") == 5
+    assert "version 6" in repeated and "prs_collected" not in repeated
     assert_matches_sql(
         open_tables(spark, f"{tmp_path}/store").pull_requests, "sync_pull_requests", export
     )
 
     assert "version 1" in run("upgrade", f"--old={export}", f"--store={tmp_path}/upgraded")
-    assert "version 3" in run("merge-old", f"--old={export}", store)
+    assert "version 7" in run("merge-old", f"--old={export}", store)
     assert "rows_after" in run("compact-reviews", store)
-    assert run("tidy", store) == ""
+    assert run("tidy", store, "--keep-versions=10") == ""
     assert "/reviews/" in run("tidy", store, "--keep-versions=1")
     assert "orphan_review" in run("audit", store)
     assert "bad_status" in run("quarantine", f"--landing={export}", f"--output={tmp_path}/rejects")
@@ -38,6 +41,26 @@ def test_load_repair_publish_and_query(spark, data_dir, tmp_path, capsys):
     assert "top_author" in run("query", "repo_bus_factor", f"--tables={tmp_path}/store")
 
 
+def test_a_team_loads_and_publishes_only_its_own_repos(spark, tmp_path):
+    repos = ["o/a", "o/b", "other/a"]
+    landing = write_export(
+        tmp_path / "landing",
+        collection_runs=[(NEW_YEAR, 30)],
+        pull_pages=[response([pull_record(1)], repo=repo) for repo in repos],
+    )
+    store, site = f"--store={tmp_path}/store", f"--site={tmp_path}/site"
+    main(["backfill", f"--landing={landing}", store, "--owner=o"])
+    main(["publish", store, site, "--repo=o/b"])
+    main(["publish-owners", store, site])
+
+    (summary,) = tmp_path.glob("site/summary/*/page-00001.json")
+    assert json.loads(summary.read_text())["pr_count"] == 1
+    files = tmp_path.glob("site/owner-reports/*/shelf=0/part-*")
+    pages = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert [page["owner"] for page in pages] == ["o"] * 7
+    assert {page["report"]: page["document"] for page in pages}["summary"]["pr_count"] == 2
+
+
 def test_a_missing_store_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["publish", f"--store={tmp_path}/nowhere", f"--site={tmp_path}/site"])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repotide.jobs import ingest
+from repotide.jobs.parts import Part, applied_parts
 from repotide.operators import merge
 from repotide.schemas import (
     COMMITS,
@@ -13,6 +14,7 @@ from repotide.schemas import (
     REVIEWS,
     STORE_TABLES,
 )
+from repotide.scope import EVERYTHING, Scope
 from repotide.sources.landing import Landing, Run
 from repotide.sources.store import Store, open_tables
 from repotide.streaming.refresh import AS_MARKED, ingest_incremental
@@ -154,7 +156,7 @@ def test_tables_loaded_apart_catch_up_without_doubling(spark, landing, tmp_path)
 
 def test_the_refresh_takes_over_from_a_backfill(spark, landing, tmp_path):
     state = ingest.backfill(spark, landing, f"{tmp_path}/store")
-    assert ingest.applied_runs(state, COMMITS) == [FIRST, SECOND]
+    assert applied_parts(state, COMMITS) == [Part(FIRST), Part(SECOND)]
     assert ingest_incremental(spark, landing, f"{tmp_path}/store", f"{tmp_path}/progress") == state
 
 
@@ -173,7 +175,7 @@ def test_daily_refreshes_with_stops_equal_one_backfill(spark, tmp_path):
 
     def refresh():
         folders = live.folder, f"{tmp_path}/store", f"{tmp_path}/progress"
-        return ingest_incremental(spark, *folders, AS_MARKED)
+        return ingest_incremental(spark, *folders, AS_MARKED, digests=True)
 
     assert contents(refresh()) == [[], [], [], []]
     for marker, moment in zip(RUNS, ["before", "after"] * 2):
@@ -183,14 +185,37 @@ def test_daily_refreshes_with_stops_equal_one_backfill(spark, tmp_path):
         state = refresh()
     assert state.version == len(RUNS)
     assert refresh() == state
+    logged = ingest.logged_digests(state).where("section = 'prs_collected'")
+    assert rows(logged.select("run_at")) == [(run_at,) for run_at, _ in RUNS]
     assert contents(state) == contents(ingest.backfill(spark, archive, f"{tmp_path}/rebuilt"))
 
 
+def test_a_run_loaded_for_one_repo_then_its_owner_then_all_counts_once(spark, tmp_path):
+    repos = ["o/a", "o/b", "o2/a"]
+    landing = write_export(
+        tmp_path / "landing",
+        collection_runs=[(FIRST.at, 30)],
+        pull_pages=[response([pull_record(1)], FIRST.at, repo) for repo in repos],
+        review_pages=[response([review_record("cy")], FIRST.at, repo) for repo in repos],
+    )
+    folders = landing, f"{tmp_path}/store", f"{tmp_path}/progress"
+    scopes = [Scope(repo="o/a"), Scope(owner="o"), Scope(repo="o/b"), EVERYTHING, Scope("o2")]
+    for scope, loaded in zip(scopes, [1, 2, 2, 3, 3]):
+        state = ingest_incremental(spark, *folders, scope=scope, digests=True)
+        assert rows(state.reviews) == [review(1, "cy", NEW_YEAR, repo=r) for r in repos[:loaded]]
+    logged = ingest.logged_digests(state).where("section = 'prs_collected'")
+    assert rows(logged.select("version", "owner", "repo", "value")) == [
+        (1, None, "o/a", 1),
+        (2, "o", None, 1),
+        (3, None, None, 1),
+    ]
+
+
 def test_the_whole_table_merges_agree_with_a_load(spark, tmp_path):
     folder = write_export(tmp_path / "export", **awkward_tables(seed=6))
     before, source = open_tables(spark, folder), Landing(spark, folder)
     store = Store(spark, f"{tmp_path}/store").create(seed=before)
-    batch = ingest.Batch(source, source.finished_runs())
+    batch = ingest.Batch(source, [Part(run) for run in source.finished_runs()])
     rules = (
         merge.upsert_pull_requests,
         merge.insert_new_commits,

@@ -66,7 +66,7 @@ def test_compaction_survives_a_stop_and_is_repeatable(store):
     assert rows(store.snapshot().reviews) == REVIEWS
     assert rows(maintenance.compact_reviews(store)) == [("o/a", 3, 2, 1, 2, 1.5)]
     assert rows(maintenance.compact_reviews(store)) == [("o/a", 2, 2, 0, 1, 1.0)]
-    assert rows(store.snapshot().reviews) == REVIEWS[1:]
+    assert rows(store.spark.read.parquet(*store.snapshot().paths("reviews"))) == REVIEWS[1:]
 
 
 def test_an_upgrade_drops_ids_and_sets_unreadable_rows_aside(spark, old_tables, tmp_path):
@@ -88,12 +88,13 @@ def test_commits_with_text_times_are_upgraded_too(spark, store):
     assert state.read(schemas.UNREADABLE_ROWS).count() == 1
 
 
-def test_folding_changes_keeps_the_rows(store, old_tables):
+def test_tidying_keeps_the_rows(store, old_tables):
     layered = maintenance.merge_old_store(store, old_tables)
-    folded = maintenance.fold_changes(store)
+    folded = maintenance.tidy(store)
     assert [len(state.paths("pull_requests")) for state in (layered, folded)] == [2, 1]
-    assert rows(folded.pull_requests) == rows(layered.pull_requests)
-    assert maintenance.fold_changes(store) == folded
+    assert [len(state.paths("reviews")) for state in (layered, folded)] == [2, 1]
+    assert all(rows(folded.read(t)) == rows(layered.read(t)) for t in schemas.STORE_TABLES)
+    assert maintenance.tidy(store) == folded
 
 
 def test_upgrading_a_current_store_changes_nothing(store):

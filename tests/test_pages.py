@@ -4,9 +4,18 @@ import json
 
 import pytest
 
-from repotide.jobs import maintenance
+from repotide.jobs import ingest, maintenance
 from repotide.operators import normalize
-from repotide.schemas import CODE_FREQUENCY_PAGES, COMMIT_PAGES, PULL_PAGES, REVIEW_PAGES
+from repotide.plans import audits
+from repotide.schemas import (
+    CODE_FREQUENCY_PAGES,
+    COMMIT_PAGES,
+    PAGE_TABLES,
+    PULL_PAGES,
+    PULL_REQUESTS,
+    REJECTS,
+    REVIEW_PAGES,
+)
 from repotide.sources import pages
 from repotide.sources.landing import Landing, Run
 from repotide.sources.response_files import land_run
@@ -37,6 +46,47 @@ def test_only_one_whole_array_is_a_good_page(spark):
     assert rows(found) == [(0, "bad_body")] * len(broken)
 
 
+@pytest.mark.parametrize("kind", PAGE_TABLES, ids=lambda kind: kind.name)
+def test_a_body_cannot_pass_by_closing_what_surrounds_it(spark, kind):
+    page = "[[1, 2, 3]]" if kind == CODE_FREQUENCY_PAGES else "[{}]"
+    tails = ['],"x":[[1]', '],"closed":true} junk', f'],"bodies":[{page},{page}', f",{page}]}}"]
+    found = entries(spark, kind, page, *(page + tail for tail in tails))
+    assert rows(found.select("position", "fault")) == [*[(0, "bad_body")] * 4, (1, None)]
+
+
+def test_torn_lines_are_quarantined_while_the_rest_loads(spark, tmp_path):
+    landing = Landing(spark, f"{tmp_path}/landing")
+    saved = [response([pull_record(number)], page_no=number) for number in (1, 2)]
+    landing.save(PULL_PAGES, frame(spark, PULL_PAGES, saved).coalesce(1))
+    landing.mark_finished(Run(NEW_YEAR))
+    (file,) = tmp_path.glob("landing/pull_pages.json/*/*.json")
+    torn = file.read_text().splitlines()[1].replace('"page_no":2', '"page_no":3')[:-20]
+    file.with_name("torn.json").write_text(f'{torn}\n{{"response_id":')
+    (tmp_path / "landing/collection_runs.json/torn.json").write_text('{"run_at":"2026-')
+
+    state = ingest.backfill(spark, landing.folder, f"{tmp_path}/store", [PULL_REQUESTS])
+    assert rows(state.pull_requests.select("number")) == [(1,), (2,)]
+    assert rows(state.read(REJECTS).select("repo", "reason")) == [("o/a", "damaged_line")]
+    rejects = maintenance.quarantine(landing, f"{tmp_path}/quarantine")
+    assert rows(rejects.where("file LIKE '%/torn.json'").select("reason", "repo", "raw_text")) == [
+        ("damaged_line", None, '{"response_id":'),
+        ("damaged_line", "o/a", torn),
+    ]
+    retries = audits.requests_to_retry(spark, landing.folder)
+    assert rows(retries.select("page_no", "reason")) == [(3, "damaged_line")]
+
+
+def test_files_of_no_bytes_are_landed_as_lost_pages(spark, tmp_path):
+    run, landing = Run(NEW_YEAR), Landing(spark, f"{tmp_path}/landing")
+    folder = tmp_path / f"dump site/pull_pages/run={run.id}/org=o/repo=c++ é%3D"
+    folder.mkdir(parents=True)
+    for name, body in {"1-1-200": "[]", "2-2-200": "", "3-3-502": ""}.items():
+        (folder / f"{name}.json").write_text(body)
+    land_run(f"{tmp_path}/dump site", landing, run)
+    health = audits.collection_health(spark, landing.folder)
+    assert rows(health.select("repo", "responses", "lost_pages")) == [("o/c++ é=", 3, 2)]
+
+
 def test_pull_request_text_is_kept_exactly(spark):
     title = ' "quoted"\t\\ é é 😀 }],{\n'
     raw = entries(spark, PULL_PAGES, [pull_record(2**40, title=title, login=None), {}])

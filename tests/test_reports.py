@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from repotide.jobs import publish
+from repotide.jobs import publish, publish_owners
 from repotide.operators import rendering
 from repotide.plans.loading import collect_and_publish_reports
 from repotide.plans.sql import statement
 from repotide.schemas import STORE_TABLES
+from repotide.scope import Scope
 from repotide.sources.store import Store, open_tables
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -187,3 +188,28 @@ def test_a_long_list_becomes_pages_that_are_each_a_whole_document(state, tmp_pat
     ]
     churn = pages(publish.CODE_CHURN)
     assert [[week["deletions"] for week in page] for page in churn] == [[3], [0]]
+    listed = [{"file": f"page-0000{page}.json", "rows": 1} for page in (1, 2)]
+    index = json.loads((tmp_path / "code-churn/index.json").read_text())
+    assert index == {"rows": 2, "pages": listed}
+
+
+def test_an_owners_pages_are_the_reports_on_its_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rendering, "PAGE_ROWS", 2)
+    monkeypatch.setattr(publish_owners, "OWNERS_PER_SHELF", 1)
+    repos = ["o/a", "o/b", "o/c", "o-x/a", "o"]
+    export = write_export(
+        tmp_path / "export",
+        pull_requests=[pr(1, repo, merged=at(hours=9 * n)) for n, repo in enumerate(repos)],
+        reviews=[review(1, "bob", at(hours=n), repo=repo) for n, repo in enumerate(repos)],
+        commits=[commit(n, at(days=9 * n), repo=repo) for n, repo in enumerate(repos)],
+        weekly_code_stats=[("lines/only", 0, 1, 2)],
+    )
+    state = open_tables(spark, export)
+    edition = publish_owners.publish_owner_reports(state, f"{tmp_path}/owners")
+    for owner in ("o", "lines"):
+        alone = publish.publish_reports(state.within(Scope(owner)), f"{tmp_path}/{owner}")
+        pages = publish_owners.owner_pages(edition, owner)
+        assert rows(pages.selectExpr("replace(report, '_', '-')", "page", "json")) == rows(
+            publish.published_pages(alone)
+        )
+    assert rows(publish_owners.owner_pages(edition, "nobody")) == []

@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.graph.edges import Adjacency
-from repotide.operators import normalize, review_flow, turnaround
+from repotide.jobs import ingest, maintenance
+from repotide.operators import normalize, reports, review_flow, turnaround
 from repotide.plans.catalog import QUERIES
+from repotide.schemas import COMMIT_PAGES
+from repotide.scope import Scope
 from repotide.session import split_skewed_joins
+from repotide.sources.landing import Landing
 from repotide.sources.scratch import Workspace
+from repotide.sources.store import Store, open_tables
 from tests.support import nothing_is_small, plan_of, rows, settings
 
 LITTLE_SKEW_IS_TOO_MUCH = {
@@ -70,6 +75,58 @@ def test_a_pull_request_with_a_third_of_all_reviews_is_split(spark, operator, pa
         assert "skew=true" in plan_of(result)
 
 
+def shuffled_scans(plan):
+    """The bucketed scans in a plan whose rows pass an exchange before they meet a join."""
+    ancestors, shuffled = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        ancestors = [*(each for each in ancestors if each[0] < depth), (depth, node)]
+        steps = (re.match(r"Exchange|\w*Join", name) for _, name in reversed(ancestors))
+        nearest = next(filter(None, steps), [None])[0]
+        if "Bucketed: " in node and nearest == "Exchange":
+            shuffled.append(node)
+    return shuffled
+
+
+def test_neither_loads_nor_reads_shuffle_a_bucketed_store(spark, data_dir, tmp_path, written_plans):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    store = Store(spark, str(tmp_path)).create(seed=open_tables(spark, landing.folder))
+    maintenance.compact_reviews(store)
+    maintenance.tidy(store)
+    written_plans.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for run in landing.finished_runs()[:3]:
+            state = ingest.load_runs(landing, store, [run], dedupe_reviews=True)
+        reads = [plan_of(table) for table in (state.pull_requests, state.weekly_code_stats)]
+    assert len(state.paths("pull_requests")) > 2 and not any("Exchange" in plan for plan in reads)
+    assert sum("Bucketed: true" in plan for plan in written_plans) == 3 * 4
+    shuffled = [scan for plan in written_plans for scan in shuffled_scans(plan)]
+    assert shuffled and all("isnull(submitted_at" in scan for scan in shuffled)
+
+
+@pytest.mark.parametrize("name", ["stream_code_churn", "stream_review_turnaround"])
+def test_a_view_shuffles_large_state_only_to_bucket_it(spark, data_dir, written_plans, name):
+    with nothing_is_small(spark):
+        QUERIES[name](spark, f"{data_dir}/sf0.001")
+    assert sum("Bucketed: true" in plan for plan in written_plans) >= 2
+    assert not any(map(shuffled_scans, written_plans))
+
+
+def test_the_dashboard_scans_each_table_once(spark, data_dir):
+    state = open_tables(spark, f"{data_dir}/sf0.001")
+    marks = reports.dashboard(state.pull_requests, state.commits, state.reviews)
+    assert plan_of(marks).count("FileScan") == 3
+
+
+def test_the_choice_of_an_owner_reaches_the_scans(spark, data_dir):
+    folder, scope = f"{data_dir}/sf0.001", Scope(owner="acme")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        stored = plan_of(open_tables(spark, folder).within(scope).commits)
+        landed = plan_of(Landing(spark, folder, scope).read(COMMIT_PAGES))
+    assert "StringStartsWith(repo,acme/)" in stored and "EqualTo(org,acme)" in landed
+
+
 def test_a_session_that_would_overlook_hot_keys_gets_a_warning():
     conf = {
         "spark.sql.shuffle.partitions": "8000",

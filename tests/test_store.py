@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.schemas import COMMITS, STORE_TABLES, WEEKLY_CODE_STATS
+from repotide.sources.landing import Landing
 from repotide.sources.store import (
     MAX_LAYERS,
     RETRACTED,
@@ -17,7 +18,7 @@ from repotide.sources.store import (
     read_table,
     write_table,
 )
-from tests.support import commit, frame, nothing_is_small, rows, write_export
+from tests.support import commit, frame, nothing_is_small, rows, settings, write_export
 
 
 def test_a_new_store_has_four_empty_typed_tables(spark, tmp_path):
@@ -71,16 +72,35 @@ def test_upserts_and_retractions_behave_like_a_dict(spark, tmp_path, monkeypatch
         assert len(state.paths(WEEKLY_CODE_STATS.name)) <= MAX_LAYERS
 
 
-def test_few_keys_narrow_a_large_table_and_many_do_not(spark, tmp_path, monkeypatch):
+def test_a_large_table_is_bucketed_once_and_again_when_it_outgrows_its_buckets(spark, tmp_path):
+    update = Store(spark, f"{tmp_path}/it's 100% odd").create().update()
+    update.add(COMMITS, frame(spark, COMMITS, [commit("a"), commit("b")]))
+    seen = []
+    for partitions in ("4", "3", "9"):
+        with nothing_is_small(spark), settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert rows(update.joinable(COMMITS)) == [commit("a"), commit("b")]
+        seen.append((update.state().buckets(COMMITS), *update.layers(COMMITS)))
+    assert [buckets for buckets, _ in seen] == [4, 4, 16] and seen[0] == seen[1]
+    assert spark.catalog.listTables() == []
+
+
+def test_appends_leave_few_folders_and_only_declared_columns(spark, tmp_path):
     update = Store(spark, str(tmp_path)).create().update()
-    for weeks, lines in ((range(10), 0), ((1, 2), 1), ((2, 3), 2)):
-        layer = [("o/a", week, lines, 0) for week in weeks]
-        update.add(WEEKLY_CODE_STATS, frame(spark, WEEKLY_CODE_STATS, layer))
-    keys = frame(spark, "repo string, week_ts bigint", [("o/a", 0), ("o/a", 2), ("o/b", 1)])
-    with nothing_is_small(spark):
-        assert rows(update.lookup(WEEKLY_CODE_STATS, keys)) == [("o/a", 0, 0, 0), ("o/a", 2, 2, 0)]
-        monkeypatch.setattr("repotide.sources.store.MAX_BROADCAST_KEYS", 2)
-        assert update.lookup(WEEKLY_CODE_STATS, keys).count() == 10
+    for sha in range(MAX_LAYERS + 2):
+        update.add(COMMITS, frame(spark, COMMITS, [commit(sha)]).withColumn("note", F.lit(1)))
+        before = update.layers(COMMITS)
+        assert update.add(COMMITS, frame(spark, COMMITS)).count() == 0
+        assert update.layers(COMMITS) == before and len(before) <= MAX_LAYERS
+    written = spark.read.parquet(*update.commit().paths(COMMITS.name), mergeSchema=True)
+    assert rows(written) == [commit(sha) for sha in range(MAX_LAYERS + 2)]
+
+
+def test_opening_a_store_leaves_the_session_alone(spark, tmp_path):
+    bare = spark.newSession()
+    before = bare.conf.getAll
+    Store(bare, str(tmp_path)).create().snapshot()
+    Landing(bare, str(tmp_path))
+    assert bare.conf.getAll == before
 
 
 def test_only_superseded_and_abandoned_folders_are_unused(spark, tmp_path):

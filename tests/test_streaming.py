@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from repotide.jobs import ingest
+from repotide.operators import volume
+from repotide.operators.combine import add_up
 from repotide.schemas import COLLECTION_RUNS, COMMITS, PULL_REQUESTS, REVIEWS
 from repotide.sources.landing import Landing
-from repotide.sources.store import open_tables
+from repotide.sources.store import Store, open_tables
 from repotide.sources.streams import file_stream
 from repotide.streaming.landed import CodeChurn, PullRequestState, WeeklyCommits
 from repotide.streaming.leaderboard import ReviewerLeaderboard
@@ -90,6 +93,22 @@ def test_a_view_is_right_after_each_delivery_despite_stops(spark, tmp_path, name
         assert_matches_sql(refresh(), name, so_far)
 
 
+def test_markers_in_reverse_order_leave_the_summaries_equal_to_the_stores(spark, tmp_path):
+    tables = awkward_tables(seed=7)
+    export = write_export(tmp_path / "export", **tables)
+    landing, seed = Landing(spark, write_export(tmp_path / "live")), open_tables(spark, export)
+    store = Store(spark, f"{tmp_path}/store").create(seed=seed)
+    view = SummaryChanges(spark, f"{tmp_path}/view", landing, seed)
+    inbox, markers = Inbox(spark, tmp_path, COLLECTION_RUNS), tables["collection_runs"]
+    for first in (2, 0):
+        write_export(landing.folder, **tables | {"collection_runs": markers[first:]})
+        view.refresh(*inbox.deliver(COLLECTION_RUNS, markers[first:][:2]))
+        state = ingest.load_runs(landing, store, landing.finished_runs(), [PULL_REQUESTS, COMMITS])
+    prs = volume.pull_request_tally(state.pull_requests, "repo")
+    stored = add_up(["repo"], prs, volume.tally(state.commits, "commit_count", "repo"))
+    assert rows(view.current()) == rows(stored.select(*view.figures.columns))
+
+
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PULL_REQUESTS, REVIEWS)
     view = OverdueReviewAlerts(spark, f"{tmp_path}/view", deadline_seconds=3600)
