@@ -21,6 +21,7 @@ from repotide.llm.tables import choose_labels, written_steps
 VIEWS = ("content", "metadata")
 _FOLDS = 4
 _RIDGE = 0.3
+_TOLERATED_HARM = 0.1
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ def train_quality(
 
     All other documents are the unlabelled pool. In each of the `exchanges`, a view passes on its
     `labels_per_exchange` surest verdicts, in the proportion of the classes, as far as they reach
-    `confidence`. Each view is then calibrated, and the two are weighed against each other, on true
+    `confidence`. The other view declines a class's verdicts if they clearly worsen its fit to the
+    true labels. Each view is then calibrated, and the two are weighed against each other, on true
     labels that the view had not seen.
     """
     # The choice has at most `max_examples` rows.
@@ -124,6 +126,20 @@ class _Learner:
         good = self._labels.sum()
         # Platt's targets, which keep a perfect separation from claiming certainty.
         self.soft_labels = np.where(self._labels, 1 - 1 / (good + 2), 1 / (len(known) - good + 2))
+        self.model = self.fit()
+
+    def learn(self, lesson: dict[int, tuple[list[float], int]]) -> None:
+        """Take in pseudo-labels, unless they prove to be at odds with the true ones."""
+        before = self.taught
+        self.taught = before | lesson
+        model = self.fit()
+        if self._loss(model) <= self._loss(self.model) * (1 + _TOLERATED_HARM):
+            self.model = model
+        else:
+            self.taught = before
+
+    def _loss(self, model: Logistic) -> float:
+        return np.logaddexp(0, model.log_odds(self._features) * (1 - 2 * self._labels)).sum()
 
     def fit(self, included: np.ndarray | slice = slice(None)) -> Logistic:
         features = np.vstack([self._features[included], *(row for row, _ in self.taught.values())])
@@ -137,7 +153,7 @@ class _Learner:
         for fold in range(_FOLDS):
             held_out = folds == fold
             unseen[held_out, 0] = self.fit(~held_out).log_odds(self._features[held_out])
-        scaling, raw = fit_logistic(unseen, self.soft_labels, _RIDGE), self.fit()
+        scaling, raw = fit_logistic(unseen, self.soft_labels, _RIDGE), self.model
         slope = float(scaling.weights[0])
         scaled = Logistic(slope * raw.weights, slope * raw.bias + scaling.bias)
         return scaled, scaling.log_odds(unseen)
@@ -147,7 +163,7 @@ def _exchange(learners: list[_Learner], pool: DataFrame, quotas: list[int], leas
     """Let each view label, for the other, the documents that it is surest of."""
     lessons, searches = [], []
     for teacher, pupil in (learners, reversed(learners)):
-        log_odds = teacher.fit().log_odds_of(F.col(teacher.view))
+        log_odds = teacher.model.log_odds_of(F.col(teacher.view))
         seen = ", ".join(f"{text_hash}L" for text_hash in pupil.taught)
         new = pool.where(f"text_hash NOT IN ({seen})") if seen else pool
         for label, sureness in enumerate((-log_odds, log_odds)):
@@ -155,4 +171,4 @@ def _exchange(learners: list[_Learner], pool: DataFrame, quotas: list[int], leas
             searches.append(functools.partial(_first, sure, [F.desc("sureness")], quotas[label]))
             lessons.append((pupil, label))
     for (pupil, label), rows in zip(lessons, concurrently(pool.sparkSession, searches)):
-        pupil.taught |= {row.text_hash: (row[pupil.view], label) for row in rows}
+        pupil.learn({row.text_hash: (row[pupil.view], label) for row in rows})

@@ -7,9 +7,13 @@ comes from and how it is laid out, but not which words it has.
 import math
 import operator
 import re
+from collections import Counter
 
 from xxhash import xxh3_64_digest
 
+# Every text counts as having this many plain words more, so one oddity cannot condemn a short one.
+_PLAIN_WORDS = 10
+
 _SLOTS_PER_CATEGORY = 32
 _MARKS = (b"#$%&*+/<=>@[\\]^_`{|}~", b"0123456789", b"!?", b".,")
 _SENTENCE_END = re.compile(r"\w[.?!。][\"')”]?$")
@@ -19,8 +23,7 @@ _NOT_PROSE = re.compile(r"[^\w\s.,'’-]")
 def content_view(text: str) -> list[float]:
     """How words are written and how much they repeat. Roots make small shares count for more."""
     words, data = text.split(), text.encode()
-    count = max(1, len(words))
-    lengths = bytes(map(min, map(len, words), [255] * len(words)))
+    count, lengths = len(words), Counter(map(len, words))
     per_word = [
         sum(map(str.isupper, words)),
         sum(map(str.istitle, words)),
@@ -28,12 +31,12 @@ def content_view(text: str) -> list[float]:
         count - len(set(words)),
         sum(map(operator.eq, words, words[1:])),
         sum(map(operator.eq, words, words[2:])),
-        sum(map(lengths.count, (1, 2, 3))),
-        len(lengths.translate(None, bytes(range(20)))),
+        sum(number for length, number in lengths.items() if length > 3),
+        sum(number for length, number in lengths.items() if length > 20),
         *(len(data) - len(data.translate(None, kind)) for kind in _MARKS),
     ]
-    shares = [min(1.0, amount / count) for amount in per_word]
-    return [*shares, *map(math.sqrt, shares), min(1.0, sum(lengths) / count / 20)]
+    shares = [min(1.0, amount / (count + _PLAIN_WORDS)) for amount in per_word]
+    return [*shares, *map(math.sqrt, shares)]
 
 
 def metadata_view(text: str, source: str | None, language: str | None) -> list[float]:
@@ -61,5 +64,5 @@ def _one_of(category: str | None) -> list[float]:
 
 
 def _line_form(line: str, finished: bool) -> list[float]:
-    markup = len(_NOT_PROSE.findall(line)) / max(1, len(line))
+    markup = len(_NOT_PROSE.findall(line)) / (len(line) + 6 * _PLAIN_WORDS)
     return [math.log1p(len(line)) / 20, float(finished), float(line.isupper()), math.sqrt(markup)]
