@@ -16,6 +16,7 @@ from repotide.llm.columns import (
     count_characters,
     count_matches,
     matches,
+    row_key,
     whole_text,
 )
 
@@ -50,36 +51,51 @@ def text_measures() -> dict[str, Column]:
         "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
         "n_symbols": count_matches(text, "[#*$%&|<>]"),
         "n_dup_lines": repeated_lines.cast("long"),
-        "n_repeat_words": bind(bind(matches(text, WORD), _windows), _words_in_repeats),
+        "n_repeat_words": bind(matches(text, WORD), _words_in_repeats),
     }
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting hashes finds the few windows that may repeat, and sorting those finds which do."""
 
+    def spelled_out(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; the gaps between their starts give the coverage."""
+    suspects = bind(F.sort_array(_hashed_windows(words)), _starts_of_equal_hashes)
+    repeated = bind(F.sort_array(F.transform(suspects, spelled_out)), _starts_of_equal_windows)
+    return bind(F.sort_array(repeated), _coverage)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return entry["words"].eqNullSafe(before) | entry["words"].eqNullSafe(after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _hashed_windows(words: Column) -> Column:
+    """One number per window, with a hash in its upper half and its start in the lower."""
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(REPEAT_WINDOW)))
+    return F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 32) + start)
 
-    def coverage(starts: Column) -> Column:
-        def new_words(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
 
-        return array_sum(F.transform(starts, new_words))
+def _starts_of_equal_hashes(ordered: Column) -> Column:
+    def if_equal(one: Column, other: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(other), 32) == 0, F.array(one, other))
 
-    placed = F.transform(
-        windows, lambda words, at: F.struct(words.alias("words"), at.alias("start"))
-    )
-    covered = bind(bind(F.sort_array(placed), repeated_starts), coverage)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_equal)
+    members = F.array_distinct(F.flatten(F.array_compact(pairs)))
+    return F.transform(members, lambda member: member.bitwiseAND(2**32 - 1))
+
+
+def _starts_of_equal_windows(ordered: Column) -> Column:
+    def has_twin(entry: Column, at: Column) -> Column:
+        before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
+        return entry["window"].eqNullSafe(before) | entry["window"].eqNullSafe(after)
+
+    return F.filter(ordered, has_twin)["start"]
+
+
+def _coverage(starts: Column) -> Column:
+    def new_words(start: Column, at: Column) -> Column:
+        return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
+
+    return array_sum(F.transform(starts, new_words))
 
 
 def standard_rules(measures: Mapping[str, Column] | None = None) -> dict[str, Column]:
@@ -156,7 +172,8 @@ def _try_rules(docs: DataFrame, conditions: Sequence[Column], sample_rows: int)
 
     if not conditions:
         return []
-    sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
+    # Unlike `sample`, a filter moves ahead of whatever columns the caller has added.
+    sample = docs.where(F.pmod(F.xxhash64(row_key()), F.lit(max(1, docs.count()))) < sample_rows)
     spent = (F.sum(F.col("trials")[at]["spent"]) for at in range(len(conditions)))
     return (
         sample.select(F.array(*map(timed, conditions)).alias("trials"))

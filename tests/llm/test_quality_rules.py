@@ -35,6 +35,10 @@ def counted(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def numbered(spark, count):
+    return spark.range(0, count, 1, 1).selectExpr("id", "id AS doc_id", "string(id) AS text")
+
+
 def test_the_counts_match_plain_python(spark):
     rng = random.Random(0)
     pieces = ["a ", "b ", "a ", "b\n", "#\t", "\n", " \n", "é ", "\U0001f600\x0b", "\r", "\x85"]
@@ -70,7 +74,7 @@ def test_each_rule_catches_its_fault_and_none_catches_prose(spark):
 
 
 def test_cheap_and_selective_rules_come_first_and_redundant_ones_last(spark):
-    docs = spark.range(0, 400, 1, 1).select("id", F.col("id").cast("string").alias("text"))
+    docs = numbered(spark, 400)
     slow = F.sha2(F.repeat("text", 200_000), 512) != ""
     rules = {
         "never": F.col("id") < 0,
@@ -84,7 +88,7 @@ def test_cheap_and_selective_rules_come_first_and_redundant_ones_last(spark):
 
 
 def test_a_rejected_document_meets_no_later_rule(spark):
-    docs = spark.range(0, 10, 1, 1)
+    docs = numbered(spark, 10)
     fails_if_reached = F.when(F.col("id") < 5, F.raise_error("reached")).otherwise(F.col("id") == 9)
     rules = {"first": F.col("id") < 5, "second": fails_if_reached, "null": F.lit(None) == 1}
     verdicts = apply_rules(docs, rules, sample_rows=0).orderBy("id").collect()
