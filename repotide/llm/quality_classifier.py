@@ -20,7 +20,10 @@ from repotide.llm.tables import choose_labels, written_steps
 
 VIEWS = ("content", "metadata")
 _FOLDS = 4
-_RIDGE = 0.3
+_VIEW_RIDGE = 0.01
+_CALIBRATION_RIDGE = 0.3
+
+# Pseudo-labels may raise the loss on the true ones by this share, plus that of one undecided case.
 _TOLERATED_HARM = 0.1
 
 
@@ -93,8 +96,8 @@ def train_quality(
         for _ in range(exchanges):
             _exchange(learners, pool, quotas, math.log(confidence / (1 - confidence)))
 
-    models, unseen_log_odds = zip(*(learner.calibrated() for learner in learners))
-    blend = fit_logistic(np.column_stack(unseen_log_odds), learners[0].soft_labels, _RIDGE)
+    models, unseen = zip(*(learner.calibrated() for learner in learners))
+    blend = fit_logistic(np.column_stack(unseen), learners[0].soft_labels, _CALIBRATION_RIDGE)
     taught = {learner.view: len(learner.taught) for learner in learners}
     return QualityModel(prior, dict(zip(VIEWS, models)), blend, taught)
 
@@ -133,7 +136,7 @@ class _Learner:
         before = self.taught
         self.taught = before | lesson
         model = self.fit()
-        if self._loss(model) <= self._loss(self.model) * (1 + _TOLERATED_HARM):
+        if self._loss(model) <= self._loss(self.model) * (1 + _TOLERATED_HARM) + math.log(2):
             self.model = model
         else:
             self.taught = before
@@ -144,7 +147,7 @@ class _Learner:
     def fit(self, included: np.ndarray | slice = slice(None)) -> Logistic:
         features = np.vstack([self._features[included], *(row for row, _ in self.taught.values())])
         labels = np.append(self._labels[included], [label for _, label in self.taught.values()])
-        return fit_logistic(features, labels, _RIDGE)
+        return fit_logistic(features, labels, _VIEW_RIDGE)
 
     def calibrated(self) -> tuple[Logistic, np.ndarray]:
         """The calibrated classifier, and its cross-validated log odds for the true examples."""
@@ -153,7 +156,7 @@ class _Learner:
         for fold in range(_FOLDS):
             held_out = folds == fold
             unseen[held_out, 0] = self.fit(~held_out).log_odds(self._features[held_out])
-        scaling, raw = fit_logistic(unseen, self.soft_labels, _RIDGE), self.model
+        scaling, raw = fit_logistic(unseen, self.soft_labels, _CALIBRATION_RIDGE), self.model
         slope = float(scaling.weights[0])
         scaled = Logistic(slope * raw.weights, slope * raw.bias + scaling.bias)
         return scaled, scaling.log_odds(unseen)
