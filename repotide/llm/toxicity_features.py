@@ -1,6 +1,5 @@
 """The dense features from which toxicity is judged."""
 
-import math
 import re
 import string
 from bisect import bisect_left
@@ -31,7 +30,11 @@ class ToxicityFeatures:
         self._matcher.make_automaton()
 
     def __call__(self, text: str) -> list[float]:
-        """Lexicon counts and densities, second-person proximity, style, and disguised words."""
+        """Lexicon densities, second-person proximity, capitals, punctuation and disguised words.
+
+        All are rates, since a long enough text has a few hits by chance. Densities come with and
+        without the first hit, which in a short text may be chance as well.
+        """
         spaced = spaced_words(text)
         words = max(1, spaced.count(" ") - 1)
         hits, pronouns = self._find(spaced)
@@ -42,10 +45,8 @@ class ToxicityFeatures:
         aimed = sum(strength for at, strength in hits.items() if _is_near(at, pronouns))
         data = text.encode()
         return [
-            *counts,
             *(count / words for count in counts),
-            *(count / math.sqrt(words) for count in counts),
-            max(strengths, default=0.0),
+            *(max(0, count - 1) / words for count in counts),
             sum(strength**2 for strength in strengths) / words,
             len(pronouns) / words,
             aimed / words,
