@@ -12,7 +12,13 @@ _EXACTLY_REPORTED_PARTITIONS = 2000
 _REPORT_OUTSIZED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 
 # These can be set only when a session starts.
-STARTUP = {"spark.app.name": "repotide", "spark.ui.enabled": "false", _REPORT_OUTSIZED_BLOCKS: "5"}
+STARTUP = {
+    "spark.app.name": "repotide",
+    "spark.ui.enabled": "false",
+    _REPORT_OUTSIZED_BLOCKS: "5",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 # These apply only where the cluster has made no choice of its own.
 DEFAULTS = {
