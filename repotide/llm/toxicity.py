@@ -1,6 +1,5 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,8 +17,9 @@ from repotide.llm.toxicity_features import ToxicityFeatures
 _FOLDS = 5
 _TIE_BREAK = 1e-3
 
-# The share of the examples in a leaf. Smaller leaves would learn the odd wrong label by heart.
-_SMALLEST_LEAF = 0.01
+# Smaller leaves would learn the odd wrong label by heart.
+_LEAF_EXAMPLES = 10
+_LEAF_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,9 @@ def train_toxicity(
         measured = examples.withColumn("features", array_to_vector(measure("text", "fold")))
         # At most `max_examples` short rows. One fixed order makes the fit repeatable.
         measured = work.save(measured.drop("text").repartition(1).sortWithinPartitions("family"))
-        booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, seed=0)
-        booster.setMinInstancesPerNode(math.ceil(count * _SMALLEST_LEAF)).setCheckpointInterval(-1)
-        fitted = booster.fit(measured.where("fold != 0"))
+        booster = GBTClassifier(maxIter=trees, maxDepth=2, stepSize=0.3, maxBins=128, seed=0)
+        booster.setMinInstancesPerNode(_LEAF_EXAMPLES).setMinWeightFractionPerNode(_LEAF_SHARE)
+        fitted = booster.setCheckpointInterval(-1).fit(measured.where("fold != 0"))
         calibration = _calibrate(fitted, measured.where("fold = 0"))
     return ToxicityModel(prior, features, fitted, calibration)
 
