@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from repotide.llm.columns import WORD, attach, count_matches, row_key, whole_text
 from repotide.llm.tables import written_steps
+from repotide.operators.combine import stack
 from repotide.operators.ordering import number_rows
-from repotide.sources.scratch import materialize
+from repotide.sources.scratch import Workspace, materialize
 
 _LEAST_QUALITY, _MOST_QUALITY = 1e-6, 1e6
+_BANDS = 64
 
 
 def prose_share() -> Column:
@@ -66,7 +68,7 @@ def mix_sources(
         )
         sources = work.save(_sources(draws, weights.select(source.alias("key"), "weight")))
         targets = work.save(_with_targets(sources, budget_share, max_epochs))
-        plan = targets.join(_last_draws(draws, targets), "key", "left").select(
+        plan = targets.join(_last_draws(work, draws, targets), "key", "left").select(
             "key", "source_size", "target", F.struct("epochs", "last_draw").alias("copies")
         )
         plan = materialize(plan, "mix")
@@ -86,14 +88,15 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def _exponential_key(quality: Column) -> Column:
+    """The logarithm of an exponential draw whose rate is the quality. It sorts as the draw does."""
     uniform = (F.shiftrightunsigned(F.xxhash64(row_key()), 12) + 0.5) / 2.0**52
     known = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
-    return -F.log(uniform) / F.least(known, F.lit(_MOST_QUALITY))
+    return F.log(-F.log(uniform) / F.least(known, F.lit(_MOST_QUALITY)))
 
 
 def _sources(draws: DataFrame, weights: DataFrame) -> DataFrame:
     totals = draws.groupBy("key").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("draws")
+        F.sum("size").alias("source_size"), F.min("draw").alias("low"), F.max("draw").alias("high")
     )
     weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
     given = weights.groupBy("key").agg(F.max("weight").cast("double").alias("weight"))
@@ -117,34 +120,30 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     )
 
 
-def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
+def _last_draws(work: Workspace, draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the greatest key that its fractional epoch takes.
 
-    The prefix sums take two steps, so that no source is sorted in one task. Keys are cut into bands
-    on a logarithmic scale, which hold fewer than the square root of the source's documents whatever
-    the qualities are. Band totals are summed first, and then only the band in which the budget
-    ends.
+    No source is sorted in one task. Its keys are sorted into a few bands, whose prefix sums show in
+    which band the budget ends. Only that band is sorted further, until it is a single key.
     """
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
-    budgets = targets.select("key", "draws", budget.alias("budget")).where("budget > 0")
-    banded = draws.join(budgets, "key").withColumn("band", F.floor(F.log("draw") * F.sqrt("draws")))
-    through_band = F.sum("in_band").over(Window.partitionBy("key").orderBy("band"))
-    bands = (
-        banded.groupBy("key", "budget", "band")
-        .agg(F.sum("size").alias("in_band"), F.max("draw").alias("draw"))
-        .withColumn("left", F.col("budget") - through_band + F.col("in_band"))
-    )
-    last_band = bands.where("left > 0 AND left < in_band").select("key", "band", "left")
-    through_draw = F.sum("size").over(Window.partitionBy("key", "band").orderBy("draw"))
-    taken_from_last = (
-        banded.join(last_band, ["key", "band"])
-        .withColumn("middle", through_draw - F.col("size") / 2)
-        .where("middle <= left")
-    )
-    return (
-        bands.where("left >= in_band")
-        .select("key", "draw")
-        .union(taken_from_last.select("key", "draw"))
-        .groupBy("key")
-        .agg(F.max("draw").alias("last_draw"))
-    )
+    budgets = targets.select("key", "low", "high", budget.alias("left")).where("left > 0")
+    undecided, taken = draws.join(budgets, "key"), []
+
+    left, in_band, is_single = F.col("left"), F.col("in_band"), F.col("low") == F.col("high")
+    before_band = F.sum(in_band).over(Window.partitionBy("key").orderBy("low")) - in_band
+    is_taken = left >= F.when(is_single, in_band / 2).otherwise(in_band)
+    is_cut = (left > 0) & ~is_taken & ~is_single
+    while True:
+        bands, any_cut = work.save_measured(
+            undecided.groupBy("key", "left", F.width_bucket("draw", "low", "high", _BANDS))
+            .agg(F.sum("size"), F.min("draw"), F.max("draw"))
+            .toDF("key", "left", "band", "in_band", "low", "high")
+            .withColumn("left", left - before_band),
+            F.bool_or(is_cut),
+        )
+        taken.append(bands.where(is_taken))
+        if not any_cut:
+            return stack(*taken).groupBy("key").agg(F.max("high").alias("last_draw"))
+        in_cut_bands = undecided.select(*draws.columns).join(bands.where(is_cut), "key")
+        undecided = work.save(in_cut_bands.where("draw BETWEEN low AND high"), replacing=undecided)
