@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import DataType
 # Words are separated by ASCII white space only.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROWS_AS_OBJECTS = 64
+
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -71,7 +74,10 @@ def batched(function: Callable, returns: str) -> Callable[..., Column]:
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = [function(*(value.as_py() for value in row)) for row in zip(*columns)]
-        return pa.array(results, arrow_type)
+        results = (function(*(value.as_py() for value in row)) for row in zip(*columns))
+        # Python objects take far more room than Arrow, so only a few exist at a time.
+        parts = iter(lambda: list(islice(results, _ROWS_AS_OBJECTS)), [])
+        arrays = [pa.array(part, arrow_type) for part in parts]
+        return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, spark_type)
