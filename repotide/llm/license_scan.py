@@ -120,7 +120,10 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 def _best_matches(texts: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """Per `digest`, the `license` and `similarity` of the best match of any of its `notices`."""
+    # Few bytes of notices give many rows of terms, so these partitions must not be merged by size.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passages = texts.select("digest", F.posexplode("notices").alias("number", "passage"))
+    passages = passages.repartition(partitions, "digest", "number")
     # A term that no template has weighs as little as one that all have. The index is bounded by the
     # list of templates.
     own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
