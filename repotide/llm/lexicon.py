@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.columns import batched
+from repotide.llm.tables import first_rows
 
 # Common English insults and profanities. Other languages come from the labels.
 INSULTS = """
@@ -65,15 +66,13 @@ def learn_lexicons(
     clean = (F.count_if(~is_toxic & (F.col("fold") != fold)) for fold in range(folds + 1))
     toxic, documents = F.size("places"), F.size("places") + F.col("clean")[folds]
     entries = F.explode(batched(_entries, "map<string, long>")("text"))
-    shortlist = (
+    promising = (
         examples.select("family", "label", "fold", entries.alias("entry", "occurrences"))
         .groupBy("entry")
         .agg(places.alias("places"), F.array(*clean).alias("clean"))
         .where((toxic >= _FEWEST_EXPLAINED) & (toxic > documents * (prior + (1 - prior) / 5)))
-        .orderBy((toxic / (documents + 4)).desc(), "entry")
-        .limit(max_entries)
-        .collect()
     )
+    shortlist = first_rows(promising, [(toxic / (documents + 4)).desc(), "entry"], max_entries)
     return [_choose(_evidence(shortlist, left_out)) for left_out in range(folds + 1)]
 
 

@@ -16,7 +16,7 @@ from repotide.concurrency import concurrently
 from repotide.llm.columns import WORD, batched, unused_name, whole_text
 from repotide.llm.logistic import Logistic, fit_logistic
 from repotide.llm.quality_views import content_view, metadata_view
-from repotide.llm.tables import choose_labels, written_steps
+from repotide.llm.tables import choose_labels, first_rows, written_steps
 
 VIEWS = ("content", "metadata")
 _FOLDS = 4
@@ -115,7 +115,7 @@ def _views(docs: DataFrame) -> Column:
 
 
 def _first(rows: DataFrame, order: list[Column], count: int) -> list[Row]:
-    return rows.orderBy(*order, "text_hash", "label", "metadata").limit(count).collect()
+    return first_rows(rows, [*order, "text_hash", "label", "metadata"], count)
 
 
 class _Learner:

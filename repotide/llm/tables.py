@@ -1,9 +1,9 @@
 """Reading a corpus, choosing training examples from it, and keeping intermediate tables small."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.sources.scratch import Workspace
@@ -40,6 +40,11 @@ def choose_labels(docs: DataFrame, labels: DataFrame, column: str, at_most: int)
     )
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> list[Row]:
+    """The first `count` rows. One task merges those of all others, so only these are collected."""
+    return rows.orderBy(*order).limit(count).coalesce(1).collect()
+
+
 @contextmanager
 def written_steps(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A workspace whose steps split hot join keys and leave no shuffle files behind.
