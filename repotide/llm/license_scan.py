@@ -4,6 +4,7 @@ Notices are matched to templates by the cosine of sparse TF-IDF vectors of words
 Only notices and paths are shuffled, and all of it is built-in Spark.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from repotide.sources.scratch import materialize
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 
-# Words of which every notice has one.
+# Words of which every usual notice has one.
 _CUES = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "cc0")
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+){0,20})"
 
@@ -46,7 +47,7 @@ def scan_licenses(
         "path",
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _notices(whole_text(), is_license_file).alias("notices"),
+        _notices(whole_text(), is_license_file, _cues(templates)).alias("notices"),
     ).withColumn("digest", F.when(F.size("notices") > 0, F.sha2(F.to_json("notices"), 256)))
 
     with written_steps(files.sparkSession, "licenses") as work:
@@ -59,7 +60,16 @@ def scan_licenses(
         return materialize(_inherit(stack(work.save(matched), silent)), "licenses")
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+def _cues(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """What marks a passage as a possible notice. A template without a cue adds its longest word."""
+    cues = list(_CUES)
+    for _, wording in templates:
+        if not any(cue in wording.lower() for cue in cues):
+            cues += sorted(re.findall(r"\w+", wording.lower()), key=len)[-1:]
+    return cues
+
+
+def _notices(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
     """The passages that may state a licence.
 
     These are the sentences, lines and paragraphs with a cue, all such paragraphs together, and the
@@ -67,7 +77,7 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     """
 
     def has_cue(passage: Column) -> Column:
-        return bind(F.lower(passage), lambda low: F.greatest(*map(low.contains, _CUES)))
+        return bind(F.lower(passage), lambda low: F.greatest(*map(low.contains, cues)))
 
     sentences, lines, paragraphs = (
         F.filter(F.split(text, boundary), has_cue)
@@ -75,7 +85,7 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     )
     wholes = F.array(F.array_join(paragraphs, "\n"), F.when(is_license_file, text))
     passages = F.array_distinct(F.concat(sentences, lines, paragraphs, F.array_compact(wholes)))
-    return F.when(has_cue(text), passages)
+    return F.when(is_license_file | has_cue(text), passages)
 
 
 def _terms(passage: Column) -> Column:

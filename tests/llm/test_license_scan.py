@@ -31,6 +31,18 @@ def test_every_template_is_recognised_as_a_wrapped_comment(spark):
     assert [row.license for row in found.orderBy("doc_id").collect()] == [n for n, _ in TEMPLATES]
 
 
+def test_a_template_needs_none_of_the_usual_words(spark):
+    wording = "Anyone may use this stuff and in return buy the maintainers a beer."
+    listed = [
+        ("a/header.py", f"# {wording}\n\n{prose(0, 300)}"),
+        ("b/LICENSE", wording.replace("maintainers", "authors")),
+        ("c/thanks.txt", "Our thanks go to all maintainers."),
+        ("d/LICENSE", None),
+    ]
+    found = scan_licenses(files(spark, listed), [*TEMPLATES, ("Beer", wording), ("Blank", "")])
+    assert [row.license for row in found.orderBy("doc_id").collect()] == ["Beer"] * 2 + [None] * 2
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "copyright red red blue"), ("B", "copyright green blue"), ("C", "yellow")]
 
