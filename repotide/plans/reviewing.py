@@ -1,9 +1,10 @@
-"""Queries on how pull requests get reviewed."""
+"""Queries on how pull requests get reviewed, and how they end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.operators import review_flow, sketches, turnaround
+from repotide.operators import endings, review_flow, sketches, turnaround
 from repotide.plans.inputs import landing_in, tables_in
+from repotide.schemas import CLOSURES
 
 
 def review_qualification(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,25 @@ def stale_unmerged_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     return review_flow.stale_unmerged_pull_requests(tables.pull_requests, tables.reviews, run)
 
 
+def pull_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each pull request was merged, was abandoned or is open, and how often it reopened."""
+    tables = tables_in(spark, folder)
+    return endings.pull_request_outcomes(tables.pull_requests, tables.read(CLOSURES))
+
+
+def abandoned_work_by_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repo, the pull requests closed without a merge and the reviews that went into them."""
+    tables = tables_in(spark, folder)
+    closures = tables.read(CLOSURES)
+    return endings.abandoned_work_by_repo(tables.pull_requests, closures, tables.reviews)
+
+
+def open_pull_requests_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repo's work in progress by week, which shows where more is begun than finished."""
+    tables = tables_in(spark, folder)
+    return endings.open_pull_requests_weekly(tables.pull_requests, tables.read(CLOSURES))
+
+
 def reviewer_responsiveness(spark: SparkSession, folder: str) -> DataFrame:
     """How many pull requests each reviewer handles, how fast, and how often as the first."""
     tables = tables_in(spark, folder)

@@ -57,6 +57,13 @@ STORE_TABLES = (PULL_REQUESTS, COMMITS, REVIEWS, WEEKLY_CODE_STATS)
 # The reviews while they are known to have no repeats, which makes the whole row their key.
 DISTINCT_REVIEWS = replace(REVIEWS, key=tuple(REVIEWS.columns))
 
+# Kept beside the store: a row for each time that a closing was collected. A merge is a closing too.
+CLOSURES = Table(
+    "pull_request_closures",
+    "repo string, pr_number bigint, closed_at timestamp",
+    nullable=("closed_at",),
+)
+
 COLLECTION_RUNS = Table("collection_runs", "run_at timestamp, lookback_days int", key=("run_at",))
 
 

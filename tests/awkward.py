@@ -129,4 +129,8 @@ def awkward_tables(seed):
             (i, repo, number, sometimes(login, "old", chance=0.4), text(submitted) or "")
             for i, (repo, number, login, submitted, _) in enumerate(rng.choices(reviews[:40], k=80))
         ],
+        "pull_request_closures": [
+            (repo, sometimes(number, 99), pick((later(opened), later(opened), merged)))
+            for repo, number, _, _, opened, merged, _ in rng.choices(prs, k=150)
+        ],
     }

@@ -19,6 +19,7 @@ from repotide.sources.store import Update
 INPUT_TABLES = (
     *schemas.STORE_TABLES,
     *schemas.PAGE_TABLES,
+    schemas.CLOSURES,
     schemas.COLLECTION_RUNS,
     schemas.OLD_PULL_REQUESTS,
     schemas.OLD_REVIEWS,

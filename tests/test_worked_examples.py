@@ -166,3 +166,50 @@ def test_newcomer_experience(result):
         ("o/a", "first", 1, 1, 0, None),
         ("o/a", "later", 2, 0, 2, 0.5),
     ]
+
+
+# New Year is a Thursday, so the next week starts four days later.
+ENDINGS = {
+    "pull_requests": [
+        *(pr(1, merged=at(days=4)), pr(2, merged=at(days=-9))),
+        *(pr(3), pr(4), pr(5), pr(6), pr(3, repo="o/b")),
+    ],
+    "pull_request_closures": [
+        *(("o/a", 1, LATER), ("o/a", 1, at(days=4)), ("o/a", 1, at(days=30))),
+        *(("o/a", 3, NEW_YEAR), ("o/a", 3, NEW_YEAR), ("o/a", 3, at(days=18))),
+        *(("o/a", 4, None), ("o/a", 5, at(seconds=-1)), ("o/a", 99, LATER)),
+    ],
+}
+
+
+def test_pull_request_outcomes(result):
+    assert result("pull_request_outcomes", **ENDINGS) == [
+        ("o/a", 1, "merged", NEW_YEAR, at(days=4), 1),
+        ("o/a", 2, "merged", NEW_YEAR, at(days=-9), 0),
+        ("o/a", 3, "abandoned", NEW_YEAR, at(days=18), 1),
+        ("o/a", 4, "abandoned", NEW_YEAR, None, 0),
+        ("o/a", 5, "abandoned", NEW_YEAR, None, 0),
+        ("o/a", 6, "open", NEW_YEAR, None, 0),
+        ("o/b", 3, "open", NEW_YEAR, None, 0),
+    ]
+
+
+def test_abandoned_work_by_repo(result):
+    reviews = [
+        *(review(3, "bob", LATER), review(3, "bob", LATER), review(3, "cy", None)),
+        *(review(4, "ann", LATER), review(5, "ci[bot]", LATER)),
+        *(review(1, "bob", LATER), review(6, "bob", LATER)),
+    ]
+    assert result("abandoned_work_by_repo", reviews=reviews, **ENDINGS) == [
+        ("o/a", 2, 3, 1, 0.6, 18 * 24.0, 2, 2),
+        ("o/b", 0, 0, 1, None, None, 0, 0),
+    ]
+
+
+def test_open_pull_requests_weekly(result):
+    assert result("open_pull_requests_weekly", **ENDINGS) == [
+        ("o/a", date(2025, 12, 29), 6, 1, 2, 3),
+        ("o/a", date(2026, 1, 5), 0, 1, 0, 2),
+        ("o/a", date(2026, 1, 19), 0, 0, 1, 1),
+        ("o/b", date(2025, 12, 29), 1, 0, 0, 1),
+    ]
