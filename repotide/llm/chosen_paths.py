@@ -5,6 +5,9 @@ chooses `1 / threshold` of those functions on average, and has a child for each
 sets at the threshold thus stay together in one child on average at any depth, while less similar
 ones part at an exponential rate. A node is named by a hash of its path, so every set can find its
 own way down without meeting the others.
+
+Few nodes are still large after the first levels. Those that go deeper are forked into independent
+subtrees before every pass, so that their depth does not call for many more trees over all sets.
 """
 
 import itertools
@@ -15,6 +18,11 @@ import numpy as np
 from repotide.llm.shingles import scramble
 
 SIGNATURE_TOKENS = 128
+LEVELS_PER_PASS = 4
+UNFORKED_LEVELS = 12
+
+# The first fork is paid for only once, and makes up for what the later ones would lose.
+_FIRST_FORKS, _FORKS = 8, 2
 
 _MULTIPLIERS = scramble(np.arange(1, SIGNATURE_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 _SHINGLES_PER_STEP = 2048
@@ -37,23 +45,42 @@ def roots(threshold: float, depth: int, recall: float) -> list[int]:
     agreed = np.arange(tokens + 1)
     ways = np.array([float(math.comb(tokens, count)) for count in agreed])
     likelihood = ways * threshold**agreed * (1 - threshold) ** (tokens - agreed)
-    certain, extra = divmod(1 / threshold, 1)
     parted = np.zeros(tokens + 1)
-    for _ in range(depth):
+    for level in reversed(range(depth)):
+        certain, extra = divmod(_branches(level, threshold), 1)
         in_one_branch = 1 - agreed / tokens * (1 - parted)
         parted = in_one_branch**certain * (1 - extra + extra * in_one_branch)
     trees = next(n for n in itertools.count(1) if likelihood[1:] @ parted[1:] ** n <= 1 - recall)
     return scramble(np.arange(1, trees + 1, dtype=np.uint64)).view(np.int64).tolist()
 
 
-def descend(tokens: bytes, nodes: list[int], levels: int, threshold: float) -> np.ndarray:
-    """All nodes that a set with this signature reaches `levels` below `nodes`."""
+def descend(tokens: bytes, nodes: list[int], levels: range, threshold: float) -> np.ndarray:
+    """All nodes that a set with this signature reaches from `nodes` by way of these `levels`."""
     minwise = np.frombuffer(tokens, "<u2")
     reached = np.array(nodes, np.int64).view(np.uint64)
-    branches = np.arange(1, math.ceil(1 / threshold) + 1, dtype=np.uint64)
-    chances = (1 / threshold + 1 - branches) * 2.0**64
-    for _ in range(levels):
+    for level in levels:
+        expected = _branches(level, threshold)
+        branches = np.arange(1, math.ceil(expected) + 1, dtype=np.uint64)
         draws = scramble(reached[:, None] + branches)
-        chosen = draws[draws <= chances]
+        chosen = draws[draws <= (expected + 1 - branches) * 2.0**64]
         reached = scramble(chosen ^ minwise[chosen % SIGNATURE_TOKENS])
     return reached.view(np.int64)
+
+
+def worth_forking(signatures: list[bytes], threshold: float) -> bool:
+    """Whether a node's sets, judged by a few, would be in fewer large nodes from pass to pass.
+
+    A set stays with the crowd when a token from its shared part is chosen. If that part is too
+    large, forks multiply the set's nodes faster than it can leave them.
+    """
+    tokens = [np.frombuffer(each, "<u2") for each in signatures]
+    alike = np.array([np.mean(one == other) for one, other in itertools.combinations(tokens, 2)])
+    shared = 2 * alike / (1 + alike)
+    return bool(_FORKS * np.sum((shared / threshold) ** LEVELS_PER_PASS) < len(shared))
+
+
+def _branches(level: int, threshold: float) -> float:
+    """How many hash functions a node at this level chooses on average."""
+    if level < UNFORKED_LEVELS or level % LEVELS_PER_PASS:
+        return 1 / threshold
+    return (_FIRST_FORKS if level == UNFORKED_LEVELS else _FORKS) / threshold

@@ -5,8 +5,9 @@
 3. Similar sets meet again in tree after tree, so nodes with the same first member form one *pool*.
 4. Each pool is compared exhaustively, on full sets. Only links that span its groups are kept.
 
-A node that is still large at the last level is a family of near copies. It is compared in tiles of
-bounded size, leaving out the pairs that are already known to be connected.
+A node that stays large goes deeper as long as that parts its sets, as it does pages that share only
+a template. Otherwise it is a *family* of near copies, which is compared in tiles of bounded size,
+leaving out the pairs that are already known to be connected.
 """
 
 import functools
@@ -22,9 +23,10 @@ from repotide.llm import chosen_paths
 from repotide.llm.columns import batched, row_key, unused_name, whole_text
 from repotide.llm.shingles import link_groups, shingle_set
 from repotide.llm.tables import written_steps
+from repotide.operators.combine import stack
 from repotide.sources.scratch import Workspace, materialize
 
-_LEVELS_PER_PASS = 4
+_PROBES_PER_NODE = 12
 _SHINGLES_PER_SLOT = 4096
 
 
@@ -34,7 +36,7 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     recall: float = 0.999,
     node_rows: int = 128,
-    max_depth: int = 12,
+    max_depth: int = 40,
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_shingles`, `component_id`, `kept`, its `key` and its `keeper`.
 
@@ -105,9 +107,9 @@ def _pools(
 ) -> DataFrame:
     """The `pool` and `set_id` of every member of every leaf that has more than one."""
     roots = F.lit(chosen_paths.roots(threshold, max_depth, recall))
-    frontier, leaves = sets.withColumn("nodes", roots), []
-    for depth in range(0, max_depth, _LEVELS_PER_PASS):
-        levels = min(_LEVELS_PER_PASS, max_depth - depth)
+    frontier, leaves, families = sets.withColumn("nodes", roots), [], []
+    for depth in range(0, max_depth, chosen_paths.LEVELS_PER_PASS):
+        levels = range(depth, min(depth + chosen_paths.LEVELS_PER_PASS, max_depth))
         step = functools.partial(chosen_paths.descend, levels=levels, threshold=threshold)
         below = batched(step, "array<long>")("signature", "nodes")
         reached = work.save(frontier.select("set_id", F.explode(below).alias("node")))
@@ -123,11 +125,40 @@ def _pools(
         leaves.append(members.where("NOT large").select("pool", "set_id"))
         if not any_large:
             break
-        unfinished = members.where("large").groupBy("set_id")
-        frontier = unfinished.agg(F.collect_list("node").alias("nodes")).join(sets, "set_id")
+        unfinished = members.where("large")
+        if levels.stop >= chosen_paths.UNFORKED_LEVELS:
+            loose = _loose_nodes(unfinished, sets, threshold)
+            loose, any_loose = work.save_measured(loose, F.count("*"))
+            families.append(unfinished.join(loose, "node", "anti"))
+            if not any_loose:
+                break
+            unfinished = unfinished.join(loose, "node", "semi")
+        ahead = unfinished.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
+        frontier = ahead.join(sets, "set_id")
     else:
-        leaves.append(_families(members.where("large").select("pool", "set_id")))
-    return functools.reduce(DataFrame.unionByName, leaves)
+        families.append(unfinished)
+    if families:
+        leaves.append(_families(work.save(stack(*families).select("pool", "set_id").distinct())))
+    return stack(*leaves)
+
+
+def _loose_nodes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` that is cheaper to split than to compare. A wrong guess costs only time."""
+    probes = (
+        F.min_by("set_id", F.xxhash64("node", "set_id", F.lit(draw)))
+        for draw in range(_PROBES_PER_NODE)
+    )
+    judge = functools.partial(chosen_paths.worth_forking, threshold=threshold)
+    return (
+        members.groupBy("node")
+        .agg(F.array_distinct(F.array(*probes)).alias("probes"))
+        .select("node", F.explode("probes").alias("set_id"))
+        .join(sets, "set_id")
+        .groupBy("node")
+        .agg(F.collect_list("signature").alias("signatures"))
+        .where(batched(judge, "boolean")("signatures"))
+        .select("node")
+    )
 
 
 def _families(members: DataFrame) -> DataFrame:

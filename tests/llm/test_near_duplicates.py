@@ -8,6 +8,7 @@ import pytest
 
 from repotide.llm import chosen_paths, queries
 from repotide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from repotide.llm.shingles import shingle_set
 from repotide.llm.tables import read_documents
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import rows
@@ -38,18 +39,22 @@ def edited(text, rng, changes):
     return " ".join(words)
 
 
-def test_the_trees_reach_their_recall_at_the_threshold_and_part_unlike_sets():
-    rng = np.random.default_rng(0)
-    roots = chosen_paths.roots(0.8, depth=12, recall=0.9)
+@pytest.mark.parametrize("depth", [12, 28])
+def test_the_trees_reach_their_recall_at_the_threshold_and_part_unlike_sets(depth):
+    rng, passes = np.random.default_rng(0), [range(at, at + 4) for at in range(0, depth, 4)]
+    roots = chosen_paths.roots(0.8, depth, recall=0.9)
 
     def meeting_rate(common):
         met = 0
         for _ in range(600):
             values = rng.integers(2**63, size=100, dtype=np.uint64)
             size = (100 + common) // 2
-            tokens = map(chosen_paths.signature, (values[:size], values[-size:]))
-            first, second = (set(chosen_paths.descend(each, roots, 12, 0.8)) for each in tokens)
-            met += bool(first & second)
+            tokens = [chosen_paths.signature(each) for each in (values[:size], values[-size:])]
+            together = roots
+            for levels in passes:
+                reached = (chosen_paths.descend(each, together, levels, 0.8) for each in tokens)
+                together = np.intersect1d(*reached)
+            met += bool(together.size)
         return met / 600
 
     assert 0.87 < meeting_rate(80) < 0.96
@@ -78,6 +83,26 @@ def test_large_families_with_many_near_misses_match_all_pairs(spark, node_rows,
     assert rows(found.select(*COLUMNS)) == all_pairs(texts, 5)
 
 
+def test_a_template_is_worth_forking_but_a_family_is_not():
+    def verdict(texts):
+        signatures = [chosen_paths.signature(shingle_set(text.encode(), 5)) for text in texts]
+        return chosen_paths.worth_forking(signatures, 0.8)
+
+    template = prose("template", 100)
+    assert verdict(f"{template} {prose(at, 70)}" for at in range(12))
+    assert not verdict(f"{template} {prose(at, 35)}" for at in range(12))
+    assert not verdict(f"{template} {prose(at, 5)}" for at in range(12))
+    assert not verdict([template])
+
+
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    rng, template = random.Random(0), prose("template", 100)
+    texts = [f"{template} {prose(at, 55)}" for at in range(500)]
+    texts += [edited(text, rng, rng.randrange(1, 5)) for text in texts[:60] + texts[:1] * 40]
+    found = near_duplicate_groups(documents(spark, texts), node_rows=24)
+    assert rows(found.select(*COLUMNS)) == all_pairs(texts, 5)
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = odd_documents(spark, "keeper", *COLUMNS[1:])
     kept = drop_near_duplicates(odd)
