@@ -1,11 +1,13 @@
 """Which licence covers each file: the one it states itself, or else that of the nearest directory.
 
 Notices are matched to templates by the cosine of sparse TF-IDF vectors of words and word pairs.
-Only notices and paths are shuffled, and all of it is built-in Spark.
+A passage goes unscored only if the template vectors prove that it cannot match. Only the other
+passages and paths are shuffled, and all of it is built-in Spark.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from repotide.sources.scratch import materialize
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 
-# Words of which every usual notice has one.
-_CUES = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "cc0")
+# Words that tie the scattered paragraphs of one notice together.
+_TOPICS = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "cc0")
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+){0,20})"
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -41,51 +44,79 @@ def scan_licenses(
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     name = F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit(""))
-    is_license_file = name.rlike(_LICENSE_FILE)
-    described = files.select(
-        "doc_id",
-        "path",
-        F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
-        is_license_file.alias("is_license_file"),
-        _notices(whole_text(), is_license_file, _cues(templates)).alias("notices"),
-    ).withColumn("digest", F.when(F.size("notices") > 0, F.sha2(F.to_json("notices"), 256)))
 
     with written_steps(files.sparkSession, "licenses") as work:
+        index = work.save(_template_index(files.sparkSession, templates))
+        notices = _notices(whole_text(), _gate(index, min_similarity), _topics(templates))
+        described = files.select(
+            "doc_id",
+            "path",
+            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
+            name.rlike(_LICENSE_FILE).alias("is_license_file"),
+            notices.alias("notices"),
+        ).withColumn("digest", F.when(F.size("notices") > 0, F.sha2(F.to_json("notices"), 256)))
         described = work.save(described)
         with_notices = described.where("digest IS NOT NULL")
-        index = work.save(_template_index(files.sparkSession, templates))
         stated = _best_matches(with_notices.dropDuplicates(["digest"]), index, min_similarity)
         matched = with_notices.drop("notices").join(stated.hint("rebalance"), "digest", "left")
         silent = described.where("digest IS NULL").drop("notices")
         return materialize(_inherit(stack(work.save(matched), silent)), "licenses")
 
 
-def _cues(templates: Sequence[tuple[str, str]]) -> list[str]:
-    """What marks a passage as a possible notice. A template without a cue adds its longest word."""
-    cues = list(_CUES)
+def _gate(index: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A condition that holds for every passage with an SPDX tag or a cosine of `min_similarity`.
+
+    By the Cauchy-Schwarz inequality, the cosine with a template is at most the norm of that
+    template's weights on the terms that the passage shares with it.
+    """
+    by_term = {
+        row.term: {posting.template: posting.weight**2 for posting in row.postings}
+        for row in index.collect()
+    }
+    squares = F.from_json(F.lit(json.dumps(by_term)), "map<string, map<string, double>>")
+    nothing = F.create_map().cast("map<string, double>")
+    # A cosine just below the threshold may be rounded up to it.
+    least = min_similarity - 10**-_DECIMALS
+
+    def add(sums: Column, term: Column) -> Column:
+        return F.map_zip_with(
+            sums, squares[term], lambda _, total, square: F.coalesce(total + square, total, square)
+        )
+
+    def may_match(passage: Column) -> Column:
+        shared = F.array_distinct(F.filter(_terms(passage), lambda term: term.isin(*by_term)))
+        bound = F.sqrt(F.array_max(F.map_values(F.aggregate(shared, nothing, add))))
+        return (bound >= least) | passage.rlike(_SPDX_TAG)
+
+    return may_match
+
+
+def _topics(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """The usual topic words, and the longest word of each template that has none of them."""
+    topics = list(_TOPICS)
     for _, wording in templates:
-        if not any(cue in wording.lower() for cue in cues):
-            cues += sorted(re.findall(r"\w+", wording.lower()), key=len)[-1:]
-    return cues
+        if not any(topic in wording.lower() for topic in topics):
+            topics += sorted(re.findall(r"\w+", wording.lower()), key=len)[-1:]
+    return topics
 
 
-def _notices(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+def _notices(text: Column, may_match: Callable[[Column], Column], topics: Sequence[str]) -> Column:
     """The passages that may state a licence.
 
-    These are the sentences, lines and paragraphs with a cue, all such paragraphs together, and the
-    whole of a licence file.
+    Every sentence, line and paragraph is a passage, and so is the whole text. The paragraphs with
+    a topic word make one more together, so that the text around a long notice does not dilute it.
     """
 
-    def has_cue(passage: Column) -> Column:
-        return bind(F.lower(passage), lambda low: F.greatest(*map(low.contains, cues)))
+    def has_topic(passage: Column) -> Column:
+        return bind(F.lower(passage), lambda low: F.greatest(*map(low.contains, topics)))
 
     sentences, lines, paragraphs = (
-        F.filter(F.split(text, boundary), has_cue)
-        for boundary in (r"\n|(?<=\.) (?=\D)", r"\n", r"\n[^\w\n]*\n")
+        F.split(text, boundary) for boundary in (r"\n|(?<=\.) (?=\D)", r"\n", r"\n[^\w\n]*\n")
     )
-    wholes = F.array(F.array_join(paragraphs, "\n"), F.when(is_license_file, text))
-    passages = F.array_distinct(F.concat(sentences, lines, paragraphs, F.array_compact(wholes)))
-    return F.when(is_license_file | has_cue(text), passages)
+    # A piece has no term that the text lacks, but joining paragraphs can make new word pairs.
+    pieces = F.when(may_match(text), F.concat(sentences, lines, paragraphs, F.array(text)))
+    joined = F.array_join(F.filter(paragraphs, has_topic), "\n")
+    return F.filter(F.array_union(pieces.otherwise(F.array()), F.array(joined)), may_match)
 
 
 def _terms(passage: Column) -> Column:
@@ -144,7 +175,7 @@ def _best_matches(texts: DataFrame, index: DataFrame, min_similarity: float) ->
         .withColumn("own", own / norm)
         .select("digest", "number", "own", F.inline("postings"))
         .groupBy("digest", "number", "template", "license")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
+        .agg(F.round(F.sum(F.col("own") * F.col("weight")), _DECIMALS).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     tag = F.regexp_extract("passage", _SPDX_TAG, 1)

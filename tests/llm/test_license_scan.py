@@ -1,6 +1,8 @@
 """Matching against a plain cosine, and inheritance in a made-up tree of files."""
 
 import math
+import random
+import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
@@ -67,6 +69,65 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         assert (row.similarity, row.license) == (pytest.approx(best[0], abs=1e-6), best[1])
 
 
+def test_notices_that_never_say_licence_or_copyright(spark):
+    notices = [
+        ("Content is available under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0", 0.94),
+        ("CC BY-SA 4.0", "CC-BY-SA-4.0", 0.92),
+        ("Released under CC BY-NC 4.0.", "CC-BY-NC-4.0", 0.81),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", 0.76),
+        ("Released under MIT.", "MIT", 0.76),
+    ]
+    listed = [("a.md", f"{prose(0)}\n{notice}\n{prose(1)}") for notice, *_ in notices]
+    found = scan_licenses(files(spark, [*listed, ("LICENSE", APACHE)])).where("path = 'a.md'")
+    assert rows(found.select("doc_id", "license", F.round("similarity", 2), "origin")) == [
+        (at, *stated, "header") for at, (_, *stated) in enumerate(notices)
+    ]
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.6, 1.0])
+def test_skipping_passages_loses_no_match(spark, min_similarity):
+    def words(text):
+        return re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower().replace(".0", ""))
+
+    def terms(text):
+        return Counter([*words(text), *pairwise(words(text))])
+
+    holders = Counter(term for _, wording in TEMPLATES for term in terms(wording))
+    idf = {term: 1 + math.log(len(TEMPLATES) / count) for term, count in holders.items()}
+
+    def unit(text):
+        vector = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(text).items()}
+        norm = math.hypot(*vector.values())
+        return {term: weight / norm for term, weight in vector.items()}
+
+    units = [unit(wording) for _, wording in TEMPLATES]
+
+    def best_cosine(text):
+        own = unit(text).items()
+        best = max(sum(weight * other.get(term, 0) for term, weight in own) for other in units)
+        return pytest.approx(best, abs=1e-6) if round(best, 6) >= min_similarity else None
+
+    # Made up for the test: the templates with words left out at random.
+    rng = random.Random(0)
+    texts = [
+        " ".join(word for word in words(wording) if rng.random() < kept)
+        for _, wording in TEMPLATES
+        for kept in (0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 1)
+    ]
+    found = scan_licenses(files(spark, [("f", text) for text in texts]), TEMPLATES, min_similarity)
+    similarities = [row.similarity for row in found.orderBy("doc_id").collect()]
+    assert similarities == [best_cosine(text) for text in texts]
+
+
+def test_a_notice_may_span_paragraphs(spark):
+    texts = ["CC\n\nBY\n\nSA\n\n4.0", f"Licensed under\n\n{prose(0)}\n\nthe ISC License."]
+    found = scan_licenses(files(spark, [("f", text) for text in texts]), TEMPLATES, 0.9)
+    assert rows(found.select("doc_id", "license", F.round("similarity", 2))) == [
+        (0, "CC-BY-SA-4.0", 0.92),
+        (1, "ISC", 1.0),
+    ]
+
+
 def test_the_nearest_licence_file_covers_what_states_nothing_itself(spark):
     cases = [
         ("r/LICENSE", MIT, ("MIT", "license_file", "r/LICENSE")),
