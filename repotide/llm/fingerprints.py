@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 
 from repotide.llm.columns import batched
-from repotide.llm.prefix_hashes import Hasher, PrefixHashes
+from repotide.llm.prefix_hashes import Hasher, PrefixHashes, longest_equal
 
 # The lengths 1, 2, 3, 4, 6, 8, 12, ... at which a fingerprint keeps the hash of either end.
 _RUNGS = np.array(sorted(factor << power for factor in (1, 3) for power in range(32)))
@@ -43,6 +43,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     It is 1 only for equal texts, empty ones included, and null if a fingerprint is null. Each end
     is rounded down to the last stored length, which is at least two thirds of the true one.
+    Where the texts are at hand, `common_ends` gives the exact share.
     """
     return batched(_likeness, "double")(first, second)
 
@@ -67,6 +68,39 @@ def _agreed_length(ladder: str, other: str) -> int:
     return int(_RUNGS[agreed - 1]) if agreed else 0
 
 
+def common_ends(text: Column, other: Column) -> Column:
+    """The exact lengths of two texts' common `prefix` and `suffix`, and their `share`, as a struct.
+
+    `share` is the part of the longer text that the two ends cover, with no code point of either
+    text counted twice. It is 1 only for equal texts, empty ones included.
+    """
+    hasher = Hasher()
+
+    def compare(value: str | None, other_value: str | None) -> tuple[int, int, float]:
+        sizes = len(value or ""), len(other_value or "")
+        prefix, suffix = _end_lengths(_index(hasher, value), _index(hasher, other_value), *sizes)
+        return prefix, suffix, min(prefix + suffix, *sizes) / max(sizes) if any(sizes) else 1.0
+
+    return batched(compare, "struct<prefix: long, suffix: long, share: double>")(text, other)
+
+
+def _end_lengths(one: PrefixHashes, other: PrefixHashes, size: int, other_size: int) -> list[int]:
+    """The rungs bracket the length of either common end, and a binary search settles it."""
+    from_back = np.array([[0], [1]])
+
+    def equal(lengths: np.ndarray) -> np.ndarray:
+        here, there = from_back * (size - lengths), from_back * (other_size - lengths)
+        return one.spans(here, lengths) == other.spans(there, lengths)
+
+    shorter = min(size, other_size)
+    rungs = _RUNGS[_RUNGS <= shorter]
+    agreed = equal(rungs).sum(axis=1, keepdims=True)
+    bounds = np.concatenate([[0], rungs, [shorter + 1]])
+    least = bounds[agreed]
+    further = longest_equal(bounds[agreed + 1] - least - 1, lambda more: equal(least + more))
+    return (least + further).ravel().tolist()
+
+
 def span_hashes(text: Column, spans: Column) -> Column:
     """The hash of each `struct<start, length>` in the array `spans`, after one pass over the text.
 

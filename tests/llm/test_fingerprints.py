@@ -7,7 +7,13 @@ from os.path import commonprefix
 import numpy as np
 from pyspark.sql import functions as F
 
-from repotide.llm.fingerprints import common_extensions, fingerprint, likeness, span_hashes
+from repotide.llm.fingerprints import (
+    common_ends,
+    common_extensions,
+    fingerprint,
+    likeness,
+    span_hashes,
+)
 from repotide.llm.prefix_hashes import Hasher
 from tests.llm.corpora import assert_passes_through, documents, odd_documents, prose
 from tests.support import frame, in_order
@@ -72,6 +78,28 @@ def test_likeness_is_the_shared_ends_rounded_down(spark):
     assert in_order(found) == [(share, share, None) for *_, share in cases]
 
 
+def test_common_ends_are_exact(spark):
+    text = prose(1, 400)[:1024]
+    # The damaged copies are made up for the test.
+    cases = [
+        (text, text, (1024, 1024, 1.0)),
+        (None, "", (0, 0, 1.0)),
+        (None, text, (0, 0, 0.0)),
+        (text, text[:100] + "#", (100, 0, 100 / 1024)),
+        (text[:766], text[:383] + "#" * 383, (383, 0, 0.5)),
+        ("aaaa", "aaaaa", (4, 4, 0.8)),
+        ("\U0001f600é-\0", "\U0001f600é\0", (2, 1, 0.75)),
+        ("a" * 200_001 + "b", "a" * 300_000, (200_001, 0, 200_001 / 300_000)),
+    ]
+    for at in range(1024):
+        cases.append((text, f"{text[:at]}#{text[at + 1 :]}", (at, 1023 - at, 1023 / 1024)))
+    pairs = frame(spark, "one string, other string", [case[:2] for case in cases])
+    one, other = F.col("one"), F.col("other")
+    found = pairs.select(common_ends(one, other), common_ends(other, one))
+    wanted = [dict(zip(("prefix", "suffix", "share"), ends)) for *_, ends in cases]
+    assert in_order(found) == [(ends, ends) for ends in wanted]
+
+
 def test_odd_rows_and_empty_tables(spark):
     result = odd_documents(spark, "print").withColumn("print", fingerprint(F.col("text")))
     assert_passes_through(result)
