@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import floor_div, middle_of
 from repotide.functions.times import FIRST_SUNDAY, WEEK, date_label
-from repotide.operators.combine import add_up
+from repotide.operators.combine import add_up, never_broadcast
 from repotide.operators.ordering import number_rows
 
 _WEEK_KEY = ["repo", "week_ts"]
@@ -78,7 +78,7 @@ def churn_per_commit(stats: DataFrame, commits: DataFrame) -> DataFrame:
     per_author = (
         commits.select("repo", "author", F.unix_seconds("committed_at").alias("second"))
         .withColumn("slot", slot(second))
-        .join(weeks, ["repo", "slot"])
+        .join(never_broadcast(weeks), ["repo", "slot"])
         .where((second >= start) & (second < start + WEEK))
         .groupBy(*_WEEK_KEY, "author")
         .agg(F.count("*").alias("commit_count"))

@@ -25,6 +25,16 @@ def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` run on the executors alone, broadcasting neither side.
+
+    Spark broadcasts a table whose files are small, and gathers all its rows in one process to do
+    so. Parquet can hold a regular row in about a byte, so small files may be millions of rows.
+    A sort-merge join spills instead, and still uses buckets and splits hot keys.
+    """
+    return rows.hint("merge")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
