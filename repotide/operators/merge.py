@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.combine import join_summary
+from repotide.operators.combine import join_summary, never_broadcast
 from repotide.operators.turnaround import review_second
 from repotide.schemas import ARRIVAL, COMMITS, PULL_REQUESTS, REVIEWS, WEEKLY_CODE_STATS, Table
 
@@ -52,7 +52,7 @@ def _differing(
 ) -> DataFrame:
     """The rows of `latest` that are new or differ in `compared`, each with its `stored` row."""
     values = [column for column in table.columns if column not in table.key]
-    stored = current.select(*table.key, F.struct(*values).alias("stored"))
+    stored = never_broadcast(current.select(*table.key, F.struct(*values).alias("stored")))
     same = F.struct(*compared) == F.struct(*(f"stored.{column}" for column in compared))
     return latest.join(stored, list(table.key), "left").where(F.isnull("stored") | ~same)
 
@@ -96,7 +96,7 @@ def weekly_stats_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _overlay(current: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    untouched = current.join(changes, list(table.key), "left_anti")
+    untouched = current.join(never_broadcast(changes), list(table.key), "left_anti")
     return untouched.select(*table.columns).unionByName(changes)
 
 

@@ -25,6 +25,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.operators.combine import never_broadcast
 from repotide.schemas import (
     COMMITS,
     PULL_REQUESTS,
@@ -101,8 +102,8 @@ class Snapshot:
             return empty_table(self.spark, table)
         if not table.upserted or len(paths) == 1:
             return self._scan(table, paths, table.ddl)
-        changes = self.changes(table)
-        untouched = self._scan(table, paths[:1], table.ddl).join(changes, list(table.key), "anti")
+        first, changes = self._scan(table, paths[:1], table.ddl), self.changes(table)
+        untouched = first.join(never_broadcast(changes), list(table.key), "anti")
         current = changes.where(~F.col(RETRACTED)).drop(RETRACTED)
         return union_bucketed([untouched, current], table.key)
 

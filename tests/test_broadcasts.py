@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from repotide.operators import merge
 from repotide.plans.catalog import QUERIES
+from repotide.schemas import ARRIVAL
+from repotide.sources.store import open_tables
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, plan_of, write_export
+from tests.support import assert_matches_sql, plan_of, rows, write_export
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +28,25 @@ def test_commits_meet_their_weeks_without_a_broadcast(spark, folder):
     result = QUERIES["churn_per_commit"](spark, folder)
     assert_matches_sql(result, "churn_per_commit", folder)
     assert not broadcast_keys(plan_of(result))
+
+
+def test_weeks_are_upserted_without_a_broadcast(spark, tmp_path):
+    stored = [("o/a", 1, 1, 1), ("o/a", 2, 2, 2)]
+    current = open_tables(spark, write_export(tmp_path, weekly_code_stats=stored)).weekly_code_stats
+    arrival = {name: F.lit(1) for name in ARRIVAL}
+    batch = current.withColumns({"week_ts": F.col("week_ts") + 1, **arrival})
+    merged = merge.upsert_weekly_stats(current, batch).select("week_ts", "additions")
+    assert rows(merged) == [(1, 1), (2, 1), (3, 2)]
+    assert not broadcast_keys(plan_of(merged))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sync_weekly_code_stats",
+    ],
+)
+def test_a_store_is_updated_and_read_without_a_broadcast(spark, folder, written_plans, name):
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, name, folder)
+    assert written_plans and not broadcast_keys(*written_plans, plan_of(result))
