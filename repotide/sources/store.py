@@ -250,11 +250,12 @@ class Update:
     def joinable(self, table: Table) -> DataFrame:
         """The table, laid out so that a join on its key shuffles only the other side.
 
-        A large table that lacks buckets or has outgrown them is rewritten for that, once.
+        A large table that lacks buckets or has outgrown them is rewritten for that, once. One with
+        small files is shuffled as well, and never broadcast, since it may still have many rows.
         """
         if self._size(table) > LARGE_TABLE_BYTES and self._lacks_buckets(table):
             self.compact(table)
-        return self.read(table)
+        return never_broadcast(self.read(table))
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder, bucketed if it has a key, unless it is so already."""
