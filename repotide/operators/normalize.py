@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.names import NO_AUTHOR, UNKNOWN_REVIEWER
 from repotide.functions.times import days_before, parse_time
-from repotide.operators.combine import join_summary
+from repotide.operators.combine import join_summary, never_broadcast
 from repotide.schemas import CODE_FREQUENCY_PAGES, COMMIT_PAGES, PULL_PAGES, REVIEW_PAGES
 from repotide.sources.landing import MANUAL_LOOKBACK_DAYS
 from repotide.sources.pages import is_record
@@ -149,7 +149,8 @@ def reviews_for_pull_requests(reviews: DataFrame, prs: DataFrame) -> DataFrame:
     """The reviews that belong to one of `prs`, however often that one is listed."""
     keys = _review_keys(reviews, prs)
     listed = prs.withColumnRenamed("number", "pr_number").select(*keys).distinct()
-    return join_summary(reviews, listed, keys, "left_semi").select(*reviews.columns)
+    kept = join_summary(reviews, never_broadcast(listed), keys, "left_semi")
+    return kept.select(*reviews.columns)
 
 
 def with_review_count(prs: DataFrame, reviews: DataFrame, name: str = "review_count") -> DataFrame:
@@ -157,5 +158,5 @@ def with_review_count(prs: DataFrame, reviews: DataFrame, name: str = "review_co
     keys = _review_keys(reviews, prs)
     kept = [column for column in prs.columns if column != name]
     keyed = prs.withColumn("pr_number", F.col("number"))
-    counted = join_summary(keyed, reviews.groupBy(*keys).count(), keys, "left")
+    counted = join_summary(keyed, never_broadcast(reviews.groupBy(*keys).count()), keys, "left")
     return counted.select(*kept, F.coalesce("count", F.lit(0)).alias(name))

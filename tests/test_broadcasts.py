@@ -45,6 +45,7 @@ def test_weeks_are_upserted_without_a_broadcast(spark, tmp_path):
     [
         "sync_weekly_code_stats",
         "stream_code_churn",
+        "collect_run",
     ],
 )
 def test_a_store_is_updated_and_read_without_a_broadcast(spark, folder, written_plans, name):
