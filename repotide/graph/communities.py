@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.arithmetic import total
 from repotide.graph.edges import both_ways, flatten_levels, relabel, undirected
-from repotide.operators.combine import join_summary
+from repotide.operators.combine import join_summary, never_broadcast
 from repotide.sources.scratch import Workspace, materialize
 
 # The share of nodes that may move in a level's first sweep, and in any sweep.
@@ -29,12 +29,13 @@ def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
         levels, has_moved = [], True
         while has_moved:
             if levels:
-                merged = relabel(arcs, levels[-1]).groupBy("src", "dst")
+                merged = relabel(arcs, never_broadcast(levels[-1])).groupBy("src", "dst")
                 arcs = work.save(merged.agg(F.sum("weight").alias("weight")), replacing=arcs)
             groups, has_moved = _settle(work, arcs, graph_weight, min_gain)
             levels.append(groups)
         degrees = levels[0].select("node", "degree")
-        return materialize(degrees.join(flatten_levels(levels), "node"), "communities")
+        final = flatten_levels([never_broadcast(level) for level in levels])
+        return materialize(degrees.join(never_broadcast(final), "node"), "communities")
 
 
 def _settle(
@@ -72,15 +73,18 @@ def _settle(
 
 
 def _offers(arcs: DataFrame, groups: DataFrame, graph_weight: int) -> DataFrame:
-    """How each node is tied to its `group`, and the `gain` of moving to its best other `target`."""
-    volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
+    """How each node is tied to its `group`, and the `gain` of moving to its best other `target`.
+
+    Every table here grows with the graph, and a broadcast would gather it anew in each sweep.
+    """
+    volumes = never_broadcast(groups.groupBy("group").agg(F.sum("degree").alias("volume")))
     members = join_summary(groups, volumes, ["group"]).select("node", "degree", "group", "volume")
     neighbours = members.drop("degree").toDF("dst", "target", "target_volume")
     # A loop pulls nowhere, but keeping it gives every node a tie. The join below can then be an
     # inner one, in which Spark is able to split the many ties of a hub.
     pull = F.when(F.col("src") != F.col("dst"), F.col("weight"))
     ties = (
-        arcs.join(neighbours, "dst")
+        arcs.join(never_broadcast(neighbours), "dst")
         .groupBy(F.col("src").alias("node"), "target", "target_volume")
         .agg(total(pull).alias("weight"))
     )
@@ -92,7 +96,7 @@ def _offers(arcs: DataFrame, groups: DataFrame, graph_weight: int) -> DataFrame:
     at_home = F.col("target") == F.col("group")
     offer = F.struct(surplus(F.col("weight"), F.col("target_volume")).alias("surplus"), "target")
     options = (
-        members.join(ties, "node")
+        members.join(never_broadcast(ties), "node")
         .groupBy(*members.columns)
         .agg(
             total(F.when(at_home, F.col("weight"))).alias("home_weight"),

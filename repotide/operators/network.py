@@ -7,7 +7,7 @@ from repotide.functions.names import is_known, is_person
 from repotide.graph.communities import communities
 from repotide.graph.cores import core_numbers
 from repotide.graph.pagerank import pagerank
-from repotide.operators.combine import join_summary
+from repotide.operators.combine import join_summary, never_broadcast
 from repotide.operators.turnaround import PR_KEY, by_others, real_reviews
 
 
@@ -56,4 +56,4 @@ def review_communities(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     teams = members.groupBy("group").agg(
         F.min("login").alias("community"), F.count("*").alias("community_size")
     )
-    return join_summary(members, teams, ["group"]).drop("group")
+    return join_summary(members, never_broadcast(teams), ["group"]).drop("group")

@@ -1,16 +1,19 @@
 """Tables that grow with the input are not broadcast, however small their files are."""
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from repotide.graph.communities import communities
 from repotide.operators import merge
 from repotide.plans.catalog import QUERIES
 from repotide.schemas import ARRIVAL
+from repotide.sources.scratch import write_and_read
 from repotide.sources.store import open_tables
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, plan_of, rows, write_export
+from tests.support import assert_matches_sql, frame, plan_of, rows, write_export
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +55,11 @@ def test_a_store_is_updated_and_read_without_a_broadcast(spark, folder, written_
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, name, folder)
     assert written_plans and not broadcast_keys(*written_plans, plan_of(result))
+
+
+def test_communities_are_found_without_a_broadcast(spark, tmp_path, written_plans):
+    links = [*combinations(range(4), 2), *combinations(range(4, 8), 2), (0, 4)]
+    edges = write_and_read(frame(spark, "src bigint, dst bigint", links), f"{tmp_path}/edges")
+    teams = communities(edges).groupBy("group").agg(F.sort_array(F.collect_list("node")))
+    assert rows(teams.drop("group")) == [([0, 1, 2, 3],), ([4, 5, 6, 7],)]
+    assert not broadcast_keys(*written_plans)
