@@ -58,6 +58,12 @@ def test_a_store_is_updated_and_read_without_a_broadcast(spark, folder, written_
     assert written_plans and not broadcast_keys(*written_plans, plan_of(result))
 
 
+def test_reports_are_published_without_broadcasting_the_loaded_weeks(spark, folder, written_plans):
+    pages = QUERIES["collect_and_publish_reports"](spark, folder)
+    assert len(rows(pages.select("report").distinct())) == 7
+    assert written_plans and "week_ts" not in broadcast_keys(*written_plans)
+
+
 def test_communities_are_found_without_a_broadcast(spark, tmp_path, written_plans):
     links = [*combinations(range(4), 2), *combinations(range(4, 8), 2), (0, 4)]
     edges = write_and_read(frame(spark, "src bigint, dst bigint", links), f"{tmp_path}/edges")
