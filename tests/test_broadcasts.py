@@ -50,6 +50,7 @@ def test_weeks_are_upserted_without_a_broadcast(spark, tmp_path):
         "stream_code_churn",
         "collect_run",
         "collect_daily_incremental",
+        "refresh_with_digests",
     ],
 )
 def test_a_store_is_updated_and_read_without_a_broadcast(spark, folder, written_plans, name):
