@@ -2,19 +2,40 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from repotide.memory import release_memory
+
 Result = TypeVar("Result")
 
+# Enough to keep the executors busy with one step while another is planned or finishes.
+STEPS_AT_ONCE = 2
+
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """Run the actions side by side in the caller's job group, and return their results in order.
 
     If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_steps(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Like `concurrently`, for steps with large plans, whose memory must not add up.
+
+    Only a few are under way at a time, and each starts by releasing what earlier ones have left.
+    """
+
+    def run(step: Callable[[], Result]) -> Result:
+        release_memory(spark)
+        return step()
+
+    return concurrently(spark, [partial(run, step) for step in steps], STEPS_AT_ONCE)

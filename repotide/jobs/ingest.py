@@ -13,8 +13,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.concurrency import concurrently
+from repotide.concurrency import run_steps
 from repotide.jobs.parts import Part, applied_parts, in_parts, missing_parts, record_parts
+from repotide.memory import release_memory
 from repotide.operators import merge, normalize
 from repotide.operators.combine import stack
 from repotide.operators.landing_audit import rejected
@@ -163,6 +164,7 @@ def load_runs(
     """
     for together in [[run] for run in runs] if digests and runs else [runs]:
         _load(landing, store.update(), together, tables, dedupe_reviews, strict, digests)
+        release_memory(landing.spark)
     return store.snapshot()
 
 
@@ -196,7 +198,7 @@ def _load(
             writes.append(partial(_merge_into, update, table, records, dedupe_reviews))
             rejects.append(rejected(entries, SOURCES[table]))
             record_parts(update, table, missing[table])
-        concurrently(landing.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
+        run_steps(landing.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
         if digest and (loaded := next(chain(*missing.values()), None)):
             _log_digest(update, batch, loaded)
     update.commit()
