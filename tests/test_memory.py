@@ -11,7 +11,7 @@ from py4j.protocol import Py4JError
 from repotide import memory
 from repotide.plans.catalog import QUERIES
 from repotide.sources.store import Update
-from tests.awkward import awkward_tables
+from tests.awkward import RUNS, awkward_tables
 from tests.support import assert_matches_sql, write_export
 
 
@@ -75,3 +75,12 @@ def test_a_load_writes_two_tables_at_a_time_each_after_a_release(spark, folder,
     assert greatest_lead(events, "start", "end") <= 2
     assert greatest_lead(events, "start", "release") <= 0
     assert events[-1] == ("release", None)
+
+
+def test_memory_is_released_before_and_after_the_digest_of_every_run(spark, folder, events):
+    result = QUERIES["refresh_with_digests"](spark, folder)
+    assert_matches_sql(result, "refresh_with_digests", folder)
+    digests = [at for at, event in enumerate(events) if event == ("start", "digests")]
+    around = [[kind for kind, _ in events[at - 1 : at + 3]] for at in digests]
+    assert around == [["release", "start", "end", "release"]] * len(RUNS)
+    assert greatest_lead(events, "start", "end") <= 2
