@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.concurrency import concurrently
+from repotide.concurrency import run_steps
 from repotide.operators import churn, heatmaps, lead_time, rendering, report_shapes, reports
 from repotide.sources.documents import read_pages, write_report
 from repotide.sources.store import Snapshot, Store
@@ -84,7 +84,7 @@ def publish_reports(state: Snapshot, site: str, tz: str = "UTC") -> Snapshot:
     """
     edition = Store(state.spark, site).create(tables=()).update()
     writers = {report.name: partial(report.write, state, tz=tz) for report in REPORTS}
-    concurrently(state.spark, [partial(edition.write, *named) for named in writers.items()])
+    run_steps(state.spark, [partial(edition.write, *named) for named in writers.items()])
     edition.record(store=state.root, store_version=state.version, tz=tz, **vars(state.scope))
     return edition.commit()
 

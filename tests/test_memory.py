@@ -84,3 +84,10 @@ def test_memory_is_released_before_and_after_the_digest_of_every_run(spark, fold
     around = [[kind for kind, _ in events[at - 1 : at + 3]] for at in digests]
     assert around == [["release", "start", "end", "release"]] * len(RUNS)
     assert greatest_lead(events, "start", "end") <= 2
+
+
+def test_reports_are_published_two_at_a_time_each_after_a_release(spark, folder, events):
+    pages = QUERIES["collect_and_publish_reports"](spark, folder)
+    assert pages.select("report").distinct().count() == 7
+    assert greatest_lead(events, "start", "end") <= 2
+    assert greatest_lead(events, "start", "release") <= 0
