@@ -29,6 +29,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def row_count(weight: str | None = None) -> Column:
+    """A group's `count` of rows, each standing for as many as its `weight` says, or for one."""
+    return (F.count("*") if weight is None else total(weight)).alias("count")
+
+
 def middle_of(ordered: Column | str) -> Column:
     """The median of a sorted array: its middle element, or the mean of the middle two."""
     size = F.size(ordered)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from repotide.concurrency import run_steps
 from repotide.jobs.parts import Part, applied_parts, in_parts, missing_parts, record_parts
+from repotide.jobs.tallies import WEIGHT, Tallies
 from repotide.memory import release_memory
 from repotide.operators import merge, normalize
 from repotide.operators.combine import stack
@@ -154,16 +155,18 @@ def load_runs(
     dedupe_reviews: bool = False,
     strict: bool = False,
     digests: bool = False,
+    tallies: Tallies | None = None,
 ) -> Snapshot:
     """Merge what `tables` lack of `runs`, within the landing's scope, and return the new state.
 
     Any number of runs takes one pass and one commit, with the result of applying them one by one,
     oldest first. With `digests`, each run has its own commit, which also logs the run's digest.
+    Digests that share `tallies` do not each count all stored reviews and commits.
     Bad responses and incomplete records are listed in the store's `rejects` table, except that
     with `strict` an incomplete pull request fails the load.
     """
     for together in [[run] for run in runs] if digests and runs else [runs]:
-        _load(landing, store.update(), together, tables, dedupe_reviews, strict, digests)
+        _load(landing, store.update(), together, tables, dedupe_reviews, strict, digests, tallies)
         release_memory(landing.spark)
     return store.snapshot()
 
@@ -176,6 +179,7 @@ def _load(
     dedupe_reviews: bool,
     strict: bool,
     digest: bool,
+    tallies: Tallies | None,
 ) -> None:
     missing = {table: missing_parts(update.before, table, runs, landing.scope) for table in tables}
     merged = {
@@ -201,7 +205,7 @@ def _load(
         run_steps(landing.spark, [*writes, partial(update.add, REJECTS, stack(*rejects))])
         if digest and (loaded := next(chain(*missing.values()), None)):
             release_memory(landing.spark)
-            _log_digest(update, batch, loaded)
+            _log_digest(update, batch, loaded, tallies)
     update.commit()
 
 
@@ -245,17 +249,22 @@ def record_distinct_reviews(update: Update) -> None:
     update.record(**{_DISTINCT_UP_TO: update.layers(REVIEWS)[-1]})
 
 
-def digest_of(batch: Batch, parts: Sequence[Part], state: Snapshot) -> DataFrame:
+def digest_of(
+    batch: Batch, parts: Sequence[Part], state: Snapshot, tallies: Tallies | None = None
+) -> DataFrame:
     """What `parts` of a batch collected, and the headlines of the store after loading them."""
     collected = (rows.where(in_parts(parts)) for rows in (batch.pull_requests(), batch.commits()))
-    return run_digest(*collected, state.pull_requests, state.commits, state.reviews)
+    prs = state.pull_requests
+    if tallies is None:
+        return run_digest(*collected, prs, state.commits, state.reviews)
+    return run_digest(*collected, prs, tallies.commits(state), tallies.reviews(state), WEIGHT)
 
 
-def _log_digest(update: Update, batch: Batch, part: Part) -> None:
+def _log_digest(update: Update, batch: Batch, part: Part, tallies: Tallies | None) -> None:
     after = update.state()
     origin = {"run_at": part.run.at, "version": after.version, **vars(part.scope)}
     labels = {name: F.lit(value) for name, value in origin.items()}
-    update.add(DIGESTS, digest_of(batch, [part], after).withColumns(labels))
+    update.add(DIGESTS, digest_of(batch, [part], after, tallies).withColumns(labels))
 
 
 def logged_digests(state: Snapshot) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.functions.arithmetic import row_count
 from repotide.functions.names import NO_AUTHOR, UNKNOWN_REVIEWER
 from repotide.operators.combine import stack
 from repotide.operators.ordering import number_rows, top_per_group
@@ -14,17 +15,19 @@ TOP_REVIEWERS = 10
 TOP_CONTRIBUTORS = 20
 
 
-def _busiest(rows: DataFrame, name: str, k: int) -> DataFrame:
-    return rows.groupBy(name).count().orderBy(F.desc("count"), name).limit(k)
+def _busiest(rows: DataFrame, name: str, k: int, weight: str | None = None) -> DataFrame:
+    return rows.groupBy(name).agg(row_count(weight)).orderBy(F.desc("count"), name).limit(k)
 
 
 def _named(reviews: DataFrame) -> DataFrame:
     return reviews.fillna({"reviewer": UNKNOWN_REVIEWER})
 
 
-def top_reviewers(reviews: DataFrame, k: int = TOP_REVIEWERS) -> DataFrame:
-    """The names with most review rows; bots and repeats count."""
-    return _busiest(_named(reviews), "reviewer", k)
+def top_reviewers(
+    reviews: DataFrame, k: int = TOP_REVIEWERS, weight: str | None = None
+) -> DataFrame:
+    """The names with most review rows, or with most `weight`; bots and repeats count."""
+    return _busiest(_named(reviews), "reviewer", k, weight)
 
 
 def top_human_reviewers(reviews: DataFrame, k: int = TOP_CONTRIBUTORS) -> DataFrame:

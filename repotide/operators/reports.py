@@ -83,21 +83,26 @@ def run_digest(
     prs: DataFrame,
     commits: DataFrame,
     reviews: DataFrame,
+    weight: str | None = None,
 ) -> DataFrame:
-    """How many records a run collected, followed by the headlines of the whole updated store."""
+    """How many records a run collected, followed by the headlines of the whole updated store.
+
+    If `commits` and `reviews` are partly counted already, `weight` names the column of counts.
+    """
     figures = {
         "prs_collected": volume.pr_count(collected_prs),
         "commits_collected": volume.commit_count(collected_commits),
         "avg_lead_time_hours": lead_time.avg_lead_time(prs, rounding="digest"),
     }
     single = {"position": F.lit(1), "label": F.lit("")}
+    reviewers = rankings.top_reviewers(reviews, DIGEST_LENGTH, weight)
     return stack(
         *(
             figure.toDF("count").withColumns({"section": F.lit(name), **single})
             for name, figure in figures.items()
         ),
-        _ranking("top_reviewers", rankings.top_reviewers(reviews, DIGEST_LENGTH), "reviewer"),
-        _series("latest_weeks", volume.latest_weeks(commits, DIGEST_LENGTH)),
+        _ranking("top_reviewers", reviewers, "reviewer"),
+        _series("latest_weeks", volume.latest_weeks(commits, DIGEST_LENGTH, weight)),
     ).select("section", "position", "label", F.col("count").cast("double").alias("value"))
 
 

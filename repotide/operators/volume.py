@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.arithmetic import row_count
 from repotide.functions.times import week_label, year_week
 from repotide.operators.combine import add_up
 from repotide.operators.lead_time import lead_seconds
@@ -18,9 +19,9 @@ def commit_count(commits: DataFrame) -> DataFrame:
     return commits.agg(F.count("*").alias("commit_count"))
 
 
-def commits_per_week(commits: DataFrame) -> DataFrame:
-    """The `count` of each `week` that has commits, in no order."""
-    counts = commits.groupBy(year_week("committed_at").alias("week")).count()
+def commits_per_week(commits: DataFrame, weight: str | None = None) -> DataFrame:
+    """The `count` of each `week` that has commits, in no order. Rows may have a `weight`."""
+    counts = commits.groupBy(year_week("committed_at").alias("week")).agg(row_count(weight))
     return counts.withColumn("week", week_label("week"))
 
 
@@ -29,9 +30,9 @@ def weekly_commits(commits: DataFrame) -> DataFrame:
     return commits_per_week(commits).orderBy("week")
 
 
-def latest_weeks(commits: DataFrame, k: int = 3) -> DataFrame:
+def latest_weeks(commits: DataFrame, k: int = 3, weight: str | None = None) -> DataFrame:
     """The last `k` weeks that have commits, oldest first."""
-    return commits_per_week(commits).orderBy(F.desc("week")).limit(k).orderBy("week")
+    return commits_per_week(commits, weight).orderBy(F.desc("week")).limit(k).orderBy("week")
 
 
 def tally(rows: DataFrame, name: str, *keys: str) -> DataFrame:

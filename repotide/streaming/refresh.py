@@ -1,15 +1,18 @@
 """The scheduled refresh of the store."""
 
 from dataclasses import astuple, replace
+from functools import partial
 from hashlib import sha256
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.jobs.ingest import load_runs
+from repotide.jobs.tallies import Tallies
 from repotide.schemas import COLLECTION_RUNS
 from repotide.scope import EVERYTHING, Scope
 from repotide.sources.landing import SCHEDULED_LOOKBACK_DAYS, Landing, Run, runs_of
+from repotide.sources.scratch import Workspace
 from repotide.sources.store import Snapshot, Store
 
 # In place of a number of days: use the lookback that each run's marker records.
@@ -46,17 +49,20 @@ def ingest_incremental(
     """
     source, target = Landing(spark, landing, scope), Store(spark, store).create()
 
-    def load(delivered: DataFrame, batch_id: int) -> None:
+    def load(tallies: Tallies, delivered: DataFrame, batch_id: int) -> None:
         runs = runs_due(source, delivered)
         if lookback_days != AS_MARKED:
             runs = [replace(run, lookback_days=lookback_days) for run in runs]
-        load_runs(source, target, runs, dedupe_reviews=dedupe_reviews, digests=digests)
+        load_runs(
+            source, target, runs, dedupe_reviews=dedupe_reviews, digests=digests, tallies=tallies
+        )
 
     if scope != EVERYTHING:
         progress = f"{progress}/scope-{sha256(repr(astuple(scope)).encode()).hexdigest()[:16]}"
     if source.has(COLLECTION_RUNS):
         if markers is None:
             markers = source.stream(COLLECTION_RUNS, files_per_batch=1 if digests else None)
-        writer = markers.writeStream.foreachBatch(load)
-        writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+        with Workspace(spark, "tallies") as work:
+            writer = markers.writeStream.foreachBatch(partial(load, Tallies(work)))
+            writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
     return target.snapshot()
