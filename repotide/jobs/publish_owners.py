publish_owner_reports: let the seven reports share their scans

Symptom: Each report scanned the store for itself, the list of owners scanned it once more, and the published JSON was read back once per report.
Evidence: At ten times sf0.1, commits and pull requests were scanned five times each, reviews four times, and the 40 MB of JSON seven times.
Fix: Count names per owner once and take the summary, the owners and both top lists from those counts. Unfold the figures of all reports in one pass over the unchanged JSON files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 646 s, shuffle 1.44 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2304 -> 1854 s, shuffle 8.81 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 21.72 -> 7.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 714 -> 644 s, shuffle 1.50 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators import owner_reports, rendering, report_shapes
 from repotide.operators.combine import stack
-from repotide.operators.reports import SUMMARY_FIGURES, in_cell_order
+from repotide.operators.reports import SUMMARY_FIGURES, cell_position
 from repotide.schemas import STORE_TABLES
 from repotide.sources.files import Files
 from repotide.sources.scratch import Workspace
@@ -30,48 +30,51 @@ _DOCUMENT_KEY = ',"document":'
 
 @dataclass(frozen=True)
 class _OwnerReport:
-    """A report's shape, and how its rows give a `section`, `position`, `label` and `value`."""
+    """A report's shape, and the array of figures that one of its rows gives."""
 
     shape: report_shapes.Shape
-    figures: Callable[[DataFrame], DataFrame]
+    figures: Callable[[Column], Column]
 
+    def unfold(self, document: Column) -> Column:
+        """All figures of a parsed document."""
+        return F.flatten(F.transform(self.shape.unfold(document), self.figures))
 
-def _figures(rows: DataFrame, section: Column | str, label: Column | str, value: str) -> DataFrame:
-    figures = rows.select("owner", section, "position", label, F.col(value).cast("double"))
-    return figures.toDF("owner", "section", "position", "label", "value")
 
+def _figures(section: Column, position: Column, label: Column, value: Column) -> Column:
+    place = section.alias("section"), position.alias("position"), label.alias("label")
+    return F.array(F.struct(*place, value.cast("double").alias("value")))
 
-def _counts(rows: DataFrame) -> DataFrame:
-    return _figures(rows, "section", "label", "count")
 
+def _counts(row: Column) -> Column:
+    return _figures(row.section, row.position, row.label, row["count"])
 
-def _one_section_each(rows: DataFrame, label: Column | str, *columns: str) -> DataFrame:
-    values = F.map_from_arrays(F.lit(list(columns)), F.array(*columns))
-    return _figures(rows.select("*", F.explode(values)), "key", label, "value")
+
+def _cells(row: Column) -> Column:
+    return _figures(F.lit("cells"), cell_position(row.dow, row.hour), F.lit(""), row["count"])
+
+
+def _one_section_each(row: Column, position: Column, label: Column, *fields: str) -> Column:
+    return F.concat(*(_figures(F.lit(name), position, label, row[name]) for name in fields))
 
 
 _REPORTS = {
     "summary": _OwnerReport(
         report_shapes.SUMMARY,
-        lambda rows: _one_section_each(
-            rows.withColumn("position", F.lit(1)), F.lit(""), *SUMMARY_FIGURES
-        ),
+        lambda row: _one_section_each(row, F.lit(1), F.lit(""), *SUMMARY_FIGURES),
     ),
     "timeseries": _OwnerReport(report_shapes.TIMESERIES, _counts),
-    "heatmap": _OwnerReport(
-        report_shapes.HEATMAP,
-        lambda rows: _figures(in_cell_order(rows), F.lit("cells"), F.lit(""), "count"),
-    ),
+    "heatmap": _OwnerReport(report_shapes.HEATMAP, _cells),
     "pr_distribution": _OwnerReport(
         report_shapes.PR_DISTRIBUTION,
-        lambda rows: _figures(rows, F.lit("buckets"), "bucket", "count"),
+        lambda row: _figures(F.lit("buckets"), row.position, row.bucket, row["count"]),
     ),
     "review_turnaround": _OwnerReport(
-        report_shapes.REVIEW_TURNAROUND, lambda rows: _figures(rows, "scope", "repo", "avg_hours")
+        report_shapes.REVIEW_TURNAROUND,
+        lambda row: _figures(row.scope, row.position, row.repo, row.avg_hours),
     ),
     "code_churn": _OwnerReport(
         report_shapes.CODE_CHURN,
-        lambda rows: _one_section_each(rows, "week", "additions", "deletions"),
+        lambda row: _one_section_each(row, row.position, row.week, "additions", "deletions"),
     ),
     "contributors": _OwnerReport(report_shapes.CONTRIBUTORS, _counts),
 }
@@ -84,11 +87,17 @@ def publish_owner_reports(state: Snapshot, site: str, tz: str = "UTC") -> Snapsh
     """
     edition = Store(state.spark, site).create(tables=()).update()
     with Workspace(state.spark, "owners") as work:
-        tables = [state.read(table) for table in STORE_TABLES]
-        owners, count = work.save_measured(owner_reports.owners(*tables), F.count("*"))
+        prs, commits, reviews, stats = (state.read(table) for table in STORE_TABLES)
+        # In this order, a report that needs one section can skip the others.
+        names = work.save(
+            owner_reports.name_counts(commits, prs, reviews).sortWithinPartitions("section")
+        )
+        summary, count = work.save_measured(
+            owner_reports.summary(prs, names, owner_reports.owners(stats)), F.count("*")
+        )
         shelves = max(1, math.ceil(count / OWNERS_PER_SHELF))
         head = F.to_json(F.struct("owner", "report", "page", "rows"))
-        lines = _pages(*tables, owners, tz).select(
+        lines = _pages(prs, commits, reviews, stats, names, summary, tz).select(
             (F.crc32(F.col("owner").cast("binary")) % shelves).alias("shelf"),
             F.concat(F.left(head, F.length(head) - 1), F.lit(_DOCUMENT_KEY), "json", F.lit("}")),
         )
@@ -103,17 +112,19 @@ def _pages(
     commits: DataFrame,
     reviews: DataFrame,
     stats: DataFrame,
-    owners: DataFrame,
+    names: DataFrame,
+    summary: DataFrame,
     tz: str,
 ) -> DataFrame:
+    owners = summary.select("owner")
     rows = {
-        "summary": owner_reports.summary(prs, commits, owners),
-        "timeseries": owner_reports.timeseries(commits, reviews),
+        "summary": summary,
+        "timeseries": owner_reports.timeseries(commits, names),
         "heatmap": owner_reports.heatmap(commits, tz),
         "pr_distribution": owner_reports.pr_distribution(prs),
         "review_turnaround": owner_reports.review_turnaround(prs, reviews),
         "code_churn": owner_reports.code_churn(stats),
-        "contributors": owner_reports.contributors(commits, prs, reviews),
+        "contributors": owner_reports.contributors(names),
     }
     return stack(
         *(
@@ -138,11 +149,17 @@ def owner_pages(edition: Snapshot, owner: str | None = None) -> DataFrame:
 
 
 def owner_figures(pages: DataFrame) -> DataFrame:
-    """Every figure in `owner_pages` as one row."""
-    figures = (
-        each.figures(each.shape.rows(pages.where(F.col("report") == name), "owner")).select(
-            "owner", F.lit(name).alias("report"), "section", "position", "label", "value"
-        )
-        for name, each in _REPORTS.items()
-    )
-    return stack(*figures)
+    """Every figure in `owner_pages` as one row, from a single pass over them.
+
+    Each page is parsed as `{"<its report>": <its document>}`, so one shape fits all reports.
+    """
+    report = F.col("report")
+
+    def unfold(document: Column) -> Column:
+        cases = (F.when(report == n, each.unfold(document[n])) for n, each in _REPORTS.items())
+        return F.coalesce(*cases)
+
+    fields = ", ".join(f"{name}: {each.shape.schema}" for name, each in _REPORTS.items())
+    any_report = report_shapes.Shape(f"struct<{fields}>", unfold=unfold)
+    named = F.concat(F.lit('{"'), report, F.lit('":'), "json", F.lit("}"))
+    return any_report.rows(pages.withColumn("json", named), "owner", "report")

@@ -14,6 +14,8 @@ from repotide.operators import heatmaps, lead_time, rankings, reports, turnaroun
 from repotide.operators.combine import add_up, join_summary, stack
 from repotide.operators.ordering import number_rows, top_per_group
 
+_NAME_KEY = ("owner", "section", "name")
+
 
 def _owned(rows: DataFrame) -> DataFrame:
     return rows.withColumn("owner", owner_of("repo"))
@@ -24,7 +26,7 @@ def _position(order: str) -> Column:
 
 
 def _top_names(names: DataFrame, k: int) -> DataFrame:
-    counts = _owned(names).groupBy("owner", "section", F.col("name").alias("label")).count()
+    counts = names.withColumnRenamed("name", "label")
     return top_per_group(counts, ["owner", "section"], [F.desc("count"), "label"], k)
 
 
@@ -33,23 +35,31 @@ def owners(*tables: DataFrame) -> DataFrame:
     return stack(*(_owned(rows).select("owner") for rows in tables)).distinct()
 
 
-def summary(prs: DataFrame, commits: DataFrame, all_owners: DataFrame) -> DataFrame:
+def name_counts(commits: DataFrame, prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The `count` of every `name` by `owner` and `section`, which three reports take as `names`."""
+    names = _owned(rankings.contributions(commits, prs, reviews))
+    return add_up(_NAME_KEY, volume.tally(names, "count", *_NAME_KEY))
+
+
+def summary(prs: DataFrame, names: DataFrame, other_owners: DataFrame) -> DataFrame:
+    """One row for each owner in any of the three."""
+    commits = F.when(F.col("section") == "commits", F.col("count"))
     totals = add_up(
         ["owner"],
         volume.pull_request_tally(_owned(prs), "owner"),
-        volume.tally(_owned(commits), "commit_count", "owner"),
-        all_owners,
+        names.select("owner", commits.alias("commit_count")),
+        other_owners,
     )
     hours = reports.mean_lead_hours()
     return totals.withColumns({"position": F.lit(1), "avg_lead_time_hours": hours})
 
 
-def timeseries(commits: DataFrame, reviews: DataFrame) -> DataFrame:
+def timeseries(commits: DataFrame, names: DataFrame) -> DataFrame:
     weeks = _owned(commits).groupBy("owner", year_week("committed_at").alias("week")).count()
-    reviewers = reviews.withColumns(
+    reviewers = names.where(F.col("section") == "reviews").withColumns(
         {
             "section": F.lit("reviewer_activity"),
-            "name": F.coalesce("reviewer", F.lit(UNKNOWN_REVIEWER)),
+            "name": F.coalesce("name", F.lit(UNKNOWN_REVIEWER)),
         }
     )
     series = {
@@ -57,7 +67,8 @@ def timeseries(commits: DataFrame, reviews: DataFrame) -> DataFrame:
         "position": _position("week"),
         "label": week_label("week"),
     }
-    return stack(weeks.withColumns(series), _top_names(reviewers, rankings.TOP_REVIEWERS))
+    busiest = _top_names(add_up(_NAME_KEY, reviewers), rankings.TOP_REVIEWERS)
+    return stack(weeks.withColumns(series), busiest)
 
 
 def heatmap(commits: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -87,7 +98,9 @@ def code_churn(stats: DataFrame) -> DataFrame:
     )
 
 
-def contributors(commits: DataFrame, prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    named = prs.where(F.col("author") != NO_AUTHOR)
-    names = rankings.contributions(commits, named, turnaround.human_reviews(reviews))
-    return _top_names(names, rankings.TOP_CONTRIBUTORS)
+def contributors(names: DataFrame) -> DataFrame:
+    section, name = F.col("section"), F.col("name")
+    authors = names.where((section == "commits") | ((section == "prs") & (name != NO_AUTHOR)))
+    reviewers = names.where(section == "reviews").withColumn("reviewer", name)
+    humans = turnaround.human_reviews(reviewers).drop("reviewer")
+    return _top_names(stack(authors, humans), rankings.TOP_CONTRIBUTORS)

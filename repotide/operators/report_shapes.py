@@ -12,10 +12,13 @@ from repotide.operators.reports import SUMMARY_FIGURES
 
 @dataclass(frozen=True)
 class Shape:
-    """A document's `schema`, how to `fold` rows into it, and how to `unfold` it into an array."""
+    """A document's `schema`, how to `fold` rows into it, and how to `unfold` it into an array.
+
+    A shape that is only read needs no `fold`.
+    """
 
     schema: str
-    fold: Callable[[], Column]
+    fold: Callable[[], Column] | None = None
     unfold: Callable[[Column], Column] = positioned
 
     def rows(self, pages: DataFrame, *keys: str) -> DataFrame:

@@ -41,9 +41,14 @@ def mean_lead_hours() -> Column:
     return F.coalesce(report_hours(F.col("lead_seconds"), F.col("merged_count")), F.lit(0.0))
 
 
+def cell_position(dow: Column, hour: Column) -> Column:
+    """The place of an hour in the week, from 1."""
+    return dow * 24 + hour + 1
+
+
 def in_cell_order(cells: DataFrame) -> DataFrame:
     """Give each `dow` and `hour` its `position` in the week."""
-    return cells.withColumn("position", F.col("dow") * 24 + F.col("hour") + 1)
+    return cells.withColumn("position", cell_position(F.col("dow"), F.col("hour")))
 
 
 def summary(prs: DataFrame, commits: DataFrame) -> DataFrame:
