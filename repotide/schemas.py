stream_code_churn: keep the view's weeks in buckets

Symptom: Every batch shuffled all stored weeks again, and their changes twice, because the table's files are too small to count as large.
Evidence: At ten times sf0.1, 110 of the 173 MB shuffled were stored weeks, rising from 14 MB in the first batch to 54 MB in the third.
Fix: Bucket a table that batches keep restating, with as many buckets as a grouped batch has partitions. Read its changes in one pass and write them in the same buckets. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 573 s, shuffle 2.29 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.90 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 554 -> 168 MB; at 6 GB of input CPU 1764 -> 1446 s, shuffle 12.34 -> 6.45 GB, spill 0.26 -> 0.26 GB, read 4.10 -> 4.27 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 533 -> 609 s, shuffle 2.42 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.97 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 554 -> 168 MB.

@@ -8,7 +8,8 @@ class Table:
     """A named list of flat columns.
 
     `key` identifies a row, if anything does. Rows added to an `upserted` table replace the rows
-    with the same key; rows added to any other table are appended.
+    with the same key; rows added to any other table are appended. An upserted table is `restated`
+    if every batch replaces much of it. It is then bucketed long before its files are large.
     """
 
     name: str
@@ -16,6 +17,7 @@ class Table:
     key: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
     upserted: bool = False
+    restated: bool = False
 
     @property
     def types(self) -> dict[str, str]:

@@ -7,10 +7,12 @@ the optimizer the true size of the result for the joins that follow.
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from repotide.sources.buckets import read_bucketed, write_bucketed
 from repotide.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,8 +39,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a new Parquet table and return a scan of it."""
+def write_and_read(
+    rows: DataFrame, path: str, key: Sequence[str] = (), buckets: int | None = None
+) -> DataFrame:
+    """Write `rows` as a new Parquet table, in `buckets` by `key` if given, and return a scan."""
+    if buckets:
+        write_bucketed(rows, path, key, buckets)
+        ddl = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        return read_bucketed(rows.sparkSession, path, ddl, key, buckets)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -71,14 +79,27 @@ class Workspace:
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Write a step. If it is `replacing` an earlier one, that one's files are then removed."""
+    def save(
+        self,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        key: Sequence[str] = (),
+        buckets: int | None = None,
+    ) -> DataFrame:
+        """Write a step. If it is `replacing` an earlier one, that one's files are then removed.
+
+        A step that is saved in a table's `buckets` by `key` is added to it without a shuffle.
+        """
         path = self.new_path()
-        saved = write_and_read(rows, path)
+        saved = write_and_read(rows, path, key, buckets)
         self._steps[saved] = path
         self.discard(replacing)
         return saved
 
+    def without_buckets(self, step: DataFrame) -> DataFrame:
+        """A saved step as a plain scan, for work that has no use for its key."""
+        return step.sparkSession.read.schema(step.schema).parquet(self._steps[step])
+
     def discard(self, step: DataFrame | None) -> None:
         """Remove the files of a step that this workspace wrote. Anything else is left alone."""
         if step in self._steps:

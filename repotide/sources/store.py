@@ -22,7 +22,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotide.operators.combine import never_broadcast
@@ -50,6 +50,9 @@ MAX_CHANGED_SHARE = 0.1
 LARGE_TABLE_BYTES = 256 * 2**20
 MAX_BUCKET_BYTES = 2**30
 
+# A restated table is bucketed as soon as a bucket's file would hold far more than its footer.
+MIN_BUCKET_BYTES = 16 * 2**10
+
 _VERSIONS = "_versions"
 _BUCKETS_IN_NAME = re.compile(r"/\d{10}-[0-9a-f]{12}-buckets(\d+)$")
 
@@ -103,6 +106,8 @@ class Snapshot:
         if not table.upserted or len(paths) == 1:
             return self._scan(table, paths, table.ddl)
         first, changes = self._scan(table, paths[:1], table.ddl), self.changes(table)
+        if table.restated and self.buckets(table):
+            return _overlay_in_one_pass(first, changes, table.key)
         untouched = first.join(never_broadcast(changes), list(table.key), "anti")
         current = changes.where(~F.col(RETRACTED)).drop(RETRACTED)
         return union_bucketed([untouched, current], table.key)
@@ -250,10 +255,10 @@ class Update:
     def joinable(self, table: Table) -> DataFrame:
         """The table, laid out so that a join on its key shuffles only the other side.
 
-        A large table that lacks buckets or has outgrown them is rewritten for that, once. One with
-        small files is shuffled as well, and never broadcast, since it may still have many rows.
+        A large or restated table that lacks buckets or has outgrown them is rewritten for that,
+        once. Any other is shuffled as well, and never broadcast: small files may have many rows.
         """
-        if self._size(table) > LARGE_TABLE_BYTES and self._lacks_buckets(table):
+        if self._is_worth_bucketing(table) and self._lacks_buckets(table):
             self.compact(table)
         return never_broadcast(self.read(table))
 
@@ -329,11 +334,19 @@ class Update:
         """A power of two, so that growth seldom changes it.
 
         With fewer buckets than shuffle partitions, Spark would shuffle the table to match a batch.
+        A restated table starts doubling from exactly that many, so that a batch which has been
+        grouped by the key already lies as the buckets do.
         """
         partitions = int(self.before.spark.conf.get("spark.sql.shuffle.partitions"))
         needed = max(partitions, self._size(table) / MAX_BUCKET_BYTES)
         most = int(self.before.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(2 ** math.ceil(math.log2(needed)), most) if table.key else None
+        least = partitions if table.restated else 1
+        return min(least * 2 ** math.ceil(math.log2(needed / least)), most) if table.key else None
+
+    def _is_worth_bucketing(self, table: Table) -> bool:
+        size = self._size(table)
+        fills_buckets = table.restated and size > MIN_BUCKET_BYTES * self._buckets_needed(table)
+        return fills_buckets or size > LARGE_TABLE_BYTES
 
     def _lacks_buckets(self, table: Table) -> bool:
         if not (table.key and self.layers(table)):
@@ -353,6 +366,22 @@ class Update:
         return after
 
 
+def _overlay_in_one_pass(first: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows of a bucketed table with many `changes`, which an anti-join reads twice.
+
+    As in a join, a key that holds a null hides no row of `first`.
+    """
+    unmarked = first.withColumn(RETRACTED, F.lit(None).cast("boolean"))
+    has_null = F.greatest(F.lit(False), *map(F.isnull, key))
+    untouched = has_null | (F.count(RETRACTED).over(Window.partitionBy(*key)) == 0)
+    return (
+        union_bucketed([unmarked, changes], key)
+        .withColumn("is_current", F.coalesce(~F.col(RETRACTED), untouched))
+        .where("is_current")
+        .select(*first.columns)
+    )
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
     return spark.range(1).selectExpr(*columns).limit(0)

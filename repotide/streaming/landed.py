@@ -26,6 +26,7 @@ from repotide.sources.store import Update
 from repotide.streaming.view import LiveView
 
 _ARRIVAL_DDL = "run_at timestamp, response_id bigint, position int"
+_SKIP_UNUSED_BUCKETS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 
 
 class PullRequestState(LiveView):
@@ -112,6 +113,7 @@ class CodeChurn(LiveView):
         f"{WEEKLY_CODE_STATS.ddl}, {_ARRIVAL_DDL}",
         key=WEEKLY_CODE_STATS.key,
         upserted=True,
+        restated=True,
     )
     state = (weeks,)
     _counts = ("additions", "deletions")
@@ -123,6 +125,9 @@ class CodeChurn(LiveView):
         return normalize.normalize_code_frequency(page_entries(responses, CODE_FREQUENCY_PAGES))
 
     def apply(self, batch: DataFrame, update: Update, work: Workspace) -> None:
+        # Otherwise Spark reads the saved changes without their buckets, and shuffles them back
+        # into the same ones. A batch belongs to the stream's own copy of the session.
+        batch.sparkSession.conf.set(_SKIP_UNUSED_BUCKETS, "false")
         key, arrival = list(self.weeks.key), F.struct(*ARRIVAL)
         held = update.joinable(self.weeks).select(
             *key, F.struct(arrival.alias("arrival"), *self._counts).alias("held")
@@ -130,7 +135,9 @@ class CodeChurn(LiveView):
         changed = work.save(
             merge.latest_weekly_stats(batch)
             .join(held, key, "left")
-            .where(F.isnull("held.arrival.run_at") | (arrival > F.col("held.arrival")))
+            .where(F.isnull("held.arrival.run_at") | (arrival > F.col("held.arrival"))),
+            key=key,
+            buckets=update.state().buckets(self.weeks),
         )
         update.add(self.weeks, changed)
         differences = (
@@ -138,7 +145,7 @@ class CodeChurn(LiveView):
             for name in self._counts
         )
         is_new = F.isnull("held").cast("int").alias("repo_count")
-        self._add(update, changed.select("week_ts", *differences, is_new))
+        self._add(update, work.without_buckets(changed).select("week_ts", *differences, is_new))
 
     def _add(self, update: Update, deltas: DataFrame) -> None:
         totals = add_up(["week_ts"], update.read(self.output).drop("week"), deltas)
